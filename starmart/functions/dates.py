@@ -43,9 +43,9 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def clock_micros(moment: Column | str) -> Column:
-    """Microseconds from 1970 to a zoneless timestamp, as the wall clock counts them."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+def clock_seconds(moment: Column) -> Column:
+    """Whole seconds from the year 1 to a zoneless timestamp, as the wall clock counts them."""
+    return (moment - F.lit("0001-01-01").cast("timestamp_ntz")).cast("bigint")
 
 
 def hour_start(moment: Column) -> Column:

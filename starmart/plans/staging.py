@@ -36,6 +36,11 @@ REJECT_FOLDER = "reject_folder"
 _log = logging.getLogger(__name__)
 
 
+def staging_schema(layout: Layout) -> str:
+    """The staging table's columns: the file that a row came from, and the layout's."""
+    return f"file_name string, {layout.schema}"
+
+
 def stage_by_position(
     draft: Draft,
     location: str,
@@ -80,7 +85,7 @@ def append_lines(
     paths = draft.paths(STAGING) if STAGING in draft else []
     if files.exists(draft.spark, loaded := f"{folder}/outcome={LOADED}"):
         paths.append(loaded)
-    draft.attach(STAGING, f"file_name string, {layout.schema}", paths)
+    draft.attach(STAGING, staging_schema(layout), paths)
     return draft.spark.read.schema(checked.schema).parquet(folder)
 
 

@@ -34,8 +34,9 @@ def same_day_pairs(star: SalesStar) -> DataFrame:
         .groupBy("category_a", "category_b")
         .agg(F.sum("count").alias("baskets_both"))
     )
-    all_baskets = kinds.agg(F.sum("count")).scalar()
-    lift = F.col("baskets_both") / F.col("baskets_a") * (all_baskets / F.col("baskets_b"))
+    all_baskets = kinds.agg(F.sum("count").cast("double")).scalar()
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("baskets_both") * all_baskets / by_chance
     return (
         pairs.join(singles, "category_a")
         .join(singles.toDF("category_b", "baskets_b"), "category_b")

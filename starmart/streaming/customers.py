@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import clock_micros
+from starmart.functions.dates import clock_seconds
 from starmart.functions.measures import total
 from starmart.operators.versions import upsert
 from starmart.retail import CUSTOMER
@@ -20,7 +20,6 @@ MEMBER_STATE = "customer_member_state"
 VISITS = "customer_visits"
 
 _MEMBER = ["customer_id", "attributes"]
-_MICROS_PER_MINUTE = 60_000_000
 
 
 def start_customer_state(
@@ -68,10 +67,10 @@ def start_customer_visits(
     session window would withhold them, and send all rows of the walk-in account to one task. Here
     rows are first summed per time slot as long as the gap, which cannot span two visits.
     """
-    gap = gap_minutes * _MICROS_PER_MINUTE
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     arrivals = transactions.dropna(subset="customer_id").select(
         "customer_id",
-        (clock_micros("received_at") - F.pmod(clock_micros("received_at"), F.lit(gap))).alias("slot"),
+        F.floor(clock_seconds(F.col("received_at")) / (60 * gap_minutes)).alias("slot"),
         F.col("received_at").alias("visit_start"),
         F.col("received_at").alias("visit_end"),
         F.lit(1).alias("row_count"),
@@ -83,10 +82,9 @@ def start_customer_visits(
         if VISITS not in draft:
             draft.append(VISITS, _join_spans(slots, gap))
             return
-        earliest = batch.agg(F.min(clock_micros("visit_start"))).first()[0]
-        if earliest is None:
-            return
-        can_grow = clock_micros("visit_end") >= earliest - gap
+        # As a literal, the bound lets Parquet skip the files of visits that ended long ago.
+        reach = batch.agg((F.min("visit_start") - gap).cast("string")).first()[0]
+        can_grow = F.col("visit_end") >= F.lit(reach).cast("timestamp_ntz")
 
         def extend(stored: DataFrame) -> DataFrame:
             grown = _join_spans(stored.where(can_grow).unionByName(slots), gap)
@@ -131,11 +129,11 @@ def _add_up_spans(spans: DataFrame, group: str) -> DataFrame:
     return totals.drop(group)
 
 
-def _join_spans(spans: DataFrame, gap: int) -> DataFrame:
-    """Merge each customer's time spans that overlap or lie within `gap` microseconds."""
+def _join_spans(spans: DataFrame, gap: Column) -> DataFrame:
+    """Merge each customer's time spans that overlap or lie within `gap` of each other."""
     so_far = Window.partitionBy("customer_id").orderBy("visit_start")
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    pause = clock_micros("visit_start") - clock_micros(F.max("visit_end").over(earlier))
-    marked = spans.withColumn("after_pause", pause > gap)
+    deadline = F.max("visit_end").over(earlier) + gap
+    marked = spans.withColumn("after_pause", F.col("visit_start") > deadline)
     numbered = marked.withColumn("visit_no", F.count_if("after_pause").over(so_far))
     return _add_up_spans(numbered, "visit_no")

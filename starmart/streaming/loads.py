@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.plans.incremental import split_loadable
-from starmart.plans.staging import REJECTS, append_lines
+from starmart.plans.staging import REJECTS, append_lines, staging_schema
 from starmart.plans.star_build import append_to_star
-from starmart.retail import QUARANTINE, WIDE_LAYOUT, WIDE_STAR
+from starmart.retail import QUARANTINE, STAGING, WIDE_LAYOUT, WIDE_STAR
 from starmart.session import in_parallel
 from starmart.sources.positional_csv import rejected_lines
 from starmart.sources.text_files import stream_lines
@@ -29,6 +29,9 @@ def start_feed_ingest(
     def load(draft: Draft, lines: DataFrame) -> None:
         draft.append(REJECTS, rejected_lines(append_lines(draft, lines, layout)))
 
+    with warehouse.change() as setup:
+        if STAGING not in setup:
+            setup.create(STAGING, staging_schema(layout))
     lines = stream_lines(warehouse.spark, folder, files_per_batch)
     return publish_batches(lines, warehouse, "feed_ingest", load, interval)
 
