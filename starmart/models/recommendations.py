@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.vectors import text_array, weighted_sum
 from starmart.reports.sales import sales
 from starmart.retail import CUSTOMER, DATE, PRODUCT
+from starmart.session import shuffle_partitions
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
 
-# The weight of general popularity, in purchases. It decides only where tastes say nothing.
-_POPULARITY_WEIGHT = 0.01
+_PURCHASE = ["customer_id", "product_category"]
 
 
 def backtest_recommendations(star: SalesStar, size: int = 3, held_out_days: int = 90) -> DataFrame:
@@ -20,60 +21,71 @@ def backtest_recommendations(star: SalesStar, size: int = 3, held_out_days: int
     purchases = sales(star, DATE, PRODUCT, CUSTOMER)
     last = purchases.agg(F.max("full_date")).first()[0]
     is_later = F.datediff(F.lit(last).cast("date"), "full_date") < held_out_days
-    counts = purchases.groupBy("customer_id", "product_category").agg(
-        F.count_if(~is_later).alias("purchases"), F.bool_or(is_later).alias("bought_later")
-    )
+    counts = purchases.groupBy(_PURCHASE).agg(F.count_if(~is_later).alias("purchases"))
     counts = materialize(counts, "purchases")
     recommended = recommend(counts.where("purchases > 0"), size)
-    checked = recommended.join(counts.where("purchases = 0"), counts.columns[:2], "left")
-    bought_later = F.coalesce("bought_later", F.lit(False)).alias("bought_later")
-    return checked.select(*recommended.columns, bought_later)
+    checked = recommended.join(counts.where("purchases = 0"), _PURCHASE, "left")
+    return checked.select(*recommended.columns, F.isnotnull("purchases").alias("bought_later"))
 
 
 def recommend(counts: DataFrame, size: int) -> DataFrame:
     """Per customer, the best `size` categories they have not bought, placed from 1.
 
-    `counts` has the purchases per customer_id and product_category. Each category that a customer
-    buys votes, by its share of their purchases, for what its other buyers go on to buy. The model
-    is one affinity per pair of categories, so the product dimension bounds both its size and the
-    work per customer; customers are never compared with each other.
+    `counts` has the purchases per customer_id and product_category. Each purchase votes for what
+    the other buyers of its category buy besides; ties go to the category with more buyers. The
+    model is one array of affinities per category, so the product dimension bounds both its size
+    and the work per customer. Customers are never compared with each other.
     """
-    owned = F.struct("product_category", F.col("purchases").cast("double").alias("purchases"))
-    # The null category, which everyone buys a little of, leads to every category by popularity.
-    anything = F.struct(
-        F.lit(None).cast("string").alias("product_category"),
-        F.lit(_POPULARITY_WEIGHT).alias("purchases"),
-    )
-    votes = (
-        counts.groupBy("customer_id")
-        .agg(F.collect_list(owned).alias("owned"), F.sum("purchases").alias("all_purchases"))
-        .select("*", F.inline(F.array_append("owned", anything)))
-        .withColumn("share", F.col("purchases") / F.col("all_purchases"))
-    )
-    scores = (
-        lookup(votes, materialize(_affinities(votes), "affinities"), ["product_category"], nulls_equal=True)
-        .groupBy("customer_id", "candidate")
+    buyers = counts.groupBy("product_category").count().collect()
+    by_popularity = sorted(buyers, key=lambda row: (-row["count"], row.product_category))
+    catalog = text_array([row.product_category for row in by_popularity])
+
+    # Scoring is much work on few bytes, which Spark would otherwise pack into few tasks.
+    spread = counts.repartition(shuffle_partitions(counts.sparkSession), "customer_id")
+    affinities = materialize(_affinities(spread, catalog), "affinities")
+    customers = (
+        lookup(spread, affinities, ["product_category"], profile=counts)
+        .groupBy("customer_id")
         .agg(
-            F.sum(F.col("share") * F.col("affinity")).alias("score"),
-            F.bool_or(F.col("candidate").eqNullSafe(F.col("product_category"))).alias("is_owned"),
+            F.collect_list("product_category").alias("owned"),
+            F.sort_array(F.collect_list(F.struct("purchases", "affinities"))).alias("votes"),
         )
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", 12)), "candidate")
-    placed = scores.where(~scores.is_owned).withColumn("place", F.row_number().over(best_first))
-    best = placed.where(placed.place <= size)
-    return best.select("customer_id", "place", best.candidate.alias("product_category"))
+    penalties = F.aggregate(
+        "votes",
+        F.array_repeat(F.lit(0.0), len(buyers)),
+        lambda sums, vote: F.zip_with(sums, vote.affinities, lambda s, a: s - vote.purchases * a),
+    )
+    ranks = F.sequence(F.lit(1), F.lit(len(buyers)))
+    ranking = F.sort_array(F.arrays_zip(penalties, ranks, catalog.alias("category")))["category"]
+    best = F.slice(F.array_except(ranking, "owned"), 1, size)
+    placed = customers.select("customer_id", F.posexplode(best).alias("place", "product_category"))
+    return placed.withColumn("place", placed.place + 1)
+
 
+def _affinities(counts: DataFrame, catalog: Column) -> DataFrame:
+    """Per category, how its buyers' other purchases divide among the catalog.
 
-def _affinities(votes: DataFrame) -> DataFrame:
-    """Per category, how its buyers' other purchases divide among the candidates."""
-    other = F.col("other")
-    is_same = other.product_category.eqNullSafe(F.col("product_category"))
-    strength = F.when(is_same, 0.0).otherwise(F.col("share") * F.log1p(other.purchases))
-    strengths = (
-        votes.withColumn("other", F.explode("owned"))
-        .groupBy("product_category", other.product_category.alias("candidate"))
-        .agg(F.sum(strength).alias("strength"))
+    A buyer weighs by the category's share of their purchases, so an account that buys everything,
+    such as the one for walk-in customers, says little about any of it.
+    """
+    bought = F.map_from_entries(F.collect_list(F.struct("product_category", "purchases")))
+    tastes = F.transform(catalog, lambda name: F.log1p(F.zeroifnull(F.col("bought")[name])))
+    share = F.col("purchases") / F.col("all_purchases")
+    others = F.zip_with(
+        catalog,
+        "strengths",
+        lambda name, strength: F.when(name != F.col("product_category"), strength).otherwise(0.0),
+    )
+    affinities = F.transform("others", lambda one: F.zeroifnull(F.try_divide(one, "overall")))
+    return (
+        counts.groupBy("customer_id")
+        .agg(bought.alias("bought"), F.sum("purchases").alias("all_purchases"))
+        .withColumn("tastes", tastes)
+        .select("*", F.explode("bought").alias("product_category", "purchases"))
+        .groupBy("product_category")
+        .agg(weighted_sum("tastes", share).alias("strengths"))
+        .withColumn("others", others)
+        .withColumn("overall", F.aggregate("others", F.lit(0.0), lambda left, right: left + right))
+        .select("product_category", affinities.alias("affinities"))
     )
-    overall = F.sum("strength").over(Window.partitionBy("product_category"))
-    affinity = F.try_divide("strength", overall).alias("affinity")
-    return strengths.select("product_category", "candidate", affinity)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -19,40 +19,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph is contracted again under a new hash until no edge is left. The graph shrinks by a
     constant factor per pass whatever its shape, so even a long chain takes O(log n) passes. The
     label is some node of the component.
+
+    One table holds both the edges and the labels, so a pass is a single job. A label (a, b) says
+    that node a has merged into b so far; it is an edge of which only the end b moves.
     """
-    edges = materialize(_simple(edges), "edges")
-    merges = []
+    proper = edges.toDF("a", "b").where("a != b")
+    entries = [_entry("a", "b", True), _entry("a", "a", False), _entry("b", "b", False)]
+    graph = materialize(proper.select(F.inline(F.array(*entries))).distinct(), "graph")
     for seed in count():
-        merged = materialize(_merge_targets(edges, seed), "merges")
-        merges.append(merged)
-        moved = edges
-        for end in ("a", "b"):
-            moved = lookup(moved, merged.toDF(end, f"merged_{end}"), [end], profile=edges)
-        edges = materialize(_simple(moved.select("merged_a", "merged_b")), "edges")
-        if edges.isEmpty():
+        if graph.where("is_edge").isEmpty():
             break
-
-    # From the smallest table back to the largest, so that the work adds up to O(n).
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = labels.toDF("component", "later")
-        labels = lookup(merged, later, ["component"], "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
-    return labels
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges as (a, b), without loops and repeats."""
-    proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, the node that it merges into, which may be itself."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+        graph = materialize(_contract(graph, seed), "graph")
+    return graph.select(graph.a.alias("node"), graph.b.alias("component"))
+
+
+def _entry(a: str, b: str, is_edge: bool) -> Column:
+    return F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.lit(is_edge).alias("is_edge"))
+
+
+def _contract(graph: DataFrame, seed: int) -> DataFrame:
+    ends = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("a", "b")]
+    targets = (
+        graph.where("is_edge")
+        .selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
+        .groupBy("node")
+        .agg(F.expr("min(offer).node"))
+    )
+    moved = graph
+    for end in ("a", "b"):
+        moved = lookup(moved, targets.toDF(end, f"new_{end}"), [end], "left", profile=graph)
+    contracted = moved.selectExpr(
+        "if(is_edge, least(new_a, new_b), a) AS a",
+        "if(is_edge, greatest(new_a, new_b), coalesce(new_b, b)) AS b",
+        "is_edge",
+    )
+    return contracted.where("NOT is_edge OR a != b").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,52 +17,49 @@ def key_violations(key: str, **parts: DataFrame) -> DataFrame:
 
     Each part's name becomes a column that counts its rows with that key.
     """
-    tagged = [rows.select(key, F.lit(name).alias("part")) for name, rows in parts.items()]
-    keys = tagged[0]
-    for more in tagged[1:]:
-        keys = keys.unionByName(more)
+    tagged = (rows.select(key, F.lit(name).alias("part")) for name, rows in parts.items())
+    keys = reduce(DataFrame.union, tagged)
     problem = F.when(F.isnull(key), "missing").when(F.count("*") > 1, "repeated")
     counts = [F.count_if(F.col("part") == name).alias(name) for name in parts]
     return keys.groupBy(key).agg(problem.alias("problem"), *counts).dropna(subset="problem")
 
 
-def orphans(
-    child: DataFrame, child_key: str, parents: Mapping[str, tuple[DataFrame, str]]
-) -> DataFrame:
+def orphans(child: DataFrame, parents: Mapping[str, DataFrame], *shown: str) -> DataFrame:
     """One row per child row and foreign key whose filled value has no parent.
 
-    `parents` maps each constraint's name to the parent table and the key column that both share.
-    The child is scanned once for all constraints.
+    `parents` maps each key column to its parent table. The result has the child's `shown` columns,
+    constraint_name (fk_date for date_key) and missing_key. The child is scanned once for all keys.
     """
-    checked = child.select(child_key, *(key for _, key in parents.values()))
-    violations = []
-    for name, (parent, key) in parents.items():
-        present = parent.select(key, F.lit(True).alias(f"_has_{name}"))
+    checked, violations = child, []
+    for key, parent in parents.items():
+        present = parent.select(key, F.lit(True).alias(f"_has_{key}"))
         checked = lookup(checked, present, [key], "left", profile=child)
-        violation = F.struct(F.lit(name).alias("constraint_name"), F.col(key).alias("missing_key"))
-        violations.append(F.when(F.isnotnull(key) & F.isnull(f"_has_{name}"), violation))
-    listed = checked.select(child_key, F.explode(F.array(*violations)).alias("violation"))
-    return listed.where(F.isnotnull("violation")).select(child_key, "violation.*")
+        missing = F.when(F.isnull(f"_has_{key}"), F.col(key))
+        violations.append(missing.alias(f"fk_{key.removesuffix('_key')}"))
+    listed = checked.unpivot(list(shown), violations, "constraint_name", "missing_key")
+    return listed.dropna(subset="missing_key")
 
 
-def require_primary_key(table: DataFrame, key: str) -> None:
-    """Raise unless the integer column `key` is filled and unique.
+def require_primary_keys(tables: Mapping[str, DataFrame]) -> None:
+    """Raise unless each integer key column is filled and unique in the table that it maps to.
 
     Keys are folded into 64-bit masks before the shuffle. Generated keys are consecutive, so this
     moves one row for every 64. A mask with fewer bits than rows holds a repeat or a null.
     """
-    masks = table.groupBy(F.shiftright(F.col(key).cast("bigint"), 6)).agg(
-        F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int(`{key}` & 63))"))).alias("keys"),
-        F.count("*").alias("rows"),
+    tagged = (
+        table.select(F.lit(key).alias("name"), F.col(key).cast("bigint").alias("key"))
+        for key, table in tables.items()
     )
-    if masks.where(~F.col("keys").eqNullSafe(F.col("rows"))).isEmpty():
-        return
-    example = key_violations(key, rows=table).first()
-    raise ConstraintViolation(f"primary key {key} = {example[key]} is {example.problem}")
+    is_sound = F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63)))) <=> count(*)")
+    masks = reduce(DataFrame.union, tagged).groupBy("name", F.shiftright("key", 6))
+    flawed = masks.agg(is_sound.alias("is_sound")).where("NOT is_sound").first()
+    if flawed is not None:
+        value, problem, _ = key_violations(flawed.name, rows=tables[flawed.name]).first()
+        raise ConstraintViolation(f"primary key {flawed.name} = {value} is {problem}")
 
 
-def require_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> None:
-    """Raise unless every filled `key` of the child occurs in the parent."""
-    example = child.select(key).dropna().distinct().join(parent.select(key), key, "anti").first()
-    if example is not None:
-        raise ConstraintViolation(f"foreign key {key} = {example[key]} has no parent")
+def require_foreign_keys(child: DataFrame, parents: Mapping[str, DataFrame]) -> None:
+    """Raise unless every filled key of the child occurs in the parent that its column maps to."""
+    orphan = orphans(child, parents).first()
+    if orphan is not None:
+        raise ConstraintViolation(f"{orphan.constraint_name}: {orphan.missing_key} has no parent")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, parse_date, weekday_name
 from starmart.functions.predicates import all_of
-from starmart.operators.keys import last_key, with_identity
+from starmart.operators.keys import with_identity, with_unique_key
 from starmart.specs import DateDimension, Dimension
 
 UNKNOWN_KEY = -1
@@ -50,17 +50,25 @@ def members(staging: DataFrame, dimension: Dimension) -> DataFrame:
 
 def build_dimension(staging: DataFrame, dimension: Dimension) -> DataFrame:
     """The whole dimension. Generated keys run from 1 in the order of the values, nulls last."""
-    return _keyed(members(staging, dimension), dimension, after=0)
+    values = members(staging, dimension)
+    if not has_calendar_key(dimension):
+        values = with_identity(values, dimension.key, order_by=dimension.columns)
+    return _with_calendar_columns(values, dimension)
 
 
-def new_members(staging: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members that staging has and `stored` lacks, with keys above all stored ones."""
+def new_members(staging: DataFrame, stored: DataFrame | None, dimension: Dimension) -> DataFrame:
+    """The members that staging has and `stored` lacks, to be written once.
+
+    Generated keys lie above all stored ones.
+    """
     staged = members(staging, dimension)
     if has_calendar_key(dimension):
-        return _keyed(staged, dimension, 0).join(stored.select(dimension.key), dimension.key, "anti")
-    same = all_of(staged[name].eqNullSafe(stored[name]) for name in dimension.columns)
-    after = max(last_key(stored, dimension.key), 0)
-    return _keyed(staged.join(stored, same, "anti"), dimension, after)
+        days = _with_calendar_columns(staged, dimension)
+        return days if stored is None else days.join(stored, dimension.key, "anti")
+    if stored is not None:
+        same = all_of(staged[name].eqNullSafe(stored[name]) for name in dimension.columns)
+        staged = staged.join(stored, same, "anti")
+    return _with_calendar_columns(with_unique_key(staged, dimension.key, stored), dimension)
 
 
 def with_unknown_member(table: DataFrame, dimension: Dimension) -> DataFrame:
@@ -69,15 +77,14 @@ def with_unknown_member(table: DataFrame, dimension: Dimension) -> DataFrame:
     return table.unionByName(unknown.toDF(dimension.key), allowMissingColumns=True)
 
 
-def _keyed(values: DataFrame, dimension: Dimension, after: int) -> DataFrame:
-    if has_calendar_key(dimension):
-        keyed = values.select(date_key(dimension.day_column).alias(dimension.key), "*")
-    else:
-        keyed = with_identity(values, dimension.key, after, order_by=dimension.columns)
+def _with_calendar_columns(values: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add all that follows from the day, if this is a date dimension."""
     if not isinstance(dimension, DateDimension):
-        return keyed
+        return values
     day = dimension.day_column
+    if dimension.calendar_key:
+        values = values.select(date_key(day).alias(dimension.key), day)
     parts = {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
     if dimension.weekday:
         parts["weekday"] = weekday_name(day)
-    return keyed.withColumns(parts)
+    return values.withColumns(parts)

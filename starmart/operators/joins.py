@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.predicates import all_of
+from starmart.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _MAX_HOT_KEYS = 1000
@@ -48,7 +49,7 @@ def lookup(
 
     # The salt is the input partition: it separates even identical rows, and a rerun of a lost
     # task gives every row the same salt again.
-    salts = _shuffle_partitions(rows)
+    salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)).isin(hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
@@ -61,17 +62,13 @@ def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
 
     Each holds a fixed least share of the rows, so there are never more than _MAX_HOT_KEYS.
     """
-    share = max(1 / (2 * _shuffle_partitions(rows)), 1 / _MAX_HOT_KEYS)
+    share = max(1 / (2 * shuffle_partitions(rows.sparkSession)), 1 / _MAX_HOT_KEYS)
     sampled = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0)
     counts = sampled.groupBy(F.xxhash64(*on).alias("key_hash")).count()
     least = counts.agg(F.sum("count") * share).scalar()
     return [row.key_hash for row in counts.where(F.col("count") >= least).collect()]
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, nulls_equal: bool
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dense surrogate keys without moving the rows to one task."""
+"""Surrogate keys, generated without moving the rows to one task."""
 
 from __future__ import annotations
 
@@ -47,6 +47,20 @@ def with_identity(
     return keyed.select((F.col(key) + F.col("_offset")).alias(key), *rows.columns)
 
 
+def with_unique_key(rows: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
+    """Put a first column `key` on the rows: positive, unique and above all keys of `stored`.
+
+    Like a database sequence that is cached per session, each task draws from a range of its own.
+    That leaves gaps, but saves the extra pass of `with_identity`. The keys are fixed by writing
+    them: write the result once and read the keys from what was written. A rerun task replaces its
+    whole file and uses the same range, so they stay unique when an executor is lost.
+    """
+    first = F.lit(1)
+    if stored is not None:
+        first = stored.agg(F.greatest(F.max(key), F.lit(0)) + 1).scalar()
+    return rows.select((first + F.monotonically_increasing_id()).alias(key), "*")
+
+
 def last_key(table: DataFrame, key: str) -> int:
     """The greatest key in the table, or 0 if it has none."""
     return table.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]

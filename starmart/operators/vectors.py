@@ -1,0 +1,24 @@
+"""Sets over a small vocabulary as arrays of numbers, one position per word.
+
+Summing such arrays by word gives all co-occurrence counts without forming a single pair of rows.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def text_array(words: Sequence[str]) -> Column:
+    """The words as one array constant; `lit` would make a separate expression of each."""
+    return F.from_json(F.lit(json.dumps(list(words))), "array<string>")
+
+
+def weighted_sum(numbers: Column | str, weight: Column) -> Column:
+    """Aggregate: the element-wise sum of equally long arrays, each times its positive weight."""
+    return vector_to_array(Summarizer.sum(array_to_vector(numbers), weight.cast("double")))

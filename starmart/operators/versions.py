@@ -34,8 +34,9 @@ def upsert(
     """Merge `changes` into a table, rewriting only the files that hold one of their keys.
 
     Both have one row per key, and keys are never null. A change replaces the stored row, unless
-    `combine` is given to reduce the stored and the new rows of each key to one. `changes` is read
-    several times, so it should be stored or cheap.
+    `combine` is given to reduce the stored and the new row of a key to one. Unchanged rows go to
+    files of their own, which later merges are then likely to leave alone. `changes` is read several
+    times, so it should be stored or cheap.
     """
     if table not in draft:
         draft.append(table, changes, split_by)

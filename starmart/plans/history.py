@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import with_days
 from starmart.operators.joins import lookup
-from starmart.operators.keys import with_identity
+from starmart.operators.keys import with_unique_key
 from starmart.operators.versions import latest
 from starmart.retail import CUSTOMER, DATE, MEASURES, VERSION_ORDER
 from starmart.sources.datasets import read_staging
@@ -20,7 +20,7 @@ _CUSTOMER_DAY = ["customer_id", "full_date"]
 
 
 def customer_versions(staging: DataFrame) -> DataFrame:
-    """One keyed row per period in which a customer's gender and age stay the same.
+    """One keyed row, to be written once, per period in which gender and age stay the same.
 
     The last row of a day speaks for that day. valid_to is exclusive, and null for the current
     version. Rows shrink to one per customer and day before the window, so the busiest customer
@@ -37,7 +37,7 @@ def customer_versions(staging: DataFrame) -> DataFrame:
         F.col("full_date").alias("valid_from"),
         F.lead("full_date").over(by_day).alias("valid_to"),
     )
-    return with_identity(versions.withColumn("is_current", F.isnull("valid_to")), CUSTOMER.key)
+    return with_unique_key(versions.withColumn("is_current", F.isnull("valid_to")), CUSTOMER.key)
 
 
 def facts_by_version(staging: DataFrame, versions: DataFrame) -> DataFrame:

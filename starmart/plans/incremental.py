@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import require_primary_key
+from starmart.operators.constraints import require_primary_keys
 from starmart.operators.dimensions import with_days
 from starmart.operators.facts import is_loadable
 from starmart.operators.joins import lookup
@@ -40,7 +40,7 @@ def insert_members(draft: Draft, inserts: DataFrame, dimension: Dimension) -> Da
     )
     keyless = inserts.where(F.isnull(key)).drop(key)
     generated = draft.append(table, with_identity(keyless, key, last_key(draft.table(table), key)))
-    require_primary_key(draft.table(table), key)
+    require_primary_keys({key: draft.table(table)})
     return _with_origin(kept, "supplied").union(_with_origin(generated, "generated"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.operators.keys import last_key, with_identity
+from starmart.operators.keys import with_unique_key
 from starmart.operators.versions import append_unseen, latest
 from starmart.plans.incremental import split_loadable
 from starmart.plans.star_build import append_to_star
@@ -71,7 +71,7 @@ def overwrite_customers(draft: Draft, staging: DataFrame) -> None:
     newest = latest(staging.dropna(subset="customer_id"), ["customer_id"], VERSION_ORDER)
     versions = materialize(newest.select(CUSTOMER.columns), "versions")
     unknown = update_matching(draft, table, key, versions, "customer_id", CUSTOMER.attributes)
-    draft.append(table, with_identity(unknown, key, last_key(draft.table(table), key)))
+    draft.append(table, with_unique_key(unknown, key, draft.table(table)))
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

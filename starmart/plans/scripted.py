@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import LoadRefused
 from starmart.functions.dates import parse_date
-from starmart.operators.constraints import require_primary_key
+from starmart.operators.constraints import require_primary_keys
 from starmart.plans.staging import stage_by_position
 from starmart.plans.star_build import write_dimensions, write_fact
 from starmart.plans.validation import reconcile
@@ -51,7 +51,7 @@ def run_scripted_load(
                 _build_dimensions(draft, require_dates)
             elif name == "fact":
                 fact = write_fact(draft, draft.table(STAGING), WIDE_STAR)
-                require_primary_key(fact, WIDE_STAR.fact_key)
+                require_primary_keys({WIDE_STAR.fact_key: fact})
             else:
                 report = reconcile(draft.table(STAGING), SalesStar.of(draft))
                 draft.replace(VALIDATION_REPORT, report)

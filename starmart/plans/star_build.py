@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintViolation
-from starmart.operators.constraints import require_foreign_key, require_primary_key
+from starmart.operators.constraints import require_foreign_keys, require_primary_keys
 from starmart.operators.dimensions import build_dimension, new_members, with_unknown_member
 from starmart.operators.facts import Match, join_dimensions, resolve_facts
-from starmart.operators.keys import last_key, with_identity
+from starmart.operators.keys import with_identity, with_unique_key
 from starmart.quality.staging_audits import date_text_problems
 from starmart.retail import CUSTOMER, DATE, MEASURES, PRODUCT, WIDE_STAR
 from starmart.session import in_parallel
@@ -34,7 +34,7 @@ DESCRIBED_FACT = (
 
 ORDERS_STAR = Star(
     fact_table="fact_orders",
-    fact_key="order_fact_key",
+    fact_key=None,
     dimensions=(
         Dimension("dim_order_customer", "customer_key", ("o_custkey",)),
         Dimension("dim_order_state", "state_key", ("o_orderstatus", "o_orderpriority")),
@@ -70,26 +70,19 @@ def extend_dimensions(draft: Draft, staging: DataFrame, dimensions: Iterable[Dim
     """Append the members that the dimensions lack. No stored row or key changes."""
 
     def extend(dimension: Dimension) -> None:
-        if dimension.table in draft:
-            added = new_members(staging, draft.table(dimension.table), dimension)
-        else:
-            added = build_dimension(staging, dimension)
-        draft.append(dimension.table, added)
+        draft.append(dimension.table, new_members(staging, draft.get(dimension.table), dimension))
 
     in_parallel(draft.spark, *(partial(extend, dimension) for dimension in dimensions))
 
 
 def write_fact(
-    draft: Draft,
-    staging: DataFrame,
-    star: Star,
-    match: Match = Match.EVERY_MEMBER,
-    keep_unknown: bool = False,
+    draft: Draft, staging: DataFrame, star: Star, match: Match = Match.EVERY_MEMBER
 ) -> DataFrame:
-    """Replace the fact table, taking keys from the written dimensions, and return it."""
-    dimensions = dimension_tables(draft, star.dimensions)
-    facts = resolve_facts(staging, star, dimensions, match, keep_unknown)
-    return draft.replace(star.fact_table, with_identity(facts, star.fact_key))
+    """Replace the fact, keyed from 1 and pointing at the written dimensions, and return it."""
+    facts = resolve_facts(staging, star, dimension_tables(draft, star.dimensions), match)
+    if star.fact_key:
+        facts = with_identity(facts, star.fact_key)
+    return draft.replace(star.fact_table, facts)
 
 
 def append_to_star(draft: Draft, loadable: DataFrame, star: Star) -> DataFrame:
@@ -97,8 +90,7 @@ def append_to_star(draft: Draft, loadable: DataFrame, star: Star) -> DataFrame:
     extend_dimensions(draft, loadable, star.dimensions)
     dimensions = dimension_tables(draft, star.dimensions)
     facts = resolve_facts(loadable, star, dimensions, Match.EQUAL_MEMBER)
-    after = last_key(draft.table(star.fact_table), star.fact_key) if star.fact_table in draft else 0
-    return draft.append(star.fact_table, with_identity(facts, star.fact_key, after))
+    return _append_facts(draft, facts, star)
 
 
 def build_star(
@@ -112,7 +104,10 @@ def build_star(
 def build_lossless_star(draft: Draft, staging: DataFrame, star: Star) -> DataFrame:
     """Build a star with exactly one fact per staged row, and prove that by count and sums."""
     write_dimensions(draft, staging, star.dimensions, with_unknown=True)
-    fact = write_fact(draft, staging, star, Match.EQUAL_MEMBER, keep_unknown=True)
+    dimensions = dimension_tables(draft, star.dimensions)
+    facts = resolve_facts(staging, star, dimensions, Match.EQUAL_MEMBER, keep_unknown=True)
+    draft.drop(star.fact_table)
+    fact = _append_facts(draft, facts, star)
     sums = [F.sum(F.col(name).try_cast("decimal(28,2)")).alias(name) for name in star.measures]
     staged, loaded = in_parallel(
         draft.spark, *(rows.agg(F.count("*").alias("rows"), *sums).first for rows in (staging, fact))
@@ -125,11 +120,13 @@ def build_lossless_star(draft: Draft, staging: DataFrame, star: Star) -> DataFra
 def verify_keys(snapshot: Snapshot, star: Star) -> None:
     """Raise unless all primary and foreign keys of the star hold."""
     fact = snapshot.table(star.fact_table)
-    checks = [partial(require_primary_key, fact, star.fact_key)]
-    for dimension, table in dimension_tables(snapshot, star.dimensions).items():
-        checks.append(partial(require_primary_key, table, dimension.key))
-        checks.append(partial(require_foreign_key, fact, table, dimension.key))
-    in_parallel(snapshot.spark, *checks)
+    parents = {dimension.key: snapshot.table(dimension.table) for dimension in star.dimensions}
+    keyed = {**parents, star.fact_key: fact} if star.fact_key else parents
+    in_parallel(
+        snapshot.spark,
+        lambda: require_primary_keys(keyed),
+        lambda: require_foreign_keys(fact, parents),
+    )
 
 
 def dimension_tables(
@@ -177,7 +174,7 @@ def build_fact_sales(spark: SparkSession, data_dir: str, target: str | None = No
     """
     with Warehouse(spark, target).change() as draft:
         fact = build_star(draft, read_staging(spark, data_dir), WIDE_STAR)
-        require_primary_key(fact, WIDE_STAR.fact_key)
+        require_primary_keys({WIDE_STAR.fact_key: fact})
     return describe_facts(draft, fact)
 
 
@@ -206,7 +203,13 @@ def build_star_from_spec(
     return flat.select(*star.kept, *star.dimension_keys, *values, *star.measures)
 
 
+def _append_facts(draft: Draft, facts: DataFrame, star: Star) -> DataFrame:
+    if star.fact_key:
+        facts = with_unique_key(facts, star.fact_key, draft.get(star.fact_table))
+    return draft.append(star.fact_table, facts)
+
+
 def _write_verified(draft: Draft, staging: DataFrame, dimension: Dimension) -> DataFrame:
     table = draft.replace(dimension.table, build_dimension(staging, dimension))
-    require_primary_key(table, dimension.key)
+    require_primary_keys({dimension.key: table})
     return table

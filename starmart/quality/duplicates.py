@@ -96,9 +96,10 @@ def customer_groups(staging: DataFrame) -> DataFrame:
     more links than rows.
     """
     claims = _rows_of_repeated_ids(staging.select("transaction_id", "customer_id").dropna())
+    claims = materialize(claims.distinct(), "claims")
     hubs = claims.groupBy("transaction_id").agg(F.min("customer_id").alias("hub"))
-    links = lookup(claims, materialize(hubs, "hubs"), ["transaction_id"])
-    labels = materialize(connected_components(links.select("customer_id", "hub")), "labels")
+    links = lookup(claims, hubs, ["transaction_id"])
+    labels = connected_components(links.select("customer_id", "hub"))
     groups = labels.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -131,12 +131,8 @@ def null_key_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored facts whose date, customer or product key has no parent row."""
     star = read_star(spark, data_dir)
-    parents = {
-        "fk_date": (star.dates, "date_key"),
-        "fk_product": (star.products, "product_key"),
-        "fk_customer": (star.customers, "customer_key"),
-    }
-    return orphans(star.fact, "sales_key", parents)
+    parents = {"date_key": star.dates, "product_key": star.products, "customer_key": star.customers}
+    return orphans(star.fact, parents, "sales_key")
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

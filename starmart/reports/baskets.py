@@ -12,8 +12,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.vectors import text_array, weighted_sum
 from starmart.reports.sales import sales
 from starmart.retail import CUSTOMER, DATE, PRODUCT
+from starmart.session import shuffle_partitions
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
 
@@ -21,26 +23,36 @@ from starmart.sources.scratch import materialize
 def same_day_pairs(star: SalesStar) -> DataFrame:
     """Per pair of categories that a customer bought on one day: basket counts and lift.
 
-    Equal baskets are counted first. Pairs are then read off the distinct category sets and summed
-    in the same task, so neither the facts nor the baskets are ever joined to themselves.
+    Equal baskets are counted first. Each distinct basket is then added, as an array of zeros and
+    ones, to the running sum of each of its categories, so no basket is expanded into its pairs.
     """
-    baskets = _baskets(sales(star, DATE, PRODUCT, CUSTOMER), "customer_id", "full_date")
-    kinds = materialize(baskets.groupBy("categories").count(), "baskets")
-    items = kinds.select("*", F.posexplode("categories").alias("index", "category_a"))
-    singles = items.groupBy("category_a").agg(F.sum("count").alias("baskets_a"))
-    later = F.slice("categories", items["index"] + 2, F.size("categories"))
-    pairs = (
-        items.withColumn("category_b", F.explode(later))
-        .groupBy("category_a", "category_b")
-        .agg(F.sum("count").alias("baskets_both"))
+    names = star.products.select("product_category").dropna().collect()
+    catalog = text_array(sorted({name for (name,) in names}))
+    marks = F.transform(catalog, lambda name: F.array_contains("categories", name).cast("double"))
+    categories = (
+        _baskets(sales(star, DATE, PRODUCT, CUSTOMER), "customer_id", "full_date")
+        .groupBy("categories")
+        .count()
+        .withColumn("marks", marks)
+        .select("marks", "count", F.posexplode("categories").alias("place", "category_a"))
+        .groupBy("category_a")
+        .agg(
+            weighted_sum("marks", F.col("count")).alias("shared"),
+            F.sum("count").alias("baskets_a"),
+            F.sum(F.when(F.col("place") == 0, F.col("count"))).alias("baskets_led"),
+        )
     )
-    all_baskets = kinds.agg(F.sum("count").cast("double")).scalar()
+    categories = materialize(categories, "categories")
+    partners = F.explode(F.map_from_arrays(catalog, categories.shared.cast("array<bigint>")))
+    singles = categories.select("category_a", "baskets_a").toDF("category_b", "baskets_b")
+    all_baskets = categories.agg(F.sum("baskets_led").cast("double")).scalar()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    lift = F.col("baskets_both") * all_baskets / by_chance
     return (
-        pairs.join(singles, "category_a")
-        .join(singles.toDF("category_b", "baskets_b"), "category_b")
-        .select(*pairs.columns, "baskets_a", "baskets_b", lift.alias("lift"))
+        categories.select("category_a", "baskets_a", partners.alias("category_b", "baskets_both"))
+        .where("category_a < category_b AND baskets_both > 0")
+        .join(singles, "category_b")
+        .select("category_a", "category_b", "baskets_both", "baskets_a", "baskets_b")
+        .withColumn("lift", F.col("baskets_both") * all_baskets / by_chance)
     )
 
 
@@ -55,7 +67,7 @@ def frequent_sets(
     miner = FPGrowth(
         itemsCol="categories",
         minSupport=min((needed - 0.5) / customers, 1.0),
-        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
     )
     found = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
     return found.select(

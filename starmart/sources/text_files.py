@@ -80,17 +80,19 @@ def read_records(spark: SparkSession, location: str, dialect: Dialect) -> DataFr
     enclosed = turns.where(F.col("closes") & (first <= last)).select(
         "file_name", "record_no", F.explode(F.sequence(first, last)).alias("line_no")
     )
-    others = lines.where(~is_turn).join(
-        materialize(enclosed, "enclosed"), ["file_name", "line_no"], "left"
+    whole, pieces = lines.where(~is_turn), turns
+    if not enclosed.isEmpty():
+        placed = whole.join(materialize(enclosed, "enclosed"), ["file_name", "line_no"], "left")
+        whole = placed.where(F.isnull("record_no"))
+        pieces = turns.unionByName(placed.where(F.isnotnull("record_no")))
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = (
+        pieces.groupBy("file_name", "record_no")
+        .agg(F.array_join(in_order, "\n").alias("record_text"))
+        .union(whole.select("file_name", "line_no", "line_text"))
     )
-    whole = others.where(F.isnull("record_no")).select("file_name", "line_no", "line_text")
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = (
-        turns.unionByName(others.where(F.isnotnull("record_no")))
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(pieces, "\n").alias("record_text"))
-    )
-    return joined.union(whole).withColumn("record_text", _without_line_end(F.col("record_text")))
+    return records.withColumn("record_text", _without_line_end(records.record_text))
 
 
 def _assign_records(turns: DataFrame, dialect: Dialect) -> DataFrame:

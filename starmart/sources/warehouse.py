@@ -41,6 +41,10 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         return self._scan(name, self.paths(name))
 
+    def get(self, name: str) -> DataFrame | None:
+        """The table, or None if there is none of that name."""
+        return self.table(name) if name in self else None
+
     def paths(self, name: str) -> list[str]:
         """The folders and files that hold the table."""
         return list(self._entry(name)["paths"])

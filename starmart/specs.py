@@ -81,11 +81,11 @@ class Star:
     """A fact table and its dimensions.
 
     The fact's columns are its own key, the `kept` staging columns, one key per dimension and the
-    measures, in that order.
+    measures, in that order. A fact that a kept column identifies can go without a key.
     """
 
     fact_table: str
-    fact_key: str
+    fact_key: str | None
     dimensions: tuple[Dimension, ...]
     measures: tuple[str, ...]
     kept: tuple[str, ...] = ()

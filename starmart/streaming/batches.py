@@ -32,8 +32,9 @@ def publish_batches(
     name: str,
     apply: Callable[[Draft, DataFrame], None],
     interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that calls `apply` with a draft and each batch's new or updated rows.
+    """Start a query that calls `apply` with a draft and each batch's output rows.
 
     The batch number is published together with the tables. If the query stops after that but before
     Spark records the batch, the replayed batch is recognised and not applied again. The checkpoint
@@ -52,7 +53,7 @@ def publish_batches(
 
     writer = (
         stream.writeStream.foreachBatch(publish)
-        .outputMode("update")
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )

@@ -10,9 +10,7 @@ from starmart.functions.dates import hour_start
 from starmart.functions.measures import total
 from starmart.operators.dimensions import with_days
 from starmart.operators.joins import lookup
-from starmart.operators.versions import upsert
 from starmart.retail import DATE
-from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Warehouse
 from starmart.streaming.batches import publish_batches
 
@@ -28,7 +26,8 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Keep rows and revenue per day and category in DAILY_REVENUE, with late arrivals apart.
 
-    There is no watermark, because late rows must count. State is one row per day and category.
+    There is no watermark, because late rows must count. State and table have one row per day and
+    category however much arrives, so each batch simply rewrites the table.
     """
     sales = with_days(transactions, [DATE]).dropna(subset=["full_date", "product_category"])
     late = F.datediff(sales.received_at.cast("date"), "full_date") > late_after_days
@@ -36,13 +35,12 @@ def start_daily_revenue(
     for name, applies in (("on_time", ~late), ("late", late)):
         figures.append(F.count_if(applies).alias(f"{name}_rows"))
         figures.append(total(F.when(applies, sales.total_amount)).alias(f"{name}_revenue"))
-    keys = ["full_date", "product_category"]
+    days = sales.groupBy("full_date", "product_category").agg(*figures)
 
-    def merge(draft: Draft, updated: DataFrame) -> None:
-        upsert(draft, DAILY_REVENUE, materialize(updated, "changes"), keys)
+    def replace(draft: Draft, all_days: DataFrame) -> None:
+        draft.replace(DAILY_REVENUE, all_days)
 
-    days = sales.groupBy(keys).agg(*figures)
-    return publish_batches(days, warehouse, DAILY_REVENUE, merge, interval)
+    return publish_batches(days, warehouse, DAILY_REVENUE, replace, interval, "complete")
 
 
 def start_load_monitor(
@@ -52,11 +50,16 @@ def start_load_monitor(
     products: DataFrame,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Count per hour of arrival, in LOAD_MONITOR, missing values and ones the dimensions lack."""
+    """Count per hour of arrival, in LOAD_MONITOR, missing values and ones the dimensions lack.
+
+    The table has one row per hour however much arrives, so each batch simply rewrites it.
+    """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        hours = materialize(hourly_problems(batch, customers, products), "changes")
-        upsert(draft, LOAD_MONITOR, hours, ["hour_start"], _add_up_hours)
+        hours = hourly_problems(batch, customers, products)
+        if LOAD_MONITOR in draft:
+            hours = _add_up_hours(draft.table(LOAD_MONITOR).unionByName(hours))
+        draft.replace(LOAD_MONITOR, hours)
 
     return publish_batches(transactions, warehouse, LOAD_MONITOR, merge, interval)
 

@@ -40,7 +40,7 @@ def start_deduplication(
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(DEDUPLICATED, batch)
 
-    return publish_batches(passed, warehouse, DEDUPLICATED, append, interval)
+    return publish_batches(passed, warehouse, DEDUPLICATED, append, interval, "update")
 
 
 def start_latest_transactions(
