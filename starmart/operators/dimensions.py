@@ -21,9 +21,9 @@ def has_calendar_key(dimension: Dimension) -> bool:
 
 
 def with_days(staging: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
-    """Add the day column of each date dimension; it is null where the source is no valid date."""
+    """Add each date dimension's day column unless it is there; no valid date gives null."""
     for dimension in dimensions:
-        if isinstance(dimension, DateDimension):
+        if isinstance(dimension, DateDimension) and not _has_days(staging, dimension):
             source = F.col(dimension.source)
             is_text = dict(staging.dtypes)[dimension.source] == "string"
             day = parse_date(source) if is_text else source.cast("date")
@@ -39,6 +39,8 @@ def members(staging: DataFrame, dimension: Dimension) -> DataFrame:
     """
     if not isinstance(dimension, DateDimension):
         return staging.select(dimension.columns).distinct()
+    if _has_days(staging, dimension):
+        return staging.select(dimension.day_column).dropna().distinct()
     sources = staging.select(dimension.source)
     if sources.dtypes[0][1] == "string":
         sources = sources.distinct()
@@ -77,6 +79,10 @@ def with_unknown_member(table: DataFrame, dimension: Dimension) -> DataFrame:
     return table.unionByName(unknown.toDF(dimension.key), allowMissingColumns=True)
 
 
+def _has_days(staging: DataFrame, dimension: DateDimension) -> bool:
+    return (dimension.day_column, "date") in staging.dtypes
+
+
 def _with_calendar_columns(values: DataFrame, dimension: Dimension) -> DataFrame:
     """Add all that follows from the day, if this is a date dimension."""
     if not isinstance(dimension, DateDimension):

@@ -246,6 +246,14 @@ SELECT min(sales_key) AS sales_key, * EXCLUDE (sales_key), count(*) AS copies
 FROM moved WHERE transaction_id IS NOT NULL GROUP BY ALL
 UNION ALL SELECT *, 1 FROM moved WHERE transaction_id IS NULL"""
 
+PLACEHOLDER_MEMBERS = "\nUNION ALL".join(
+    f"""
+SELECT DISTINCT 'dim_{name}' AS table_name, {name}_key AS member_key
+FROM stored_fact_sales ANTI JOIN stored_dim_{name} USING ({name}_key)
+WHERE {name}_key IS NOT NULL"""
+    for name in ("date", "customer", "product")
+)
+
 MONTHLY_SUMMARY = f"""
 WITH {DATED_STAGING}, {LABELLED_FACTS},
 both_sources AS (

@@ -51,12 +51,12 @@ def unloaded(staging: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def split_loadable(staging: DataFrame, require_id: bool) -> tuple[DataFrame, DataFrame]:
-    """The rows that can become a sales fact, and all others."""
+    """The rows that can become a sales fact, with their full_date, and all others as staged."""
     dated = with_days(staging, WIDE_STAR.dimensions)
     fits = is_loadable(WIDE_STAR)
     if require_id:
         fits = fits & F.isnotnull("transaction_id")
-    return dated.where(fits).select(staging.columns), dated.where(~fits).select(staging.columns)
+    return dated.where(fits), dated.where(~fits).drop(DATE.day_column)
 
 
 def append_new_transactions(draft: Draft, staging: DataFrame) -> DataFrame:

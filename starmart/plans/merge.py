@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.dimensions import with_days
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_unique_key
 from starmart.operators.versions import append_unseen, latest
@@ -24,27 +25,25 @@ def update_matching(
 ) -> DataFrame:
     """Give every stored row the `values` of its version, and return the versions without a row.
 
-    `versions` has one row per value of `on`; the table may have many. It is joined once, and only
-    the files with a changed row are rewritten. The keys and new values of the changed rows replace
-    the table `<table>_updates`, as a record of the last merge.
+    `versions` has one row per value of `on` and is computed once; the table may have many rows per
+    value. Only the files with a changed row are rewritten. The keys and new values of the changed
+    rows replace the table `<table>_updates`, as a record of the last merge.
     """
-    offered = versions.select(on, F.struct(*values).alias("new_values"))
+    known = draft.table(table).select(on, F.lit(True).alias("is_stored")).distinct()
+    versions = materialize(versions.join(known, on, "left"), "versions")
+
+    offered = versions.where("is_stored").select(on, F.struct(*values).alias("new_values"))
     matched = lookup(draft.with_source_file(table), offered, [on])
-    changed = (F.struct(*values) != F.col("new_values")).alias("changed")
-    matches = materialize(matched.select(key, on, SOURCE_FILE, "new_values", changed), "matches")
-    updates = matches.where("changed")
+    changed = matched.where(F.struct(*values) != F.col("new_values"))
+    updates = draft.replace(_updates_table(table), changed.select(key, "new_values", SOURCE_FILE))
 
     def apply_updates(stored: DataFrame) -> DataFrame:
         current = F.coalesce("new_values", F.struct(*values))
         joined = stored.join(updates.select(key, "new_values"), key, "left")
         return joined.withColumns({name: current[name] for name in values}).drop("new_values")
 
-    in_parallel(
-        draft.spark,
-        lambda: draft.rewrite(table, updates, apply_updates),
-        lambda: draft.replace(_updates_table(table), updates.select(key, "new_values.*")),
-    )
-    return versions.join(matches.select(on).distinct(), on, "anti")
+    draft.rewrite(table, updates, apply_updates)
+    return versions.where(F.isnull("is_stored")).drop("is_stored")
 
 
 def merge_transactions(draft: Draft, staging: DataFrame) -> None:
@@ -54,7 +53,7 @@ def merge_transactions(draft: Draft, staging: DataFrame) -> None:
     customer, a category or a valid date, are quarantined.
     """
     identified = staging.dropna(subset="transaction_id")
-    versions = materialize(latest(identified, ["transaction_id"], VERSION_ORDER), "versions")
+    versions = with_days(latest(identified, ["transaction_id"], VERSION_ORDER), WIDE_STAR.dimensions)
     unmatched = update_matching(draft, FACT, "sales_key", versions, "transaction_id", MEASURES)
     loadable, refused = split_loadable(unmatched, require_id=True)
     refused = staging.where(F.isnull("transaction_id")).unionByName(refused)
@@ -69,7 +68,7 @@ def overwrite_customers(draft: Draft, staging: DataFrame) -> None:
     """Give each customer's members the latest gender and age, and insert unknown customers once."""
     table, key = CUSTOMER.table, CUSTOMER.key
     newest = latest(staging.dropna(subset="customer_id"), ["customer_id"], VERSION_ORDER)
-    versions = materialize(newest.select(CUSTOMER.columns), "versions")
+    versions = newest.select(CUSTOMER.columns)
     unknown = update_matching(draft, table, key, versions, "customer_id", CUSTOMER.attributes)
     draft.append(table, with_unique_key(unknown, key, draft.table(table)))
 

@@ -1,15 +1,19 @@
-"""Undoing the repeated facts that the standard build gives customers with several members."""
+"""Repairs of a stored star: facts repeated per customer member, and keys without a parent."""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.retail import CUSTOMER, FACT
+from starmart.plans.star_build import verify_keys
+from starmart.retail import CUSTOMER, FACT, WIDE_STAR
 from starmart.session import in_parallel
 from starmart.sources.datasets import working_copy
 from starmart.sources.warehouse import Draft
+from starmart.specs import Dimension, Star
 
 # Which member was merged into which by the last repair.
 MERGED_MEMBERS = "dim_customer_merges"
@@ -53,6 +57,34 @@ def merge_customer_members(draft: Draft) -> DataFrame:
     return counted
 
 
+def add_missing_parents(draft: Draft, star: Star) -> DataFrame:
+    """Append a placeholder member for every fact key without a parent, and list those members.
+
+    A placeholder has only its key. Its facts then survive inner joins, and its attributes can be
+    filled in later without touching the fact.
+    """
+    fact = draft.table(star.fact_table)
+
+    def add(dimension: Dimension) -> DataFrame:
+        keys = fact.select(dimension.key).dropna().distinct()
+        added = draft.append(
+            dimension.table, keys.join(draft.table(dimension.table), dimension.key, "anti")
+        )
+        return added.select(
+            F.lit(dimension.table).alias("table_name"), F.col(dimension.key).alias("member_key")
+        )
+
+    listed = in_parallel(draft.spark, *(partial(add, dimension) for dimension in star.dimensions))
+    verify_keys(draft, star)
+    return reduce(DataFrame.union, listed)
+
+
+def repair_foreign_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Give every parentless key in a copy of the stored star a placeholder member; list those."""
+    with working_copy(spark, data_dir, WIDE_STAR.tables, target).change() as draft:
+        return add_missing_parents(draft, WIDE_STAR)
+
+
 def repair_fanout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge each customer's members in a copy of the stored star, and drop the repeated facts."""
     with working_copy(spark, data_dir, [CUSTOMER.table, FACT], target).change() as draft:

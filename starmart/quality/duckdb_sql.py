@@ -1,7 +1,7 @@
 """What the quality jobs return, restated in DuckDB SQL. The tests compare the two."""
 
-from starmart.functions.duckdb_sql import DATED_STAGING
-from starmart.retail import WIDE_LAYOUT
+from starmart.functions.duckdb_sql import DATED_STAGING, csv_fields_sql
+from starmart.retail import WIDE_LAYOUT, WIDE_STAR
 
 STAGING_PROFILE = "\nUNION ALL".join(
     f"""
@@ -100,6 +100,33 @@ SELECT date_trunc('month', full_date)::DATE AS month_start, count(*) AS staged_r
     sum(if(loadable, amount * k, 0)) AS fact_amount
 FROM weighted GROUP BY ALL"""
 
+FEED_COLUMN_ORDER = f"""
+WITH first_lines AS (
+    SELECT file_name, regexp_replace(arg_min(line_text, line_no), '^' || chr(65279), '') AS line
+    FROM feed_lines WHERE trim(line_text, ' ') <> '' GROUP BY file_name
+), fields AS (
+    SELECT file_name, unnest(range(1, 10)) AS expected, unnest({WIDE_LAYOUT.columns}) AS name,
+        len(names) + 1 - list_position(list_reverse(names), unnest({WIDE_LAYOUT.headers})) AS found
+    FROM (SELECT *, {csv_fields_sql("line", skip_spaces=True)} AS names FROM first_lines)
+)
+SELECT file_name,
+    CASE WHEN count(found) < 9 THEN 'absent' WHEN bool_and(found = expected) THEN 'in_order'
+        ELSE 'reordered' END AS header,
+    if(header = 'reordered', string_agg(name, ',' ORDER BY expected) FILTER (found <> expected), '')
+        AS misplaced
+FROM fields GROUP BY file_name"""
+
+ARRIVAL_DELAYS = f"""
+WITH {DATED_STAGING},
+months AS (
+    SELECT date_trunc('month', received_at)::DATE AS month_start, count(*) AS n,
+        list_sort(list((received_at::DATE - full_date)::INT)) AS days
+    FROM dated WHERE full_date IS NOT NULL GROUP BY 1
+)
+SELECT month_start, days[(n + 1) // 2] AS median_days, days[(95 * n + 99) // 100] AS p95_days,
+    days[(99 * n + 99) // 100] AS p99_days, days[n] AS max_days
+FROM months"""
+
 REDELIVERED_FILES = """
 SELECT file_name, len(lines) AS line_count,
     min(file_name) OVER (PARTITION BY lines) AS original_file, original_file <> file_name AS is_copy
@@ -154,6 +181,17 @@ WHERE {name}_key IS NOT NULL"""
     for name in ("date", "customer", "product")
 )
 
+REDUNDANT_MEMBERS = "\nUNION ALL".join(
+    f"""
+SELECT '{dimension.table}' AS table_name, {dimension.key} AS member_key,
+    (SELECT count(*) FROM stored_fact_sales f WHERE f.{dimension.key} = d.{dimension.key})
+        AS fact_count,
+    nullif(min(member_key) OVER (PARTITION BY {", ".join(dimension.columns)}), member_key)
+        AS same_as
+FROM stored_{dimension.table} d QUALIFY fact_count = 0 OR same_as IS NOT NULL"""
+    for dimension in WIDE_STAR.dimensions
+)
+
 PRIMARY_KEY_VIOLATIONS = """
 SELECT customer_key, if(customer_key IS NULL, 'missing', 'repeated') AS problem,
     count(*) FILTER (is_stored) AS stored_rows, count(*) FILTER (NOT is_stored) AS insert_rows

@@ -6,6 +6,7 @@ Jobs that write take the warehouse folder as `target`; without it a new one is m
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,9 @@ from starmart.operators.sketches import (
     estimate_distinct,
     frequent_values,
 )
-from starmart.quality import build_impact, duplicates, staging_audits
+from starmart.quality import build_impact, deliveries, duplicates, members, staging_audits
 from starmart.reports.sales import flatten
-from starmart.retail import CUSTOMER, STRICT_LAYOUT, TRANSACTION_COLUMNS
+from starmart.retail import CUSTOMER, STRICT_LAYOUT, TRANSACTION_COLUMNS, WIDE_LAYOUT
 from starmart.sources.datasets import read_staging, read_star, read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -85,6 +86,16 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_impact.monthly_bridge(read_staging(spark, data_dir))
 
 
+def feed_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from each feed file's header whether a load by position would mix up its columns."""
+    return deliveries.column_orders(read_table(spark, data_dir, "feed_lines"), WIDE_LAYOUT)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per month how many days after the sale the staged rows arrived."""
+    return deliveries.delay_percentiles(read_staging(spark, data_dir))
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the feed files that were delivered again under another name."""
     return duplicates.file_copies(read_table(spark, data_dir, "feed_lines"))
@@ -131,7 +142,7 @@ def null_key_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored facts whose date, customer or product key has no parent row."""
     star = read_star(spark, data_dir)
-    parents = {"date_key": star.dates, "product_key": star.products, "customer_key": star.customers}
+    parents = {dimension.key: table for dimension, table in star.dimensions.items()}
     return orphans(star.fact, parents, "sales_key")
 
 
@@ -144,6 +155,16 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redundant_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored dimension members that no fact uses or that repeat another member."""
+    star = read_star(spark, data_dir)
+    found = (
+        members.redundant_members(star.fact, table, dimension)
+        for dimension, table in star.dimensions.items()
+    )
+    return reduce(DataFrame.union, found)
+
+
 def approx_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate staging's key cardinalities in one scan; more members than customers mean fan-out."""
     keys = ("transaction_id", "customer_id", "product_category")

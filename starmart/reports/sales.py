@@ -14,7 +14,7 @@ from starmart.specs import Dimension
 
 def flatten(star: SalesStar, how: str = "inner") -> DataFrame:
     """One row per fact with its date, customer and category in place of the three keys."""
-    tables = _tables(star)
+    tables = star.dimensions
     replaced = {*(dimension.key for dimension in tables), *MEASURES}
     own = [name for name in star.fact.columns if name not in replaced]
     values = [name for dimension in tables for name in dimension.columns]
@@ -23,7 +23,7 @@ def flatten(star: SalesStar, how: str = "inner") -> DataFrame:
 
 def labelled(star: SalesStar, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
     """Add the dimensions' natural keys to rows that carry their keys, skipping rows without one."""
-    tables = _tables(star)
+    tables = star.dimensions
     labels = {one: tables[one].select(one.key, *one.natural_key).dropna() for one in dimensions}
     return join_dimensions(rows, labels)
 
@@ -63,7 +63,3 @@ def customer_days(star: SalesStar) -> DataFrame:
     """
     days = sales(star, DATE, CUSTOMER).groupBy("customer_id", "full_date")
     return days.agg(F.sum("total_amount").alias("revenue"))
-
-
-def _tables(star: SalesStar) -> dict[Dimension, DataFrame]:
-    return {DATE: star.dates, CUSTOMER: star.customers, PRODUCT: star.products}

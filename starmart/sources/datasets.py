@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.retail import CUSTOMER, DATE, FACT, PRODUCT, WIDE_LAYOUT
 from starmart.sources import files
 from starmart.sources.warehouse import Snapshot, Warehouse
+from starmart.specs import Dimension
 
 SCHEMAS = {
     "staged_transactions": f"{WIDE_LAYOUT.schema}, received_at timestamp_ntz",
@@ -49,6 +50,10 @@ class SalesStar:
         """The star that a warehouse holds."""
         return cls(*map(snapshot.table, (FACT, CUSTOMER.table, PRODUCT.table, DATE.table)))
 
+    @property
+    def dimensions(self) -> dict[Dimension, DataFrame]:
+        return {DATE: self.dates, CUSTOMER: self.customers, PRODUCT: self.products}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

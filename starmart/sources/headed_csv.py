@@ -14,13 +14,12 @@ from starmart.specs import Layout
 BAD_HEADER = "header"
 
 
-def file_headers(records: DataFrame, layout: Layout) -> DataFrame:
+def file_headers(records: DataFrame, layout: Layout, dialect: Dialect) -> DataFrame:
     """Per file, its header's record number and the position of each of the layout's fields.
 
     The header is the first record that is not blank, less a byte-order mark. Of equal names the
     last counts. `positions` is null if the header's quoting is broken or a name is missing.
     """
-    dialect = Dialect(layout.separator, layout.quote)
     first = records.where(~is_blank(F.col("record_text"))).groupBy("file_name")
     text = F.regexp_replace(F.min_by("record_text", "record_no"), r"\A\ufeff", "")
     headers = first.agg(F.min("record_no").alias("header_no"), text.alias("text"))
@@ -45,10 +44,10 @@ def check_records(records: DataFrame, layout: Layout) -> DataFrame:
     Every file is bound by its own header, so column order and extra columns do not matter.
     Headers are joined to the records, which therefore need not be grouped by file.
     """
-    headers = materialize(file_headers(records, layout), "headers")
+    dialect = Dialect(layout.separator, layout.quote)
+    headers = materialize(file_headers(records, layout, dialect), "headers")
     bound = lookup(records, headers, ["file_name"], "left")
     positions = [F.get("positions", index) for index in range(len(layout.fields))]
-    dialect = Dialect(layout.separator, layout.quote)
     typed = with_typed_columns(bound, "record_text", layout, dialect, positions)
 
     is_header = F.col("record_no").eqNullSafe(F.col("header_no"))

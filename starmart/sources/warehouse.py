@@ -9,6 +9,7 @@ and a restart cannot double any row. One job at a time may write to a warehouse.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -23,6 +24,8 @@ from starmart.sources import files, scratch
 
 SOURCE_FILE = "source_file"
 
+_FOLDER_NAME = re.compile("[0-9a-f]{32}")
+
 
 class Snapshot:
     """The tables and notes of a warehouse at one moment."""
@@ -45,6 +48,11 @@ class Snapshot:
         """The table, or None if there is none of that name."""
         return self.table(name) if name in self else None
 
+    def create_views(self) -> None:
+        """Make the tables available to `spark.sql` under their names, for this session."""
+        for name in self._tables:
+            self.table(name).createOrReplaceTempView(name)
+
     def paths(self, name: str) -> list[str]:
         """The folders and files that hold the table."""
         return list(self._entry(name)["paths"])
@@ -184,6 +192,22 @@ class Warehouse:
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root} was changed by another job") from error
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed runs. The library itself never removes them.
+
+        They may go once no job is writing and no reader still holds an earlier snapshot.
+        """
+        published = self.snapshot()
+        paths = [path for name in published.tables() for path in published.paths(name)]
+        paths += [note for note in published.notes.values() if isinstance(note, str)]
+        used = {tuple(path.removeprefix(f"{self.root}/").split("/")[:2]) for path in paths}
+        return [
+            f"{self.root}/{label}/{name}"
+            for label in files.list_names(self.spark, self.root)
+            for name in files.list_names(self.spark, f"{self.root}/{label}")
+            if _FOLDER_NAME.fullmatch(name) and (label, name) not in used
+        ]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:09d}.json"
 

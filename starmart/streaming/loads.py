@@ -29,8 +29,8 @@ def start_feed_ingest(
     def load(draft: Draft, lines: DataFrame) -> None:
         draft.append(REJECTS, rejected_lines(append_lines(draft, lines, layout)))
 
-    with warehouse.change() as setup:
-        if STAGING not in setup:
+    if STAGING not in warehouse.snapshot():
+        with warehouse.change() as setup:
             setup.create(STAGING, staging_schema(layout))
     lines = stream_lines(warehouse.spark, folder, files_per_batch)
     return publish_batches(lines, warehouse, "feed_ingest", load, interval)

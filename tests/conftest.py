@@ -10,6 +10,8 @@ from starmart.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import session_settings, write_tables
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +20,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs spend their time compiling, so keep that cheap and cached.
+            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with half-hour offsets and daylight saving exposes any reliance on UTC.

@@ -22,6 +22,7 @@ EXPECTED = {
     star_build.build_star_from_spec: plans_sql.ORDERS_FACT,
     validation.validation_report: plans_sql.VALIDATION_REPORT,
     repair.repair_fanout: plans_sql.REPAIRED_FACT,
+    repair.repair_foreign_keys: plans_sql.PLACEHOLDER_MEMBERS,
     summary.summary_refresh: plans_sql.MONTHLY_SUMMARY,
     exports.star_join: plans_sql.FLAT_SALES,
     exports.export_csv: plans_sql.EXPORTED_RECORDS,
@@ -36,6 +37,9 @@ EXPECTED = {
     quality.lost_transactions: quality_sql.LOST_TRANSACTIONS,
     quality.customer_fanout: quality_sql.CUSTOMER_FANOUT,
     quality.revenue_bridge: quality_sql.REVENUE_BRIDGE,
+    quality.feed_column_order: quality_sql.FEED_COLUMN_ORDER,
+    quality.arrival_delays: quality_sql.ARRIVAL_DELAYS,
+    quality.redundant_members: quality_sql.REDUNDANT_MEMBERS,
     quality.redelivered_files: quality_sql.REDELIVERED_FILES,
     quality.repeated_transaction_ids: quality_sql.REPEATED_TRANSACTION_IDS,
     quality.staging_warehouse_diff: quality_sql.STAGING_WAREHOUSE_DIFF,
