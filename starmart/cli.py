@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.errors import ConstraintViolation, StarmartError
 from starmart.models import jobs as models
 from starmart.operators.facts import Match
-from starmart.operators.sampling import preview
 from starmart.plans import (
     exports,
     history,
@@ -28,7 +27,7 @@ from starmart.plans.refresh import run_full_refresh
 from starmart.plans.scripted import STAGES, VALIDATION_REPORT, run_scripted_load
 from starmart.quality import jobs as quality
 from starmart.reports import jobs as reports
-from starmart.reports.sales import flatten
+from starmart.reports.sales import preview_flat
 from starmart.retail import STAGING
 from starmart.session import build_session
 from starmart.sources.datasets import SalesStar
@@ -102,7 +101,7 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     report = validation.reconcile(published.table(STAGING), star).collect()
     for metric, value, ok in report:
         print(f"{metric:20}{value!s:>24}  {'' if ok is None else 'ok' if ok else 'DIFFERS'}")
-    _show(preview(flatten(star), 5), args)
+    _show(preview_flat(star, 5), args)
     if failed := [row.metric for row in report if row.ok is False]:
         raise ConstraintViolation(f"the star differs from staging in {', '.join(failed)}")
 

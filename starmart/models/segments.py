@@ -63,11 +63,15 @@ def _cluster(customers: DataFrame, point: list[Column], segments: int) -> KMeans
         )
         cells = materialize(cells.select("mean", "weight", "spread"), "cells")
         training = cells.select(array_to_vector("mean").alias("features"), "weight")
-        tolerance = min(_CENTRE_TOLERANCE, width)
-        runs = [
-            KMeans(k=segments, seed=seed, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=tolerance)
-            for seed in range(_STARTS)
-        ]
+        kmeans = partial(
+            KMeans,
+            k=segments,
+            weightCol="weight",
+            maxIter=_MAX_ITERATIONS,
+            tol=min(_CENTRE_TOLERANCE, width),
+            solver="row",  # The block solver fails on fewer distinct points than segments.
+        )
+        runs = [kmeans(seed=seed) for seed in range(_STARTS)]
         models = in_parallel(cells.sparkSession, *(partial(run.fit, training) for run in runs))
         best = min(models, key=lambda model: model.summary.trainingCost)
         if cells.agg(F.sum("spread")).first()[0] <= _MAX_GRID_ERROR * best.summary.trainingCost:

@@ -5,13 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintViolation
 from starmart.operators.joins import lookup
 
 
+def least_row(violations: DataFrame) -> Row | None:
+    """One row as an example, the least by the first column, or None if there is none.
+
+    There usually is none, and a plain `first` would then search in ever larger waves of tasks.
+    """
+    return violations.orderBy(violations.columns[0]).first()
+
+
 def key_violations(key: str, **parts: DataFrame) -> DataFrame:
     """Keys that are null ('missing') or occur twice ('repeated') in the parts taken together.
 
@@ -52,14 +60,14 @@ def require_primary_keys(tables: Mapping[str, DataFrame]) -> None:
     )
     is_sound = F.expr("bit_count(bit_or(shiftleft(1L, int(key & 63)))) <=> count(*)")
     masks = reduce(DataFrame.union, tagged).groupBy("name", F.shiftright("key", 6))
-    flawed = masks.agg(is_sound.alias("is_sound")).where("NOT is_sound").first()
+    flawed = least_row(masks.agg(is_sound.alias("is_sound")).where("NOT is_sound"))
     if flawed is not None:
-        value, problem, _ = key_violations(flawed.name, rows=tables[flawed.name]).first()
+        value, problem, _ = least_row(key_violations(flawed.name, rows=tables[flawed.name]))
         raise ConstraintViolation(f"primary key {flawed.name} = {value} is {problem}")
 
 
 def require_foreign_keys(child: DataFrame, parents: Mapping[str, DataFrame]) -> None:
     """Raise unless every filled key of the child occurs in the parent that its column maps to."""
-    orphan = orphans(child, parents).first()
+    orphan = least_row(orphans(child, parents))
     if orphan is not None:
         raise ConstraintViolation(f"{orphan.constraint_name}: {orphan.missing_key} has no parent")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.errors import ConstraintViolation
 from starmart.functions.dates import date_key
 from starmart.functions.predicates import any_null
+from starmart.operators.constraints import least_row
 from starmart.operators.dimensions import UNKNOWN_KEY, has_calendar_key, with_days
 from starmart.operators.joins import fits_broadcast, lookup
 from starmart.specs import Dimension, Star
@@ -87,7 +88,7 @@ def _candidates(table: DataFrame, dimension: Dimension, match: Match) -> DataFra
     if match is Match.EQUAL_MEMBER:
         return known.groupBy(dimension.columns).agg(F.min(dimension.key).alias(dimension.key))
     if match is Match.SOLE_MEMBER:
-        repeated = known.groupBy(*dimension.natural_key).count().where("count > 1").first()
+        repeated = least_row(known.groupBy(*dimension.natural_key).count().where("count > 1"))
         if repeated is not None:
             raise ConstraintViolation(f"{dimension.table} would repeat facts: {repeated.asDict()}")
     return known.select(*dimension.natural_key, dimension.key)

@@ -13,6 +13,10 @@ from starmart.session import shuffle_partitions
 _SAMPLE_FRACTION = 0.01
 _MAX_HOT_KEYS = 1000
 
+# Salts are hashed to partitions, so it takes several per partition to fill those evenly.
+_SALTS_PER_PARTITION = 8
+_MAX_SALTS = 16_384
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -49,7 +53,7 @@ def lookup(
 
     # The salt is the input partition: it separates even identical rows, and a rerun of a lost
     # task gives every row the same salt again.
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)).isin(hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

@@ -33,10 +33,11 @@ def insert_members(draft: Draft, inserts: DataFrame, dimension: Dimension) -> Da
     supplied = inserts.where(F.isnotnull(key))
     claims = supplied.select(key).union(draft.table(table).select(key))
     clashes = materialize(claims.groupBy(key).count().where("count > 1").select(key), "clashes")
+    refused = lookup(supplied, clashes, [key]).select(inserts.columns)
     kept, _ = in_parallel(
         draft.spark,
         lambda: draft.append(table, lookup(supplied, clashes, [key], "anti")),
-        lambda: append_unseen(draft, f"{table}_refused", lookup(supplied, clashes, [key])),
+        lambda: append_unseen(draft, f"{table}_refused", refused),
     )
     keyless = inserts.where(F.isnull(key)).drop(key)
     generated = draft.append(table, with_identity(keyless, key, last_key(draft.table(table), key)))

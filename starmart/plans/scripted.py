@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import LoadRefused
 from starmart.functions.dates import parse_date
-from starmart.operators.constraints import require_primary_keys
+from starmart.operators.constraints import least_row, require_primary_keys
 from starmart.plans.staging import stage_by_position
 from starmart.plans.star_build import write_dimensions, write_fact
 from starmart.plans.validation import reconcile
@@ -70,7 +70,7 @@ def _remaining_stages(snapshot: Snapshot, location: str) -> tuple[str, ...]:
 def _build_dimensions(draft: Draft, require_dates: bool) -> None:
     staging = draft.table(STAGING)
     undated = staging.where(F.isnull(parse_date(staging.transaction_date)))
-    if require_dates and (example := undated.first()) is not None:
+    if require_dates and (example := least_row(undated)) is not None:
         raise LoadRefused(f"{example.file_name} has the date {example.transaction_date!r}")
     in_parallel(
         draft.spark,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import LoadRefused
 from starmart.functions.csv_fields import Dialect, is_blank
+from starmart.operators.constraints import least_row
 from starmart.retail import STAGING, STRICT_LAYOUT, WIDE_LAYOUT
 from starmart.session import in_parallel
 from starmart.sources import files
@@ -100,7 +101,7 @@ def stage_by_header(
     records = read_records(draft.spark, location, Dialect(layout.separator, layout.quote))
     checked = materialize(check_records(records, layout), "records")
     verdicts = draft.replace(VERDICTS, file_verdicts(checked))
-    refused = verdicts.where(~verdicts.accepted).orderBy("file_name").first()
+    refused = least_row(verdicts.where(~verdicts.accepted))
     if refused is not None:
         cause = f"{refused.file_name}, line {refused.bad_record_no}: bad {refused.bad_field}"
         if all_or_nothing:

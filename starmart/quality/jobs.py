@@ -21,7 +21,7 @@ from starmart.operators.sketches import (
     frequent_values,
 )
 from starmart.quality import build_impact, deliveries, duplicates, members, staging_audits
-from starmart.reports.sales import flatten
+from starmart.reports.sales import preview_flat
 from starmart.retail import CUSTOMER, STRICT_LAYOUT, TRANSACTION_COLUMNS, WIDE_LAYOUT
 from starmart.sources.datasets import read_staging, read_star, read_table
 from starmart.sources.warehouse import Warehouse
@@ -120,7 +120,7 @@ def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show any five stored facts joined to their dimensions, as a quick check."""
     shown = ["sales_key", "full_date", "customer_id", "product_category", "total_amount"]
-    return preview(flatten(read_star(spark, data_dir)).select(shown), 5)
+    return preview_flat(read_star(spark, data_dir), 5).select(shown)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import total
 from starmart.operators.facts import join_dimensions
+from starmart.operators.joins import fits_broadcast
+from starmart.operators.sampling import preview
 from starmart.retail import CUSTOMER, DATE, MEASURES, PRODUCT
 from starmart.sources.datasets import SalesStar
+from starmart.sources.scratch import materialize
 from starmart.specs import Dimension
 
+_FACTS_TRIED_PER_ROW = 100
+
 
 def flatten(star: SalesStar, how: str = "inner") -> DataFrame:
     """One row per fact with its date, customer and category in place of the three keys."""
@@ -21,6 +28,21 @@ def flatten(star: SalesStar, how: str = "inner") -> DataFrame:
     return join_dimensions(star.fact, tables, how).select(*own, *values, *MEASURES)
 
 
+def preview_flat(star: SalesStar, size: int) -> DataFrame:
+    """Any `size` rows of `flatten`, or all if there are fewer.
+
+    Broadcast joins stop at the limit by themselves, but a shuffle join would first move the whole
+    fact. In that case the first facts are tried alone, and all only if too few of those match.
+    """
+    if not all(map(fits_broadcast, star.dimensions.values())):
+        first = star.fact.take(size * _FACTS_TRIED_PER_ROW)
+        few = materialize(star.fact.sparkSession.createDataFrame(first, star.fact.schema), "first")
+        shown = materialize(preview(flatten(replace(star, fact=few)), size), "preview")
+        if shown.count() == size:
+            return shown
+    return preview(flatten(star), size)
+
+
 def labelled(star: SalesStar, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
     """Add the dimensions' natural keys to rows that carry their keys, skipping rows without one."""
     tables = star.dimensions

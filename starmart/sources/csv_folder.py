@@ -24,8 +24,9 @@ def write_csv(rows: DataFrame, folder: str, layout: Layout) -> None:
 def read_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Read what `write_csv` wrote. A header or a value that does not fit the layout is an error."""
     schema = ", ".join(f"`{field.header}` {field.data_type}" for field in layout.fields)
-    reader = spark.read.schema(schema).options(**_options(layout))
-    headed = reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # By default the parser takes a NUL character next to a quote for an escape, and drops it.
+    reader = spark.read.options(**_options(layout), charToEscapeQuoteEscaping=layout.quote)
+    headed = reader.csv(folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return headed.toDF(*layout.columns)
 
 

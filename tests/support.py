@@ -103,12 +103,17 @@ def assert_matches_sql(result, data_dir, sql, open_keys=()):
     whole = result.toArrow()
     actual, expected = whole.drop_columns(list(open_keys)), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(*(sorted(tuples(table), key=_exact_part) for table in (actual, expected))):
-        assert got == wanted or got == tuple(map(_tolerant, wanted)), f"{got} != {wanted}"
+    assert_same_rows(tuples(actual), tuples(expected))
     return whole.to_pylist()
 
 
+def assert_same_rows(actual, expected):
+    """Equal rows in any order. Only floating-point values may differ, by a rounding error."""
+    assert len(actual) == len(expected)
+    for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
+        assert got == wanted or got == tuple(map(_tolerant, wanted)), f"{got} != {wanted}"
+
+
 def assert_numbered(rows, key, after=0):
     """The key takes each of the next whole numbers once."""
     assert sorted(row[key] for row in rows) == list(range(after + 1, after + 1 + len(rows)))

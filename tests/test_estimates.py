@@ -10,7 +10,7 @@ from starmart.operators.sketches import frequent_values
 from starmart.plans.duckdb_sql import FLAT_SALES
 from starmart.quality import jobs as quality
 from starmart.reports import jobs as reports
-from tests.support import bag, run_sql, tuples
+from tests.support import bag, run_sql, tuples, write_tables
 
 
 def exact(data_dir, query):
@@ -103,6 +103,19 @@ def test_audit_sample(spark, data_dir):
     assert bag([row[2] for row in sample]) == {row[2]: row[5] for row in facts}
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("first_match", [0, 997])
+def test_a_star_preview_without_broadcasts_finds_late_matches(spark, tmp_path, first_match):
+    data_dir = write_tables(
+        tmp_path,
+        stored_fact_sales=[(key, None, int(key >= first_match), 1, 1) for key in range(1000)],
+        **{f"stored_dim_{name}": [(1,)] for name in ("customer", "product", "date")},
+    )
+    keys = {row.sales_key for row in quality.star_sample(spark, data_dir).collect()}
+    assert min(keys) >= first_match
+    assert len(keys) == min(5, 1000 - first_match)
+
+
 def test_previews(spark, data_dir):
     shown = "sales_key, full_date, customer_id, product_category, total_amount"
     for job, size, query in (

@@ -11,7 +11,15 @@ from starmart.functions.duckdb_sql import LABELLED_FACTS
 from starmart.models import jobs as models
 from starmart.reports.duckdb_sql import CUSTOMER_RFM
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, bag, run_sql, sale, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    run_sql,
+    sale,
+    tuples,
+    write_tables,
+)
 
 
 def sales_sql(*filled):
@@ -161,11 +169,10 @@ def test_more_sales_on_the_last_day_change_no_prediction(spark, awkward_dir, tmp
         for key, *_ in tables["stored_dim_customer"]
     ]
     before, after = (
-        sorted(tuples(job(spark, folder).drop(outcome)))
+        tuples(job(spark, folder).drop(outcome))
         for folder in (awkward_dir, write_tables(tmp_path, **tables))
     )
-    assert [row[:-1] for row in before] == [row[:-1] for row in after]
-    assert [row[-1] for row in before] == pytest.approx([row[-1] for row in after], rel=1e-6)
+    assert_same_rows(after, before)
 
 
 def test_a_short_history_of_few_customers_still_gives_predictions(spark, tmp_path):
