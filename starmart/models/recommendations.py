@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.operators.vectors import text_array, weighted_sum
+from starmart.operators.vectors import by_position, text_array
 from starmart.reports.sales import sales
 from starmart.retail import CUSTOMER, DATE, PRODUCT
 from starmart.session import shuffle_partitions
@@ -14,6 +14,7 @@ from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_category"]
+_SCORE_STEPS = 10**9
 
 
 def backtest_recommendations(star: SalesStar, size: int = 3, held_out_days: int = 90) -> DataFrame:
@@ -37,55 +38,54 @@ def recommend(counts: DataFrame, size: int) -> DataFrame:
     and the work per customer. Customers are never compared with each other.
     """
     buyers = counts.groupBy("product_category").count().collect()
-    by_popularity = sorted(buyers, key=lambda row: (-row["count"], row.product_category))
-    catalog = text_array([row.product_category for row in by_popularity])
+    names = [name for name, _ in sorted(buyers, key=lambda row: (-row["count"], row[0]))]
+    catalog, width = text_array(names), max(len(names), 1)
 
     # Scoring is much work on few bytes, which Spark would otherwise pack into few tasks.
-    spread = counts.repartition(shuffle_partitions(counts.sparkSession), "customer_id")
-    affinities = materialize(_affinities(spread, catalog), "affinities")
-    customers = (
-        lookup(spread, affinities, ["product_category"], profile=counts)
+    all_purchases = F.sum("purchases").over(Window.partitionBy("customer_id"))
+    shares = counts.repartition(shuffle_partitions(counts.sparkSession), "customer_id").withColumns(
+        {
+            "share": F.col("purchases") / all_purchases,
+            "position": F.array_position(catalog, F.col("product_category")).cast("int") - 1,
+        }
+    )
+    affinities = materialize(_affinities(shares, width), "affinities")
+    # A merit is the rounded score with the position as its last digit, so sorting merits breaks
+    # ties by popularity and is not swayed by the order in which the votes were added.
+    score = "nanvl(sum(share * affinities[{0}]), NULL)"
+    merits = by_position(f"floor({score} * {_SCORE_STEPS}) * {width} - {{0}}", width)
+    best = F.slice(F.sort_array("merits", asc=False), 1, size)
+    return (
+        lookup(shares, affinities, ["product_category"], profile=counts)
         .groupBy("customer_id")
-        .agg(
-            F.collect_list("product_category").alias("owned"),
-            F.sort_array(F.collect_list(F.struct("purchases", "affinities"))).alias("votes"),
+        .agg(merits.alias("merits"))
+        .select("customer_id", F.posexplode(best).alias("place", "merit"))
+        .dropna(subset="merit")
+        .select(
+            "customer_id",
+            (F.col("place") + 1).alias("place"),
+            F.get(catalog, F.pmod(-F.col("merit"), width).cast("int")).alias("product_category"),
         )
     )
-    penalties = F.aggregate(
-        "votes",
-        F.array_repeat(F.lit(0.0), len(buyers)),
-        lambda sums, vote: F.zip_with(sums, vote.affinities, lambda s, a: s - vote.purchases * a),
-    )
-    ranks = F.sequence(F.lit(1), F.lit(len(buyers)))
-    ranking = F.sort_array(F.arrays_zip(penalties, ranks, catalog.alias("category")))["category"]
-    best = F.slice(F.array_except(ranking, "owned"), 1, size)
-    placed = customers.select("customer_id", F.posexplode(best).alias("place", "product_category"))
-    return placed.withColumn("place", placed.place + 1)
 
 
-def _affinities(counts: DataFrame, catalog: Column) -> DataFrame:
+def _affinities(shares: DataFrame, width: int) -> DataFrame:
     """Per category, how its buyers' other purchases divide among the catalog.
 
     A buyer weighs by the category's share of their purchases, so an account that buys everything,
-    such as the one for walk-in customers, says little about any of it.
+    such as the one for walk-in customers, says little about any of it. A category's affinity to
+    itself is NaN, which voids its score for everyone who has bought it.
     """
-    bought = F.map_from_entries(F.collect_list(F.struct("product_category", "purchases")))
-    tastes = F.transform(catalog, lambda name: F.log1p(F.zeroifnull(F.col("bought")[name])))
-    share = F.col("purchases") / F.col("all_purchases")
-    others = F.zip_with(
-        catalog,
-        "strengths",
-        lambda name, strength: F.when(name != F.col("product_category"), strength).otherwise(0.0),
-    )
-    affinities = F.transform("others", lambda one: F.zeroifnull(F.try_divide(one, "overall")))
+    tastes = by_position("log1p(sum(if(position = {}, purchases, 0)))", width)
+    others = F.expr("aggregate(strengths, 0D, (a, b) -> a + b) - strengths[position]")
+    affinity = "if(index = position, double('NaN'), zeroifnull(try_divide(strength, others)))"
+    affinities = F.expr(f"transform(strengths, (strength, index) -> {affinity})")
     return (
-        counts.groupBy("customer_id")
-        .agg(bought.alias("bought"), F.sum("purchases").alias("all_purchases"))
-        .withColumn("tastes", tastes)
-        .select("*", F.explode("bought").alias("product_category", "purchases"))
-        .groupBy("product_category")
-        .agg(weighted_sum("tastes", share).alias("strengths"))
+        shares.groupBy("customer_id")
+        .agg(tastes.alias("tastes"))
+        .join(shares.hint("merge"), "customer_id")
+        .groupBy("product_category", "position")
+        .agg(by_position("sum(share * tastes[{}])", width).alias("strengths"))
         .withColumn("others", others)
-        .withColumn("overall", F.aggregate("others", F.lit(0.0), lambda left, right: left + right))
         .select("product_category", affinities.alias("affinities"))
     )

@@ -8,8 +8,6 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +17,9 @@ def text_array(words: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(words))), "array<string>")
 
 
-def weighted_sum(numbers: Column | str, weight: Column) -> Column:
-    """Aggregate: the element-wise sum of equally long arrays, each times its positive weight."""
-    return vector_to_array(Summarizer.sum(array_to_vector(numbers), weight.cast("double")))
+def by_position(template: str, size: int) -> Column:
+    """The array of a SQL expression with each position from 0 to `size` - 1 put in for `{}`.
+
+    Unlike `transform`, the expression may be an aggregate, and it runs as generated code.
+    """
+    return F.expr(f"array({', '.join(template.format(position) for position in range(size))})")

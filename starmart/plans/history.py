@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import month_number
 from starmart.operators.dimensions import with_days
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_unique_key
 from starmart.operators.versions import latest
-from starmart.retail import CUSTOMER, DATE, MEASURES, VERSION_ORDER
+from starmart.retail import CUSTOMER, CUSTOMER_VERSION_ORDER, DATE, MEASURES
 from starmart.sources.datasets import read_staging
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
 
 HISTORY = "dim_customer_history"
@@ -26,7 +28,7 @@ def customer_versions(staging: DataFrame) -> DataFrame:
     version. Rows shrink to one per customer and day before the window, so the busiest customer
     costs no more than the calendar is long.
     """
-    days = latest(_dated(staging), _CUSTOMER_DAY, VERSION_ORDER)
+    days = latest(_dated(staging), _CUSTOMER_DAY, CUSTOMER_VERSION_ORDER)
     by_day = Window.partitionBy("customer_id").orderBy("full_date")
     attributes = F.struct(*CUSTOMER.attributes)
     changes = days.withColumn("unchanged", attributes.eqNullSafe(F.lag(attributes).over(by_day)))
@@ -43,20 +45,33 @@ def customer_versions(staging: DataFrame) -> DataFrame:
 def facts_by_version(staging: DataFrame, versions: DataFrame) -> DataFrame:
     """One fact per sale with a customer, a category and a date, keyed to the version of that day.
 
-    A range join would pair every sale with all versions of its customer. Instead each version's key
-    is carried forward over the customer's trading days, and the sales join those by equality.
+    Most sales belong to their customer's current version, which a lookup by customer finds. A range
+    join for the others would pair each sale with all versions of its customer. Instead the closed
+    versions are listed per month that they cover, so a sale chooses among 31 at most.
     """
     sales = _dated(staging).dropna(subset="product_category")
-    starts = versions.select("customer_id", F.col("valid_from").alias("full_date"), CUSTOMER.key)
-    by_day = Window.partitionBy("customer_id").orderBy("full_date")
-    keys_by_day = (
-        starts.unionByName(sales.select(_CUSTOMER_DAY), allowMissingColumns=True)
-        .groupBy(_CUSTOMER_DAY)
-        .agg(F.max(CUSTOMER.key).alias(CUSTOMER.key))
-        .withColumn(CUSTOMER.key, F.last(CUSTOMER.key, ignorenulls=True).over(by_day))
+    sales = sales.withColumn("month", month_number("full_date"))
+    version = F.struct("valid_from", CUSTOMER.key)
+    current = versions.where("is_current").select("customer_id", version.alias("current"))
+    first, last = month_number("valid_from"), month_number(F.date_sub("valid_to", 1))
+    closed = (
+        versions.where("NOT is_current")
+        .withColumn("month", F.explode(F.sequence(first, last)))
+        .groupBy("customer_id", "month")
+        .agg(F.collect_list(version).alias("closed"))
+        .transform(materialize, "closed")
+    )
+    offered = lookup(sales, current, ["customer_id"])
+    offered = lookup(offered, closed, ["customer_id", "month"], "left", profile=sales)
+
+    def has_begun(candidate: Column) -> Column:
+        return candidate.valid_from <= F.col("full_date")
+
+    valid = F.when(has_begun(offered.current), offered.current)
+    key = valid.otherwise(F.array_max(F.filter("closed", has_begun)))[CUSTOMER.key]
+    return offered.select(
+        "transaction_id", "full_date", key.alias(CUSTOMER.key), "product_category", *MEASURES
     )
-    keyed = lookup(sales, keys_by_day, _CUSTOMER_DAY)
-    return keyed.select("transaction_id", "full_date", CUSTOMER.key, "product_category", *MEASURES)
 
 
 def customer_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

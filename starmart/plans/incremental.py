@@ -46,9 +46,18 @@ def insert_members(draft: Draft, inserts: DataFrame, dimension: Dimension) -> Da
 
 
 def unloaded(staging: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The staged rows whose transaction_id is filled and does not occur in `loaded`."""
-    ids = loaded.select("transaction_id").dropna().distinct()
-    return lookup(staging.dropna(subset="transaction_id"), ids, ["transaction_id"], "anti")
+    """The staged rows whose transaction_id is filled and does not occur in `loaded`.
+
+    The ids that both sides share are found first, by shuffling nothing but ids. They are usually
+    few, and the wide staged rows then need no shuffle at all.
+    """
+    identified = staging.dropna(subset="transaction_id")
+    sides = identified.select("transaction_id", F.lit(True).alias("is_staged")).union(
+        loaded.select("transaction_id", F.lit(False))
+    )
+    is_shared = F.min("is_staged") != F.max("is_staged")
+    shared = sides.groupBy("transaction_id").agg(is_shared.alias("is_shared")).where("is_shared")
+    return lookup(identified, materialize(shared, "shared"), ["transaction_id"], "anti")
 
 
 def split_loadable(staging: DataFrame, require_id: bool) -> tuple[DataFrame, DataFrame]:
@@ -66,13 +75,14 @@ def append_new_transactions(draft: Draft, staging: DataFrame) -> DataFrame:
     Rows without a transaction id cannot be recognised in a later run, so they are quarantined like
     those without a customer, a category or a valid date.
     """
-    loadable, refused = split_loadable(staging, require_id=True)
-    new, _ = in_parallel(
+    loadable, _ = split_loadable(unloaded(staging, draft.table(FACT)), require_id=True)
+    _, refused = split_loadable(staging, require_id=True)
+    appended, _ = in_parallel(
         draft.spark,
-        lambda: materialize(unloaded(loadable, draft.table(FACT)), "unloaded"),
+        lambda: append_to_star(draft, loadable, WIDE_STAR),
         lambda: append_unseen(draft, QUARANTINE, refused),
     )
-    return append_to_star(draft, new, WIDE_STAR)
+    return appended
 
 
 def append_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

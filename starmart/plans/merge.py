@@ -13,7 +13,15 @@ from starmart.operators.keys import with_unique_key
 from starmart.operators.versions import append_unseen, latest
 from starmart.plans.incremental import split_loadable
 from starmart.plans.star_build import append_to_star
-from starmart.retail import CUSTOMER, FACT, MEASURES, QUARANTINE, VERSION_ORDER, WIDE_STAR
+from starmart.retail import (
+    CUSTOMER,
+    CUSTOMER_VERSION_ORDER,
+    FACT,
+    MEASURES,
+    QUARANTINE,
+    VERSION_ORDER,
+    WIDE_STAR,
+)
 from starmart.session import in_parallel
 from starmart.sources.datasets import read_staging, working_copy
 from starmart.sources.scratch import materialize
@@ -67,7 +75,7 @@ def merge_transactions(draft: Draft, staging: DataFrame) -> None:
 def overwrite_customers(draft: Draft, staging: DataFrame) -> None:
     """Give each customer's members the latest gender and age, and insert unknown customers once."""
     table, key = CUSTOMER.table, CUSTOMER.key
-    newest = latest(staging.dropna(subset="customer_id"), ["customer_id"], VERSION_ORDER)
+    newest = latest(staging.dropna(subset="customer_id"), ["customer_id"], CUSTOMER_VERSION_ORDER)
     versions = newest.select(CUSTOMER.columns)
     unknown = update_matching(draft, table, key, versions, "customer_id", CUSTOMER.attributes)
     draft.append(table, with_unique_key(unknown, key, draft.table(table)))

@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.vectors import text_array, weighted_sum
+from starmart.operators.vectors import by_position, text_array
 from starmart.reports.sales import sales
 from starmart.retail import CUSTOMER, DATE, PRODUCT
 from starmart.session import shuffle_partitions
@@ -26,9 +26,9 @@ def same_day_pairs(star: SalesStar) -> DataFrame:
     Equal baskets are counted first. Each distinct basket is then added, as an array of zeros and
     ones, to the running sum of each of its categories, so no basket is expanded into its pairs.
     """
-    names = star.products.select("product_category").dropna().collect()
-    catalog = text_array(sorted({name for (name,) in names}))
-    marks = F.transform(catalog, lambda name: F.array_contains("categories", name).cast("double"))
+    names = {name for (name,) in star.products.select("product_category").dropna().collect()}
+    catalog = text_array(sorted(names))
+    marks = F.transform(catalog, lambda name: F.array_contains("categories", name).cast("int"))
     categories = (
         _baskets(sales(star, DATE, PRODUCT, CUSTOMER), "customer_id", "full_date")
         .groupBy("categories")
@@ -37,7 +37,7 @@ def same_day_pairs(star: SalesStar) -> DataFrame:
         .select("marks", "count", F.posexplode("categories").alias("place", "category_a"))
         .groupBy("category_a")
         .agg(
-            weighted_sum("marks", F.col("count")).alias("shared"),
+            by_position("sum(count * marks[{}])", len(names)).alias("shared"),
             F.sum("count").alias("baskets_a"),
             F.sum(F.when(F.col("place") == 0, F.col("count"))).alias("baskets_led"),
         )

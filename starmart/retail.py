@@ -45,6 +45,9 @@ MEASURES = ("quantity", "price_per_unit", "total_amount")
 # The order that decides which of several staged rows is the latest: arrival, then the row itself.
 VERSION_ORDER = ("received_at", *TRANSACTION_COLUMNS)
 
+# The part of that order which can decide a customer's latest gender and age.
+CUSTOMER_VERSION_ORDER = VERSION_ORDER[: VERSION_ORDER.index("age") + 1]
+
 CUSTOMER = Dimension("dim_customer", "customer_key", ("customer_id",), ("gender", "age"))
 PRODUCT = Dimension("dim_product", "product_key", ("product_category",))
 DATE = DateDimension("dim_date", "date_key", source="transaction_date")

@@ -17,6 +17,13 @@ _SLICES = 1024
 _WRITE_ATTEMPTS = 3
 _SETTINGS_PREFIX = "spark.starmart.jdbc."
 
+# Derby loads twice as fast when writers take turns with a table lock, and needs no log file.
+_EMBEDDED_SETTINGS = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -50,9 +57,18 @@ class Database:
         folder = files.qualified(spark, scratch.new_folder(spark, "database"))
         if not (scratch.is_local(spark) and folder.startswith("file:")):
             raise StarmartError(f"name a database that all executors reach in {_SETTINGS_PREFIX}url")
-        path = folder.removeprefix("file:")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(f"jdbc:derby:{path};create=true", connections=4)
+        database = cls(f"jdbc:derby:{folder.removeprefix('file:')};create=true", connections=4)
+        system = spark._jvm.System
+        unset = [name for name in _EMBEDDED_SETTINGS if system.getProperty(name) is None]
+        for name in unset:
+            system.setProperty(name, _EMBEDDED_SETTINGS[name])
+        try:
+            # The first connection starts the database, which reads the settings at that moment.
+            spark.read.jdbc(database.url, "SYSIBM.SYSDUMMY1")
+        finally:
+            for name in unset:
+                system.clearProperty(name)
+        return database
 
     def write(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
         """Create or replace the table, typed after the rows or after `column_types` (DDL).
