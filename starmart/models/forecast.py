@@ -54,7 +54,8 @@ def forecast_revenue(days: DataFrame, origin: date, horizon: int) -> DataFrame:
     factors = _day_factors(history, first, origin, horizon)
     coming_days = factors.agg(F.collect_list(F.struct("full_date", "factor"))).scalar()
     forecast = F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast")
-    return levels.select("*", F.inline(coming_days)).select("product_category", "full_date", forecast)
+    daily = levels.select("*", F.inline(coming_days))
+    return daily.select("product_category", "full_date", forecast)
 
 
 def _day_factors(history: DataFrame, first: date, origin: date, horizon: int) -> DataFrame:

@@ -62,14 +62,14 @@ def _with_candidates(cases: DataFrame, training: DataFrame) -> DataFrame:
     in_category = F.sum("count").over(Window.partitionBy("product_category"))
     histogram = histogram.withColumn("prior", in_category / histogram.agg(F.sum("count")).scalar())
 
-    def offers(*level: str) -> DataFrame:
+    def offers(name: str, *level: str) -> DataFrame:
         sold = histogram.groupBy(*level, "product_category", "prior")
         offer = F.struct("product_category", "prior", "sales")
         by_category = sold.agg(F.sum("count").alias("sales"))
-        return by_category.groupBy(*level).agg(F.collect_list(offer).alias("_".join(("in", *level))))
+        return by_category.groupBy(*level).agg(F.collect_list(offer).alias(name))
 
     offered = cases
     for level in ("band", "wide_band"):
-        offered = lookup(offered, offers(level), [level], "left", profile=cases)
-    candidates = F.coalesce("in_band", "in_wide_band", offers().scalar())
+        offered = lookup(offered, offers(f"in_{level}", level), [level], "left", profile=cases)
+    candidates = F.coalesce("in_band", "in_wide_band", offers("anywhere").scalar())
     return offered.select("customer_id", "band", F.inline(candidates))

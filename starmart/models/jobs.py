@@ -37,5 +37,5 @@ def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict missing categories, so that those sales need not be lost; tested on the last month."""
+    """Predict missing categories, so that those sales are not lost; tested on the last month."""
     return backtest_imputation(read_staging(spark, data_dir))

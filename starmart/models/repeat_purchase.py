@@ -62,9 +62,8 @@ def _learn_probability(examples: DataFrame) -> Column:
     size, returned = examples.agg(F.count("*"), F.count_if("returned")).first()
     if returned in (0, size):
         return (returned + 1) / (size + 2) / (1 + F.col("recency_days") / (10 * _YEAR))
-    training = examples.select(
-        array_to_vector("signals").alias("features"), examples.returned.cast("double").alias("label")
-    )
+    label = examples.returned.cast("double").alias("label")
+    training = examples.select(array_to_vector("signals").alias("features"), label)
     model = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(training)
     terms = (F.col("signals")[at] * float(weight) for at, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

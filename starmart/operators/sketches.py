@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     that tracks m values is off by at most 3.5 / m of its rows, and those errors add up to the same
     fraction of all rows.
     """
-    tracked = round(16 / share)
+    tracked = ceil(16 / share)
     filled = rows.select(column).where(F.isnotnull(column))
     slices = filled.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
         F.expr(f"approx_top_k(`{column}`, {tracked}, {tracked})").alias("frequent")

@@ -81,14 +81,15 @@ def customer_history(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def fact_point_in_time(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the versioned dimension and a fact on it; return each fact with its version's values."""
+    """Write the versioned dimension and a fact on it; return each fact with its version."""
     staging = read_staging(spark, data_dir)
     with Warehouse(spark, target).change() as draft:
         versions = draft.replace(HISTORY, customer_versions(staging))
         fact = draft.replace(POINT_IN_TIME_FACT, facts_by_version(staging, versions))
     shown = [CUSTOMER.key, "customer_id", "valid_from", *CUSTOMER.attributes]
-    described = lookup(fact, versions.select(shown), [CUSTOMER.key])
-    return described.select("transaction_id", "full_date", *shown, "product_category", "total_amount")
+    return lookup(fact, versions.select(shown), [CUSTOMER.key]).select(
+        "transaction_id", "full_date", *shown, "product_category", "total_amount"
+    )
 
 
 def _dated(staging: DataFrame) -> DataFrame:

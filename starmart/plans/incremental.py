@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.constraints import require_primary_keys
 from starmart.operators.dimensions import with_days
 from starmart.operators.facts import is_loadable
-from starmart.operators.joins import lookup
+from starmart.operators.joins import fits_broadcast, lookup
 from starmart.operators.keys import last_key, with_identity
 from starmart.operators.versions import append_unseen
 from starmart.plans.star_build import append_to_star, describe_facts, extend_dimensions
@@ -45,11 +45,12 @@ def insert_members(draft: Draft, inserts: DataFrame, dimension: Dimension) -> Da
     return _with_origin(kept, "supplied").union(_with_origin(generated, "generated"))
 
 
-def unloaded(staging: DataFrame, loaded: DataFrame) -> DataFrame:
+def unloaded(staging: DataFrame, loaded: DataFrame, reused: bool = False) -> DataFrame:
     """The staged rows whose transaction_id is filled and does not occur in `loaded`.
 
     The ids that both sides share are found first, by shuffling nothing but ids. They are usually
-    few, and the wide staged rows then need no shuffle at all.
+    few, and the wide staged rows then need no shuffle at all. If they do need one and will be
+    `reused`, the result is stored so that it happens only once.
     """
     identified = staging.dropna(subset="transaction_id")
     sides = identified.select("transaction_id", F.lit(True).alias("is_staged")).union(
@@ -57,7 +58,9 @@ def unloaded(staging: DataFrame, loaded: DataFrame) -> DataFrame:
     )
     is_shared = F.min("is_staged") != F.max("is_staged")
     shared = sides.groupBy("transaction_id").agg(is_shared.alias("is_shared")).where("is_shared")
-    return lookup(identified, materialize(shared, "shared"), ["transaction_id"], "anti")
+    shared = materialize(shared.select("transaction_id"), "shared")
+    rows = lookup(identified, shared, ["transaction_id"], "anti")
+    return materialize(rows, "unloaded") if reused and not fits_broadcast(shared) else rows
 
 
 def split_loadable(staging: DataFrame, require_id: bool) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +78,8 @@ def append_new_transactions(draft: Draft, staging: DataFrame) -> DataFrame:
     Rows without a transaction id cannot be recognised in a later run, so they are quarantined like
     those without a customer, a category or a valid date.
     """
-    loadable, _ = split_loadable(unloaded(staging, draft.table(FACT)), require_id=True)
+    new = unloaded(staging, draft.table(FACT), reused=True)
+    loadable, _ = split_loadable(new, require_id=True)
     _, refused = split_loadable(staging, require_id=True)
     appended, _ = in_parallel(
         draft.spark,

@@ -60,8 +60,8 @@ def merge_transactions(draft: Draft, staging: DataFrame) -> None:
     Updated facts keep their keys. Rows without a transaction id, and new transactions without a
     customer, a category or a valid date, are quarantined.
     """
-    identified = staging.dropna(subset="transaction_id")
-    versions = with_days(latest(identified, ["transaction_id"], VERSION_ORDER), WIDE_STAR.dimensions)
+    newest = latest(staging.dropna(subset="transaction_id"), ["transaction_id"], VERSION_ORDER)
+    versions = with_days(newest, WIDE_STAR.dimensions)
     unmatched = update_matching(draft, FACT, "sales_key", versions, "transaction_id", MEASURES)
     loadable, refused = split_loadable(unmatched, require_id=True)
     refused = staging.where(F.isnull("transaction_id")).unionByName(refused)
@@ -87,8 +87,9 @@ def fact_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -
     before = warehouse.snapshot()
     with warehouse.change() as draft:
         merge_transactions(draft, read_staging(spark, data_dir))
-    merged = _with_actions(before, draft, FACT, "sales_key")
-    return merged.select("sales_key", "stored_key", "transaction_id", "action", "date_key", *MEASURES)
+    return _with_actions(before, draft, FACT, "sales_key").select(
+        "sales_key", "stored_key", "transaction_id", "action", "date_key", *MEASURES
+    )
 
 
 def customer_overwrite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The scripted load: from positional CSV files to a star, in stages that are published one by one."""
+"""The scripted load: from positional CSV files to a star, in stages published one by one."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from starmart.operators.constraints import least_row, require_primary_keys
 from starmart.plans.staging import stage_by_position
 from starmart.plans.star_build import write_dimensions, write_fact
 from starmart.plans.validation import reconcile
-from starmart.retail import STAGING, WIDE_STAR
+from starmart.retail import STAGING, WIDE_LAYOUT, WIDE_STAR
 from starmart.session import in_parallel
 from starmart.sources.datasets import SalesStar
 from starmart.sources.warehouse import Draft, Snapshot, Warehouse
@@ -45,7 +45,7 @@ def run_scripted_load(
     for name in [stage] if stage else _remaining_stages(warehouse.snapshot(), location):
         with warehouse.change() as draft:
             if name == "staging":
-                stage_by_position(draft, location, skip_headers=skip_headers, max_rejects=max_rejects)
+                stage_by_position(draft, location, WIDE_LAYOUT, skip_headers, max_rejects)
                 draft.notes[_LOCATION_NOTE] = location
             elif name == "dimensions":
                 _build_dimensions(draft, require_dates)

@@ -109,9 +109,8 @@ def build_lossless_star(draft: Draft, staging: DataFrame, star: Star) -> DataFra
     draft.drop(star.fact_table)
     fact = _append_facts(draft, facts, star)
     sums = [F.sum(F.col(name).try_cast("decimal(28,2)")).alias(name) for name in star.measures]
-    staged, loaded = in_parallel(
-        draft.spark, *(rows.agg(F.count("*").alias("rows"), *sums).first for rows in (staging, fact))
-    )
+    totals = [rows.agg(F.count("*").alias("rows"), *sums) for rows in (staging, fact)]
+    staged, loaded = in_parallel(draft.spark, *(total.first for total in totals))
     if staged != loaded:
         raise ConstraintViolation(f"staging has {staged.asDict()}, the fact {loaded.asDict()}")
     return fact
@@ -194,7 +193,7 @@ def build_star_from_spec(
     table: str = "orders",
     star: Star = ORDERS_STAR,
 ) -> DataFrame:
-    """Write the declared star for any flat table, and return its facts with their members' values."""
+    """Write the declared star for any flat table, and return its facts with their members."""
     with Warehouse(spark, target).change() as draft:
         fact = build_star(draft, read_table(spark, data_dir, table), star)
     described = [one for one in star.dimensions if not isinstance(one, DateDimension)]

@@ -1 +1 @@
-"""Data quality: what is wrong in staging or in the stored star, and what a build would make of it."""
+"""Data quality: what is wrong in staging or the stored star, and what a build makes of it."""

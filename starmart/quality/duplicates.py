@@ -74,7 +74,10 @@ def compare_transactions(staging: DataFrame, fact: DataFrame) -> DataFrame:
     versions = (
         stacked.dropna(subset="transaction_id")
         .groupBy(compared)
-        .agg(F.count_if("is_staged").alias("staged"), F.count_if(~stacked.is_staged).alias("stored"))
+        .agg(
+            F.count_if(stacked.is_staged).alias("staged"),
+            F.count_if(~stacked.is_staged).alias("stored"),
+        )
     )
     status = (
         F.when(F.sum("stored") == 0, "staged_only")

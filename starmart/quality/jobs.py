@@ -166,7 +166,7 @@ def redundant_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate staging's key cardinalities in one scan; more members than customers mean fan-out."""
+    """Estimate staging's key cardinalities in one scan, to size dimensions and foresee fan-out."""
     keys = ("transaction_id", "customer_id", "product_category")
     sketches = {name: distinct_sketch([name]) for name in keys}
     sketches["customer_member"] = distinct_sketch(CUSTOMER.columns, count_nulls=True)
@@ -178,7 +178,9 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_values(read_staging(spark, data_dir), "customer_id", share=0.001)
 
 
-def approx_loaded_screen(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def approx_loaded_screen(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store a Bloom filter of the fact's transaction ids, and tell which staged ids are surely new.
 
     The filter takes a few bytes per fact, and `BloomFilter.load` reopens it for later screens.

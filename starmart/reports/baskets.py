@@ -63,7 +63,7 @@ def frequent_sets(
     baskets = materialize(_baskets(sales(star, PRODUCT, CUSTOMER), "customer_id"), "baskets")
     customers = max(baskets.count(), 1)
     needed = max(ceil(min_share * customers), min_customers)
-    # FP-growth rounds share times rows up; half a customer less keeps that clear of float error.
+    # FP-growth needs ceil(share * rows); half a customer less keeps that clear of float error.
     miner = FPGrowth(
         itemsCol="categories",
         minSupport=min((needed - 0.5) / customers, 1.0),

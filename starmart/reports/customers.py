@@ -36,13 +36,14 @@ def top_customers(star: SalesStar, size: int = 10) -> DataFrame:
         .groupBy(F.year("full_date").alias("year"), "product_category", "customer_id")
         .agg(F.count("*").alias("fact_count"), total("total_amount").alias("revenue"))
     )
-    ranking = Window.partitionBy("year", "product_category").orderBy(F.desc("revenue"), "customer_id")
-    top = spending.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= size)
+    in_group = Window.partitionBy("year", "product_category")
+    place = F.row_number().over(in_group.orderBy(F.desc("revenue"), "customer_id"))
+    top = spending.withColumn("place", place).where(F.col("place") <= size)
     return top.select("year", "product_category", "place", "customer_id", "fact_count", "revenue")
 
 
 def lifetimes(star: SalesStar) -> DataFrame:
-    """Each customer's whole history in one row, with the longest pause and the favourite category."""
+    """Each customer's history in one row, with the longest pause and the favourite category."""
     categorised = lookup(star.fact, star.products, ["product_key"], "left")
     cells = (
         labelled(star, categorised, DATE, CUSTOMER)
@@ -79,7 +80,9 @@ def rfm_measures(star: SalesStar) -> DataFrame:
     )
     customers = materialize(customers, "customers")
     recency = F.datediff(customers.agg(F.max("last_date")).scalar(), "last_date")
-    return customers.select("customer_id", recency.alias("recency_days"), "purchase_days", "revenue")
+    return customers.select(
+        "customer_id", recency.alias("recency_days"), "purchase_days", "revenue"
+    )
 
 
 def rfm_scores(star: SalesStar) -> DataFrame:
@@ -125,12 +128,13 @@ def abc_classes(star: SalesStar) -> DataFrame:
         F.when(percent_above < ranked.all_running_revenue * _CLASS_A_PERCENT, "A")
         .when(percent_above < ranked.all_running_revenue * _CLASS_B_PERCENT, "B")
         .otherwise("C")
+        .alias("abc_class")
     )
-    return ranked.select(*customers.columns, "place", "running_revenue", abc_class.alias("abc_class"))
+    return ranked.select(*customers.columns, "place", "running_revenue", abc_class)
 
 
 def retention_by_cohort(star: SalesStar) -> DataFrame:
-    """Per month of first purchase and months since: the customers still active and their revenue."""
+    """Per month of first purchase and months since: the active customers and their revenue."""
     months = (
         sales(star, DATE, CUSTOMER)
         .groupBy("customer_id", month_start("full_date").alias("month"))

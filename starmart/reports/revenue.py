@@ -12,13 +12,14 @@ from starmart.functions.measures import money, ratio, total
 from starmart.reports.sales import daily_category_sales, sales
 from starmart.retail import PRODUCT
 from starmart.sources.datasets import SalesStar
+from starmart.sources.scratch import materialize
 
 # The quantile summary misplaces a value by at most 1 / accuracy of the rows.
 _QUANTILE_ACCURACY = 2_000
 
 
 def rollup_by_month(star: SalesStar) -> DataFrame:
-    """Facts, units and revenue at the levels 'category' (per month), 'month', 'year' and 'total'."""
+    """Facts, units and revenue per 'category' in a month, 'month', 'year' and in 'total'."""
     days = daily_category_sales(star).withColumns(
         {"year": F.year("full_date"), "month": F.month("full_date")}
     )
@@ -83,7 +84,7 @@ def by_weekday(star: SalesStar) -> DataFrame:
 
 
 def growth_by_month(star: SalesStar) -> DataFrame:
-    """Monthly revenue per category, beside that of one and twelve months earlier and year to date."""
+    """Monthly revenue per category, with that a month and a year earlier and the year to date."""
     months = (
         daily_category_sales(star)
         .groupBy("product_category", month_start("full_date").alias("month_start"))
@@ -92,19 +93,21 @@ def growth_by_month(star: SalesStar) -> DataFrame:
     by_month = Window.partitionBy("product_category").orderBy(month_number("month_start"))
     in_year = Window.partitionBy("product_category", F.year("month_start")).orderBy("month_start")
     previous = F.col("previous_year")
+    growth = F.when(previous > 0, ratio(months.revenue - previous, previous))
     return (
         months.withColumn("previous_month", F.max("revenue").over(by_month.rangeBetween(-1, -1)))
         .withColumn("previous_year", F.max("revenue").over(by_month.rangeBetween(-12, -12)))
-        .withColumn("yearly_growth", F.when(previous > 0, ratio(months.revenue - previous, previous)))
+        .withColumn("yearly_growth", growth)
         .withColumn("year_to_date", F.sum("revenue").over(in_year))
     )
 
 
 def trailing_sums(star: SalesStar, spans: Sequence[int] = (7, 28)) -> DataFrame:
-    """Per category and day of the date dimension, its revenue and that of the last n calendar days."""
-    days = daily_category_sales(star)
+    """Per category and listed day, its revenue and that of the last n calendar days."""
+    days = materialize(daily_category_sales(star), "days")
     calendar = star.dates.agg(F.collect_set("full_date")).scalar()
-    all_days = days.select("product_category").distinct().withColumn("full_date", F.explode(calendar))
+    categories = days.select("product_category").distinct()
+    all_days = categories.withColumn("full_date", F.explode(calendar))
     series = (
         days.unionByName(all_days, allowMissingColumns=True)
         .repartition("product_category")

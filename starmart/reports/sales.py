@@ -11,7 +11,7 @@ from starmart.functions.measures import total
 from starmart.operators.facts import join_dimensions
 from starmart.operators.joins import fits_broadcast
 from starmart.operators.sampling import preview
-from starmart.retail import CUSTOMER, DATE, MEASURES, PRODUCT
+from starmart.retail import CUSTOMER, DATE, MEASURES
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
 from starmart.specs import Dimension

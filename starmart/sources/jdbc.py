@@ -53,10 +53,10 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database for trials. It runs inside this process, so no cluster can use it."""
+        """A new Derby database for trials. It runs inside this process, so it is local only."""
         folder = files.qualified(spark, scratch.new_folder(spark, "database"))
         if not (scratch.is_local(spark) and folder.startswith("file:")):
-            raise StarmartError(f"name a database that all executors reach in {_SETTINGS_PREFIX}url")
+            raise StarmartError(f"set {_SETTINGS_PREFIX}url to a database that executors reach")
         database = cls(f"jdbc:derby:{folder.removeprefix('file:')};create=true", connections=4)
         system = spark._jvm.System
         unset = [name for name in _EMBEDDED_SETTINGS if system.getProperty(name) is None]
@@ -78,12 +78,12 @@ class Database:
         then written anew.
         """
         sliced = rows.withColumn(SLICE_COLUMN, F.monotonically_increasing_id() % _SLICES)
-        options = {"numPartitions": self.connections, "batchsize": self.batch_size}
+        options = dict(self.properties, numPartitions=self.connections, batchsize=self.batch_size)
         if column_types:
             options["createTableColumnTypes"] = column_types
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            sliced.write.options(**options).jdbc(self.url, table, "overwrite", dict(self.properties))
+            sliced.write.options(**options).jdbc(self.url, table, mode="overwrite")
             if self.row_count(rows.sparkSession, table) == expected:
                 return
         raise ConstraintViolation(f"{table} does not hold the {expected} rows written to it")

@@ -52,19 +52,18 @@ def publish_batches(
             apply(draft, batch)
             draft.notes[note] = batch_id
 
-    writer = (
+    return (
         stream.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
     )
-    with _state_store_defaults(stream.sparkSession):
-        return writer.start()
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open; a query copies them when it starts."""
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give queries started in the block a RocksDB state store, unless the session names one."""
     unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_STORE_DEFAULTS[name])

@@ -24,7 +24,7 @@ def start_feed_ingest(
     files_per_batch: int = 1000,
     layout: Layout = WIDE_LAYOUT,
 ) -> StreamingQuery:
-    """Watch a folder and load each positional CSV file once: good lines to staging, others aside."""
+    """Watch a folder and stage each positional CSV file once, setting its bad lines aside."""
 
     def load(draft: Draft, lines: DataFrame) -> None:
         draft.append(REJECTS, rejected_lines(append_lines(draft, lines, layout)))

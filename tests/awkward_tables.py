@@ -33,10 +33,12 @@ DAYS = [date(2022, 11, 28) + timedelta(step) for step in (0, 1, 2, 6, 7, 27, 28,
 DAYS += [date(2023, 6, 1), date(2023, 11, 30), date(2023, 12, 31), date(2024, 2, 29)]
 
 SOUND_FIELDS = ["t1", "2025-1-2", "C1", "Male", "41", "Toys", "2", "1.50", "3.00"]
-TEXT_VARIANTS = ["", '""', '" "', "  x ", "\tx", '"a,b"', '"a""b"', '27" TV', 'TV 27"', "a\rb", "C2"]
+TEXT_VARIANTS = ["", '""', '" "', "  x ", "\tx", '"a,b"', '"a""b"', '27" TV', 'TV 27"']
+TEXT_VARIANTS += ["a\rb", "C2"]
 NUMBER_VARIANTS = ["+7", " 7 ", '"7"', "007", "-0"]
 MONEY_VARIANTS = ["1.005", "-1.005", ".5", "5.", "1e2", "1.5E-2", "99999999.994", "0e9"]
-BAD_VARIANTS = ['"open', '"a"b', '"a" ', ' "a"', "abc", "1.5", "1_000", "٣", "\t7", "NaN", "1e9", ""]
+BAD_VARIANTS = ['"open', '"a"b', '"a" ', ' "a"', "abc", "1.5", "1_000", "٣", "\t7", "NaN"]
+BAD_VARIANTS += ["1e9", ""]
 BAD_VARIANTS += [str(2**63), "99999999.995", "é" * 6, "x" * 51, "x" * 101, "2023-02-30", " "]
 
 
@@ -55,10 +57,17 @@ def awkward_tables(seed=0):
     def member():
         return pick(CUSTOMERS), pick(GENDERS), pick(AGES)
 
-    staging = [
-        (transaction_id(0, 900), pick(DATES), *member(), pick(CATEGORIES), *measures(), pick(ARRIVALS))
-        for _ in range(400)
-    ]
+    def transaction():
+        return transaction_id(0, 900), pick(DATES), *member(), pick(CATEGORIES), *measures()
+
+    def key_of(table):
+        return pick([None, 9999, *(row[0] for row in table)])
+
+    def order():
+        state = pick([None, 1, 2, 3]), pick([None, "O", "o", ""])
+        return *state, pick([None, 1.5]), pick([None, *ARRIVALS]), pick([None, "1", "1 "])
+
+    staging = [(*transaction(), pick(ARRIVALS)) for _ in range(400)]
     staging += random.sample(staging, 30)
     staging += [(*row[:-1], pick(ARRIVALS)) for row in random.sample(staging, 30)]
     staging += [(*row[:6], *measures(), row[-1]) for row in random.sample(staging, 30)]
@@ -70,7 +79,7 @@ def awkward_tables(seed=0):
     products = list(enumerate(CATEGORIES, start=-1))
 
     def fact():
-        keys = (pick([None, 9999, *(row[0] for row in table)]) for table in (customers, products, days))
+        keys = map(key_of, (customers, products, days))
         return transaction_id(700, 1600), *keys, *measures()
 
     facts = [fact() for _ in range(700)]
@@ -86,11 +95,7 @@ def awkward_tables(seed=0):
         + [("A", None, None, None), ("A", None, None, 900)] * 2,
         "feed_lines": _feed_lines(random),
         "export_records": _export_records(random),
-        "orders": [
-            (key, pick([None, 1, 2, 3]), pick([None, "O", "o", ""]), pick([None, 1.5]), *when_and_how)
-            for key in range(60)
-            for when_and_how in [(pick([None, *ARRIVALS]), pick([None, "1", "1 "]))]
-        ],
+        "orders": [(key, *order()) for key in range(60)],
     }
 
 
@@ -141,13 +146,14 @@ def _feed_lines(random):
 def _export_records(random):
     texts = [*TEXT_VARIANTS, '"a\nb"', '"a\r\n\nb"', '"\n"', '"a\n""\n,b"', '"a,\n"']
     names = HEADER.split(",")
+    quoted_names = [f'"{name}"' for name in names]
 
     def records(count):
         return [_fields(random, texts) for _ in range(count)]
 
     files = {
         "plain.csv": [[BYTE_ORDER_MARK + names[0], *names[1:]], *records(120), [""], [" "]],
-        "reversed.csv": [[""], [f'"{name}"' for name in names[::-1]], *(r[::-1] for r in records(40))],
+        "reversed.csv": [[""], *(fields[::-1] for fields in [quoted_names, *records(40)])],
         "twice.csv": [["Age", *names, "Note"], *(["junk", *fields] for fields in records(20))],
         "unnamed.csv": [names[:-1], *records(3)],
         "broken header.csv": [[*names, '"Note'], *records(3)],

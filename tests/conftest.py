@@ -1,6 +1,8 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -61,6 +63,28 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def run_everywhere(spark, sample_dir, awkward_dir, empty_dir):
+    """Run a job on all three data folders side by side, since one small run leaves cores idle."""
+
+    def result(job, folder):
+        return job(spark, folder).toArrow()
+
+    @cache
+    def outcomes(job):
+        with ThreadPoolExecutor() as pool:
+            folders = (sample_dir, awkward_dir, empty_dir)
+            return {folder: pool.submit(result, job, folder) for folder in folders}
+
+    return outcomes
+
+
+@pytest.fixture
+def run(run_everywhere, data_dir):
+    """A job's result on `data_dir`, as an Arrow table."""
+    return lambda job: run_everywhere(job)[data_dir].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))

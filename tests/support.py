@@ -86,8 +86,7 @@ def run_sql(data_dir, sql):
 
 def tuples(table):
     """The rows of a DataFrame or an Arrow table."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _arrow(table).columns)))
 
 
 def bag(rows):
@@ -100,7 +99,7 @@ def assert_matches_sql(result, data_dir, sql, open_keys=()):
 
     Returns the whole result as a list of dictionaries.
     """
-    whole = result.toArrow()
+    whole = _arrow(result)
     actual, expected = whole.drop_columns(list(open_keys)), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(tuples(actual), tuples(expected))
@@ -141,6 +140,10 @@ def job_name(value):
     return getattr(value, "__name__", "")
 
 
+def _arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _columns(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 

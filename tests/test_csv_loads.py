@@ -108,7 +108,7 @@ def test_rejects_are_limited_logged_and_fit_for_loading_again(spark, warehouse,
 
 def test_lost_and_doubled_sales_cancel_in_the_count_but_not_in_the_revenue(warehouse, anomalies):
     published = run_scripted_load(warehouse, anomalies)
-    report = {metric: (value, ok) for metric, value, ok in tuples(published.table(VALIDATION_REPORT))}
+    report = {row[0]: row[1:] for row in tuples(published.table(VALIDATION_REPORT))}
     assert report["FACT_SALES"] == (5, True)
     assert report["DIM_CUSTOMER_ROWS"] == (4, False)
     assert report["DIM_PRODUCT_ROWS"] == (3, False)

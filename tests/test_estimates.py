@@ -17,7 +17,7 @@ def exact(data_dir, query):
     return tuples(run_sql(data_dir, f"WITH {LABELLED_FACTS} {query}"))
 
 
-def test_cardinalities(spark, data_dir):
+def test_cardinalities(run, data_dir):
     ((rows, *counts),) = exact(
         data_dir,
         """SELECT count(*), count(DISTINCT transaction_id), count(DISTINCT customer_id),
@@ -25,16 +25,17 @@ def test_cardinalities(spark, data_dir):
         FROM staged_transactions""",
     )
     items = ["transaction_id", "customer_id", "product_category", "customer_member"]
-    assert tuples(quality.approx_cardinality_check(spark, data_dir)) == [
+    assert tuples(run(quality.approx_cardinality_check)) == [
         (item, rows, pytest.approx(count, rel=0.05, abs=2)) for item, count in zip(items, counts)
     ]
 
 
-def test_heavy_customers(spark, data_dir):
-    counts = dict(exact(data_dir, "SELECT customer_id, count(*) FROM staged_transactions GROUP BY 1"))
+def test_heavy_customers(run, data_dir):
+    query = "SELECT customer_id, count(*) FROM staged_transactions GROUP BY 1"
+    counts = dict(exact(data_dir, query))
     counts.pop(None, None)
     rows = sum(counts.values())
-    found = tuples(quality.approx_heavy_customers(spark, data_dir))
+    found = tuples(run(quality.approx_heavy_customers))
     assert {name for name, count in counts.items() if count >= rows / 1000} <= {r[0] for r in found}
     for name, estimate, total in found:
         assert counts[name] >= rows / 2000
@@ -47,20 +48,20 @@ def test_frequent_values_among_far_more_values_than_the_sketch_tracks(spark):
     assert tuples(found) == [(-1, pytest.approx(3000, abs=750), 300_000)]
 
 
-def test_the_screen_never_misses_a_stored_id(spark, data_dir):
+def test_the_screen_never_misses_a_stored_id(run, data_dir):
     truth = exact(
         data_dir,
         """SELECT transaction_id, count(*), transaction_id IN (SELECT transaction_id FROM facts)
         FROM staged_transactions WHERE transaction_id IS NOT NULL GROUP BY 1""",
     )
-    screened = tuples(quality.approx_loaded_screen(spark, data_dir))
+    screened = tuples(run(quality.approx_loaded_screen))
     assert bag([row[:2] for row in screened]) == bag([row[:2] for row in truth])
     stored, flagged = ({name for name, _, flag in rows if flag} for rows in (truth, screened))
     assert stored <= flagged
     assert len(flagged - stored) <= 0.02 * (len(truth) - len(stored)) + 5
 
 
-def test_amount_quantiles(spark, data_dir):
+def test_amount_quantiles(run, data_dir):
     amounts = dict(
         exact(
             data_dir,
@@ -68,7 +69,7 @@ def test_amount_quantiles(spark, data_dir):
             WHERE product_category IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1""",
         )
     )
-    estimates = tuples(reports.approx_amount_quantiles(spark, data_dir))
+    estimates = tuples(run(reports.approx_amount_quantiles))
     assert len(estimates) == 6 * len(amounts)
     for category, percentile, count, amount in estimates:
         assert count == len(amounts[category])
@@ -76,7 +77,7 @@ def test_amount_quantiles(spark, data_dir):
         assert bisect_right(amounts[category], amount) >= (percentile / 100 - 0.002) * count - 1
 
 
-def test_customer_reach(spark, data_dir):
+def test_customer_reach(run, data_dir):
     truth = exact(
         data_dir,
         """SELECT CASE WHEN m IS NOT NULL THEN 'month_category'
@@ -86,19 +87,19 @@ def test_customer_reach(spark, data_dir):
             product_category AS c, customer_id FROM facts)
         WHERE COLUMNS(*) IS NOT NULL GROUP BY y, ROLLUP (c, m)""",
     )
-    estimates = tuples(reports.approx_customer_reach(spark, data_dir))
+    estimates = tuples(run(reports.approx_customer_reach))
     assert {row[:4]: row[4] for row in estimates} == {
         row[:4]: pytest.approx(row[4], rel=0.05, abs=2) for row in truth
     }
 
 
-def test_audit_sample(spark, data_dir):
+def test_audit_sample(run, data_dir):
     facts = exact(
         data_dir,
         """SELECT sales_key, transaction_id, product_category, total_amount,
             count(*) OVER (PARTITION BY product_category) AS n, (n + 99) // 100 FROM facts""",
     )
-    sample = tuples(quality.audit_sample(spark, data_dir))
+    sample = tuples(run(quality.audit_sample))
     assert bag(sample) <= bag(facts)
     assert bag([row[2] for row in sample]) == {row[2]: row[5] for row in facts}
 
@@ -116,12 +117,12 @@ def test_a_star_preview_without_broadcasts_finds_late_matches(spark, tmp_path, f
     assert len(keys) == min(5, 1000 - first_match)
 
 
-def test_previews(spark, data_dir):
+def test_previews(run, data_dir):
     shown = "sales_key, full_date, customer_id, product_category, total_amount"
     for job, size, query in (
         (quality.staging_preview, 10, "SELECT * EXCLUDE (received_at) FROM staged_transactions"),
         (quality.star_sample, 5, f"SELECT {shown} FROM ({FLAT_SALES})"),
     ):
-        rows, table = bag(job(spark, data_dir)), bag(exact(data_dir, query))
+        rows, table = bag(run(job)), bag(exact(data_dir, query))
         assert rows <= table
         assert rows.total() == min(size, table.total())

@@ -71,7 +71,8 @@ def test_strict_date_parsing_fails_on_bad_text_but_not_on_null(spark):
 def test_calendar_attributes(spark):
     def attributes(text):
         day = parse_date(text)
-        return F.array(date_key(day).cast("string"), weekday_name(day), weekday_name(day, pad=False))
+        names = weekday_name(day), weekday_name(day, pad=False)
+        return F.array(date_key(day).cast("string"), *names)
 
     assert evaluate(spark, ["2024-02-28", "2024-3-1", "0001-01-01"], attributes) == {
         "2024-02-28": ["20240228", "WEDNESDAY", "WEDNESDAY"],

@@ -54,9 +54,9 @@ def column(rows, name, kind=float):
     return np.array([row[name] for row in rows], kind)
 
 
-def test_segments_are_close_to_the_best_clustering(spark, data_dir):
+def test_segments_are_close_to_the_best_clustering(run, data_dir):
     measures = f"SELECT * EXCLUDE (r_score, f_score, m_score) FROM ({CUSTOMER_RFM})"
-    segmented = models.customer_segments(spark, data_dir)
+    segmented = run(models.customer_segments)
     rows = assert_matches_sql(segmented, data_dir, measures, ["segment"])
     if not rows:
         return
@@ -69,12 +69,12 @@ def test_segments_are_close_to_the_best_clustering(spark, data_dir):
     assert ((points - means[labels]) ** 2).sum() <= 1.25 * best_clustering_cost(points, 5)
 
 
-def test_return_probabilities_rank_well_and_are_calibrated(spark, data_dir, sample_dir):
+def test_return_probabilities_rank_well_and_are_calibrated(run, data_dir, sample_dir):
     outcomes = f"""{sales_sql("customer_id")}
         SELECT customer_id, min(days_ago - 90) FILTER (days_ago >= 90) AS recency_days,
             bool_or(days_ago < 90) AS returned
         FROM sales GROUP BY 1 HAVING recency_days IS NOT NULL"""
-    predicted = models.repeat_purchase_model(spark, data_dir)
+    predicted = run(models.repeat_purchase_model)
     rows = assert_matches_sql(predicted, data_dir, outcomes, ["probability"])
     probability, returned = column(rows, "probability"), column(rows, "returned", bool)
     assert ((probability >= 0) & (probability <= 1)).all()
@@ -84,14 +84,14 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, data_dir, samp
         assert probability.mean() == pytest.approx(returned.mean(), abs=0.05)
 
 
-def test_forecasts_cover_every_category_and_test_day(spark, data_dir):
+def test_forecasts_cover_every_category_and_test_day(run, data_dir):
     actuals = f"""{sales_sql("product_category")}
         SELECT product_category, full_date, coalesce(sum(amount), 0) AS actual_revenue
         FROM (SELECT DISTINCT product_category,
                 full_date + days_ago - unnest(range(28))::INT AS full_date
             FROM sales WHERE days_ago >= 28)
         LEFT JOIN sales USING (product_category, full_date) GROUP BY ALL"""
-    forecasts = models.revenue_forecast(spark, data_dir)
+    forecasts = run(models.revenue_forecast)
     forecast = column(assert_matches_sql(forecasts, data_dir, actuals, ["forecast"]), "forecast")
     assert (np.isfinite(forecast) & (forecast >= 0)).all()
 
@@ -108,7 +108,7 @@ def test_forecasts_beat_the_mean_day(spark, sample_data):
     assert error < 0.8 * baseline
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, data_dir, sample_dir):
+def test_recommendations_are_new_to_the_customer_and_beat_popularity(run, data_dir, sample_dir):
     histories = f"""{sales_sql("customer_id", "product_category")}
         SELECT customer_id, list(DISTINCT product_category) FILTER (days_ago >= 90) AS owned,
             list(DISTINCT product_category)
@@ -117,7 +117,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, data
     buyers = Counter(name for _, owned, _ in customers for name in owned)
     popular = sorted(buyers, key=lambda name: (-buyers[name], name))
     advice = {customer: [] for customer, _, _ in customers}
-    for customer, *row in sorted(tuples(models.category_recommendations(spark, data_dir))):
+    for customer, *row in sorted(tuples(run(models.category_recommendations))):
         advice[customer].append(row)
 
     hits = baseline_hits = 0
@@ -132,12 +132,12 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, data
         assert hits >= 1.5 * baseline_hits
 
 
-def test_imputed_categories_beat_the_commonest_one(spark, data_dir, sample_dir):
+def test_imputed_categories_beat_the_commonest_one(run, data_dir, sample_dir):
     marked = """SELECT transaction_id, received_at, price_per_unit, product_category,
         received_at > max(received_at) OVER () - INTERVAL 30 DAYS AS held_out
         FROM staged_transactions"""
     asked = f"FROM ({marked}) WHERE held_out OR product_category IS NULL"
-    predicted = models.impute_category(spark, data_dir)
+    predicted = run(models.impute_category)
     rows = assert_matches_sql(predicted, data_dir, asked, ["predicted_category"])
     training = bag([row[3] for row in tuples(run_sql(data_dir, marked)) if not row[4]])
     del training[None]
@@ -162,7 +162,7 @@ def test_nothing_is_imputed_from_held_out_rows_alone(spark, tmp_path):
         (models.category_recommendations, "bought_later"),
     ],
 )
-def test_more_sales_on_the_last_day_change_no_prediction(spark, awkward_dir, tmp_path, job, outcome):
+def test_sales_on_the_last_day_change_no_prediction(spark, awkward_dir, tmp_path, job, outcome):
     tables = awkward_tables()
     tables["stored_fact_sales"] += [
         (10_000 + key, "more", key, 2 + key % 9, 20240229, 1, Decimal(500), Decimal(500))

@@ -35,7 +35,8 @@ def largest_partition_share(rows):
 @pytest.mark.parametrize("nulls_equal", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how, nulls_equal):
-    table = spark.range(-2, 500).selectExpr("int(nullif(greatest(id, 0), 9)) AS key", "id AS member")
+    narrower_key = "int(nullif(greatest(id, 0), 9)) AS key"
+    table = spark.range(-2, 500).selectExpr(narrower_key, "id AS member")
     same = skewed.key.eqNullSafe(table.key) if nulls_equal else skewed.key == table.key
     expected = skewed.join(table, same, how).drop(table.key)
     assert bag(lookup(skewed, table, ["key"], how, nulls_equal)) == bag(expected)
@@ -69,7 +70,8 @@ def test_an_identity_key_cannot_be_supplied(spark):
 
 @pytest.mark.parametrize(("stored", "least"), [((0, 0), 1), ((-9, -3), 1), ((0, 100), 100)])
 def test_unique_keys_are_positive_and_above_the_stored_ones(spark, stored, least):
-    keyed = with_unique_key(spark.range(50, numPartitions=4), "key", spark.range(*stored).toDF("key"))
+    table = spark.range(*stored).toDF("key")
+    keyed = with_unique_key(spark.range(50, numPartitions=4), "key", table)
     keys = {key for key, _ in tuples(keyed)}
     assert (len(keys), min(keys)) == (50, least)
 

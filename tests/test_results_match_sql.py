@@ -66,8 +66,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=job_name)
-def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+def test_job_matches_sql(run, data_dir, job):
+    assert_matches_sql(run(job), data_dir, EXPECTED[job])
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -14,6 +14,7 @@ from tests.support import (
     assert_one_key_per_member,
     bag,
     job_name,
+    run_sql,
     sale,
     staged,
     tuples,
@@ -29,24 +30,24 @@ def assert_stored_keys_stay(rows, key):
     assert len({row[key] for row in rows}) == len(rows)
 
 
-def test_standard_fact(spark, data_dir):
-    built = star_build.build_fact_sales(spark, data_dir)
+def test_standard_fact(run, data_dir):
+    built = run(star_build.build_fact_sales)
     facts = assert_matches_sql(built, data_dir, sql.SALES_FACT_CONTENT, ["sales_key"])
     assert_numbered(facts, "sales_key")
 
 
-def test_fact_with_unknown_members(spark, data_dir, warehouse):
-    built = star_build.fact_with_unknown_members(spark, data_dir, warehouse.root)
+def test_fact_with_unknown_members(run, data_dir):
+    built = run(star_build.fact_with_unknown_members)
     open_keys = ["sales_key", "customer_key", "product_key"]
     facts = assert_matches_sql(built, data_dir, sql.LOSSLESS_FACT_CONTENT, open_keys)
     assert_one_key_per_member(facts, "customer_key", *CUSTOMER.columns)
     for key, value in (("customer_key", "customer_id"), ("product_key", "product_category")):
         assert all(row[key] == -1 if row[value] is None else row[key] > 0 for row in facts)
-    star_build.verify_keys(warehouse.snapshot(), WIDE_STAR)
+    assert len({row["sales_key"] for row in facts}) == len(facts)
 
 
-def test_appended_customers(spark, data_dir):
-    appended = incremental.append_customers(spark, data_dir)
+def test_appended_customers(run, data_dir):
+    appended = run(incremental.append_customers)
     rows = assert_matches_sql(appended, data_dir, sql.APPENDED_CUSTOMERS_CONTENT, ["customer_key"])
     given = [row for row in rows if row["origin"] != "generated"]
     assert all(row["customer_key"] == row["given_key"] for row in given)
@@ -54,8 +55,8 @@ def test_appended_customers(spark, data_dir):
     assert_numbered([row for row in rows if row["origin"] == "generated"], "customer_key", last)
 
 
-def test_extended_dimensions(spark, data_dir):
-    extended = incremental.incremental_dimension_load(spark, data_dir)
+def test_extended_dimensions(run, data_dir):
+    extended = run(incremental.incremental_dimension_load)
     rows = assert_matches_sql(extended, data_dir, sql.EXTENDED_DIMENSIONS_CONTENT, ["member_key"])
     for name in ("customer", "product"):
         assert_stored_keys_stay([row for row in rows if row["dimension"] == name], "member_key")
@@ -63,42 +64,47 @@ def test_extended_dimensions(spark, data_dir):
         assert row["member_key"] == (row["stored_key"] or int(f"{row['full_date']:%Y%m%d}"))
 
 
-def test_appended_facts(spark, data_dir):
-    appended = incremental.incremental_fact_append(spark, data_dir)
+def test_appended_facts(run, data_dir):
+    appended = run(incremental.incremental_fact_append)
     facts = assert_matches_sql(appended, data_dir, sql.APPENDED_FACTS_CONTENT, ["sales_key"])
-    last = read_star(spark, data_dir).fact.groupBy().max("sales_key").first()[0]
+    ((last,),) = tuples(run_sql(data_dir, "SELECT max(sales_key) FROM stored_fact_sales"))
     assert len({row["sales_key"] for row in facts if row["sales_key"] > last}) == len(facts)
 
 
-def test_merged_facts(spark, data_dir):
-    merged = merge.fact_upsert(spark, data_dir)
+def test_merged_facts(run, data_dir):
+    merged = run(merge.fact_upsert)
     facts = assert_matches_sql(merged, data_dir, sql.MERGED_FACT_CONTENT, ["sales_key"])
     assert_stored_keys_stay(facts, "sales_key")
 
 
-def test_overwritten_customers(spark, data_dir):
-    merged = merge.customer_overwrite(spark, data_dir)
+def test_overwritten_customers(run, data_dir):
+    merged = run(merge.customer_overwrite)
     rows = assert_matches_sql(merged, data_dir, sql.OVERWRITTEN_CUSTOMERS_CONTENT, ["customer_key"])
     assert_stored_keys_stay(rows, "customer_key")
 
 
-def test_customer_history(spark, data_dir):
-    built = history.customer_history(spark, data_dir)
+def test_customer_history(run, data_dir):
+    built = run(history.customer_history)
     rows = assert_matches_sql(built, data_dir, sql.CUSTOMER_HISTORY_CONTENT, ["customer_key"])
     assert_one_key_per_member(rows, "customer_key", "customer_id", "version_no")
 
 
-def test_point_in_time_fact(spark, data_dir):
-    built = history.fact_point_in_time(spark, data_dir)
+def test_point_in_time_fact(run, data_dir):
+    built = run(history.fact_point_in_time)
     rows = assert_matches_sql(built, data_dir, sql.POINT_IN_TIME_FACT_CONTENT, ["customer_key"])
     assert_one_key_per_member(rows, "customer_key", "customer_id", "valid_from")
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_facts_are_the_same_when_nothing_can_be_broadcast(spark, sample_dir, warehouse):
-    test_fact_with_unknown_members(spark, sample_dir, warehouse)
-    test_appended_facts(spark, sample_dir)
-    test_merged_facts(spark, sample_dir)
+@pytest.mark.parametrize(
+    "check",
+    [test_fact_with_unknown_members, test_appended_facts, test_merged_facts],
+    ids=job_name,
+)
+def test_facts_and_keys_hold_when_nothing_can_be_broadcast(spark, sample_dir, warehouse, check):
+    check(lambda job: job(spark, sample_dir, warehouse.root), sample_dir)
+    if check is test_fact_with_unknown_members:
+        star_build.verify_keys(warehouse.snapshot(), WIDE_STAR)
 
 
 @pytest.mark.parametrize(

@@ -51,7 +51,8 @@ def deliver(spark, warehouse, tmp_path, crash_and_restart):
     landing.mkdir()
 
     def run(start, *rows, crash=None):
-        pq.write_table(arrow_table("staged_transactions", rows), landing / f"{next(numbers)}.parquet")
+        batch = arrow_table("staged_transactions", rows)
+        pq.write_table(batch, landing / f"{next(numbers)}.parquet")
         crash_and_restart(lambda: start(stream_transactions(spark, str(landing)), warehouse), crash)
 
     return run
@@ -87,8 +88,10 @@ def test_only_unchanged_repeats_with_an_id_are_dropped(warehouse, deliver):
     start, nameless = transactions.start_deduplication, sale(transaction_id=None)
     deliver(start, sale(age=None, received_at=at(5)), sale(age=None), nameless, crash="after")
     late = at(10**6)
-    deliver(start, sale(age=None, received_at=late), sale(received_at=late), nameless, crash="before")
-    passed = warehouse.table(transactions.DEDUPLICATED).select("transaction_id", "age", "received_at")
+    repeat, amended = sale(age=None, received_at=late), sale(received_at=late)
+    deliver(start, repeat, amended, nameless, crash="before")
+    table = warehouse.table(transactions.DEDUPLICATED)
+    passed = table.select("transaction_id", "age", "received_at")
     assert bag(passed) == {("t1", None, at(0)): 1, ("t1", 30, late): 1, (None, 30, at(0)): 2}
 
 
@@ -103,7 +106,8 @@ def test_an_older_version_never_replaces_a_newer_one(warehouse, deliver):
 
 def test_late_revenue_is_counted_apart(warehouse, deliver):
     deliver(metrics.start_daily_revenue, sale(), sale(total_amount=None), crash="after")
-    assert tuples(warehouse.table(metrics.DAILY_REVENUE)) == [(date(2024, 3, 1), "Books", 2, 10, 0, 0)]
+    so_far = tuples(warehouse.table(metrics.DAILY_REVENUE))
+    assert so_far == [(date(2024, 3, 1), "Books", 2, 10, 0, 0)]
     seventh, eighth = datetime(2024, 3, 8, 23, 59), datetime(2024, 3, 9)
     deliver(metrics.start_daily_revenue, sale(received_at=seventh), sale(received_at=eighth))
     assert tuples(warehouse.table(metrics.DAILY_REVENUE))[0][2:] == (3, 20, 1, 10)
@@ -122,7 +126,8 @@ def test_an_hour_that_spans_batches_is_monitored_once(spark, warehouse, deliver)
 
 def test_the_second_member_is_dated_correctly_whatever_the_order(warehouse, deliver):
     start = customers.start_customer_state
-    deliver(start, sale(received_at=at(50)), sale(age=None, received_at=at(20)), sale(customer_id="B"))
+    other = sale(customer_id="B")
+    deliver(start, sale(received_at=at(50)), sale(age=None, received_at=at(20)), other)
     deliver(start, sale(received_at=at(10)), sale(age=None, received_at=at(30)), crash="after")
     assert sorted(tuples(warehouse.table(customers.CUSTOMER_STATE))) == [
         ("A", 4, Decimal(40), at(50), 2, at(20)),

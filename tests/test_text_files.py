@@ -11,7 +11,8 @@ from starmart.sources.scratch import materialize
 from starmart.sources.text_files import number_lines, read_lines, read_records
 from tests.support import session_settings, tuples, write_files
 
-FIELDS = ["a", "", 'TV 27"', '"a,b"', '"a\nb"', '"\n"', '"a\r\n\n\nb"', '"""\n"""', '",\n,"', '"\n""\n"']
+FIELDS = ["a", "", 'TV 27"', '"a,b"', '"a\nb"', '"\n"', '"a\r\n\n\nb"']
+FIELDS += ['"""\n"""', '",\n,"', '"\n""\n"']
 
 
 @pytest.fixture(autouse=True)
