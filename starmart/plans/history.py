@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number
-from starmart.operators.dimensions import with_days
+from starmart.operators.dimensions import members, with_days
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_unique_key
 from starmart.operators.versions import latest
@@ -47,16 +47,18 @@ def facts_by_version(staging: DataFrame, versions: DataFrame) -> DataFrame:
 
     Most sales belong to their customer's current version, which a lookup by customer finds. A range
     join for the others would pair each sale with all versions of its customer. Instead the closed
-    versions are listed per month that they cover, so a sale chooses among 31 at most.
+    versions are listed per trading month that they cover, so a sale chooses among 31 at most.
     """
     sales = _dated(staging).dropna(subset="product_category")
     sales = sales.withColumn("month", month_number("full_date"))
     version = F.struct("valid_from", CUSTOMER.key)
     current = versions.where("is_current").select("customer_id", version.alias("current"))
+    trading_months = members(staging, DATE).agg(F.collect_set(month_number("full_date")))
     first, last = month_number("valid_from"), month_number(F.date_sub("valid_to", 1))
     closed = (
         versions.where("NOT is_current")
-        .withColumn("month", F.explode(F.sequence(first, last)))
+        .withColumn("months", trading_months.scalar())
+        .withColumn("month", F.explode(F.filter("months", lambda one: one.between(first, last))))
         .groupBy("customer_id", "month")
         .agg(F.collect_list(version).alias("closed"))
         .transform(materialize, "closed")

@@ -53,7 +53,9 @@ def merge_customer_members(draft: Draft) -> DataFrame:
         lambda: draft.replace(CUSTOMER.table, customers.join(merges, "customer_key", "anti")),
     )
     # The fact keeps its declared columns; `copies` stays in the files, which saves a second write.
-    draft.attach(FACT, fact.schema.toDDL(), draft.paths(FACT))
+    written = draft.paths(FACT)
+    draft.drop(FACT)
+    draft.attach(FACT, fact.schema.toDDL(), written)
     return counted
 
 

@@ -83,9 +83,8 @@ def append_lines(
     folder = draft.new_folder(STAGING)
     checked.write.partitionBy("outcome").parquet(folder)
 
-    paths = draft.paths(STAGING) if STAGING in draft else []
-    if files.exists(draft.spark, loaded := f"{folder}/outcome={LOADED}"):
-        paths.append(loaded)
+    loaded = f"{folder}/outcome={LOADED}"
+    paths = [loaded] if files.exists(draft.spark, loaded) else []
     draft.attach(STAGING, staging_schema(layout), paths)
     return draft.spark.read.schema(checked.schema).parquet(folder)
 

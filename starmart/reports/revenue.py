@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number, month_start, weekday_name
 from starmart.functions.measures import money, ratio, total
+from starmart.operators.joins import lookup
 from starmart.reports.sales import daily_category_sales, sales
 from starmart.retail import PRODUCT
 from starmart.sources.datasets import SalesStar
@@ -48,7 +49,7 @@ def cube_by_demographics(star: SalesStar) -> DataFrame:
     )
     groups = ["gender", "age_band", "product_category"]
     cube = (
-        by_key.join(star.products, "product_key")
+        lookup(by_key, star.products, ["product_key"], profile=star.fact)
         .join(star.customers, "customer_key")
         .withColumn("age_band", F.try_subtract("age", F.pmod("age", F.lit(10))))
         .cube(groups)

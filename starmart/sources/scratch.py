@@ -42,20 +42,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/starmart/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A `new_folder` that the enclosing `temporary_tables` block, if any, removes."""
+    folder = new_folder(spark, label)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, store them as Parquet and return a scan of them."""
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    folder = temporary_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `materialize` makes inside the block when it ends."""
+    """Remove the intermediate tables that are made inside the block when it ends."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

@@ -86,8 +86,14 @@ class Draft(Snapshot):
         return f"{self._root}/{label}/{uuid4().hex}"
 
     def attach(self, name: str, schema: str, paths: Sequence[str]) -> None:
-        """Make existing Parquet files the table's rows. They are neither copied nor changed."""
-        self._tables[name] = {"schema": schema, "paths": list(paths)}
+        """Add existing Parquet files to a table, without copying them; a missing one is created.
+
+        The files may hold further columns, which the table ignores.
+        """
+        entry = self._tables.setdefault(name, {"schema": schema, "paths": []})
+        if entry["schema"] != schema and self.table(name).schema != StructType.fromDDL(schema):
+            raise TableExists(f"the warehouse has a table {name} with other columns")
+        entry["paths"].extend(paths)
 
     def create(self, name: str, schema: str) -> None:
         """Create an empty table with the declared columns."""

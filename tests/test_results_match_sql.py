@@ -1,5 +1,7 @@
 """Every job with a fixed result agrees with its DuckDB SQL on realistic, awkward and empty data."""
 
+from datetime import date
+
 import pytest
 
 from starmart.models import duckdb_sql as models_sql
@@ -10,7 +12,7 @@ from starmart.quality import duckdb_sql as quality_sql
 from starmart.quality import jobs as quality
 from starmart.reports import duckdb_sql as reports_sql
 from starmart.reports import jobs as reports
-from tests.support import assert_matches_sql, job_name
+from tests.support import assert_matches_sql, job_name, write_tables
 
 EXPECTED = {
     staging.load_rejects: plans_sql.LOAD_REJECTS,
@@ -70,6 +72,18 @@ def test_job_matches_sql(run, data_dir, job):
     assert_matches_sql(run(job), data_dir, EXPECTED[job])
 
 
+def test_pairs_in_a_catalog_of_hundreds_of_categories(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        stored_dim_product=[(key, f"category {key}") for key in range(400)],
+        stored_dim_customer=[(key, f"customer {key}") for key in range(31)],
+        stored_dim_date=[(1, date(2024, 1, 1))],
+        stored_fact_sales=[(key, None, key % 31, key % 400, 1) for key in range(900)],
+    )
+    pairs = reports.category_pairs(spark, data_dir)
+    assert_matches_sql(pairs, data_dir, reports_sql.CATEGORY_PAIRS)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     "job",

@@ -41,6 +41,14 @@ def test_tables_are_created_filled_by_name_and_dropped(spark, warehouse):
         warehouse.table("prices")
 
 
+def test_files_of_another_schema_cannot_join_a_table(spark, warehouse):
+    with warehouse.change() as draft:
+        draft.replace("numbers", spark.range(3))
+        draft.attach("numbers", "id BIGINT", [])
+        with pytest.raises(TableExists, match="other columns"):
+            draft.attach("numbers", "id string", [])
+
+
 def test_a_failed_change_publishes_nothing(spark, warehouse):
     with warehouse.change() as draft:
         draft.replace("numbers", spark.range(3))
