@@ -1,6 +1,6 @@
-"""Sets over a small vocabulary as arrays of numbers, one position per word.
+"""Arrays as constants, and as vectors with one position per word of a small vocabulary.
 
-Summing such arrays by word gives all co-occurrence counts without forming a single pair of rows.
+Summing such vectors by word gives all co-occurrence counts without forming a single pair of rows.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def text_array(words: Sequence[str]) -> Column:
-    """The words as one array constant; `lit` would make a separate expression of each."""
-    return F.from_json(F.lit(json.dumps(list(words))), "array<string>")
+def constant_array(values: Sequence[str | int], element_type: str) -> Column:
+    """The values as one array constant; `lit` would make a separate expression of each."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def by_position(template: str, size: int) -> Column:

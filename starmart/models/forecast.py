@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import money
@@ -14,8 +14,8 @@ from starmart.sources.scratch import materialize
 
 _YEAR = 365
 
-# A past year with fewer known days would have a level that is itself seasonal.
-_MIN_DAYS_PER_YEAR = 300
+# A past year with fewer trading days would have a level that is itself seasonal.
+_MIN_DAYS_PER_YEAR = 240
 
 # A day counts for at most this many times a busy day, so a mistyped total cannot set the level.
 _MAX_BUSY_DAYS = 10
@@ -39,68 +39,75 @@ def forecast_revenue(days: DataFrame, origin: date, horizon: int) -> DataFrame:
     factors are learned from the fact counts of all categories together, which are far less noisy
     than any one category's revenue.
     """
-    history = days.where(F.col("full_date") <= origin)
-    first = history.agg(F.min("full_date")).first()[0] or origin
-    last_year = F.datediff(F.lit(origin), "full_date") < _YEAR
+    spark, today = days.sparkSession, F.lit(origin.isoformat()).cast("date")
+    history = days.withColumn("age", F.datediff(today, "full_date")).where("age >= 0")
+    oldest = history.agg(F.max("age")).first()[0] or 0
+
+    trade = materialize(_overall_trade(history, _calendar(spark, today, -oldest, 0)), "trade")
+    factors = _day_factors(trade, _calendar(spark, today, 1, horizon), horizon)
+    coming_days = factors.agg(F.collect_list(F.struct("full_date", "factor"))).scalar()
+    daily = _levels(history, min(oldest + 1, _YEAR)).select("*", F.inline(coming_days))
+    forecast = F.greatest(F.col("level") * F.col("factor"), F.lit(0.0))
+    return daily.select("product_category", "full_date", forecast.alias("forecast"))
+
+
+def _levels(history: DataFrame, span: int) -> DataFrame:
+    """Per category, the mean daily revenue of the last `span` days."""
     revenue = F.col("revenue").cast("double")
     busy_day = F.percentile(F.abs(revenue), _BUSY_PERCENTILE)
     cap = busy_day.over(Window.partitionBy("product_category")) * _MAX_BUSY_DAYS
-    capped = F.when(last_year, F.greatest(F.least(revenue, cap), -cap)).otherwise(0)
-    levels = (
-        history.withColumn("capped", capped)
-        .groupBy("product_category")
-        .agg((F.sum("capped") / min((origin - first).days + 1, _YEAR)).alias("level"))
-    )
-    factors = _day_factors(history, first, origin, horizon)
-    coming_days = factors.agg(F.collect_list(F.struct("full_date", "factor"))).scalar()
-    forecast = F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast")
-    daily = levels.select("*", F.inline(coming_days))
-    return daily.select("product_category", "full_date", forecast)
+    counted = F.when(F.col("age") < span, F.greatest(F.least(revenue, cap), -cap)).otherwise(0)
+    categories = history.withColumn("counted", counted).groupBy("product_category")
+    return categories.agg((F.sum("counted") / span).alias("level"))
 
 
-def _day_factors(history: DataFrame, first: date, origin: date, horizon: int) -> DataFrame:
+def _overall_trade(history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per day of the calendar, the facts of all categories and the usual number for its weekday."""
+    facts = history.groupBy("full_date").agg(F.sum("fact_count").alias("facts"))
+    days = calendar.join(facts, "full_date", "left").fillna(0, "facts")
+    return days.withColumn("usual", F.avg("facts").over(Window.partitionBy("weekday")))
+
+
+def _day_factors(trade: DataFrame, coming: DataFrame, horizon: int) -> DataFrame:
     """Per coming day, its expected trade relative to the mean day of the last year.
 
     The season factor is what the same dates did in earlier years relative to the year before them,
     so it carries the trend too. A date's own factor, which catches holidays, is averaged with that
     of the whole period. Without two years of history the latest days stand in.
     """
-    weekday = F.weekday("full_date").alias("weekday")
-    trade = (
-        _calendar(history, first, origin)
-        .unionByName(history.select("full_date", "fact_count"), allowMissingColumns=True)
-        .groupBy("full_date", weekday)
-        .agg(F.coalesce(F.sum("fact_count"), F.lit(0)).alias("facts"))
-    )
-    usual = F.avg("facts").over(Window.partitionBy("weekday"))
-    years_back = F.floor(F.months_between(F.lit(origin), "full_date") / 12).cast("int")
-    trade = materialize(trade.withColumns({"usual": usual, "years_back": years_back}), "trade")
-
     pace = F.try_divide(F.sum("facts"), F.sum("usual"))
-    years = trade.groupBy("years_back").agg(pace.alias("pace"), F.count("*").alias("days"))
-    year_before = years.where(years.days >= _MIN_DAYS_PER_YEAR).select(
-        (years.years_back - 1).alias("years_back"), "pace"
+    year_before = (
+        trade.groupBy((F.col("years_back") - 1).alias("years_back"))
+        .agg(pace.alias("pace"), F.count_if(F.col("facts") > 0).alias("trading_days"))
+        .where(F.col("trading_days") >= _MIN_DAYS_PER_YEAR)
     )
     same_dates = (
         trade.join(year_before, "years_back")
         .withColumn("full_date", F.add_months("full_date", 12 * (F.col("years_back") + 1)))
-        .where(F.datediff("full_date", F.lit(origin)) <= horizon)
+        .join(coming, "full_date", "semi")
     )
     lift = F.try_divide(F.sum("facts"), F.sum(F.col("usual") * F.col("pace")))
     period = same_dates.agg(lift).scalar()
-    latest = trade.where(F.datediff(F.lit(origin), "full_date") < horizon).agg(pace).scalar()
-    recent = F.try_divide(latest, trade.where("years_back = 0").agg(pace).scalar())
-    season = F.coalesce((F.coalesce("own", period) + period) / 2, recent, F.lit(1.0))
-    weekday_factor = F.try_divide("usual", trade.agg(F.avg("facts")).scalar())
+    latest, last_year = (trade.where(trade.age < span).agg(pace) for span in (horizon, _YEAR))
+    season = F.coalesce(
+        (F.coalesce("own_lift", period) + period) / 2,
+        F.try_divide(latest.scalar(), last_year.scalar()),
+        F.lit(1.0),
+    )
+    weekday = F.coalesce(F.try_divide("usual", trade.agg(F.avg("facts")).scalar()), F.lit(1.0))
     return (
-        _calendar(history, origin + timedelta(1), origin + timedelta(horizon))
-        .select("full_date", weekday)
-        .join(trade.select("weekday", "usual").distinct(), "weekday", "left")
-        .join(same_dates.groupBy("full_date").agg(lift.alias("own")), "full_date", "left")
-        .select("full_date", (season * F.coalesce(weekday_factor, F.lit(1.0))).alias("factor"))
+        coming.join(trade.select("weekday", "usual").distinct(), "weekday", "left")
+        .join(same_dates.groupBy("full_date").agg(lift.alias("own_lift")), "full_date", "left")
+        .select("full_date", (season * weekday).alias("factor"))
     )
 
 
-def _calendar(like: DataFrame, first: date, last: date) -> DataFrame:
-    offsets = like.sparkSession.range((last - first).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(first), offsets.id.cast("int")).alias("full_date"))
+def _calendar(spark: SparkSession, today: Column, first: int, last: int) -> DataFrame:
+    """The days from `first` to `last` days after today, with their weekday and age."""
+    day = F.date_add(today, F.col("id").cast("int"))
+    return spark.range(first, last + 1, numPartitions=1).select(
+        day.alias("full_date"),
+        F.weekday(day).alias("weekday"),
+        (-F.col("id")).alias("age"),
+        F.floor(F.months_between(today, day) / 12).cast("int").alias("years_back"),
+    )

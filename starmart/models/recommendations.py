@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.arrays import by_position, constant_array
 from starmart.operators.joins import lookup
-from starmart.operators.vectors import by_position, text_array
 from starmart.reports.sales import sales
 from starmart.retail import CUSTOMER, DATE, PRODUCT
 from starmart.session import shuffle_partitions
@@ -39,7 +39,7 @@ def recommend(counts: DataFrame, size: int) -> DataFrame:
     """
     buyers = counts.groupBy("product_category").count().collect()
     names = [name for name, _ in sorted(buyers, key=lambda row: (-row["count"], row[0]))]
-    catalog, width = text_array(names), max(len(names), 1)
+    catalog, width = constant_array(names, "string"), max(len(names), 1)
 
     # Scoring is much work on few bytes, which Spark would otherwise pack into few tasks.
     all_purchases = F.sum("purchases").over(Window.partitionBy("customer_id"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, parse_date, weekday_name
-from starmart.functions.predicates import all_of
 from starmart.operators.keys import with_identity, with_unique_key
 from starmart.specs import DateDimension, Dimension
 
@@ -61,16 +60,18 @@ def build_dimension(staging: DataFrame, dimension: Dimension) -> DataFrame:
 def new_members(staging: DataFrame, stored: DataFrame | None, dimension: Dimension) -> DataFrame:
     """The members that staging has and `stored` lacks, to be written once.
 
-    Generated keys lie above all stored ones.
+    Generated keys lie above all stored ones. Both sides are grouped together, which takes a single
+    shuffle however often a member repeats in either.
     """
-    staged = members(staging, dimension)
     if has_calendar_key(dimension):
-        days = _with_calendar_columns(staged, dimension)
+        days = _with_calendar_columns(members(staging, dimension), dimension)
         return days if stored is None else days.join(stored, dimension.key, "anti")
+    values = with_days(staging, [dimension]).select(*dimension.columns, F.lit(True).alias("_new"))
     if stored is not None:
-        same = all_of(staged[name].eqNullSafe(stored[name]) for name in dimension.columns)
-        staged = staged.join(stored, same, "anti")
-    return _with_calendar_columns(with_unique_key(staged, dimension.key, stored), dimension)
+        values = values.union(stored.select(*dimension.columns, F.lit(False)))
+    grouped = values.groupBy(dimension.columns).agg(F.bool_and("_new").alias("_new"))
+    keyed = with_unique_key(grouped.where("_new").drop("_new"), dimension.key, stored)
+    return _with_calendar_columns(keyed, dimension)
 
 
 def with_unknown_member(table: DataFrame, dimension: Dimension) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.arrays import constant_array
 from starmart.sources.scratch import materialize
 
-# At about 100 bytes per file name, the offsets of this many files take some 100 MB.
-_MAX_BROADCAST_FILES = 1_000_000
+# `monotonically_increasing_id` counts a task's rows in this many bits, below the task's number.
+_ROW_BITS = 33
 
 
 def with_identity(
@@ -18,33 +20,25 @@ def with_identity(
 ) -> DataFrame:
     """Put a first column `key` on the rows that numbers them `after` + 1, `after` + 2 and so on.
 
-    The rows are stored once, and a row's key is its index in its file plus the rows of all earlier
-    files. That needs no shuffle, is as balanced as the input however many rows are equal, and gives
-    the same keys when a task is rerun. With `order_by` the keys follow those columns, nulls last,
-    so they also repeat from run to run. Rows that bring their own key are an error.
+    Each task stores its rows with a running number, and a key is that number plus the rows of all
+    earlier tasks; only one count per task is collected. That needs no shuffle, is as balanced as
+    the input however many rows are equal, and gives the same keys when a task is rerun. With
+    `order_by` the keys follow those columns, nulls last, so they also repeat from run to run. Rows
+    that bring their own key are an error.
     """
     if key in rows.columns:
         raise ValueError(f"{key} is always generated and cannot be supplied")
     if order_by:
         rows = rows.orderBy(*(F.asc_nulls_last(name) for name in order_by))
-    stored = materialize(rows, "unkeyed")
-    file_count = len(stored.inputFiles())
-    position = F.col("_metadata.row_index") + F.lit(after).cast("bigint") + 1
-    if file_count <= 1:
-        return stored.select(position.alias(key), *rows.columns)
-
-    placed = stored.select(F.col("_metadata.file_name").alias("_file"), position.alias(key), "*")
-    # One row per file. Names differ in their part number, which may outgrow its zero padding.
-    files_so_far = Window.orderBy(F.length("_file"), "_file")
-    offsets = (
-        placed.groupBy("_file")
-        .count()
-        .select("_file", (F.sum("count").over(files_so_far) - F.col("count")).alias("_offset"))
-    )
-    if file_count <= _MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    keyed = placed.join(offsets, "_file")
-    return keyed.select((F.col(key) + F.col("_offset")).alias(key), *rows.columns)
+    stored = materialize(rows.select(F.monotonically_increasing_id().alias(key), "*"), "unkeyed")
+
+    task, index = F.shiftright(key, _ROW_BITS).cast("int"), F.col(key) % 2**_ROW_BITS
+    first_key = F.lit(after + 1)
+    if len(stored.inputFiles()) > 1:
+        sizes = dict(stored.groupBy(task).count().collect())
+        earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+        first_key = F.get(constant_array([*accumulate(earlier, initial=after + 1)], "bigint"), task)
+    return stored.withColumn(key, first_key + index)
 
 
 def with_unique_key(rows: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize
@@ -20,6 +21,13 @@ def preview(rows: DataFrame, size: int, order_by: Sequence[str] = ()) -> DataFra
     return (rows.orderBy(*order_by) if order_by else rows).limit(size)
 
 
+def first_rows(rows: DataFrame, size: int) -> DataFrame:
+    """Any `size` rows as a constant table. Inside a larger plan, `limit` would open every file."""
+    documents = ",".join(text for (text,) in rows.select(F.to_json(F.struct("*"))).take(size))
+    constant = F.from_json(F.lit(f"[{documents}]"), ArrayType(rows.schema))
+    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(constant))
+
+
 def stratified_sample(
     rows: DataFrame, stratum: str, key: str, fraction: Fraction, seed: int = 0
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.vectors import by_position, text_array
+from starmart.functions.arrays import by_position, constant_array
 from starmart.reports.sales import sales
 from starmart.retail import CUSTOMER, DATE, PRODUCT
 from starmart.session import shuffle_partitions
@@ -27,7 +27,7 @@ def same_day_pairs(star: SalesStar) -> DataFrame:
     ones, to the running sum of each of its categories, so no basket is expanded into its pairs.
     """
     names = {name for (name,) in star.products.select("product_category").dropna().collect()}
-    catalog = text_array(sorted(names))
+    catalog = constant_array(sorted(names), "string")
     marks = F.transform(catalog, lambda name: F.array_contains("categories", name).cast("int"))
     categories = (
         _baskets(sales(star, DATE, PRODUCT, CUSTOMER), "customer_id", "full_date")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import total
 from starmart.operators.facts import join_dimensions
 from starmart.operators.joins import fits_broadcast
-from starmart.operators.sampling import preview
+from starmart.operators.sampling import first_rows, preview
 from starmart.retail import CUSTOMER, DATE, MEASURES
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
@@ -35,8 +35,7 @@ def preview_flat(star: SalesStar, size: int) -> DataFrame:
     fact. In that case the first facts are tried alone, and all only if too few of those match.
     """
     if not all(map(fits_broadcast, star.dimensions.values())):
-        first = star.fact.take(size * _FACTS_TRIED_PER_ROW)
-        few = materialize(star.fact.sparkSession.createDataFrame(first, star.fact.schema), "first")
+        few = first_rows(star.fact, size * _FACTS_TRIED_PER_ROW)
         shown = materialize(preview(flatten(replace(star, fact=few)), size), "preview")
         if shown.count() == size:
             return shown

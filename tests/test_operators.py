@@ -51,7 +51,8 @@ def test_a_salted_lookup_spreads_identical_hot_rows(spark, skewed):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_identity_keys_are_dense_even_for_identical_rows(spark, partitions):
-    rows = spark.range(1000, numPartitions=partitions).select(F.lit("same").alias("text"))
+    with_empty_tasks = spark.range(3000, numPartitions=partitions).where("id % 1500 >= 1000")
+    rows = with_empty_tasks.select(F.lit("same").alias("text"))
     keyed = with_identity(rows, "key", after=-5)
     assert sorted(tuples(keyed)) == [(key, "same") for key in range(-4, 996)]
 

@@ -46,9 +46,9 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, sample_dir, plan_of):
     assert "_salt" in plan
 
 
-def test_numbering_shuffles_only_file_counts(spark, plan_of):
+def test_numbering_needs_no_shuffle_and_parses_its_offsets_once(spark, plan_of):
     plan = plan_of(with_identity(spark.range(100, numPartitions=4), "key"))
-    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["_file"]
+    assert not re.search("Exchange|Window|from_json", plan)
 
 
 def test_top_customers_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
