@@ -35,14 +35,28 @@ from starmart.sources.warehouse import Warehouse
 from starmart.streaming.loads import start_feed_ingest
 
 _JOB_MODULES = (
-    *(staging, star_build, validation, incremental, merge, history, repair, summary, exports),
-    *(quality, reports, models),
+    staging,
+    star_build,
+    validation,
+    incremental,
+    merge,
+    history,
+    repair,
+    summary,
+    exports,
+    quality,
+    reports,
+    models,
 )
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a load is refused or a check fails."""
     args = _parser().parse_args(argv)
+    if args.command is None:
+        for name, job in named_jobs().items():
+            print(f"{name:28}{job.__doc__.splitlines()[0]}")
+        return 0
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         args.command(spark, args)
@@ -189,8 +203,9 @@ def _parser() -> ArgumentParser:
     add(_drop, "warehouse").add_argument("tables", nargs="+")
     add(_compact, "warehouse").add_argument("tables", nargs="+")
     add(_unused, "warehouse")
+    commands.add_parser("jobs", help="List the named jobs.").set_defaults(command=None)
     job = add(_job)
-    job.add_argument("name", choices=sorted(named_jobs()), metavar="name", help="%(choices)s")
+    job.add_argument("name", choices=sorted(named_jobs()), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--target", help="the folder that the job writes its tables to")
     job.add_argument("--output", help="write the result to this new Parquet folder")

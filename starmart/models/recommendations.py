@@ -50,22 +50,18 @@ def recommend(counts: DataFrame, size: int) -> DataFrame:
         }
     )
     affinities = materialize(_affinities(shares, width), "affinities")
-    # A merit is the rounded score with the position as its last digit, so sorting merits breaks
-    # ties by popularity and is not swayed by the order in which the votes were added.
-    score = "nanvl(sum(share * affinities[{0}]), NULL)"
-    merits = by_position(f"floor({score} * {_SCORE_STEPS}) * {width} - {{0}}", width)
-    best = F.slice(F.sort_array("merits", asc=False), 1, size)
+    # Scores are compared in fixed steps, so the order in which votes were added cannot sway them.
+    best_first = F.floor(F.col("score") * _SCORE_STEPS).desc()
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(best_first, "position"))
     return (
         lookup(shares, affinities, ["product_category"], profile=counts)
         .groupBy("customer_id")
-        .agg(merits.alias("merits"))
-        .select("customer_id", F.posexplode(best).alias("place", "merit"))
-        .dropna(subset="merit")
-        .select(
-            "customer_id",
-            (F.col("place") + 1).alias("place"),
-            F.get(catalog, F.pmod(-F.col("merit"), width).cast("int")).alias("product_category"),
-        )
+        .agg(by_position("sum(share * affinities[{}])", width).alias("scores"))
+        .select("customer_id", F.posexplode("scores").alias("position", "score"))
+        .where(~F.isnan("score"))
+        .withColumn("place", place)
+        .where(F.col("place") <= size)
+        .select("customer_id", "place", F.get(catalog, "position").alias("product_category"))
     )
 
 

@@ -66,7 +66,9 @@ def new_members(staging: DataFrame, stored: DataFrame | None, dimension: Dimensi
     if has_calendar_key(dimension):
         days = _with_calendar_columns(members(staging, dimension), dimension)
         return days if stored is None else days.join(stored, dimension.key, "anti")
-    values = with_days(staging, [dimension]).select(*dimension.columns, F.lit(True).alias("_new"))
+    if isinstance(dimension, DateDimension):
+        staging = members(staging, dimension)
+    values = staging.select(*dimension.columns, F.lit(True).alias("_new"))
     if stored is not None:
         values = values.union(stored.select(*dimension.columns, F.lit(False)))
     grouped = values.groupBy(dimension.columns).agg(F.bool_and("_new").alias("_new"))

@@ -64,6 +64,8 @@ class DateDimension(Dimension):
     """The days that occur in the `source` column, which may hold text, dates or timestamps.
 
     With `calendar_key` a day's key is the number yyyyMMdd; otherwise days are numbered from 1.
+    `natural_key` names the day column. Staged rows that already have a date column of that name
+    are taken as parsed.
     """
 
     source: str
@@ -90,6 +92,12 @@ class Star:
     measures: tuple[str, ...]
     kept: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        days = [one.day_column for one in self.dimensions if isinstance(one, DateDimension)]
+        for names in (self.tables, self.dimension_keys, days):
+            if len(set(names)) < len(names):
+                raise ValueError(f"the names {names} must differ")
+
     @property
     def dimension_keys(self) -> list[str]:
         return [dimension.key for dimension in self.dimensions]

@@ -32,8 +32,9 @@ def test_load_query_validate_and_tidy_up(spark, tmp_path, capsys):
     assert "/load_log/" in run("unused", root)
 
 
-def test_named_jobs_run_on_a_data_folder(spark, awkward_dir, tmp_path):
-    assert all(job.__doc__ for job in named_jobs().values())
+def test_named_jobs_run_on_a_data_folder(spark, awkward_dir, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_jobs())
     assert main(["job", "null_key_facts", awkward_dir, "--target", str(tmp_path)]) == 1
     assert main(["job", "null_key_facts", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0

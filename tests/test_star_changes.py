@@ -1,5 +1,7 @@
 """Builds and merges whose keys are open: the rows match SQL, the keys hold, and reruns are safe."""
 
+from dataclasses import replace
+
 import pytest
 
 from starmart.plans import duckdb_sql as sql
@@ -8,6 +10,7 @@ from starmart.plans.summary import SUMMARY, refresh_summary, write_summary
 from starmart.retail import CUSTOMER, FACT, QUARANTINE, WIDE_STAR
 from starmart.sources.datasets import read_star
 from starmart.sources.warehouse import Warehouse
+from starmart.specs import DateDimension, Star
 from tests.support import (
     assert_matches_sql,
     assert_numbered,
@@ -101,10 +104,16 @@ def test_point_in_time_fact(run, data_dir):
     [test_fact_with_unknown_members, test_appended_facts, test_merged_facts],
     ids=job_name,
 )
-def test_facts_and_keys_hold_when_nothing_can_be_broadcast(spark, sample_dir, warehouse, check):
-    check(lambda job: job(spark, sample_dir, warehouse.root), sample_dir)
-    if check is test_fact_with_unknown_members:
-        star_build.verify_keys(warehouse.snapshot(), WIDE_STAR)
+def test_facts_are_the_same_when_nothing_can_be_broadcast(spark, sample_dir, check):
+    check(lambda job: job(spark, sample_dir), sample_dir)
+
+
+def test_every_dimension_of_the_lossless_star_has_its_unknown_member(spark, awkward_dir, warehouse):
+    star_build.fact_with_unknown_members(spark, awkward_dir, warehouse.root)
+    star_build.verify_keys(warehouse.snapshot(), WIDE_STAR)
+    for dimension in WIDE_STAR.dimensions:
+        key, *attributes = min(tuples(warehouse.table(dimension.table)))
+        assert (key, set(attributes)) == (-1, {None})
 
 
 @pytest.mark.parametrize(
@@ -141,6 +150,24 @@ def test_new_facts_get_members_and_unfit_rows_are_quarantined(spark, tmp_path, j
     assert tuples(published.table("dim_date"))[0][2:] == (2024, 3, 1, "FRIDAY   ")
 
 
+def test_a_declared_star_may_have_two_dates_and_be_extended(spark, warehouse):
+    rented = DateDimension("dim_rented", "rented_key", source="rented", calendar_key=False)
+    returned = DateDimension("dim_returned", "returned_key", source="returned")
+    with pytest.raises(ValueError, match="full_date"):
+        Star("rentals", "rental_key", (rented, returned), ("minutes",))
+    returned = replace(returned, natural_key=("return_date",))
+    star = Star("rentals", "rental_key", (rented, returned), ("minutes",))
+
+    def rental(day):
+        return spark.sql(f"SELECT date'{day}' AS rented, '2024-6-9' AS returned, 5 AS minutes")
+
+    with warehouse.change() as draft:
+        star_build.build_star(draft, rental("2024-06-08"), star)
+        star_build.append_to_star(draft, rental("2024-06-07"), star)
+        star_build.verify_keys(draft, star)
+    assert sorted(tuples(warehouse.table("rentals"))) == [(1, 1, 20240609, 5), (2, 2, 20240609, 5)]
+
+
 def test_inserts_with_a_clashing_key_are_quarantined(spark, tmp_path, warehouse):
     clashing = [("B", None, None, 5), ("C", None, None, 90), ("C", None, None, 90)]
     data_dir = write_tables(

@@ -71,6 +71,20 @@ def test_each_file_is_ingested_once(warehouse, tmp_path, crash_and_restart):
         assert names == ["after.csv", "before.csv", "first.csv"]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = loads.start_feed_ingest(str(landing), warehouse, interval="100 milliseconds")
+    try:
+        assert warehouse.table(STAGING).isEmpty()
+        write_files(tmp_path, {"late.csv": "t1,2025-01-02\n"})
+        (tmp_path / "late.csv").rename(landing / "late.csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.table(STAGING).count() == 1
+
+
 def test_the_streamed_star_never_changes_a_key(warehouse, deliver):
     deliver(loads.start_star_load, sale(customer_id="B"), sale(customer_id=None), crash="before")
     members = bag(warehouse.table("dim_customer"))
