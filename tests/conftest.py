@@ -22,9 +22,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs spend their time compiling, so keep that cheap and cached.
+            # Thousands of tiny jobs spend their time compiling and allocating; keep both cheap.
             "spark.driver.extraJavaOptions": _QUICK_START,
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
