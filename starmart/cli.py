@@ -111,11 +111,10 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Reconcile the star with staging and show five joined facts."""
     published = Warehouse(spark, args.warehouse).snapshot()
-    star = SalesStar.of(published)
-    report = validation.reconcile(published.table(STAGING), star).collect()
+    report = validation.reconcile(published.table(STAGING), published).collect()
     for metric, value, ok in report:
         print(f"{metric:20}{value!s:>24}  {'' if ok is None else 'ok' if ok else 'DIFFERS'}")
-    _show(preview_flat(star, 5), args)
+    _show(preview_flat(SalesStar.of(published), 5), args)
     if failed := [row.metric for row in report if row.ok is False]:
         raise ConstraintViolation(f"the star differs from staging in {', '.join(failed)}")
 

@@ -1,4 +1,4 @@
-"""Exact money sums and ratios."""
+"""Exact money sums, ratios and bands."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,9 @@ def total(amount: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The unrounded quotient, null for a zero denominator. Decimal division keeps six places."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def log_band(value: str, bands_per_e_fold: int) -> Column:
+    """A whole number that never falls as the value rises, in bands of equal relative width."""
+    number = F.col(value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * bands_per_e_fold)

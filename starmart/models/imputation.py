@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import log_band
 from starmart.operators.joins import lookup
+from starmart.session import in_parallel
 from starmart.sources.scratch import materialize
 
 # Price bands are 0.5% wide. A band without training rows falls back on one 40 times as wide.
@@ -31,45 +33,48 @@ def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Add predicted_category to `rows`, using only their customer_id and price_per_unit.
 
     Each category sold in a row's price band scores its sales there, raised by how much more than
-    the average customer this one buys it. Scores are worked out once per customer and band.
+    the average customer this one buys it. Offers and habits hold one entry per category at most.
     """
-    banded = _with_bands(rows)
-    cases = banded.select("customer_id", "band", "wide_band").distinct()
-    habits = training.groupBy("customer_id", "product_category").agg(F.count("*").alias("own"))
-    habit = 1 + F.coalesce("own", F.lit(0)) / (_HABIT_SMOOTHING * F.col("prior"))
-    best_first = F.struct(-F.col("sales") * habit, "product_category")
-    guesses = (
-        _with_candidates(cases, training)
-        .join(habits, ["customer_id", "product_category"], "left")
-        .groupBy("customer_id", "band")
-        .agg(F.min_by("product_category", best_first).alias("predicted_category"))
+    prices = _with_bands(training).groupBy("band", "wide_band", "product_category").count()
+    habits = (
+        training.dropna(subset="customer_id")
+        .groupBy("customer_id", "product_category")
+        .count()
+        .groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("product_category", "count"))).alias("own"))
+    )
+    prices, habits = in_parallel(
+        rows.sparkSession,
+        lambda: materialize(prices, "prices"),
+        lambda: materialize(habits, "habits"),
     )
-    guesses = materialize(guesses, "guesses")
-    predicted = lookup(banded, guesses, ["customer_id", "band"], "left", nulls_equal=True)
-    return predicted.select(*rows.columns, "predicted_category")
+    in_category = F.sum("count").over(Window.partitionBy("product_category"))
+    prices = prices.withColumn("prior", in_category / prices.agg(F.sum("count")).scalar())
 
+    banded = _with_bands(rows)
+    known = lookup(banded, habits, ["customer_id"], "left")
+    for level in ("band", "wide_band"):
+        offers = _offers(prices, f"in_{level}", level)
+        known = lookup(known, offers, [level], "left", profile=banded)
 
-def _with_bands(rows: DataFrame) -> DataFrame:
-    price = F.col("price_per_unit").cast("double")
-    band = F.floor(F.signum(price) * F.log1p(F.abs(price)) * _BANDS_PER_E_FOLD)
-    return rows.withColumns({"band": band, "wide_band": F.floor(band / _BANDS_PER_WIDE_BAND)})
+    def best_first(offer: Column) -> Column:
+        own = F.zeroifnull(F.col("own")[offer.product_category])
+        score = offer.sales * (1 + own / (_HABIT_SMOOTHING * offer.prior))
+        return F.struct(-score, offer.product_category.alias("category"))
 
+    candidates = F.coalesce("in_band", "in_wide_band", _offers(prices, "anywhere").scalar())
+    best = F.array_min(F.transform("candidates", best_first))["category"]
+    offered = known.withColumn("candidates", candidates)
+    return offered.select(*rows.columns, best.alias("predicted_category"))
 
-def _with_candidates(cases: DataFrame, training: DataFrame) -> DataFrame:
-    """One row per case and category sold in its band, or else its wide band, or else at all."""
-    histogram = _with_bands(training).groupBy("band", "wide_band", "product_category").count()
-    histogram = materialize(histogram, "prices")
-    in_category = F.sum("count").over(Window.partitionBy("product_category"))
-    histogram = histogram.withColumn("prior", in_category / histogram.agg(F.sum("count")).scalar())
 
-    def offers(name: str, *level: str) -> DataFrame:
-        sold = histogram.groupBy(*level, "product_category", "prior")
-        offer = F.struct("product_category", "prior", "sales")
-        by_category = sold.agg(F.sum("count").alias("sales"))
-        return by_category.groupBy(*level).agg(F.collect_list(offer).alias(name))
+def _with_bands(rows: DataFrame) -> DataFrame:
+    band = log_band("price_per_unit", _BANDS_PER_E_FOLD)
+    return rows.withColumns({"band": band, "wide_band": F.floor(band / _BANDS_PER_WIDE_BAND)})
+
 
-    offered = cases
-    for level in ("band", "wide_band"):
-        offered = lookup(offered, offers(f"in_{level}", level), [level], "left", profile=cases)
-    candidates = F.coalesce("in_band", "in_wide_band", offers("anywhere").scalar())
-    return offered.select("customer_id", "band", F.inline(candidates))
+def _offers(prices: DataFrame, name: str, *level: str) -> DataFrame:
+    """Per value of `level`, the column `name`: each category sold there, its prior and sales."""
+    sold = prices.groupBy(*level, "product_category", "prior").agg(F.sum("count").alias("sales"))
+    offer = F.struct("product_category", "prior", "sales")
+    return sold.groupBy(*level).agg(F.collect_list(offer).alias(name))

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import log_band
 from starmart.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -39,8 +40,7 @@ def order_statistics(
     Values and groups must be filled. Equal values are counted before the shuffle. The distinct
     ones are then accumulated in blocks about 1% wide, so that no task sorts a whole group.
     """
-    number = F.col(value).cast("double")
-    block = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BLOCKS_PER_E_FOLD)
+    block = log_band(value, _BLOCKS_PER_E_FOLD)
     counts = rows.groupBy(*within, value).count().withColumn(_BLOCK, block)
     ranked = _sum_by_blocks(counts, [value], {"position": F.col("count")}, within)
     return ranked.groupBy(*within).agg(

@@ -12,7 +12,6 @@ from starmart.plans.star_build import write_dimensions, write_fact
 from starmart.plans.validation import reconcile
 from starmart.retail import STAGING, WIDE_LAYOUT, WIDE_STAR
 from starmart.session import in_parallel
-from starmart.sources.datasets import SalesStar
 from starmart.sources.warehouse import Draft, Snapshot, Warehouse
 
 STAGES = ("staging", "dimensions", "fact", "validation")
@@ -53,8 +52,7 @@ def run_scripted_load(
                 fact = write_fact(draft, draft.table(STAGING), WIDE_STAR)
                 require_primary_keys({WIDE_STAR.fact_key: fact})
             else:
-                report = reconcile(draft.table(STAGING), SalesStar.of(draft))
-                draft.replace(VALIDATION_REPORT, report)
+                draft.replace(VALIDATION_REPORT, reconcile(draft.table(STAGING), draft))
             draft.notes[_STAGE_NOTE] = name
     return warehouse.snapshot()
 

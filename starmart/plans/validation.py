@@ -1,61 +1,58 @@
-"""Reconciling a sales star with the staging table that it was built from."""
+"""Reconciling a star with the staging table that it was built from."""
 
 from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import MONEY
 from starmart.functions.predicates import any_null
-from starmart.plans.star_build import build_star
+from starmart.plans.star_build import build_star, dimension_tables
 from starmart.retail import WIDE_STAR
-from starmart.sources.datasets import SalesStar, read_staging
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.datasets import read_staging
+from starmart.sources.warehouse import Snapshot, Warehouse
+from starmart.specs import DateDimension, Star
 
 
-def reconcile(staging: DataFrame, star: SalesStar) -> DataFrame:
-    """Twelve rows (metric, value, ok): row counts, cardinalities, revenue and null keys.
+def reconcile(
+    staging: DataFrame, snapshot: Snapshot, star: Star = WIDE_STAR, measure: str = "total_amount"
+) -> DataFrame:
+    """Rows of (metric, value, ok): row counts, cardinalities, the measure's totals and null keys.
 
     `ok` tells whether a figure of the star equals its counterpart in staging, and is null for the
-    figures that are only reported. Lost and repeated sales can cancel out in the row counts, so a
-    load is sound only if all comparisons hold.
+    figures that are only reported. Lost and repeated rows can cancel out in the row counts, so a
+    load is sound only if all comparisons hold. Metrics are named after the tables: dim_customer
+    gives DIM_CUSTOMER, and DIM_CUSTOMER_ROWS, which is compared with DISTINCT_CUSTOMERS.
     """
-    rows = F.count("*")
+    rows, fact_rows = F.count("*"), star.fact_table.upper()
     measured = [
-        staging.agg(rows.alias("STAGING"), F.sum("total_amount").alias("STAGING_TOTAL")),
-        staging.agg(F.count_distinct("customer_id").alias("DISTINCT_CUSTOMERS")),
-        staging.agg(F.count_distinct("product_category").alias("DISTINCT_PRODUCTS")),
-        star.customers.agg(rows.alias("DIM_CUSTOMER"), rows.alias("DIM_CUSTOMER_ROWS")),
-        star.products.agg(rows.alias("DIM_PRODUCT"), rows.alias("DIM_PRODUCT_ROWS")),
-        star.dates.agg(rows.alias("DIM_DATE")),
-        star.fact.agg(
-            rows.alias("FACT_SALES"),
-            F.sum("total_amount").alias("FACT_TOTAL"),
-            F.count_if(any_null(WIDE_STAR.dimension_keys)).alias("NULL_FK_COUNT"),
+        staging.agg(rows.alias("STAGING"), F.sum(measure).alias("STAGING_TOTAL")),
+        snapshot.table(star.fact_table).agg(
+            rows.alias(fact_rows),
+            F.sum(measure).alias("FACT_TOTAL"),
+            F.count_if(any_null(star.dimension_keys)).alias("NULL_FK_COUNT"),
         ),
     ]
-    sparse = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), measured)
-    figures = sparse.agg(*(F.max(name).cast(MONEY).alias(name) for name in sparse.columns))
-
     expected = {
-        "FACT_SALES": figures.STAGING,
-        "DIM_CUSTOMER_ROWS": figures.DISTINCT_CUSTOMERS,
-        "DIM_PRODUCT_ROWS": figures.DISTINCT_PRODUCTS,
-        "FACT_TOTAL": figures.STAGING_TOTAL,
+        fact_rows: F.col("STAGING"),
+        "FACT_TOTAL": F.col("STAGING_TOTAL"),
         "NULL_FK_COUNT": F.lit(0),
     }
-    metrics = []
-    for name in figures.columns:
-        ok = figures[name].eqNullSafe(expected[name]) if name in expected else F.lit(None)
-        metrics.append(
-            F.struct(
-                F.lit(name).alias("metric"),
-                figures[name].alias("value"),
-                ok.cast("boolean").alias("ok"),
-            )
-        )
+    for dimension, table in dimension_tables(snapshot, star.dimensions).items():
+        name = dimension.table.upper()
+        if isinstance(dimension, DateDimension):
+            measured.append(table.agg(rows.alias(name)))
+            continue
+        distinct = f"DISTINCT_{name.removeprefix('DIM_')}S"
+        measured.append(staging.agg(F.count_distinct(*dimension.natural_key).alias(distinct)))
+        measured.append(table.agg(rows.alias(name), rows.alias(f"{name}_ROWS")))
+        expected[f"{name}_ROWS"] = F.col(distinct)
+
+    sparse = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), measured)
+    figures = sparse.agg(*(F.max(name).cast(MONEY).alias(name) for name in sparse.columns))
+    metrics = (_metric(name, expected.get(name)) for name in figures.columns)
     return figures.select(F.inline(F.array(*metrics)))
 
 
@@ -67,4 +64,9 @@ def validation_report(spark: SparkSession, data_dir: str, target: str | None = N
     staging = read_staging(spark, data_dir)
     with Warehouse(spark, target).change() as draft:
         build_star(draft, staging, WIDE_STAR)
-    return reconcile(staging, SalesStar.of(draft))
+    return reconcile(staging, draft)
+
+
+def _metric(name: str, expected: Column | None) -> Column:
+    ok = F.lit(None).cast("boolean") if expected is None else F.col(name).eqNullSafe(expected)
+    return F.struct(F.lit(name).alias("metric"), F.col(name).alias("value"), ok.alias("ok"))

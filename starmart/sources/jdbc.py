@@ -54,10 +54,12 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database for trials. It runs inside this process, so it is local only."""
-        folder = files.qualified(spark, scratch.new_folder(spark, "database"))
-        if not (scratch.is_local(spark) and folder.startswith("file:")):
+        if not scratch.is_local(spark):
             raise StarmartError(f"set {_SETTINGS_PREFIX}url to a database that executors reach")
-        database = cls(f"jdbc:derby:{folder.removeprefix('file:')};create=true", connections=4)
+        folder = files.qualified(spark, scratch.new_folder(spark, "database"))
+        scheme, _, path = folder.partition(":")
+        place = path if scheme == "file" else f"memory:{path}"
+        database = cls(f"jdbc:derby:{place};create=true", connections=4)
         system = spark._jvm.System
         unset = [name for name in _EMBEDDED_SETTINGS if system.getProperty(name) is None]
         for name in unset:

@@ -7,6 +7,7 @@ import pytest
 from starmart.plans import duckdb_sql as sql
 from starmart.plans import history, incremental, merge, repair, star_build, summary
 from starmart.plans.summary import SUMMARY, refresh_summary, write_summary
+from starmart.plans.validation import reconcile
 from starmart.retail import CUSTOMER, FACT, QUARANTINE, WIDE_STAR
 from starmart.sources.datasets import read_star
 from starmart.sources.warehouse import Warehouse
@@ -163,6 +164,8 @@ def test_a_declared_star_may_have_two_dates_and_be_extended(spark, warehouse):
 
     with warehouse.change() as draft:
         star_build.build_star(draft, rental("2024-06-08"), star)
+        report = reconcile(rental("2024-06-08"), draft, star, "minutes")
+        assert bag(report.select("ok")) == {(True,): 3, (None,): 4}
         star_build.append_to_star(draft, rental("2024-06-07"), star)
         star_build.verify_keys(draft, star)
     assert sorted(tuples(warehouse.table("rentals"))) == [(1, 1, 20240609, 5), (2, 2, 20240609, 5)]
