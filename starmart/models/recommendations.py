@@ -9,7 +9,6 @@ from starmart.functions.arrays import by_position, constant_array
 from starmart.operators.joins import lookup
 from starmart.reports.sales import sales
 from starmart.retail import CUSTOMER, DATE, PRODUCT
-from starmart.session import shuffle_partitions
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
 
@@ -41,14 +40,9 @@ def recommend(counts: DataFrame, size: int) -> DataFrame:
     names = [name for name, _ in sorted(buyers, key=lambda row: (-row["count"], row[0]))]
     catalog, width = constant_array(names, "string"), max(len(names), 1)
 
-    # Scoring is much work on few bytes, which Spark would otherwise pack into few tasks.
     all_purchases = F.sum("purchases").over(Window.partitionBy("customer_id"))
-    shares = counts.repartition(shuffle_partitions(counts.sparkSession), "customer_id").withColumns(
-        {
-            "share": F.col("purchases") / all_purchases,
-            "position": F.array_position(catalog, F.col("product_category")).cast("int") - 1,
-        }
-    )
+    position = F.array_position(catalog, F.col("product_category")).cast("int") - 1
+    shares = counts.withColumns({"share": counts.purchases / all_purchases, "position": position})
     affinities = materialize(_affinities(shares, width), "affinities")
     # Scores are compared in fixed steps, so the order in which votes were added cannot sway them.
     best_first = F.floor(F.col("score") * _SCORE_STEPS).desc()
@@ -79,7 +73,7 @@ def _affinities(shares: DataFrame, width: int) -> DataFrame:
     return (
         shares.groupBy("customer_id")
         .agg(tastes.alias("tastes"))
-        .join(shares.hint("merge"), "customer_id")
+        .join(shares.hint("merge"), "customer_id")  # Both sides are split by customer already.
         .groupBy("product_category", "position")
         .agg(by_position("sum(share * tastes[{}])", width).alias("strengths"))
         .withColumn("others", others)

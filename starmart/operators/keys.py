@@ -47,12 +47,14 @@ def with_unique_key(rows: DataFrame, key: str, stored: DataFrame | None = None)
     Like a database sequence that is cached per session, each task draws from a range of its own.
     That leaves gaps, but saves the extra pass of `with_identity`. The keys are fixed by writing
     them: write the result once and read the keys from what was written. A rerun task replaces its
-    whole file and uses the same range, so they stay unique when an executor is lost.
+    whole file and uses the same range, so they stay unique when an executor is lost. A table
+    has room for a billion such ranges; beyond that the job fails, and a rebuild closes the gaps.
     """
     first = F.lit(1)
     if stored is not None:
         first = stored.agg(F.greatest(F.max(key), F.lit(0)) + 1).scalar()
-    return rows.select((first + F.monotonically_increasing_id()).alias(key), "*")
+    drawn = F.try_add(first, F.monotonically_increasing_id())
+    return rows.select(F.coalesce(drawn, F.raise_error(f"{key} is used up")).alias(key), "*")
 
 
 def last_key(table: DataFrame, key: str) -> int:

@@ -19,6 +19,9 @@ from starmart.session import shuffle_partitions
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
 
+# FP-growth divides its work by category, so more tasks than categories would stay idle.
+_MAX_MINING_TASKS = 64
+
 
 def same_day_pairs(star: SalesStar) -> DataFrame:
     """Per pair of categories that a customer bought on one day: basket counts and lift.
@@ -67,7 +70,7 @@ def frequent_sets(
     miner = FPGrowth(
         itemsCol="categories",
         minSupport=min((needed - 0.5) / customers, 1.0),
-        numPartitions=shuffle_partitions(baskets.sparkSession),
+        numPartitions=min(shuffle_partitions(baskets.sparkSession), _MAX_MINING_TASKS),
     )
     found = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
     return found.select(

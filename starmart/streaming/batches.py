@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.session import session_settings, shuffle_partitions
 from starmart.sources.datasets import SCHEMAS
 from starmart.sources.warehouse import Draft, Warehouse
 
 # State that grows with the stream belongs on the executors' disks, not in their heaps.
-_STATE_STORE_DEFAULTS = {
+_ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SMALL_STATE_PARTITIONS = 16
 
 
 def stream_transactions(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -61,14 +63,13 @@ def publish_batches(
     )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Give queries started in the block a RocksDB state store, unless the session names one."""
-    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    unset = [name for name in _ON_DISK_STATE if spark.conf.get(name, None) is None]
+    return session_settings(spark, {name: _ON_DISK_STATE[name] for name in unset})
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give queries started in the block few state partitions; each costs files in every batch."""
+    partitions = min(shuffle_partitions(spark), _SMALL_STATE_PARTITIONS)
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})

@@ -12,7 +12,7 @@ from starmart.operators.dimensions import with_days
 from starmart.operators.joins import lookup
 from starmart.retail import DATE
 from starmart.sources.warehouse import Draft, Warehouse
-from starmart.streaming.batches import publish_batches
+from starmart.streaming.batches import publish_batches, small_state
 
 DAILY_REVENUE = "daily_revenue"
 LOAD_MONITOR = "load_monitor"
@@ -40,7 +40,8 @@ def start_daily_revenue(
     def replace(draft: Draft, all_days: DataFrame) -> None:
         draft.replace(DAILY_REVENUE, all_days)
 
-    return publish_batches(days, warehouse, DAILY_REVENUE, replace, interval, "complete")
+    with small_state(transactions.sparkSession):
+        return publish_batches(days, warehouse, DAILY_REVENUE, replace, interval, "complete")
 
 
 def start_load_monitor(

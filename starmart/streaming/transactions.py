@@ -10,7 +10,7 @@ from starmart.operators.versions import latest, upsert
 from starmart.retail import TRANSACTION_COLUMNS, VERSION_ORDER
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Warehouse
-from starmart.streaming.batches import publish_batches, state_on_disk
+from starmart.streaming.batches import large_state, publish_batches
 
 DEDUPLICATED = "deduplicated_transactions"
 LATEST_TRANSACTIONS = "latest_transactions"
@@ -40,7 +40,7 @@ def start_deduplication(
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(DEDUPLICATED, batch)
 
-    with state_on_disk(transactions.sparkSession):
+    with large_state(transactions.sparkSession):
         return publish_batches(passed, warehouse, DEDUPLICATED, append, interval, "update")
 
 

@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from starmart.session import build_session
+from starmart.session import build_session, session_settings
 from starmart.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
 

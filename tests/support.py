@@ -1,7 +1,6 @@
 """Helpers that build small tables and compare results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -123,18 +122,6 @@ def assert_one_key_per_member(rows, key, *columns):
     assert len(pairs) == len({key for key, _ in pairs}) == len({member for _, member in pairs})
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 def job_name(value):
     """A test id for a job function; other parameters stay out of the id."""
     return getattr(value, "__name__", "")

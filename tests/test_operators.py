@@ -6,6 +6,7 @@ from math import ceil
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintViolation
@@ -77,6 +78,12 @@ def test_unique_keys_are_positive_and_above_the_stored_ones(spark, stored, least
     assert (len(keys), min(keys)) == (50, least)
 
 
+def test_unique_keys_never_wrap_around(spark):
+    nearly_full = spark.range(2**63 - 3, 2**63 - 1).toDF("key")
+    with pytest.raises(SparkRuntimeException, match="key is used up"):
+        with_unique_key(spark.range(5), "key", nearly_full).collect()
+
+
 @pytest.mark.parametrize(("extra", "problem"), [("-64", "repeated"), ("NULL", "missing")])
 def test_a_broken_primary_key_is_named(spark, extra, problem):
     sound = spark.range(-200, 200)

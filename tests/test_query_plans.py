@@ -9,9 +9,9 @@ from starmart.operators.keys import with_identity
 from starmart.quality import jobs as quality
 from starmart.reports import jobs as reports
 from starmart.retail import WIDE_LAYOUT, WIDE_STAR
+from starmart.session import session_settings
 from starmart.sources.datasets import read_staging, read_star, read_table
 from starmart.sources.positional_csv import check_lines, rejected_lines
-from tests.support import session_settings
 
 # The JVM does not compile a method with more bytecode than this.
 _LARGEST_COMPILED_METHOD = 8000

@@ -6,10 +6,11 @@ from random import Random
 import pytest
 
 from starmart.functions.csv_fields import Dialect
+from starmart.session import session_settings
 from starmart.sources import text_files
 from starmart.sources.scratch import materialize
 from starmart.sources.text_files import number_lines, read_lines, read_records
-from tests.support import session_settings, tuples, write_files
+from tests.support import tuples, write_files
 
 FIELDS = ["a", "", 'TV 27"', '"a,b"', '"a\nb"', '"\n"', '"a\r\n\n\nb"']
 FIELDS += ['"""\n"""', '",\n,"', '"\n""\n"']
