@@ -21,6 +21,9 @@ SUMMARISED_ROWS = "monthly_category_summary_rows"
 
 _GROUP = ["month_start", "product_category"]
 
+# The summary is tiny, so its writing time goes into opening one file per month.
+_WRITERS = 8
+
 
 def write_summary(draft: Draft, star: SalesStar) -> None:
     """Summarise the star's facts from scratch, each month in files of its own."""
@@ -31,7 +34,8 @@ def write_summary(draft: Draft, star: SalesStar) -> None:
         F.lit(0).alias("added_rows"),
         "revenue",
     )
-    draft.replace(SUMMARY, _add_up(days), split_by="month_start")
+    months = _add_up(days).repartition(_WRITERS, "month_start")
+    draft.replace(SUMMARY, months, split_by="month_start")
     draft.drop(SUMMARISED_ROWS)
 
 
