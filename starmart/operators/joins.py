@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.predicates import all_of
 from starmart.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
-_MAX_HOT_KEYS = 1000
 
 # Salts are hashed to partitions, so it takes several per partition to fill those evenly.
-_SALTS_PER_PARTITION = 8
-_MAX_SALTS = 16_384
+_SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -36,7 +36,7 @@ def lookup(
     """Join `rows` to `table` on equally named columns, as an "inner", "left" or "anti" join.
 
     The result is that of `rows.join`. A table within the broadcast limit is broadcast. Beyond it
-    both sides are shuffled, and the rows of each hot key are spread over all tasks with a copy of
+    both sides are shuffled, and the rows of each hot key are spread over many tasks with a copy of
     their matches in each. Null counts as a key, since an outer join has to move those rows too.
 
     Hot keys are estimated from `profile`, if that is cheaper to scan than `rows` and has the same
@@ -47,30 +47,39 @@ def lookup(
     on = list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, nulls_equal)
-    hot = hot_key_hashes(rows if profile is None else profile, on)
+    hot = hot_keys(rows if profile is None else profile, on)
     if not hot:
         return _join(rows, table, on, how, nulls_equal)
 
     # The salt is the input partition: it separates even identical rows, and a rerun of a lost
     # task gives every row the same salt again.
-    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)).isin(hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    salts = _salt_count(key_hash, hot, shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copies, [*on, "_salt"], how, nulls_equal).drop("_salt")
 
 
-def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill half a shuffle partition or more on their own.
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
+    """The `xxhash64` and the share of each key that would fill half a shuffle partition or more.
 
-    Each holds a fixed least share of the rows, so there are never more than _MAX_HOT_KEYS.
+    There are at most two such keys per shuffle partition, whatever the number of rows.
     """
-    share = max(1 / (2 * shuffle_partitions(rows.sparkSession)), 1 / _MAX_HOT_KEYS)
     sampled = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0)
     counts = sampled.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    least = counts.agg(F.sum("count") * share).scalar()
-    return [row.key_hash for row in counts.where(F.col("count") >= least).collect()]
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    least = 1 / (2 * shuffle_partitions(rows.sparkSession))
+    hot = counts.where((share >= least) & (F.col("count") > 1))
+    return dict(hot.select("key_hash", share).collect())
+
+
+def _salt_count(key_hash: Column, hot: Mapping[int, float], partitions: int) -> Column:
+    """A power of two in proportion to the key's share, so all copies together stay few."""
+    by_count = defaultdict(list)
+    for hashed, share in hot.items():
+        by_count[2 ** ceil(log2(share * partitions * _SALTS_PER_PARTITION))].append(hashed)
+    choices = (F.when(key_hash.isin(hashes), count) for count, hashes in by_count.items())
+    return F.coalesce(*choices, F.lit(1))
 
 
 def _join(
