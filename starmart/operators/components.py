@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,12 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     proper = edges.toDF("a", "b").where("a != b")
     entries = [_entry("a", "b", True), _entry("a", "a", False), _entry("b", "b", False)]
-    graph = materialize(proper.select(F.inline(F.array(*entries))).distinct(), "graph")
-    for seed in count():
-        if graph.where("is_edge").isEmpty():
-            break
-        graph = materialize(_contract(graph, seed), "graph")
-    return graph.select(graph.a.alias("node"), graph.b.alias("component"))
+    with temporary_tables(edges.sparkSession) as keep:
+        graph = materialize(proper.select(F.inline(F.array(*entries))).distinct(), "graph")
+        for seed in count():
+            if graph.where("is_edge").isEmpty():
+                break
+            graph = materialize(_contract(graph, seed), "graph")
+        return keep(graph.select(graph.a.alias("node"), graph.b.alias("component")), "components")
 
 
 def _entry(a: str, b: str, is_edge: bool) -> Column:

@@ -6,9 +6,9 @@ knows, which is what decides whether it may be broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from tempfile import TemporaryDirectory
@@ -59,12 +59,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables that are made inside the block when it ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the intermediate tables that are made inside the block when it ends.
+
+    The block gets a `materialize` for its results, which outlive it.
+    """
+    outside = copy_context()
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows, label: outside.copy().run(materialize, rows, label)
     finally:
         _made_in_scope.reset(token)
         for folder in made:
