@@ -106,13 +106,15 @@ def _regress(examples: DataFrame) -> tuple[np.ndarray, float]:
 def _hashed_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows as (text, dimension, value): square roots of frequencies, so of unit length.
 
-    Every word counts once as itself, and once as the kinds of its outer bytes with its length.
+    Every word counts once as itself and once as its shape: its length, whether it repeats the word
+    before, and the kinds of its outer bytes.
     """
     words = Words.of(texts)
-    shapes = np.minimum(words.lengths, _LONGEST_SHAPE).astype(np.uint64)
+    hashes = words.hashes()
+    shapes = 2 * np.minimum(words.lengths, _LONGEST_SHAPE).astype(np.uint64) + words.echoes(hashes)
     for offsets in (0, words.lengths - 2, words.lengths - 1):
         shapes = shapes << np.uint64(8) | np.frombuffer(_KINDS, np.uint8)[words.bytes_at(offsets)]
-    places = (np.stack([words.hashes(), mix(shapes)]) % np.uint64(_DIMENSIONS)).astype(np.int64)
+    places = (np.stack([hashes, mix(shapes)]) % np.uint64(_DIMENSIONS)).astype(np.int64)
     cells, times = np.unique(words.owners * _DIMENSIONS + places, return_counts=True)
     owners, places = np.divmod(cells, _DIMENSIONS)
     return owners, places, np.sqrt(times / (2 * words.counts[owners]))

@@ -119,6 +119,12 @@ class Words:
         firsts = np.flatnonzero(self.owners[:count] == self.owners[width - 1 :])
         return firsts, mix(combined[firsts])
 
+    def echoes(self, hashes: np.ndarray) -> np.ndarray:
+        """For each word, whether it equals the word before it."""
+        same = np.zeros(len(hashes), bool)
+        same[1:] = (hashes[1:] == hashes[:-1]) & (self.owners[1:] == self.owners[:-1])
+        return same
+
     def repeated(self, hashes: np.ndarray, width: int) -> np.ndarray:
         """Per text, the words inside windows of `width` words that it holds twice or more."""
         firsts, windows = self.windows(hashes, width)

@@ -45,6 +45,7 @@ LABELLERS = (
     Labeller("capitals", bad=(0.4, 1)),
     Labeller("exclamations", bad=(0.3, np.inf)),
     Labeller("digits", bad=(0.4, 1)),
+    Labeller("echoes", bad=(0.3, 1)),
     Labeller("repetition", bad=(0.4, 1)),
 )
 
@@ -57,9 +58,10 @@ def signals(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
     def has(offsets: np.ndarray | int, members: bytes) -> np.ndarray:
         return marks(words.bytes_at(offsets).tobytes(), members)
 
-    last = words.lengths - 1
+    hashes, last = words.hashes(), words.lengths - 1
+    is_echo = words.echoes(hashes)
     ends_plainly = has(last, small) | has(last, b".,;:?!") & has(last - 1, small)
-    is_plain = has(0, ascii_letters.encode() + NOT_ASCII) & ends_plainly
+    is_plain = has(0, ascii_letters.encode() + NOT_ASCII) & ends_plainly & ~is_echo
     n_words, n_characters = (
         np.where(words.counts > 0, size, np.nan)
         for size in (words.counts, counts.visible_characters())
@@ -72,7 +74,8 @@ def signals(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
         "capitals": counts.of(ascii_uppercase.encode()) / n_characters,
         "exclamations": counts.of(b"!") / n_words,
         "digits": counts.of(digits.encode()) / n_characters,
-        "repetition": words.repeated(words.hashes(), 5) / n_words,
+        "echoes": words.tally(is_echo) / n_words,
+        "repetition": words.repeated(hashes, 4) / n_words,
     }
 
 
