@@ -25,7 +25,7 @@ _FOLDS = 5
 
 # Each lexicon asks more of a term's log-likelihood ratio for going with the toxic label.
 _EVIDENCE_LEVELS = (4.0, 6.0, 10.0, 25.0)
-_LEAST_PRECISION = 0.7
+_LEAST_PRECISION = 0.5
 
 
 @dataclass(frozen=True)
@@ -114,14 +114,21 @@ def _counts_by_fold() -> Column:
 
 
 def _term_counts(examples: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that lean towards toxic documents, and their documents by fold and label."""
-    terms = per_text(lambda texts: list_array(Terms(texts).per_text()), "array<bigint>", "text")
+    """The terms that lean towards toxic documents, and their uses by fold and label.
+
+    The test is looser than a lexicon's, since a term may do better in some folds than in all.
+    """
+    terms = per_text(lambda texts: list_array(Terms(texts).vocabularies()), "array<bigint>", "text")
     leaning = (
         examples.select("fold", "toxic", terms.alias("terms"))
         .select("fold", "toxic", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(_counts_by_fold().alias("counts"), F.sum("toxic").alias("hits"), F.avg("toxic"))
-        .where("hits > 1 AND `avg(toxic)` >= 0.5")
+        .agg(
+            _counts_by_fold().alias("counts"),
+            F.sum("toxic").alias("hits"),
+            F.avg("toxic").alias("precision"),
+        )
+        .where((F.col("hits") > 1) & (F.col("precision") >= 0.7 * _LEAST_PRECISION))
         .orderBy(F.desc("hits"), "term")
         .limit(size)
         .collect()
@@ -133,7 +140,7 @@ def _term_counts(examples: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _evidence(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How much better each term's own (clean, toxic) split explains its documents than all's."""
+    """How much better a term's own (clean, toxic) split explains its uses than the usual one."""
     own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     overall = (sizes + 1) / (sizes.sum() + 2)
     ratio = (counts * np.log(np.where(counts > 0, own / overall, 1))).sum(axis=1)

@@ -26,7 +26,7 @@ _STAND_INS = bytes.maketrans(b"013457@$!", b"oieastasi")
 _DISGUISE = re.compile(rb"[013457@$!*][013457@$*]?(?=[a-z])")
 
 _LETTERS = ascii_letters.encode()
-_STEM_BYTES = 6
+_STEM_BYTES = 5
 _NEAR_WORDS = 4
 
 
@@ -43,11 +43,11 @@ class Terms:
         self.word_hashes = self.words.hashes()
         self.stem_hashes = ~self.words.hashes(_STEM_BYTES)
 
-    def per_text(self) -> list[np.ndarray]:
-        """The distinct hashes of each text."""
+    def vocabularies(self) -> list[np.ndarray]:
+        """Per text, its distinct words and the stem of each: a stem counts once for every form."""
         both = np.column_stack([self.word_hashes, self.stem_hashes])
         parts = np.split(both, np.cumsum(self.words.counts)[:-1])
-        return [sorted_distinct(part.ravel()) for part in parts]
+        return [part[np.unique(part[:, 0], return_index=True)[1]].ravel() for part in parts]
 
 
 def lexicon_of(words: Sequence[str]) -> np.ndarray:
