@@ -35,6 +35,9 @@ _CLASS = ["node", "variant"]
 _SET_WEIGHT = 200
 _SMALLEST_BLOCK = 20_000
 
+# Sending this many ids to the texts, some 100 MB, is cheaper than shuffling every text to the ids.
+_MAX_BROADCAST_IDS = 2_000_000
+
 # Every step ends in a stored table, after which its shuffle files only take up disk.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -164,6 +167,8 @@ def _full_sets(
 
     typical = entries.groupBy("node").agg(F.max("typicality").alias("typicality"))
     wanted = materialize(neighbours.toDF("node", "neighbourhood").join(typical, "node"), "wanted")
+    if wanted.count() <= _MAX_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     return (
         texts.toDF("node", "text")
         .join(wanted, "node")
@@ -181,7 +186,8 @@ def _confirmed_links(members: DataFrame, similarity: Similarity, block_shingles:
     typical member, the hub. All that reach the hub in their block are connected without ever
     meeting. Only the strays that do not are taken to the other blocks as well.
     """
-    share = (members.agg(F.sum("weight")).first()[0] or 0) / shuffle_partitions(members.sparkSession)
+    weight = members.agg(F.sum("weight")).first()[0] or 0
+    share = weight / shuffle_partitions(members.sparkSession)
     blocks = F.ceil(F.sum("weight") / min(max(share, _SMALLEST_BLOCK), block_shingles))
     verify = partial(_exact_test, similarity)
 
