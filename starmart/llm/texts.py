@@ -21,23 +21,27 @@ NOT_WHITE_SPACE = bytes(byte for byte in range(256) if byte not in WHITE_SPACE)
 NOT_ASCII = bytes(range(0x80, 0x100))
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
-_CHUNK_BYTES = 1 << 19
 _LONG_WORD_BYTES = 64
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def per_text(
-    compute: Callable[..., pa.Array], returns: DataType | str, text: Column | str, *others: Column
+    compute: Callable[..., pa.Array],
+    returns: DataType | str,
+    text: Column | str,
+    *others: Column,
+    chunk_bytes: int = 1 << 19,
 ) -> Column:
     """A column with one value of `compute` for each text, where null counts as empty.
 
     `compute` gets a list of whole texts as valid UTF-8, and a list for each of the `others`. One
-    call covers about half a megabyte, so its working memory follows the longest text.
+    call covers about `chunk_bytes` or one longer text, which bounds its working memory.
     """
 
     def evaluate(*columns: pa.Array) -> pa.Array:
-        parts = ([column[rows].to_pylist() for column in columns] for rows in _chunks(columns[0]))
+        chunks = _chunks(columns[0], chunk_bytes)
+        parts = ([column[rows].to_pylist() for column in columns] for rows in chunks)
         return pa.concat_arrays([compute(*part) for part in parts])
 
     # Spark would run a deterministic function once more for each filter on its result.
@@ -173,7 +177,7 @@ def list_array(rows: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def _chunks(texts: pa.Array) -> list[slice]:
-    chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
+def _chunks(texts: pa.Array, size: int) -> list[slice]:
+    chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     cuts = np.flatnonzero(np.diff(chunk_numbers)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]

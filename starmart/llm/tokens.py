@@ -4,25 +4,29 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from starmart.llm.texts import per_text
+from starmart.llm.texts import WHITE_SPACE, marks, per_text
 
 ID_TYPE = np.dtype("<u4")
 
-# How a byte-level tokenizer splits text before it merges bytes. It always splits at _SAFE_CUT.
+# How a byte-level tokenizer splits text before it merges bytes. It always splits before a space
+# that no white space follows, and white space begins with one of the bytes below in UTF-8.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SAFE_CUT = re.compile(rb"(?<=[!-~]) ")
-_SEGMENT_BYTES = 8192
+_WHITE_SPACE_STARTS = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
+
+_CHUNK_BYTES = 1 << 23
+_LONGEST_FAST_WORD = 4096
+_SEPARATOR, _SEPARATOR_ID = "\0", 2**31
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -40,10 +44,8 @@ def token_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int) -
     pieces, a null doc_id is passed on, and other columns are ignored.
     """
     encode = _encoder(docs.sparkSession, Path(tokenizer).read_text(encoding="utf-8"))
-    end = np.array([end_id], ID_TYPE).tobytes()
-
-    def encode_all(texts: list[bytes]) -> pa.Array:
-        return pa.array([encode(text) + end for text in texts], pa.binary())
+    end = F.lit(np.array([end_id], ID_TYPE).tobytes())
+    ids = F.concat(per_text(encode, "binary", "text", chunk_bytes=_CHUNK_BYTES), end)
 
     width = ID_TYPE.itemsize
     total = (F.octet_length("ids") / width).cast("int")
@@ -51,7 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int) -
     length = F.least("end", F.lit(capacity))
     start = F.col("end") - length
     return (
-        docs.select("doc_id", per_text(encode_all, "binary", "text").alias("ids"))
+        docs.select("doc_id", ids.alias("ids"))
         .select("*", F.posexplode(ends).alias("piece", "end"))
         .select(
             "doc_id",
@@ -63,41 +65,57 @@ def token_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int) -
     )
 
 
-def _encoder(spark: SparkSession, definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, whose tokenizers each worker loads only once.
+def _encoder(spark: SparkSession, definition: str) -> Callable[[list[bytes]], pa.Array]:
+    """A function from UTF-8 texts to their ids, whose tokenizers each worker loads only once.
 
-    For a plain byte-level vocabulary tiktoken gives the same ids six times as fast. It gets short
-    segments of ordinary text; the rest goes to the tokenizer that the file describes.
+    A plain byte-level tokenizer treats every word on its own. Each distinct word of a batch is then
+    encoded once, by tiktoken, which gives the same ids much faster. Unusual words, and the texts of
+    any other kind of tokenizer, go to the one that the file describes.
     """
     settings = json.loads(definition)
     described = spark.sparkContext.broadcast(Tokenizer.from_str(definition))
 
-    def encode_as_described(text: bytes) -> bytes:
-        ids = described.value.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+    def encode_as_described(texts: list[bytes]) -> pa.Array:
+        encodings = (described.value.encode(t.decode(), add_special_tokens=False) for t in texts)
+        return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encodings], pa.binary())
 
     if not _is_plain_byte_level(settings):
         return encode_as_described
-    ranks = _merge_ranks(settings["model"]["vocab"])
+    ranks, special = _merge_ranks(settings["model"]["vocab"]), {_SEPARATOR: _SEPARATOR_ID}
     fast = spark.sparkContext.broadcast(
-        Encoding("byte_level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        Encoding("byte_level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
     )
-    added = [token["content"].encode() for token in settings["added_tokens"]]
-
-    def encode_segment(segment: bytes) -> bytes:
-        if len(segment) > 2 * _SEGMENT_BYTES or any(token in segment for token in added):
-            return encode_as_described(segment)
-        return fast.value.encode_to_numpy(segment.decode(), disallowed_special=()).tobytes()
-
-    return lambda text: b"".join(map(encode_segment, _segments(text)))
-
-
-def _segments(text: bytes) -> Iterator[bytes]:
-    start = 0
-    while cut := _SAFE_CUT.search(text, start + _SEGMENT_BYTES):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+    reserved = [_SEPARATOR, *(token["content"] for token in settings["added_tokens"])]
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        unusual = pc.greater(pc.binary_length(words), _LONGEST_FAST_WORD)
+        for token in reserved:
+            unusual = pc.or_(unusual, pc.match_substring(words, token))
+        joined = _SEPARATOR.encode().join([*pc.if_else(unusual, b"", words).to_numpy(False), b""])
+        ids = fast.value.encode_to_numpy(joined.decode(), allowed_special="all")
+        ends = np.flatnonzero(ids == _SEPARATOR_ID) - np.arange(len(words))
+        usual = _cut(ids[ids != _SEPARATOR_ID].tobytes(), np.append(0, ends) * ID_TYPE.itemsize)
+        others = encode_as_described(words.filter(unusual).to_pylist())
+        return pc.replace_with_mask(usual, unusual, others)
+
+    return lambda texts: _word_by_word(texts, encode_words)
+
+
+def _word_by_word(texts: list[bytes], encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Cut texts before their spaces, encode the distinct parts, and join the results per text."""
+    data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = marks(data, b" ")[:-1] & ~marks(data, _WHITE_SPACE_STARTS)[1:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _cut(data, cuts).dictionary_encode()
+    encoded = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), encoded), b"")
+
+
+def _cut(data: bytes, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
