@@ -21,7 +21,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 3, rate: float = 0.2
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 50,
+        depth: int = 3,
+        rate: float = 0.2,
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss, with splits found in histograms."""
         edges = np.array([_bin_edges(column) for column in rows.T])

@@ -37,7 +37,7 @@ BLOCKED_HOST_WORDS = ("ads", "bets", "betting", "casino", "pills", "poker", "por
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each document how much of it repeats benchmark items, where, and which."""
+    """Tell for each document how much of it repeats benchmark items, and which ones."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     report = Decontaminator(benchmark).report(_documents(spark, data_dir))
     return report.select(
@@ -47,7 +47,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
         "contaminated",
-        F.to_json("spans").alias("spans"),
     )
 
 

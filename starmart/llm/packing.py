@@ -160,7 +160,7 @@ def _sweep(runs: list[Row], capacity: int, longest: int) -> _Sweep:
 
 
 def _sequences_to_open(sweep: _Sweep, capacity: int, seats: int, spare: float) -> int:
-    """As many as are surely needed, so that shorter pieces can wait for the gaps that they leave."""
+    """As many as are surely needed, so that shorter pieces can wait for the gaps they leave."""
     needed = ceil(sweep.unmatched_longest / seats)
     if seats >= _FINE_PIECES_PER_SEQUENCE:
         needed = max(needed, ceil(sweep.missing_room / capacity))
@@ -169,7 +169,7 @@ def _sequences_to_open(sweep: _Sweep, capacity: int, seats: int, spare: float) -
 
 
 def _seat(claims: DataFrame, capacity: int) -> DataFrame:
-    """Line up the pieces of each target. New sequences are negative; waiting pieces have no room."""
+    """Line up each target's pieces. New sequences are negative; waiting pieces have no room."""
     in_line = Window.partitionBy("target").orderBy(F.desc("length"), "piece_id")
     left = F.col("room") - F.sum("length").over(in_line)
     sequence = F.when(F.col("target") < 0, F.first("piece_id").over(in_line))

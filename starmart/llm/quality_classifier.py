@@ -43,7 +43,7 @@ class QualityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is good. It is 0 for one that is null or has no word."""
+        """The probability that a whole text is good. It is 0 for a null, empty or blank one."""
         weights, intercept = self.weights, self.intercept
 
         def compute(texts: list[bytes]) -> pa.Array:
