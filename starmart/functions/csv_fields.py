@@ -56,6 +56,10 @@ class Dialect:
         """Whether a line that starts a record ends inside a quoted field."""
         return line.rlike(rf"\A{self._unfinished_record}\z")
 
+    def stays_in_field(self, line: Column) -> Column:
+        """Whether a line that starts inside a quoted field is nothing but text of that field."""
+        return line.rlike(rf"\A{self._quoted}\z")
+
     def keeps_quote_open(self, line: Column) -> Column:
         """Whether a line that starts inside a quoted field is sound and also ends inside one."""
         quote, separator = re.escape(self.quote), re.escape(self.separator)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from starmart.errors import LoadRefused
 from starmart.functions.csv_fields import Dialect, is_blank
 from starmart.operators.constraints import least_row
+from starmart.operators.joins import lookup
 from starmart.retail import STAGING, STRICT_LAYOUT, WIDE_LAYOUT
-from starmart.session import in_parallel
 from starmart.sources import files
 from starmart.sources.datasets import read_table
-from starmart.sources.headed_csv import accepted_rows, check_records, file_verdicts
+from starmart.sources.headed_csv import check_records, file_verdicts
 from starmart.sources.positional_csv import (
     LOADED,
     SKIPPED,
@@ -34,6 +34,9 @@ VERDICTS = "load_verdicts"
 # The warehouse note that names the folder with the last load's rejected lines as plain text.
 REJECT_FOLDER = "reject_folder"
 
+# A record of more lines than this is loaded, but with a warning.
+_PLAUSIBLE_LINES = 100
+
 _log = logging.getLogger(__name__)
 
 
@@ -58,15 +61,10 @@ def stage_by_position(
         raise LoadRefused(f"{STAGING} already holds rows; drop it before a new load")
     draft.drop(STAGING)
     checked = append_lines(draft, read_lines(draft.spark, location), layout, skip_headers)
-    rejects = draft.replace(REJECTS, rejected_lines(number_lines(checked)))
+    rejects = write_rejects(draft, rejected_lines(number_lines(checked)))
     if max_rejects is not None and (rejected := rejects.count()) > max_rejects:
         raise LoadRefused(f"{rejected} lines were rejected; the limit is {max_rejects}")
-    log = load_summary(checked, F.col("outcome") == SKIPPED, rejects)
-    in_parallel(
-        draft.spark,
-        lambda: draft.replace(LOAD_LOG, log),
-        lambda: _write_reject_folder(draft, rejects),
-    )
+    draft.replace(LOAD_LOG, load_summary(checked, F.col("outcome") == SKIPPED, rejects))
     return draft.table(STAGING)
 
 
@@ -80,13 +78,7 @@ def append_lines(
     """
     checked = check_lines(lines, layout, skip_headers)
     checked = checked.withColumn("line_text", F.when(checked.outcome != LOADED, checked.line_text))
-    folder = draft.new_folder(STAGING)
-    checked.write.partitionBy("outcome").parquet(folder)
-
-    loaded = f"{folder}/outcome={LOADED}"
-    paths = [loaded] if files.exists(draft.spark, loaded) else []
-    draft.attach(STAGING, staging_schema(layout), paths)
-    return draft.spark.read.schema(checked.schema).parquet(folder)
+    return _write_and_attach(draft, checked, layout, "outcome", LOADED)
 
 
 def stage_by_header(
@@ -97,25 +89,42 @@ def stage_by_header(
     The verdict on every file goes to the table VERDICTS. With `all_or_nothing`, one refused file
     refuses the whole load.
     """
-    records = read_records(draft.spark, location, Dialect(layout.separator, layout.quote))
-    checked = materialize(check_records(records, layout), "records")
+    dialect = Dialect(layout.separator, layout.quote)
+    draft.drop(STAGING)
+    with read_records(draft.spark, location, dialect, layout.max_text_bytes) as records:
+        checked = check_records(records, layout)
+        checked = _write_and_attach(draft, checked, layout, "is_data", "true")
     verdicts = draft.replace(VERDICTS, file_verdicts(checked))
-    refused = least_row(verdicts.where(~verdicts.accepted))
-    if refused is not None:
-        cause = f"{refused.file_name}, line {refused.bad_record_no}: bad {refused.bad_field}"
+
+    refused = verdicts.where(~verdicts.accepted)
+    if (first := least_row(refused)) is not None:
+        cause = f"{first.file_name}, line {first.bad_record_no}: bad {first.bad_field}"
         if all_or_nothing:
             raise LoadRefused(cause)
         _log.warning("files were refused, see the table %s; the first is %s", VERDICTS, cause)
-    return draft.replace(STAGING, accepted_rows(checked, verdicts, layout))
+        names = refused.select("file_name")
+        affected = lookup(draft.with_source_file(STAGING), names, ["file_name"])
+        mixed = draft.take_out(STAGING, affected)
+        draft.append(STAGING, lookup(mixed, names, ["file_name"], "anti"))
+    doubtful = verdicts.where(verdicts.accepted & (verdicts.longest_record > _PLAUSIBLE_LINES))
+    if (first := least_row(doubtful)) is not None:
+        _log.warning("one record of %s spans %d lines", first.file_name, first.longest_record)
+    return draft.table(STAGING)
+
+
+def write_rejects(draft: Draft, rejects: DataFrame) -> DataFrame:
+    """Replace the table REJECTS, and the folder with those lines as they came, for correction."""
+    written, folder = draft.replace(REJECTS, rejects), draft.new_folder("rejected_lines")
+    written.select("line_text").write.text(folder)
+    draft.notes[REJECT_FOLDER] = folder
+    return written
 
 
 def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine every feed line that the bulk load cannot stage, with its place and cause."""
     checked = check_lines(read_table(spark, data_dir, "feed_lines"), WIDE_LAYOUT)
     with Warehouse(spark, target).change() as draft:
-        rejects = draft.replace(REJECTS, rejected_lines(checked))
-        _write_reject_folder(draft, rejects)
-    return rejects
+        return write_rejects(draft, rejected_lines(checked))
 
 
 def load_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -129,12 +138,16 @@ def load_log(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 
 def strict_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each export file whether the strict load accepts it, and where it first fails."""
-    records = read_table(spark, data_dir, "export_records")
-    return file_verdicts(check_records(records, STRICT_LAYOUT))
+    records = read_table(spark, data_dir, "export_records").withColumn("lines", F.lit(1))
+    return file_verdicts(check_records(records, STRICT_LAYOUT)).drop("lines_read", "longest_record")
 
 
-def _write_reject_folder(draft: Draft, rejects: DataFrame) -> None:
-    """Write the rejected lines as they came, so that they can be corrected and loaded again."""
-    folder = draft.new_folder("rejected_lines")
-    rejects.select("line_text").write.text(folder)
-    draft.notes[REJECT_FOLDER] = folder
+def _write_and_attach(
+    draft: Draft, checked: DataFrame, layout: Layout, column: str, wanted: str
+) -> DataFrame:
+    """Write a folder per value of `column`, add the wanted one to staging, and return all rows."""
+    folder = draft.new_folder(STAGING)
+    checked.write.partitionBy(column).parquet(folder)
+    paths = [path for path in [f"{folder}/{column}={wanted}"] if files.exists(draft.spark, path)]
+    draft.attach(STAGING, staging_schema(layout), paths)
+    return draft.spark.read.schema(checked.schema).parquet(folder)

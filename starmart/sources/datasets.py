@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.retail import CUSTOMER, DATE, FACT, PRODUCT, WIDE_LAYOUT
-from starmart.sources import files
 from starmart.sources.warehouse import Snapshot, Warehouse
 from starmart.specs import Dimension
 
 SCHEMAS = {
     "staged_transactions": f"{WIDE_LAYOUT.schema}, received_at timestamp_ntz",
     "feed_lines": "file_name string, line_no bigint, line_text string",
+    "corrected_lines": "file_name string, line_no bigint, round_no bigint, line_text string",
     "export_records": "file_name string, record_no bigint, record_text string",
     "customer_inserts": "customer_id string, gender string, age bigint, customer_key bigint",
     "stored_fact_sales": (
@@ -97,7 +97,7 @@ def working_copy(
             if name == DATE.table:
                 draft.replace(name, _read_dates(spark, data_dir))
             else:
-                path = files.qualified(spark, table_path(data_dir, f"stored_{name}"))
+                path = table_path(data_dir, f"stored_{name}")
                 draft.attach(name, SCHEMAS[f"stored_{name}"], [path])
     return warehouse
 

@@ -1,4 +1,4 @@
-"""Small-file access through Hadoop, so that a path means the same here as in `spark.read`."""
+"""File access through Hadoop, so that a path means the same here as in `spark.read`."""
 
 from __future__ import annotations
 
@@ -6,6 +6,15 @@ from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "1000000d"
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file that lands, even a backlog that kept its old timestamps."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
 
 
 def hadoop_path(spark: SparkSession, path: str):

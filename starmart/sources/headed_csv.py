@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import Dialect, is_blank
@@ -18,28 +18,24 @@ def file_headers(records: DataFrame, layout: Layout, dialect: Dialect) -> DataFr
     """Per file, its header's record number and the position of each of the layout's fields.
 
     The header is the first record that is not blank, less a byte-order mark. Of equal names the
-    last counts. `positions` is null if the header's quoting is broken or a name is missing.
+    last counts. A missing name has a null position, and all have if the quoting is broken.
     """
     first = records.where(~is_blank(F.col("record_text"))).groupBy("file_name")
     text = F.regexp_replace(F.min_by("record_text", "record_no"), r"\A\ufeff", "")
     headers = first.agg(F.min("record_no").alias("header_no"), text.alias("text"))
 
+    def position(name: Column) -> Column:
+        from_end = F.array_position("backwards", name)
+        return F.when(from_end > 0, F.size("backwards") - from_end).cast("int")
+
     backwards = F.reverse(F.transform(dialect.split(F.col("text")), dialect.value))
-    from_end = F.transform(F.lit(layout.headers), lambda name: F.array_position("backwards", name))
-    positions = F.transform("from_end", lambda steps: (F.size("backwards") - steps).cast("int"))
-    return (
-        headers.withColumn("backwards", backwards)
-        .withColumn("from_end", from_end)
-        .select(
-            "file_name",
-            "header_no",
-            F.when(F.array_min("from_end") > 0, positions).alias("positions"),
-        )
+    return headers.withColumn("backwards", backwards).select(
+        "file_name", "header_no", F.transform(F.lit(layout.headers), position).alias("positions")
     )
 
 
 def check_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Per record: file_name, record_no, is_data, the typed columns and bad_field.
+    """Per record: file_name, record_no, lines, is_data, the typed columns and bad_field.
 
     Every file is bound by its own header, so column order and extra columns do not matter.
     Headers are joined to the records, which therefore need not be grouped by file.
@@ -53,11 +49,12 @@ def check_records(records: DataFrame, layout: Layout) -> DataFrame:
     is_header = F.col("record_no").eqNullSafe(F.col("header_no"))
     is_data = ~is_header & ~is_blank(F.col("record_text"))
     bad_field = F.when(is_data, F.col("bad_field")).when(
-        is_header & F.isnull("positions"), BAD_HEADER
+        is_header & F.exists("positions", F.isnull), BAD_HEADER
     )
     return typed.select(
         "file_name",
         "record_no",
+        "lines",
         is_data.alias("is_data"),
         *layout.columns,
         bad_field.alias("bad_field"),
@@ -65,10 +62,16 @@ def check_records(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
-    """Per file, whether it is accepted, the rows that it loads, and its first bad record."""
+    """Per file, whether it is accepted, the rows that it loads, and its first bad record.
+
+    lines_read and the lines of the longest_record show when stray quotes have swallowed records.
+    """
     # Counting per cause first keeps the large aggregation free of text, and so hash-based.
     causes = checked.groupBy("file_name", "bad_field").agg(
-        F.min("record_no").alias("record_no"), F.count_if("is_data").alias("rows")
+        F.min("record_no").alias("record_no"),
+        F.count_if("is_data").alias("rows"),
+        F.sum("lines").alias("lines"),
+        F.max("lines").alias("longest"),
     )
     bad_record_no = F.when(F.isnotnull("bad_field"), F.col("record_no"))
     accepted = F.count("bad_field") == 0
@@ -77,11 +80,6 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
         F.when(accepted, F.sum("rows")).otherwise(0).alias("rows_loaded"),
         F.min(bad_record_no).alias("bad_record_no"),
         F.min_by("bad_field", bad_record_no).alias("bad_field"),
+        F.sum("lines").alias("lines_read"),
+        F.max("longest").alias("longest_record"),
     )
-
-
-def accepted_rows(checked: DataFrame, verdicts: DataFrame, layout: Layout) -> DataFrame:
-    """The typed data records of the accepted files, with their file_name."""
-    refused = verdicts.where(~F.col("accepted")).select("file_name")
-    rows = checked.where("is_data").select("file_name", *layout.columns)
-    return lookup(rows, refused, ["file_name"], "anti")

@@ -6,6 +6,8 @@ of the files below it in the order of their paths.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -13,10 +15,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import Dialect
 from starmart.operators.joins import lookup
+from starmart.session import session_settings
+from starmart.sources import files
 from starmart.sources.scratch import materialize
 
 _SPLIT = ["_path", "_split_start"]
+_PIECE = ["file_name", "record_no", "line_no", "line_text"]
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _LINES_PER_BLOCK = 1_000_000
+_PAGE_BITS = 6
 
 
 def read_lines(spark: SparkSession, location: str, keep_carriage_return: bool = False) -> DataFrame:
@@ -36,7 +43,7 @@ def read_lines(spark: SparkSession, location: str, keep_carriage_return: bool =
 
 def stream_lines(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
     """The lines of the files that land in a folder, as a stream of file_name and line_text."""
-    text = _read_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), location)
+    text = _read_text(files.stream_reader(spark, files_per_batch), location)
     return text.select(_file_name(text, 1), _without_line_end(text.value).alias("line_text"))
 
 
@@ -45,58 +52,117 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     Positions are consecutive within a split, so only one row per split is shuffled.
     """
+    return _numbered(lines, _split_shifts(_count_lines(lines)))
+
+
+@contextmanager
+def read_records(
+    spark: SparkSession, location: str, dialect: Dialect, max_text_bytes: int | None = None
+) -> Iterator[DataFrame]:
+    """The records of CSV files whose quoted fields may hold line breaks, for use in the block.
+
+    The columns are file_name, record_no (the line on which the record starts), record_text and the
+    number of `lines`. Spark's `multiLine` option would read each file in a single task. Here files
+    are split as usual, and only the lines of records that span several are stored and shuffled.
+
+    Two stray quotes can enclose most of a file. If no column takes more than `max_text_bytes`, a
+    field of even more lines is either unfit or unused, whatever they say, and so they are not
+    gathered. Likewise, one broken line stands for all the others in its record.
+    """
+    # Every scan has to cut the files alike, even if executors come or go in between.
+    least_splits = spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism
+    with session_settings(spark, {_LEAST_SPLITS: str(least_splits)}):
+        scanned = _with_turns(read_lines(spark, location, keep_carriage_return=True), dialect)
+        turn = F.when(F.col("is_turn"), F.struct("line_text", "opens", "closes", "_position"))
+        counts = materialize(_count_lines(scanned, turn.alias("turn")), "counts")
+        shifts = _split_shifts(counts)
+        turns = counts.where("turn IS NOT NULL").select("file_name", *_SPLIT, "turn.*")
+        turns = materialize(_assign_records(_numbered(turns, shifts), dialect), "turns")
+
+        others = _numbered(scanned, shifts).where("NOT is_turn")
+        pieces = turns.select(_PIECE)
+        stretches = materialize(_stretches(turns), "stretches")
+        if not stretches.isEmpty():
+            others = _with_stretch(others, stretches)
+            enclosed = others.where("record_no IS NOT NULL")
+            pieces = pieces.union(_telling_lines(enclosed, dialect, max_text_bytes))
+            others = others.where("record_no IS NULL")
+        records = materialize(_assemble(pieces), "records").union(
+            others.select("file_name", "line_no", "line_text", F.lit(1))
+        )
+        yield records.withColumn("record_text", _without_line_end(records.record_text))
+
+
+def _count_lines(lines: DataFrame, *apart: Column) -> DataFrame:
+    counts = F.count("*").alias("lines"), F.min("_position").alias("first")
+    return lines.groupBy("file_name", *_SPLIT, *apart).agg(*counts)
+
+
+def _split_shifts(counts: DataFrame) -> DataFrame:
+    """Per split, what turns a position into a line number."""
     splits_so_far = Window.partitionBy("file_name").orderBy(*_SPLIT)
     lines_before = F.sum("lines").over(splits_so_far) - F.col("lines")
     shifts = (
-        lines.groupBy("file_name", *_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("_position").alias("first"))
+        counts.groupBy("file_name", *_SPLIT)
+        .agg(F.sum("lines").alias("lines"), F.min("first").alias("first"))
         .select(*_SPLIT, (lines_before - F.col("first") + 1).alias("_shift"))
     )
-    shifted = lookup(lines, materialize(shifts, "splits"), _SPLIT)
-    numbered = shifted.withColumn("line_no", F.col("_position") + F.col("_shift"))
-    return numbered.drop(*_SPLIT, "_position", "_shift")
+    return materialize(shifts, "splits")
 
 
-def read_records(spark: SparkSession, location: str, dialect: Dialect) -> DataFrame:
-    """The records of CSV files whose quoted fields may hold line breaks.
+def _numbered(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    line_no = F.col("_position") + F.col("_shift")
+    numbered = lookup(lines, shifts, _SPLIT).withColumn("line_no", line_no)
+    return numbered.drop(*_SPLIT, "_position", "_shift")
 
-    The columns are file_name, record_no (the line on which the record starts) and record_text.
-    Spark's `multiLine` option would read each file in a single task. Here files are split as
-    usual, and only the lines of records that span several are shuffled to be put together.
-    """
-    text = F.col("line_text")
-    line, has_quote = _without_line_end(text), text.contains(dialect.quote)
-    flagged = read_lines(spark, location, keep_carriage_return=True).withColumns(
+
+def _with_turns(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Mark the lines that can open a quoted field, close one, or go from one into the next."""
+    has_quote, line = lines.line_text.contains(dialect.quote), _without_line_end(lines.line_text)
+    moves_on = has_quote & dialect.keeps_quote_open(line) & ~dialect.stays_in_field(line)
+    return lines.withColumns(
         {
             "opens": has_quote & dialect.opens_quote(line),
             "closes": has_quote & dialect.closes_quote(line),
         }
-    )
-    lines = number_lines(materialize(flagged, "lines"))
-    is_turn = F.col("opens") | F.col("closes")
-    turns = materialize(_assign_records(lines.where(is_turn), dialect), "turns")
+    ).withColumn("is_turn", F.col("opens") | F.col("closes") | moves_on)
 
-    first, last = F.col("record_no") + 1, F.col("line_no") - 1
-    enclosed = turns.where(F.col("closes") & (first <= last)).select(
-        "file_name", "record_no", F.explode(F.sequence(first, last)).alias("line_no")
+
+def _stretches(turns: DataFrame) -> DataFrame:
+    """The runs of lines between two turns of a record, once for each page of lines they touch."""
+    pages = F.sequence(F.shiftright("first", _PAGE_BITS), F.shiftright("last", _PAGE_BITS))
+    return (
+        turns.where("record_no < line_no AND turn_before + 1 < line_no")
+        .selectExpr("file_name AS file", "record_no", "turn_before + 1 first", "line_no - 1 last")
+        .withColumn("page", F.explode(pages))
     )
-    whole, pieces = lines.where(~is_turn), turns
-    if not enclosed.isEmpty():
-        placed = whole.join(materialize(enclosed, "enclosed"), ["file_name", "line_no"], "left")
-        whole = placed.where(F.isnull("record_no"))
-        pieces = turns.unionByName(placed.where(F.isnotnull("record_no")))
 
+
+def _with_stretch(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    on_page = f"file_name = file AND shiftright(line_no, {_PAGE_BITS}) = page"
+    return lines.join(stretches, F.expr(f"{on_page} AND line_no BETWEEN first AND last"), "left")
+
+
+def _telling_lines(enclosed: DataFrame, dialect: Dialect, max_text_bytes: int | None) -> DataFrame:
+    """The enclosed lines that can affect a load. A lone quote is a broken line at its shortest."""
+    is_text = dialect.stays_in_field(F.col("line_text"))
+    if max_text_bytes is not None:
+        enclosed = enclosed.where(~is_text | (F.col("line_no") <= F.col("first") + max_text_bytes))
+    line_no = F.when(is_text, F.col("line_no")).otherwise(F.col("first"))
+    text = F.when(is_text, F.col("line_text")).otherwise(dialect.quote)
+    return enclosed.withColumns({"line_no": line_no, "line_text": text}).select(_PIECE).distinct()
+
+
+def _assemble(pieces: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    records = (
-        pieces.groupBy("file_name", "record_no")
-        .agg(F.array_join(in_order, "\n").alias("record_text"))
-        .union(whole.select("file_name", "line_no", "line_text"))
+    return pieces.groupBy("file_name", "record_no").agg(
+        F.array_join(in_order, "\n").alias("record_text"),
+        (F.max("line_no") - F.col("record_no") + 1).alias("lines"),
     )
-    return records.withColumn("record_text", _without_line_end(records.record_text))
 
 
 def _assign_records(turns: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add record_no to the lines that can open or close a quoted field.
+    """Add record_no, and the line number of the turn_before, to the lines that are turns.
 
     Whether such a line starts inside quotes depends on all earlier ones. Each block of lines is
     therefore worked out twice, as if entered outside and inside quotes; a pass over one row per
@@ -117,22 +183,28 @@ def _assign_records(turns: DataFrame, dialect: Dialect) -> DataFrame:
         starts_record = F.when(~(inside & can_continue), F.col("line_no"))
         outcomes[f"start_from_{case}"] = F.max(starts_record).over(in_block)
         outcomes[f"open_from_{case}"] = F.when(inside, ~F.col("closes")).otherwise(F.col("opens"))
-    local = local.withColumns(outcomes)
+    local = local.withColumns({**outcomes, "turn_before": F.lag("line_no").over(in_block)})
 
     in_file = Window.partitionBy("file_name").orderBy("block")
     block_ends = local.groupBy("file_name", "block").agg(
-        *(F.max_by(name, "line_no").alias(name) for name in outcomes)
+        F.max("line_no").alias("last_turn"),
+        *(F.max_by(name, "line_no").alias(name) for name in outcomes),
     )
     start = F.when(F.col("entered_inside"), F.col("start_from_inside"))
     start = start.otherwise(F.col("start_from_outside"))
-    carried_start = F.max(start).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_blocks = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    carried = [
+        F.max(start).over(earlier_blocks).alias("carried_start"),
+        F.lag("last_turn").over(in_file).alias("carried_turn"),
+    ]
     blocks = (
         _track_quotes(block_ends, in_file, F.col("open_from_outside"), F.col("open_from_inside"))
         .withColumn("entered_inside", _starts_inside(F.lit(False)))
-        .select("file_name", "block", "entered_inside", carried_start.alias("carried_start"))
+        .select("file_name", "block", "entered_inside", *carried)
     )
     record_no = F.coalesce(start, "carried_start").alias("record_no")
-    return local.join(blocks, ["file_name", "block"]).select(*turns.columns, record_no)
+    turn_before = F.coalesce("turn_before", "carried_turn").alias("turn_before")
+    return local.join(blocks, ["file_name", "block"]).select(*turns.columns, record_no, turn_before)
 
 
 def _track_quotes(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -42,7 +42,7 @@ class Snapshot:
         return sorted(self._tables)
 
     def table(self, name: str) -> DataFrame:
-        return self._scan(name, self.paths(name))
+        return self.scan(name, self.paths(name))
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None if there is none of that name."""
@@ -57,12 +57,8 @@ class Snapshot:
         """The folders and files that hold the table."""
         return list(self._entry(name)["paths"])
 
-    def _entry(self, name: str) -> dict[str, Any]:
-        if name not in self:
-            raise TableNotFound(f"the warehouse has no table {name}")
-        return self._tables[name]
-
-    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+    def scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
         schema = self._entry(name)["schema"]
         if not paths:
             columns = StructType.fromDDL(schema).fields
@@ -70,6 +66,11 @@ class Snapshot:
             return self.spark.range(0).select(nulls)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _entry(self, name: str) -> dict[str, Any]:
+        if name not in self:
+            raise TableNotFound(f"the warehouse has no table {name}")
+        return self._tables[name]
+
 
 class Draft(Snapshot):
     """Changes that are written but not yet published. Reads see the changes made so far.
@@ -93,7 +94,7 @@ class Draft(Snapshot):
         entry = self._tables.setdefault(name, {"schema": schema, "paths": []})
         if entry["schema"] != schema and self.table(name).schema != StructType.fromDDL(schema):
             raise TableExists(f"the warehouse has a table {name} with other columns")
-        entry["paths"].extend(paths)
+        entry["paths"].extend(files.qualified(self.spark, path) for path in paths)
 
     def create(self, name: str, schema: str) -> None:
         """Create an empty table with the declared columns."""
@@ -120,39 +121,46 @@ class Draft(Snapshot):
             rows = conform(rows, StructType.fromDDL(self._entry(name)["schema"]))
         else:
             self.create(name, ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes))
+        return self.append_annotated(name, rows, split_by)
+
+    def append_annotated(
+        self, name: str, rows: DataFrame, split_by: str | None = None
+    ) -> DataFrame:
+        """Add rows that have the table's columns and perhaps more; return them whole as written."""
         folder = self.new_folder(name)
         if split_by:
             rows.withColumn("part", F.col(split_by)).write.partitionBy("part").parquet(folder)
         else:
             rows.write.parquet(folder)
         self._entry(name)["paths"].append(folder)
-        return self._scan(name, [folder])
+        return self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+    def detach(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """Take folders or files out of a table and return their rows.
+
+        Only a folder that loses some of its files is listed file by file from then on.
+        """
+        taken, entry = set(paths), self._entry(name)
+        parents = {path[: cut.start()] for path in taken for cut in re.finditer("/", path)}
+        opened = self.scan(name, [path for path in entry["paths"] if path in parents])
+        left_behind = {files.from_uri(uri) for uri in opened.inputFiles()} - taken
+        untouched = [path for path in entry["paths"] if path not in taken and path not in parents]
+        entry["paths"] = [*untouched, *sorted(left_behind)]
+        return self.scan(name, paths)
 
     def with_source_file(self, name: str) -> DataFrame:
-        """The table with each row's file in the column SOURCE_FILE, as `rewrite` needs it."""
+        """The table with each row's file in the column SOURCE_FILE, as `take_out` needs it."""
         source = F.col("_metadata.file_path") if self.paths(name) else F.lit("")
         return self.table(name).withColumn(SOURCE_FILE, source)
 
-    def rewrite(
-        self,
-        name: str,
-        affected: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        split_by: str | None = None,
-    ) -> DataFrame:
-        """Replace the files that hold `affected` rows, leaving all other files alone.
+    def take_out(self, name: str, affected: DataFrame) -> DataFrame:
+        """Detach the files that hold `affected` rows, so that all their rows can be written anew.
 
-        `affected` derives from `with_source_file`. `change` gets every row of those files and
-        returns the rows to keep in their place, which come back as written. Only file names are
-        collected, and Spark holds the list of a table's files in any case.
+        `affected` derives from `with_source_file`. Only file names are collected, and Spark holds
+        the list of a table's files in any case.
         """
         uris = affected.select(SOURCE_FILE).distinct().collect()
-        touched = {files.from_uri(uri) for (uri,) in uris}
-        changed = change(self._scan(name, sorted(touched)))
-        if touched:
-            present = {files.from_uri(uri) for uri in self.table(name).inputFiles()}
-            self._entry(name)["paths"] = sorted(present - touched)
-        return self.append(name, changed, split_by)
+        return self.detach(name, sorted(files.from_uri(uri) for (uri,) in uris))
 
 
 class Warehouse:

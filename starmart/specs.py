@@ -35,6 +35,12 @@ class Layout:
     def headers(self) -> list[str]:
         return [field.header for field in self.fields]
 
+    @property
+    def max_text_bytes(self) -> int | None:
+        """The limit of the widest text field, or None if one has no limit."""
+        limits = [field.max_bytes for field in self.fields if field.data_type == "string"]
+        return None if None in limits else max(limits, default=0)
+
     @property
     def schema(self) -> str:
         """The staging table's columns and types as DDL."""

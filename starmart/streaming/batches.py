@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.session import session_settings, shuffle_partitions
+from starmart.sources import files
 from starmart.sources.datasets import SCHEMAS
 from starmart.sources.warehouse import Draft, Warehouse
 
@@ -25,8 +26,8 @@ _SMALL_STATE_PARTITIONS = 16
 
 def stream_transactions(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The staged transactions that land in a folder as Parquet files, oldest file first."""
-    reader = spark.readStream.schema(SCHEMAS["staged_transactions"])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = files.stream_reader(spark, files_per_batch)
+    return reader.schema(SCHEMAS["staged_transactions"]).parquet(folder)
 
 
 def publish_batches(

@@ -56,15 +56,26 @@ def test_records_with_line_breaks_survive_splits_and_blocks(
         contents[name] = ""
         for _ in range(100):
             record = ",".join(random.choices(FIELDS, k=random.randint(1, 3)))
-            expected.append((name, contents[name].count("\n") + 1, record))
+            expected.append((name, contents[name].count("\n") + 1, record, record.count("\n") + 1))
             contents[name] += record + line_end
-    records = read_records(spark, write_files(tmp_path, contents), Dialect())
-    assert sorted(tuples(records)) == expected
+    with read_records(spark, write_files(tmp_path, contents), Dialect()) as records:
+        assert sorted(tuples(records)) == expected
 
 
 def test_an_unclosed_quote_does_not_swallow_the_file(spark, tmp_path):
     # The broken quoting is made up for the test.
     location = write_files(tmp_path, {"f.csv": 'a,"open\nb,c\nd,"two\nlines"\ne,"open\nf\n'})
-    records = read_records(spark, location, Dialect()).orderBy("record_no")
-    texts = [row.record_text for row in records.collect()]
+    with read_records(spark, location, Dialect()) as records:
+        texts = [row.record_text for row in records.orderBy("record_no").collect()]
     assert texts == ['a,"open', "b,c", 'd,"two\nlines"', 'e,"open', "f"]
+
+
+def test_no_record_gathers_all_lines_between_two_stray_quotes(spark, tmp_path):
+    # The stray quotes are made up for the test.
+    middles = {"sound.csv": 'b,"",c\n', "broken.csv": 'b,"quoted",c\n'}
+    contents = {name: f'a,"open\n{middle * 500}TV 27"\n' for name, middle in middles.items()}
+    with read_records(spark, write_files(tmp_path, contents), Dialect(), 2) as records:
+        assert sorted(tuples(records)) == [
+            ("broken.csv", 1, 'a,"open\n"\nTV 27"', 502),
+            ("sound.csv", 1, 'a,"open\n' + 'b,"",c\n' * 3 + 'TV 27"', 502),
+        ]
