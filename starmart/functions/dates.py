@@ -27,6 +27,12 @@ def date_key(day: Column | str) -> Column:
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: Column) -> Column:
+    """The day that a number spells as yyyyMMdd, or null if it spells none."""
+    digits = F.format_string("%08d", key)
+    return parse_date(F.regexp_replace(digits, r"\A(....)(..)(..)\z", "$1-$2-$3"))
+
+
 def weekday_name(day: Column | str, pad: bool = True) -> Column:
     """The upper-case English weekday, padded with spaces to the longest name unless told not to."""
     names = [name.ljust(WEEKDAY_WIDTH) if pad else name for name in WEEKDAYS]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintViolation
+from starmart.functions.casts import too_long
 from starmart.operators.joins import lookup
 
 
@@ -38,16 +39,35 @@ def orphans(child: DataFrame, parents: Mapping[str, DataFrame], *shown: str) ->
     `parents` maps each key column to its parent table. The result has the child's `shown` columns,
     constraint_name (fk_date for date_key) and missing_key. The child is scanned once for all keys.
     """
-    checked, violations = child, []
-    for key, parent in parents.items():
-        present = parent.select(key, F.lit(True).alias(f"_has_{key}"))
-        checked = lookup(checked, present, [key], "left", profile=child)
-        missing = F.when(F.isnull(f"_has_{key}"), F.col(key))
-        violations.append(missing.alias(f"fk_{key.removesuffix('_key')}"))
+    checked, missing = _missing_keys(child, parents)
+    violations = [key.alias(name) for name, key in missing.items()]
     listed = checked.unpivot(list(shown), violations, "constraint_name", "missing_key")
     return listed.dropna(subset="missing_key")
 
 
+def with_problem(
+    rows: DataFrame,
+    widths: Mapping[str, int],
+    types: Mapping[str, str] | None = None,
+    parents: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Add `problem`, the first constraint that a row breaks. Nulls break none.
+
+    It is 'too_long' for text over its byte limit in `widths`, 'too_large' for a value outside its
+    entry in `types`, or the name of a foreign key as in `orphans`.
+    """
+    checked, missing = _missing_keys(rows, parents or {})
+    limited = [name for name in rows.columns if name in widths]
+    problems = [F.when(too_long(F.col(name), widths[name]), "too_long") for name in limited]
+    problems += [
+        F.when(F.isnotnull(name) & F.col(name).try_cast(kind).isNull(), "too_large")
+        for name, kind in (types or {}).items()
+    ]
+    problems += [F.when(key.isNotNull(), name) for name, key in missing.items()]
+    problem = F.coalesce(*problems, F.lit(None).cast("string"))
+    return checked.select(*rows.columns, problem.alias("problem"))
+
+
 def require_primary_keys(tables: Mapping[str, DataFrame]) -> None:
     """Raise unless each integer key column is filled and unique in the table that it maps to.
 
@@ -71,3 +91,20 @@ def require_foreign_keys(child: DataFrame, parents: Mapping[str, DataFrame]) ->
     orphan = least_row(orphans(child, parents))
     if orphan is not None:
         raise ConstraintViolation(f"{orphan.constraint_name}: {orphan.missing_key} has no parent")
+
+
+def constraint_name(key: str) -> str:
+    """The name of a foreign key: fk_date for date_key."""
+    return f"fk_{key.removesuffix('_key')}"
+
+
+def _missing_keys(
+    child: DataFrame, parents: Mapping[str, DataFrame]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The child joined to its parents, and by constraint name each key where it has no parent."""
+    checked, missing = child, {}
+    for key, parent in parents.items():
+        present = parent.select(key, F.lit(True).alias(f"_has_{key}"))
+        checked = lookup(checked, present, [key], "left", profile=child)
+        missing[constraint_name(key)] = F.when(F.isnull(f"_has_{key}"), F.col(key))
+    return checked, missing

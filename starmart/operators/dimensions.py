@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, parse_date, weekday_name
-from starmart.operators.keys import with_identity, with_unique_key
+from starmart.functions.dates import date_key, day_of_key, parse_date, weekday_name
+from starmart.operators.keys import with_identity
 from starmart.specs import DateDimension, Dimension
 
 UNKNOWN_KEY = -1
@@ -54,17 +55,17 @@ def build_dimension(staging: DataFrame, dimension: Dimension) -> DataFrame:
     values = members(staging, dimension)
     if not has_calendar_key(dimension):
         values = with_identity(values, dimension.key, order_by=dimension.columns)
-    return _with_calendar_columns(values, dimension)
+    return with_calendar_columns(values, dimension)
 
 
 def new_members(staging: DataFrame, stored: DataFrame | None, dimension: Dimension) -> DataFrame:
-    """The members that staging has and `stored` lacks, to be written once.
+    """The members that staging has and `stored` lacks. They have no key, but for a calendar key.
 
-    Generated keys lie above all stored ones. Both sides are grouped together, which takes a single
-    shuffle however often a member repeats in either.
+    Both sides are grouped together, which takes a single shuffle however often a member repeats in
+    either.
     """
     if has_calendar_key(dimension):
-        days = _with_calendar_columns(members(staging, dimension), dimension)
+        days = with_calendar_columns(members(staging, dimension), dimension)
         return days if stored is None else days.join(stored, dimension.key, "anti")
     if isinstance(dimension, DateDimension):
         staging = members(staging, dimension)
@@ -72,8 +73,15 @@ def new_members(staging: DataFrame, stored: DataFrame | None, dimension: Dimensi
     if stored is not None:
         values = values.union(stored.select(*dimension.columns, F.lit(False)))
     grouped = values.groupBy(dimension.columns).agg(F.bool_and("_new").alias("_new"))
-    keyed = with_unique_key(grouped.where("_new").drop("_new"), dimension.key, stored)
-    return _with_calendar_columns(keyed, dimension)
+    return with_calendar_columns(grouped.where("_new").drop("_new"), dimension)
+
+
+def placeholders(keys: DataFrame, dimension: Dimension) -> DataFrame:
+    """Members for bare keys. A calendar key that spells a real day gives that day's true member."""
+    if not has_calendar_key(dimension):
+        return keys
+    days = keys.withColumn(dimension.day_column, day_of_key(F.col(dimension.key)))
+    return with_calendar_columns(days, replace(dimension, calendar_key=False))
 
 
 def with_unknown_member(table: DataFrame, dimension: Dimension) -> DataFrame:
@@ -82,11 +90,7 @@ def with_unknown_member(table: DataFrame, dimension: Dimension) -> DataFrame:
     return table.unionByName(unknown.toDF(dimension.key), allowMissingColumns=True)
 
 
-def _has_days(staging: DataFrame, dimension: DateDimension) -> bool:
-    return (dimension.day_column, "date") in staging.dtypes
-
-
-def _with_calendar_columns(values: DataFrame, dimension: Dimension) -> DataFrame:
+def with_calendar_columns(values: DataFrame, dimension: Dimension) -> DataFrame:
     """Add all that follows from the day, if this is a date dimension."""
     if not isinstance(dimension, DateDimension):
         return values
@@ -97,3 +101,7 @@ def _with_calendar_columns(values: DataFrame, dimension: Dimension) -> DataFrame
     if dimension.weekday:
         parts["weekday"] = weekday_name(day)
     return values.withColumns(parts)
+
+
+def _has_days(staging: DataFrame, dimension: DateDimension) -> bool:
+    return (dimension.day_column, "date") in staging.dtypes

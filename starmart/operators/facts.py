@@ -12,7 +12,7 @@ from starmart.errors import ConstraintViolation
 from starmart.functions.dates import date_key
 from starmart.functions.predicates import any_null
 from starmart.operators.constraints import least_row
-from starmart.operators.dimensions import UNKNOWN_KEY, has_calendar_key, with_days
+from starmart.operators.dimensions import has_calendar_key, with_days
 from starmart.operators.joins import fits_broadcast, lookup
 from starmart.specs import Dimension, Star
 
@@ -40,15 +40,15 @@ def resolve_facts(
     star: Star,
     dimensions: Mapping[Dimension, DataFrame],
     match: Match = Match.EVERY_MEMBER,
-    keep_unknown: bool = False,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """The fact rows for `staging`, still without a key of their own.
 
-    A null natural key matches no member. Such a row gives no fact, unless `keep_unknown` points it
-    at the unknown member. Measures are copied, never recomputed.
+    A null natural key matches no member. Such a row gives no fact, unless `keep_unmatched` gives it
+    one with a null key. Measures are copied, never recomputed.
     """
     rows = dated = with_days(staging, star.dimensions)
-    if not keep_unknown:
+    if not keep_unmatched:
         rows = dated.where(is_loadable(star))
     for dimension in _small_first(dimensions):
         if has_calendar_key(dimension):
@@ -59,12 +59,11 @@ def resolve_facts(
             rows,
             candidates,
             on=candidates.drop(dimension.key).columns,
-            how="left" if keep_unknown else "inner",
+            how="left" if keep_unmatched else "inner",
             nulls_equal=match is Match.EQUAL_MEMBER and bool(dimension.attributes),
             profile=dated,
         )
-    facts = rows.select(*star.kept, *star.dimension_keys, *star.measures)
-    return facts.fillna(UNKNOWN_KEY, subset=star.dimension_keys) if keep_unknown else facts
+    return rows.select(*star.kept, *star.dimension_keys, *star.measures)
 
 
 def join_dimensions(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.predicates import all_of
 from starmart.session import shuffle_partitions
+from starmart.sources.scratch import materialize
 
 _SAMPLE_FRACTION = 0.01
 
@@ -60,16 +63,43 @@ def lookup(
     return _join(salted, copies, [*on, "_salt"], how, nulls_equal).drop("_salt")
 
 
+def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """As much of a lookup table as `rows` can match, if that is worth picking out.
+
+    For a small batch against a large table, one scan then replaces the shuffle of the table.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = materialize(rows.select(*on).distinct(), "keys")
+    if not fits_broadcast(keys):
+        return table
+    return materialize(table.join(F.broadcast(keys), list(on), "semi"), "matching")
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
     """The `xxhash64` and the share of each key that would fill half a shuffle partition or more.
 
-    There are at most two such keys per shuffle partition, whatever the number of rows.
+    There are at most two such keys per shuffle partition, whatever the number of rows. The answers
+    for the last few tables are kept, since a table is often joined on the same key again. They are
+    estimates for balancing work, on which no result may depend.
     """
-    sampled = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sampled.groupBy(F.xxhash64(*on).alias("key_hash")).count()
+    keys, partitions = rows.select(*on), shuffle_partitions(rows.sparkSession)
+    return _estimate_hot_keys(_Keys(keys.semanticHash(), partitions, keys))
+
+
+@dataclass(frozen=True)
+class _Keys:
+    plan_hash: int
+    partitions: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=32)
+def _estimate_hot_keys(keys: _Keys) -> dict[int, float]:
+    sampled = keys.rows.sample(_SAMPLE_FRACTION, seed=0)
+    counts = sampled.groupBy(F.xxhash64(*sampled.columns).alias("key_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    least = 1 / (2 * shuffle_partitions(rows.sparkSession))
-    hot = counts.where((share >= least) & (F.col("count") > 1))
+    hot = counts.where((2 * keys.partitions * share >= 1) & (F.col("count") > 1))
     return dict(hot.select("key_hash", share).collect())
 
 

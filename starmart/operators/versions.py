@@ -1,12 +1,13 @@
-"""Choosing among the versions of a row, and merging them into a warehouse table."""
+"""Choosing among the versions of a row, and telling rows that a warehouse has seen before."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.predicates import row_hash
 from starmart.operators.joins import lookup
 from starmart.sources.warehouse import Draft
 
@@ -23,39 +24,23 @@ def latest(
     return grouped.select(*("_latest.*" if name == "_latest" else name for name in grouped.columns))
 
 
-def upsert(
-    draft: Draft,
-    table: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-    split_by: str | None = None,
-) -> None:
-    """Merge `changes` into a table, rewriting only the files that hold one of their keys.
-
-    Both have one row per key, and keys are never null. A change replaces the stored row, unless
-    `combine` is given to reduce the stored and the new row of a key to one. Unchanged rows go to
-    files of their own, which later merges are then likely to leave alone. `changes` is read several
-    times, so it should be stored or cheap.
-    """
-    if table not in draft:
-        draft.append(table, changes, split_by)
-        return
-    keys = list(keys)
-    changed_keys = changes.select(keys)
-
-    def merge(stored: DataFrame) -> DataFrame:
-        merged = changes
-        if combine:
-            merged = combine(stored.join(changed_keys, keys, "semi").unionByName(changes))
-        return stored.join(changed_keys, keys, "anti").unionByName(merged)
-
-    affected = draft.with_source_file(table).join(changed_keys, keys, "semi")
-    draft.rewrite(table, affected, merge, split_by)
-
-
 def append_unseen(draft: Draft, table: str, rows: DataFrame) -> None:
     """Append the rows that the table does not hold yet, so that a rerun adds nothing."""
     if table in draft:
         rows = lookup(rows, draft.table(table).distinct(), rows.columns, "anti", nulls_equal=True)
     draft.append(table, rows)
+
+
+def is_new_delivery(draft: Draft, table: str, rows: DataFrame) -> bool:
+    """Whether these very rows, in any order, are offered to the table for the first time.
+
+    Rows without a key cannot be recognised one by one, but their delivery can. It is noted in the
+    draft, and so counts as seen once that is published.
+    """
+    checksum = F.sum(row_hash(rows.columns).cast("decimal(20,0)"))
+    size, total = rows.agg(F.count("*"), checksum).first()
+    seen = draft.notes.setdefault(f"{table}.deliveries", [])
+    if f"{size}:{total}" in seen:
+        return False
+    seen.append(f"{size}:{total}")
+    return True

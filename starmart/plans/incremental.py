@@ -11,9 +11,14 @@ from starmart.operators.constraints import require_primary_keys
 from starmart.operators.dimensions import with_days
 from starmart.operators.facts import is_loadable
 from starmart.operators.joins import fits_broadcast, lookup
-from starmart.operators.keys import last_key, with_identity
-from starmart.operators.versions import append_unseen
-from starmart.plans.star_build import append_to_star, describe_facts, extend_dimensions
+from starmart.operators.sequences import append_numbered
+from starmart.operators.versions import append_unseen, is_new_delivery
+from starmart.plans.star_build import (
+    append_to_star,
+    describe_facts,
+    dimension_tables,
+    extend_dimensions,
+)
 from starmart.retail import CUSTOMER, DATE, FACT, MEASURES, PRODUCT, QUARANTINE, WIDE_STAR
 from starmart.session import in_parallel
 from starmart.sources.datasets import read_staging, read_table, working_copy
@@ -27,9 +32,11 @@ def insert_members(draft: Draft, inserts: DataFrame, dimension: Dimension) -> Da
 
     A supplied key is kept. If it is stored already or supplied twice, every insert with it goes to
     the table `<dimension>_refused` instead. Rows without a key continue the sequence after the
-    greatest stored or kept key.
+    greatest stored or kept key. Offering the very same inserts again adds nothing.
     """
     key, table = dimension.key, dimension.table
+    if not is_new_delivery(draft, table, inserts):
+        return _with_origin(draft.scan(table, []), "supplied")
     supplied = inserts.where(F.isnotnull(key))
     claims = supplied.select(key).union(draft.table(table).select(key))
     clashes = materialize(claims.groupBy(key).count().where("count > 1").select(key), "clashes")
@@ -40,7 +47,7 @@ def insert_members(draft: Draft, inserts: DataFrame, dimension: Dimension) -> Da
         lambda: append_unseen(draft, f"{table}_refused", refused),
     )
     keyless = inserts.where(F.isnull(key)).drop(key)
-    generated = draft.append(table, with_identity(keyless, key, last_key(draft.table(table), key)))
+    generated = append_numbered(draft, table, keyless, key)
     require_primary_keys({key: draft.table(table)})
     return _with_origin(kept, "supplied").union(_with_origin(generated, "generated"))
 
@@ -109,7 +116,8 @@ def incremental_dimension_load(
     warehouse = working_copy(spark, data_dir, [one.table for one in dimensions.values()], target)
     before = warehouse.snapshot()
     with warehouse.change() as draft:
-        extend_dimensions(draft, read_staging(spark, data_dir), dimensions.values())
+        stored = dimension_tables(draft, dimensions.values())
+        extend_dimensions(draft, read_staging(spark, data_dir), stored)
     listed = [
         draft.table(dimension.table).select(
             F.lit(name).alias("dimension"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import with_days
 from starmart.operators.joins import lookup
-from starmart.operators.keys import with_unique_key
+from starmart.operators.sequences import append_numbered
 from starmart.operators.versions import append_unseen, latest
 from starmart.plans.incremental import split_loadable
 from starmart.plans.star_build import append_to_star
@@ -25,95 +25,108 @@ from starmart.retail import (
 from starmart.session import in_parallel
 from starmart.sources.datasets import read_staging, working_copy
 from starmart.sources.scratch import materialize
-from starmart.sources.warehouse import SOURCE_FILE, Draft, Snapshot
+from starmart.sources.warehouse import SOURCE_FILE, Draft
 
 
-def update_matching(
-    draft: Draft, table: str, key: str, versions: DataFrame, on: str, values: Sequence[str]
+def compare_versions(
+    stored: DataFrame, versions: DataFrame, on: str, values: Sequence[str]
 ) -> DataFrame:
-    """Give every stored row the `values` of its version, and return the versions without a row.
+    """The versions with is_stored, and with `files` of their stored rows if any of those differs.
 
-    `versions` has one row per value of `on` and is computed once; the table may have many rows per
-    value. Only the files with a changed row are rewritten. The keys and new values of the changed
-    rows replace the table `<table>_updates`, as a record of the last merge.
+    `versions` has one row per value of `on`, and `stored` any number, with their SOURCE_FILE. The
+    two are grouped together, so a value with many rows shrinks before the only shuffle.
     """
-    known = draft.table(table).select(on, F.lit(True).alias("is_stored")).distinct()
-    versions = materialize(versions.join(known, on, "left"), "versions")
+    stored_values = F.struct(*values).alias("stored")
+    sides = versions.select(on, F.struct("*").alias("version")).unionByName(
+        stored.select(on, stored_values, F.xxhash64(SOURCE_FILE).alias("file")),
+        allowMissingColumns=True,
+    )
+    version = F.first("version", ignorenulls=True)
+    offered = F.struct(*(version[name].alias(name) for name in values))
+    differs = (F.min("stored") != offered) | (F.max("stored") != offered)
+    compared = sides.groupBy(on).agg(
+        version.alias("version"),
+        (F.count("stored") > 0).alias("is_stored"),
+        F.when(differs, F.collect_set("file")).alias("files"),
+    )
+    return compared.where("version IS NOT NULL").select("version.*", "is_stored", "files")
 
-    offered = versions.where("is_stored").select(on, F.struct(*values).alias("new_values"))
-    matched = lookup(draft.with_source_file(table), offered, [on])
-    changed = matched.where(F.struct(*values) != F.col("new_values"))
-    updates = draft.replace(_updates_table(table), changed.select(key, "new_values", SOURCE_FILE))
 
-    def apply_updates(stored: DataFrame) -> DataFrame:
-        current = F.coalesce("new_values", F.struct(*values))
-        joined = stored.join(updates.select(key, "new_values"), key, "left")
-        return joined.withColumns({name: current[name] for name in values}).drop("new_values")
+def update_matching(
+    draft: Draft, table: str, versions: DataFrame, on: str, values: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give every stored row the `values` of its version, rewriting only the files concerned.
 
-    draft.rewrite(table, updates, apply_updates)
-    return versions.where(F.isnull("is_stored")).drop("is_stored")
+    Returns all stored rows with their action, 'updated' or 'kept', and the versions without a row.
+    """
+    stored = draft.with_source_file(table)
+    compared = materialize(compare_versions(stored, versions, on, values), "versions")
+    changes = compared.where("files IS NOT NULL")
+    changes = materialize(changes.select(on, F.struct(*values).alias("new"), "files"), "changes")
+
+    touched = changes.select(F.explode("files").alias("file")).distinct()
+    names = stored.select(SOURCE_FILE).distinct().withColumn("file", F.xxhash64(SOURCE_FILE))
+    taken = draft.take_out(table, names.join(touched, "file", "semi"))
+    current = F.coalesce("new", F.struct(*values))
+    action = F.when(current != F.struct(*values), "updated").otherwise("kept")
+    merged = lookup(taken, changes.drop("files"), [on], "left").withColumns(
+        {"action": action, **{name: current[name] for name in values}}
+    )
+    untouched = draft.table(table).withColumn("action", F.lit("kept"))
+    return (
+        untouched.unionByName(draft.append_annotated(table, merged.drop("new"))),
+        compared.where("NOT is_stored").select(versions.columns),
+    )
 
 
-def merge_transactions(draft: Draft, staging: DataFrame) -> None:
+def merge_transactions(draft: Draft, staging: DataFrame) -> DataFrame:
     """Update the measures of amended transactions and insert new ones, one fact each.
 
     Updated facts keep their keys. Rows without a transaction id, and new transactions without a
-    customer, a category or a valid date, are quarantined.
+    customer, a category or a valid date, are quarantined. Returns all facts with their action.
     """
     newest = latest(staging.dropna(subset="transaction_id"), ["transaction_id"], VERSION_ORDER)
     versions = with_days(newest, WIDE_STAR.dimensions)
-    unmatched = update_matching(draft, FACT, "sales_key", versions, "transaction_id", MEASURES)
+    stored, unmatched = update_matching(draft, FACT, versions, "transaction_id", MEASURES)
     loadable, refused = split_loadable(unmatched, require_id=True)
     refused = staging.where(F.isnull("transaction_id")).unionByName(refused)
-    in_parallel(
+    inserted, _ = in_parallel(
         draft.spark,
         lambda: append_to_star(draft, loadable, WIDE_STAR),
         lambda: append_unseen(draft, QUARANTINE, refused),
     )
+    return _with_inserted(stored, inserted, "sales_key")
+
 
+def overwrite_customers(draft: Draft, staging: DataFrame) -> DataFrame:
+    """Give each customer's members the latest gender and age, and insert unknown customers once.
 
-def overwrite_customers(draft: Draft, staging: DataFrame) -> None:
-    """Give each customer's members the latest gender and age, and insert unknown customers once."""
+    Returns all members with their action.
+    """
     table, key = CUSTOMER.table, CUSTOMER.key
     newest = latest(staging.dropna(subset="customer_id"), ["customer_id"], CUSTOMER_VERSION_ORDER)
     versions = newest.select(CUSTOMER.columns)
-    unknown = update_matching(draft, table, key, versions, "customer_id", CUSTOMER.attributes)
-    draft.append(table, with_unique_key(unknown, key, draft.table(table)))
+    stored, unknown = update_matching(draft, table, versions, "customer_id", CUSTOMER.attributes)
+    return _with_inserted(stored, append_numbered(draft, table, unknown, key), key)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge staging into a copy of the stored fact; return every fact with what happened to it."""
-    warehouse = working_copy(spark, data_dir, WIDE_STAR.tables, target)
-    before = warehouse.snapshot()
-    with warehouse.change() as draft:
-        merge_transactions(draft, read_staging(spark, data_dir))
-    return _with_actions(before, draft, FACT, "sales_key").select(
+    with working_copy(spark, data_dir, WIDE_STAR.tables, target).change() as draft:
+        merged = merge_transactions(draft, read_staging(spark, data_dir))
+    return merged.select(
         "sales_key", "stored_key", "transaction_id", "action", "date_key", *MEASURES
     )
 
 
 def customer_overwrite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge staging into a copy of the customer dimension; return every member with its action."""
-    warehouse = working_copy(spark, data_dir, [CUSTOMER.table], target)
-    before = warehouse.snapshot()
-    with warehouse.change() as draft:
-        overwrite_customers(draft, read_staging(spark, data_dir))
-    merged = _with_actions(before, draft, CUSTOMER.table, CUSTOMER.key)
+    with working_copy(spark, data_dir, [CUSTOMER.table], target).change() as draft:
+        merged = overwrite_customers(draft, read_staging(spark, data_dir))
     return merged.select(CUSTOMER.key, "stored_key", *CUSTOMER.columns, "action")
 
 
-def _updates_table(table: str) -> str:
-    return f"{table}_updates"
-
-
-def _with_actions(before: Snapshot, after: Snapshot, table: str, key: str) -> DataFrame:
-    """The merged table with each row's earlier key and its action: inserted, updated or kept."""
-    stored_key = F.when(F.col(key) <= before.table(table).agg(F.max(key)).scalar(), F.col(key))
-    updated = after.table(_updates_table(table)).select(key, F.lit("updated").alias("action"))
-    otherwise = F.when(F.isnull("stored_key"), "inserted").otherwise("kept")
-    return (
-        after.table(table)
-        .withColumn("stored_key", stored_key)
-        .join(updated, key, "left")
-        .withColumn("action", F.coalesce("action", otherwise))
+def _with_inserted(stored: DataFrame, inserted: DataFrame, key: str) -> DataFrame:
+    return stored.withColumn("stored_key", F.col(key)).unionByName(
+        inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
     )

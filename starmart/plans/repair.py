@@ -1,17 +1,20 @@
-"""Repairs of a stored star: facts repeated per customer member, and keys without a parent."""
+"""Repairs of a stored star: repeated facts, split categories, and keys without a parent."""
 
 from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.dimensions import placeholders
 from starmart.operators.joins import lookup
 from starmart.plans.star_build import verify_keys
-from starmart.retail import CUSTOMER, FACT, WIDE_STAR
+from starmart.quality.staging_audits import spelling_group, spelling_map
+from starmart.retail import CUSTOMER, FACT, MEASURES, PRODUCT, WIDE_STAR
 from starmart.session import in_parallel
-from starmart.sources.datasets import working_copy
+from starmart.sources.datasets import read_staging, working_copy
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft
 from starmart.specs import Dimension, Star
 
@@ -45,33 +48,55 @@ def collapse_facts(fact: DataFrame, merges: DataFrame) -> DataFrame:
 
 def merge_customer_members(draft: Draft) -> DataFrame:
     """Rewrite the customer dimension and the fact; return the facts with their `copies`."""
-    customers, fact = draft.table(CUSTOMER.table), draft.table(FACT)
+    customers, fact = draft.table(CUSTOMER.table), draft.detach(FACT, draft.paths(FACT))
     merges = draft.replace(MERGED_MEMBERS, member_merges(customers))
     counted, _ = in_parallel(
         draft.spark,
-        lambda: draft.replace(FACT, collapse_facts(fact, merges)),
+        lambda: draft.append_annotated(FACT, collapse_facts(fact, merges)),
         lambda: draft.replace(CUSTOMER.table, customers.join(merges, "customer_key", "anti")),
     )
-    # The fact keeps its declared columns; `copies` stays in the files, which saves a second write.
-    written = draft.paths(FACT)
-    draft.drop(FACT)
-    draft.attach(FACT, fact.schema.toDDL(), written)
     return counted
 
 
+def merge_spellings(draft: Draft, staging: DataFrame) -> DataFrame:
+    """Merge the product members that differ only in case and spacing into the lowest-keyed one.
+
+    The survivor takes the group's commonest staged spelling, if any. Only the files with a fact of
+    a removed member are rewritten. Returns all facts afterwards, with their old_product_key.
+    """
+    group = spelling_group("product_category").alias("group")
+    names = spelling_map(staging).select(group, "canonical_category").distinct()
+    lowest = F.min("product_key").over(Window.partitionBy("group"))
+    members = draft.table(PRODUCT.table).select("*", group).join(names, "group", "left")
+    members = members.select(
+        F.col("product_key").alias("old_product_key"),
+        F.when(F.isnull("group"), F.col("product_key")).otherwise(lowest).alias("product_key"),
+        F.coalesce("canonical_category", "product_category").alias("product_category"),
+    )
+    members, stays = materialize(members, "members"), F.expr("product_key = old_product_key")
+    draft.replace(PRODUCT.table, members.where(stays).drop("old_product_key"))
+
+    moves = members.where(~stays).selectExpr("old_product_key AS product_key", "product_key AS to")
+    affected = lookup(draft.with_source_file(FACT), moves, ["product_key"])
+    old_key = {"old_product_key": F.col("product_key")}
+    moved = lookup(draft.take_out(FACT, affected), moves, ["product_key"], "left")
+    moved = moved.withColumns({**old_key, "product_key": F.coalesce("to", "product_key")})
+    untouched = draft.table(FACT).withColumns(old_key)
+    return untouched.unionByName(draft.append_annotated(FACT, moved.drop("to")))
+
+
 def add_missing_parents(draft: Draft, star: Star) -> DataFrame:
     """Append a placeholder member for every fact key without a parent, and list those members.
 
-    A placeholder has only its key. Its facts then survive inner joins, and its attributes can be
-    filled in later without touching the fact.
+    A placeholder has only its key, unless that spells a day. Its facts then survive inner joins,
+    and its attributes can be filled in later without touching the fact.
     """
     fact = draft.table(star.fact_table)
 
     def add(dimension: Dimension) -> DataFrame:
         keys = fact.select(dimension.key).dropna().distinct()
-        added = draft.append(
-            dimension.table, keys.join(draft.table(dimension.table), dimension.key, "anti")
-        )
+        missing = keys.join(draft.table(dimension.table), dimension.key, "anti")
+        added = draft.append(dimension.table, placeholders(missing, dimension))
         return added.select(
             F.lit(dimension.table).alias("table_name"), F.col(dimension.key).alias("member_key")
         )
@@ -91,3 +116,15 @@ def repair_fanout(spark: SparkSession, data_dir: str, target: str | None = None)
     """Merge each customer's members in a copy of the stored star, and drop the repeated facts."""
     with working_copy(spark, data_dir, [CUSTOMER.table, FACT], target).change() as draft:
         return merge_customer_members(draft)
+
+
+def merge_category_spellings(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Merge each category's spellings in a copy of the stored star; return the facts afterwards."""
+    with working_copy(spark, data_dir, [PRODUCT.table, FACT], target).change() as draft:
+        facts = merge_spellings(draft, read_staging(spark, data_dir))
+    keys = ["customer_key", "old_product_key", "product_key", "date_key"]
+    return lookup(facts, draft.table(PRODUCT.table), ["product_key"], "left").select(
+        "sales_key", "transaction_id", *keys, "product_category", *MEASURES
+    )

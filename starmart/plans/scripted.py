@@ -34,7 +34,8 @@ def run_scripted_load(
 
     If an earlier load of the same location was stopped, the run resumes at its unfinished stage.
     Otherwise it is a new load, which needs an empty staging table. Later stages replace their
-    tables, so repeating one doubles nothing.
+    tables, so repeating one doubles nothing. New dimensions have new keys, so an earlier fact is
+    dropped in the same change, and so is a report on tables that have been replaced.
 
     Staged rows without a valid date give no fact and are copied to the table UNDATED; with
     `require_dates` they fail the dimensions stage instead.
@@ -43,10 +44,12 @@ def run_scripted_load(
         raise ValueError(f"unknown stage {stage}; the stages are {', '.join(STAGES)}")
     for name in [stage] if stage else _remaining_stages(warehouse.snapshot(), location):
         with warehouse.change() as draft:
+            draft.drop(VALIDATION_REPORT)
             if name == "staging":
                 stage_by_position(draft, location, WIDE_LAYOUT, skip_headers, max_rejects)
                 draft.notes[_LOCATION_NOTE] = location
             elif name == "dimensions":
+                draft.drop(WIDE_STAR.fact_table)
                 _build_dimensions(draft, require_dates)
             elif name == "fact":
                 fact = write_fact(draft, draft.table(STAGING), WIDE_STAR)

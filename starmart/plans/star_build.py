@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintViolation
 from starmart.operators.constraints import require_foreign_keys, require_primary_keys
-from starmart.operators.dimensions import build_dimension, new_members, with_unknown_member
+from starmart.operators.dimensions import (
+    UNKNOWN_KEY,
+    build_dimension,
+    has_calendar_key,
+    new_members,
+    with_unknown_member,
+)
 from starmart.operators.facts import Match, join_dimensions, resolve_facts
+from starmart.operators.joins import matching
 from starmart.operators.keys import with_identity, with_unique_key
+from starmart.operators.sequences import append_numbered
 from starmart.quality.staging_audits import date_text_problems
 from starmart.retail import CUSTOMER, DATE, MEASURES, PRODUCT, WIDE_STAR
 from starmart.session import in_parallel
@@ -66,31 +74,63 @@ def write_dimensions(
     in_parallel(draft.spark, *(partial(write, dimension) for dimension in dimensions))
 
 
-def extend_dimensions(draft: Draft, staging: DataFrame, dimensions: Iterable[Dimension]) -> None:
-    """Append the members that the dimensions lack. No stored row or key changes."""
+def extend_dimensions(
+    draft: Draft, staging: DataFrame, dimensions: Mapping[Dimension, DataFrame | None]
+) -> dict[Dimension, DataFrame]:
+    """Append staging's members that are not among the given stored ones; return the two together.
+
+    No stored row or key changes.
+    """
 
-    def extend(dimension: Dimension) -> None:
-        draft.append(dimension.table, new_members(staging, draft.get(dimension.table), dimension))
+    def extend(dimension: Dimension, stored: DataFrame | None) -> DataFrame:
+        missing = new_members(staging, stored, dimension)
+        if has_calendar_key(dimension):
+            added = draft.append(dimension.table, missing)
+        else:
+            added = append_numbered(draft, dimension.table, missing, dimension.key)
+        return added if stored is None else stored.unionByName(added)
 
-    in_parallel(draft.spark, *(partial(extend, dimension) for dimension in dimensions))
+    extended = in_parallel(draft.spark, *(partial(extend, *pair) for pair in dimensions.items()))
+    return dict(zip(dimensions, extended))
 
 
 def write_fact(
-    draft: Draft, staging: DataFrame, star: Star, match: Match = Match.EVERY_MEMBER
+    draft: Draft,
+    staging: DataFrame,
+    star: Star,
+    match: Match = Match.EVERY_MEMBER,
+    gapless: bool = True,
 ) -> DataFrame:
-    """Replace the fact, keyed from 1 and pointing at the written dimensions, and return it."""
+    """Replace the fact, keyed from 1 and pointing at the written dimensions, and return it.
+
+    Keys that need not be `gapless` save one of two writes.
+    """
     facts = resolve_facts(staging, star, dimension_tables(draft, star.dimensions), match)
     if star.fact_key:
-        facts = with_identity(facts, star.fact_key)
+        facts = (with_identity if gapless else with_unique_key)(facts, star.fact_key)
     return draft.replace(star.fact_table, facts)
 
 
 def append_to_star(draft: Draft, loadable: DataFrame, star: Star) -> DataFrame:
-    """Add the rows' missing members, then exactly one fact per row; return the new facts."""
-    extend_dimensions(draft, loadable, star.dimensions)
-    dimensions = dimension_tables(draft, star.dimensions)
-    facts = resolve_facts(loadable, star, dimensions, Match.EQUAL_MEMBER)
-    return _append_facts(draft, facts, star)
+    """Add the rows' missing members, then exactly one fact per row; return the new facts.
+
+    Their keys are verified. A small batch scans each dimension once, and the fact not at all.
+    """
+
+    def concerned(dimension: Dimension) -> DataFrame | None:
+        stored = draft.get(dimension.table)
+        if stored is None or isinstance(dimension, DateDimension):
+            return stored
+        return matching(stored, loadable, dimension.natural_key)
+
+    members = extend_dimensions(draft, loadable, {one: concerned(one) for one in star.dimensions})
+    facts = resolve_facts(loadable, star, members, Match.EQUAL_MEMBER)
+    if star.fact_key:
+        appended = append_numbered(draft, star.fact_table, facts, star.fact_key)
+    else:
+        appended = draft.append(star.fact_table, facts)
+    _verify(appended, members, star)
+    return appended
 
 
 def build_star(
@@ -105,9 +145,10 @@ def build_lossless_star(draft: Draft, staging: DataFrame, star: Star) -> DataFra
     """Build a star with exactly one fact per staged row, and prove that by count and sums."""
     write_dimensions(draft, staging, star.dimensions, with_unknown=True)
     dimensions = dimension_tables(draft, star.dimensions)
-    facts = resolve_facts(staging, star, dimensions, Match.EQUAL_MEMBER, keep_unknown=True)
-    draft.drop(star.fact_table)
-    fact = _append_facts(draft, facts, star)
+    facts = resolve_facts(staging, star, dimensions, Match.EQUAL_MEMBER, keep_unmatched=True)
+    facts = facts.fillna(UNKNOWN_KEY, subset=star.dimension_keys)
+    keyed = with_unique_key(facts, star.fact_key) if star.fact_key else facts
+    fact = draft.replace(star.fact_table, keyed)
     sums = [F.sum(F.col(name).try_cast("decimal(28,2)")).alias(name) for name in star.measures]
     totals = [rows.agg(F.count("*").alias("rows"), *sums) for rows in (staging, fact)]
     staged, loaded = in_parallel(draft.spark, *(total.first for total in totals))
@@ -118,14 +159,7 @@ def build_lossless_star(draft: Draft, staging: DataFrame, star: Star) -> DataFra
 
 def verify_keys(snapshot: Snapshot, star: Star) -> None:
     """Raise unless all primary and foreign keys of the star hold."""
-    fact = snapshot.table(star.fact_table)
-    parents = {dimension.key: snapshot.table(dimension.table) for dimension in star.dimensions}
-    keyed = {**parents, star.fact_key: fact} if star.fact_key else parents
-    in_parallel(
-        snapshot.spark,
-        lambda: require_primary_keys(keyed),
-        lambda: require_foreign_keys(fact, parents),
-    )
+    _verify(snapshot.table(star.fact_table), dimension_tables(snapshot, star.dimensions), star)
 
 
 def dimension_tables(
@@ -202,13 +236,19 @@ def build_star_from_spec(
     return flat.select(*star.kept, *star.dimension_keys, *values, *star.measures)
 
 
-def _append_facts(draft: Draft, facts: DataFrame, star: Star) -> DataFrame:
-    if star.fact_key:
-        facts = with_unique_key(facts, star.fact_key, draft.get(star.fact_table))
-    return draft.append(star.fact_table, facts)
+def _verify(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame], star: Star) -> None:
+    parents = {dimension.key: table for dimension, table in dimensions.items()}
+    keyed = {**parents, star.fact_key: fact} if star.fact_key else parents
+    in_parallel(
+        fact.sparkSession,
+        lambda: require_primary_keys(keyed),
+        lambda: require_foreign_keys(fact, parents),
+    )
 
 
 def _write_verified(draft: Draft, staging: DataFrame, dimension: Dimension) -> DataFrame:
+    """Replace one dimension. An earlier fact goes with it, since its keys would now mislead."""
+    draft.drop(WIDE_STAR.fact_table)
     table = draft.replace(dimension.table, build_dimension(staging, dimension))
     require_primary_keys({dimension.key: table})
     return table

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start, parse_date
 from starmart.functions.measures import total
-from starmart.operators.versions import upsert
 from starmart.plans.incremental import unloaded
 from starmart.reports.sales import daily_category_sales
 from starmart.sources.datasets import SalesStar, read_staging, read_star
@@ -16,8 +15,8 @@ from starmart.sources.warehouse import Draft, Warehouse
 
 SUMMARY = "monthly_category_summary"
 
-# The staged rows that the summary already counts. It keeps a second refresh from adding them again.
-SUMMARISED_ROWS = "monthly_category_summary_rows"
+# The share of the summary that comes from the fact.
+STORED_SHARE = "monthly_category_summary_stored"
 
 _GROUP = ["month_start", "product_category"]
 
@@ -25,8 +24,8 @@ _GROUP = ["month_start", "product_category"]
 _WRITERS = 8
 
 
-def write_summary(draft: Draft, star: SalesStar) -> None:
-    """Summarise the star's facts from scratch, each month in files of its own."""
+def summarise_facts(draft: Draft, star: SalesStar) -> None:
+    """Work out the facts' share. The first time, that is also the summary, a month to a folder."""
     days = daily_category_sales(star).select(
         month_start("full_date").alias("month_start"),
         "product_category",
@@ -34,37 +33,45 @@ def write_summary(draft: Draft, star: SalesStar) -> None:
         F.lit(0).alias("added_rows"),
         "revenue",
     )
-    months = _add_up(days).repartition(_WRITERS, "month_start")
-    draft.replace(SUMMARY, months, split_by="month_start")
-    draft.drop(SUMMARISED_ROWS)
+    months = draft.replace(STORED_SHARE, _add_up(days))
+    if SUMMARY not in draft:
+        _append_months(draft, months)
 
 
 def refresh_summary(draft: Draft, staging: DataFrame, fact: DataFrame) -> None:
-    """Add the staged transactions that neither the fact nor an earlier refresh has brought in."""
-    counted = fact.select("transaction_id")
-    if SUMMARISED_ROWS in draft:
-        counted = counted.union(draft.table(SUMMARISED_ROWS).select("transaction_id"))
+    """Make the summary the facts' share plus all staged transactions that the fact lacks.
+
+    The staged share is worked out anew, and only the months in which a figure differs are written.
+    """
     candidates = staging.select(
         "transaction_id",
         month_start(parse_date(staging.transaction_date)).alias("month_start"),
         "product_category",
         F.col("total_amount").alias("revenue"),
     )
-    added = draft.append(SUMMARISED_ROWS, unloaded(candidates.dropna(subset=_GROUP), counted))
-    changes = _add_up(added.withColumns({"row_count": F.lit(1), "added_rows": F.lit(1)}))
-    upsert(draft, SUMMARY, materialize(changes, "changes"), _GROUP, _add_up, split_by="month_start")
+    added = unloaded(candidates.dropna(subset=_GROUP), fact).drop("transaction_id")
+    added = added.withColumns({"row_count": F.lit(1), "added_rows": F.lit(1)})
+    due = materialize(_add_up(draft.table(STORED_SHARE).unionByName(added)), "summary")
+
+    on_one_side = due.union(draft.table(SUMMARY)).groupBy(due.columns).count().where("count = 1")
+    months = materialize(on_one_side.select("month_start").distinct(), "months")
+    draft.take_out(SUMMARY, draft.with_source_file(SUMMARY).join(months, "month_start", "semi"))
+    _append_months(draft, due.join(months, "month_start", "semi"))
 
 
 def summary_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Summarise the stored facts unless that is done, add newly staged rows, return the summary."""
+    """Bring the monthly summary of the stored and staged sales up to date, and return it."""
     star = read_star(spark, data_dir)
     with Warehouse(spark, target).change() as draft:
-        if SUMMARY not in draft:
-            write_summary(draft, star)
+        summarise_facts(draft, star)
         refresh_summary(draft, read_staging(spark, data_dir), star.fact)
     return draft.table(SUMMARY)
 
 
+def _append_months(draft: Draft, months: DataFrame) -> None:
+    draft.append(SUMMARY, months.repartition(_WRITERS, "month_start"), split_by="month_start")
+
+
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy(_GROUP).agg(
         F.sum("row_count").alias("row_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import MONEY
 from starmart.functions.predicates import any_null
-from starmart.plans.star_build import build_star, dimension_tables
+from starmart.plans.star_build import dimension_tables, write_dimensions, write_fact
 from starmart.retail import WIDE_STAR
 from starmart.sources.datasets import read_staging
 from starmart.sources.warehouse import Snapshot, Warehouse
@@ -63,7 +63,8 @@ def validation_report(spark: SparkSession, data_dir: str, target: str | None = N
     """
     staging = read_staging(spark, data_dir)
     with Warehouse(spark, target).change() as draft:
-        build_star(draft, staging, WIDE_STAR)
+        write_dimensions(draft, staging, WIDE_STAR.dimensions)
+        write_fact(draft, staging, WIDE_STAR, gapless=False)
     return reconcile(staging, draft)
 
 

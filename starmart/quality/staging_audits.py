@@ -84,14 +84,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def spelling_group(name: str) -> Column:
+    """What all spellings of a name have in common that differ only in case and spacing."""
+    return F.lower(F.regexp_replace(F.trim(name), " +", " "))
+
+
 def spelling_map(staging: DataFrame) -> DataFrame:
     """Each category spelling with the commonest one that differs only in case and spacing."""
-    folded = F.lower(F.regexp_replace(F.trim("product_category"), " +", " "))
     spellings = (
         staging.dropna(subset="product_category")
         .groupBy("product_category")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("folded", folded)
+        .withColumn("folded", spelling_group("product_category"))
     )
     commonest_first = F.struct(-F.col("row_count"), "product_category")
     groups = spellings.groupBy("folded").agg(

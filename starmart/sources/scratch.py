@@ -51,10 +51,16 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, store them as Parquet and return a scan of them."""
+    """Compute the rows once, store them as Parquet and return a scan of them.
+
+    The table lasts until the enclosing `temporary_tables` block ends, or else the application.
+    """
     spark = rows.sparkSession
     folder = temporary_folder(spark, label)
     rows.write.parquet(folder)
+    if _made_in_scope.get() is None:
+        file_system, location = files.hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,51 +8,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import clock_seconds
 from starmart.functions.measures import total
-from starmart.operators.versions import upsert
+from starmart.operators.change_log import ChangeLog
 from starmart.retail import CUSTOMER
-from starmart.session import in_parallel
-from starmart.sources.scratch import materialize
-from starmart.sources.warehouse import Draft, Warehouse
-from starmart.streaming.batches import publish_batches
+from starmart.sources.warehouse import Draft, Snapshot, Warehouse
+from starmart.streaming.batches import large_state, publish_batches
 
-CUSTOMER_STATE = "customer_state"
-MEMBER_STATE = "customer_member_state"
+MEMBER_TOTALS = ChangeLog("customer_total_changes", tuple(CUSTOMER.columns))
 VISITS = "customer_visits"
 
-_MEMBER = ["customer_id", "attributes"]
-
 
 def start_customer_state(
     transactions: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each customer's totals in CUSTOMER_STATE, with the time their second member appeared.
+    """Keep running totals in Spark's state store, and write those that a batch changes.
 
-    From fanout_at on, the standard build would repeat that customer's sales. Totals are kept per
-    member in MEMBER_STATE, which makes the result independent of the order of arrival.
+    They are kept per member of a customer, which makes the result independent of the order of
+    arrival. Read them with `customer_state`.
     """
-    arrivals = transactions.dropna(subset="customer_id").select(
-        "customer_id",
-        F.struct(*CUSTOMER.attributes).alias("attributes"),
-        F.lit(1).alias("row_count"),
-        F.col("total_amount").alias("revenue"),
-        F.col("received_at").alias("first_received"),
-        F.col("received_at").alias("last_received"),
+    members = transactions.dropna(subset="customer_id").groupBy(CUSTOMER.columns)
+    changes = members.agg(
+        F.count("*").alias("row_count"),
+        total("total_amount").alias("revenue"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
     )
+    log = MEMBER_TOTALS
+    with large_state(transactions.sparkSession):
+        return publish_batches(changes, warehouse, log.table, log.upsert, interval, "update")
 
-    def merge(draft: Draft, batch: DataFrame) -> None:
-        members = changes = materialize(_add_up_members(batch), "changes")
-        if MEMBER_STATE in draft:
-            customers = changes.select("customer_id")
-            stored = draft.table(MEMBER_STATE).join(customers, "customer_id", "semi")
-            members = _add_up_members(stored.unionByName(changes))
-        changed = _customer_totals(members)
-        in_parallel(
-            draft.spark,
-            lambda: upsert(draft, MEMBER_STATE, changes, _MEMBER, _add_up_members),
-            lambda: upsert(draft, CUSTOMER_STATE, materialize(changed, "changes"), ["customer_id"]),
-        )
 
-    return publish_batches(arrivals, warehouse, CUSTOMER_STATE, merge, interval)
+def customer_state(snapshot: Snapshot) -> DataFrame:
+    """Each customer's totals, with the time their second member appeared.
+
+    From fanout_at on, the standard build would repeat that customer's sales.
+    """
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("first_received"))
+    return (
+        MEMBER_TOTALS.read(snapshot)
+        .withColumn("place", place)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            total("revenue").alias("revenue"),
+            F.max("last_received").alias("last_received"),
+            F.count("*").alias("members"),
+            F.min(F.when(F.col("place") == 2, F.col("first_received"))).alias("fanout_at"),
+        )
+    )
 
 
 def start_customer_visits(
@@ -85,40 +87,13 @@ def start_customer_visits(
         # As a literal, the bound lets Parquet skip the files of visits that ended long ago.
         reach = batch.agg((F.min("visit_start") - gap).cast("string")).first()[0]
         can_grow = F.col("visit_end") >= F.lit(reach).cast("timestamp_ntz")
-
-        def extend(stored: DataFrame) -> DataFrame:
-            grown = _join_spans(stored.where(can_grow).unionByName(slots), gap)
-            return stored.where(~can_grow).unionByName(grown)
-
-        draft.rewrite(VISITS, draft.with_source_file(VISITS).where(can_grow), extend)
+        stored = draft.take_out(VISITS, draft.with_source_file(VISITS).where(can_grow))
+        grown = _join_spans(stored.where(can_grow).unionByName(slots), gap)
+        draft.append(VISITS, stored.where(~can_grow).unionByName(grown))
 
     return publish_batches(arrivals, warehouse, VISITS, merge, interval)
 
 
-def _add_up_members(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(_MEMBER).agg(
-        F.sum("row_count").alias("row_count"),
-        total("revenue").alias("revenue"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
-    )
-
-
-def _customer_totals(members: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("first_received"))
-    return (
-        members.withColumn("place", place)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            total("revenue").alias("revenue"),
-            F.max("last_received").alias("last_received"),
-            F.count("*").alias("members"),
-            F.min(F.when(F.col("place") == 2, F.col("first_received"))).alias("fanout_at"),
-        )
-    )
-
-
 def _add_up_spans(spans: DataFrame, group: str) -> DataFrame:
     totals = spans.groupBy("customer_id", group).agg(
         F.min("visit_start").alias("visit_start"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import hour_start
 from starmart.functions.measures import total
 from starmart.operators.dimensions import with_days
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, matching
 from starmart.retail import DATE
 from starmart.sources.warehouse import Draft, Warehouse
 from starmart.streaming.batches import publish_batches, small_state
@@ -53,11 +53,15 @@ def start_load_monitor(
 ) -> StreamingQuery:
     """Count per hour of arrival, in LOAD_MONITOR, missing values and ones the dimensions lack.
 
-    The table has one row per hour however much arrives, so each batch simply rewrites it.
+    The dimensions' distinct values are stored once per start. The table has one row per hour
+    however much arrives, so each batch simply rewrites it.
     """
+    with warehouse.change() as setup:
+        customers = setup.replace("known_customers", customers.select("customer_id").distinct())
+        products = setup.replace("known_categories", products.select("product_category").distinct())
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        hours = hourly_problems(batch, customers, products)
+        hours = _hourly_problems(batch, customers, products)
         if LOAD_MONITOR in draft:
             hours = _add_up_hours(draft.table(LOAD_MONITOR).unionByName(hours))
         draft.replace(LOAD_MONITOR, hours)
@@ -65,7 +69,7 @@ def start_load_monitor(
     return publish_batches(transactions, warehouse, LOAD_MONITOR, merge, interval)
 
 
-def hourly_problems(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def _hourly_problems(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Per hour of arrival, the rows and how many of them show each problem."""
     checked = with_days(rows, [DATE])
     flags = {
@@ -78,7 +82,8 @@ def hourly_problems(rows: DataFrame, customers: DataFrame, products: DataFrame)
         ("customer", "customer_id", customers),
         ("category", "product_category", products),
     ):
-        known = dimension.select(column, F.lit(True).alias(f"known_{name}")).distinct()
+        known = dimension.select(column, F.lit(True).alias(f"known_{name}"))
+        known = matching(known, rows, [column])
         checked = lookup(checked, known, [column], "left", profile=rows)
         flags[f"unknown_{name}"] = F.isnotnull(column) & F.isnull(f"known_{name}")
     hours = checked.groupBy(hour_start(F.col("received_at")).alias("hour_start"))

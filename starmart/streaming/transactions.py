@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.versions import latest, upsert
+from starmart.operators.change_log import ChangeLog
+from starmart.operators.versions import latest
 from starmart.retail import TRANSACTION_COLUMNS, VERSION_ORDER
-from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Warehouse
 from starmart.streaming.batches import large_state, publish_batches
 
 DEDUPLICATED = "deduplicated_transactions"
-LATEST_TRANSACTIONS = "latest_transactions"
+LATEST_TRANSACTIONS = ChangeLog("latest_transaction_changes", ("transaction_id",))
 
 
 def start_deduplication(
@@ -49,18 +49,12 @@ def start_latest_transactions(
 ) -> StreamingQuery:
     """Keep each transaction's latest version, and its number of rows, in LATEST_TRANSACTIONS.
 
-    The table is the only state. Stored and arriving versions compete on equal terms, so an older
-    one never replaces a newer one.
+    Stored and arriving versions compete on equal terms in Spark's state store, so an older one
+    never replaces a newer one. A batch reads and writes only the transactions that it brings.
     """
-
-    def merge(draft: Draft, batch: DataFrame) -> None:
-        changes = materialize(_latest_with_count(batch), "changes")
-        upsert(draft, LATEST_TRANSACTIONS, changes, ["transaction_id"], _latest_with_count)
-
-    counted = transactions.dropna(subset="transaction_id").withColumn("row_count", F.lit(1))
-    return publish_batches(counted, warehouse, LATEST_TRANSACTIONS, merge, interval)
-
-
-def _latest_with_count(rows: DataFrame) -> DataFrame:
-    newest = latest(rows, ["transaction_id"], VERSION_ORDER, F.sum("row_count").alias("row_count"))
-    return newest.select(*TRANSACTION_COLUMNS, "received_at", "row_count")
+    identified = transactions.dropna(subset="transaction_id")
+    newest = latest(identified, ["transaction_id"], VERSION_ORDER, F.count("*").alias("row_count"))
+    changes = newest.select(*TRANSACTION_COLUMNS, "received_at", "row_count")
+    log = LATEST_TRANSACTIONS
+    with large_state(transactions.sparkSession):
+        return publish_batches(changes, warehouse, log.table, log.upsert, interval, "update")

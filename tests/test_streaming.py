@@ -1,27 +1,60 @@
 """The streams give the same tables through restarts, crashes and late rows."""
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from itertools import count
+from operator import methodcaller
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starmart.plans.staging import REJECTS
 from starmart.plans.star_build import describe_facts, verify_keys
 from starmart.retail import FACT, QUARANTINE, STAGING, WIDE_STAR
+from starmart.session import session_settings
 from starmart.sources import files
 from starmart.streaming import customers, loads, metrics, transactions
 from starmart.streaming.batches import stream_transactions
-from tests.support import HEADER, arrow_table, bag, frame, sale, tuples, write_files
+from starmart.streaming.customers import VISITS
+from starmart.streaming.metrics import DAILY_REVENUE
+from starmart.streaming.transactions import DEDUPLICATED, LATEST_TRANSACTIONS
+from tests.support import (
+    HEADER,
+    arrow_table,
+    bag,
+    frame,
+    job_name,
+    sale,
+    staged,
+    tuples,
+    write_files,
+)
 
 
 def at(minutes):
     return datetime(2024, 3, 1, 12) + timedelta(minutes=minutes)
 
 
+def date_a_year_back(path):
+    os.utime(path, (os.stat(path).st_mtime - timedelta(days=365).total_seconds(),) * 2)
+
+
+def rows_on_disk(warehouse):
+    """All rows that were ever written to the warehouse."""
+    parts = Path(warehouse.root.removeprefix("file:")).rglob("part-*.parquet")
+    return sum(pq.read_metadata(part).num_rows for part in parts)
+
+
+def start_monitor(stream, warehouse):
+    members = staged(stream.sparkSession, sale())
+    return metrics.start_load_monitor(stream, warehouse, members, members)
+
+
 @pytest.fixture
 def crash_and_restart(monkeypatch):
     """Run a query that dies right before or after publishing its batch, then run it again."""
@@ -50,21 +83,24 @@ def deliver(spark, warehouse, tmp_path, crash_and_restart):
     landing, numbers = tmp_path / "landing", count()
     landing.mkdir()
 
-    def run(start, *rows, crash=None):
-        batch = arrow_table("staged_transactions", rows)
-        pq.write_table(batch, landing / f"{next(numbers)}.parquet")
+    def run(start, *rows, crash=None, backlog=False):
+        path = landing / f"{next(numbers)}.parquet"
+        pq.write_table(arrow_table("staged_transactions", rows), path)
+        if backlog:
+            date_a_year_back(path)
         crash_and_restart(lambda: start(stream_transactions(spark, str(landing)), warehouse), crash)
 
     return run
 
 
-def test_each_file_is_ingested_once(warehouse, tmp_path, crash_and_restart):
+def test_each_file_is_ingested_once_however_old(warehouse, tmp_path, crash_and_restart):
     content = f"{HEADER}\nt1,2025-01-02,A,Male,30,Toys,1,2.00,2.00\n"
     folder = write_files(tmp_path / "landing", {"first.csv": content})
     start = partial(loads.start_feed_ingest, folder, warehouse)
     crash_and_restart(start, None)
     for crash in ("before", "after"):
         write_files(folder, {f"{crash}.csv": content})
+        date_a_year_back(f"{folder}/{crash}.csv")
         crash_and_restart(start, crash)
     for table in (STAGING, REJECTS):
         names = sorted(row.file_name for row in warehouse.table(table).collect())
@@ -104,7 +140,7 @@ def test_only_unchanged_repeats_with_an_id_are_dropped(warehouse, deliver):
     late = at(10**6)
     repeat, amended = sale(age=None, received_at=late), sale(received_at=late)
     deliver(start, repeat, amended, nameless, crash="before")
-    table = warehouse.table(transactions.DEDUPLICATED)
+    table = warehouse.table(DEDUPLICATED)
     passed = table.select("transaction_id", "age", "received_at")
     assert bag(passed) == {("t1", None, at(0)): 1, ("t1", 30, late): 1, (None, 30, at(0)): 2}
 
@@ -113,18 +149,18 @@ def test_an_older_version_never_replaces_a_newer_one(warehouse, deliver):
     start = transactions.start_latest_transactions
     deliver(start, sale(quantity=2, received_at=at(9)), sale(transaction_id="t2", quantity=None))
     deliver(start, sale(quantity=3), sale(transaction_id="t2", quantity=-1), crash="after")
-    table = warehouse.table(transactions.LATEST_TRANSACTIONS)
+    table = LATEST_TRANSACTIONS.read(warehouse.snapshot())
     versions = table.select("transaction_id", "quantity", "row_count")
     assert sorted(tuples(versions)) == [("t1", 2, 2), ("t2", -1, 2)]
 
 
 def test_late_revenue_is_counted_apart(warehouse, deliver):
     deliver(metrics.start_daily_revenue, sale(), sale(total_amount=None), crash="after")
-    so_far = tuples(warehouse.table(metrics.DAILY_REVENUE))
+    so_far = tuples(warehouse.table(DAILY_REVENUE))
     assert so_far == [(date(2024, 3, 1), "Books", 2, 10, 0, 0)]
     seventh, eighth = datetime(2024, 3, 8, 23, 59), datetime(2024, 3, 9)
     deliver(metrics.start_daily_revenue, sale(received_at=seventh), sale(received_at=eighth))
-    assert tuples(warehouse.table(metrics.DAILY_REVENUE))[0][2:] == (3, 20, 1, 10)
+    assert tuples(warehouse.table(DAILY_REVENUE))[0][2:] == (3, 20, 1, 10)
 
 
 def test_an_hour_that_spans_batches_is_monitored_once(spark, warehouse, deliver):
@@ -143,7 +179,7 @@ def test_the_second_member_is_dated_correctly_whatever_the_order(warehouse, deli
     other = sale(customer_id="B")
     deliver(start, sale(received_at=at(50)), sale(age=None, received_at=at(20)), other)
     deliver(start, sale(received_at=at(10)), sale(age=None, received_at=at(30)), crash="after")
-    assert sorted(tuples(warehouse.table(customers.CUSTOMER_STATE))) == [
+    assert sorted(tuples(customers.customer_state(warehouse.snapshot()))) == [
         ("A", 4, Decimal(40), at(50), 2, at(20)),
         ("B", 1, Decimal(10), at(0), 1, None),
     ]
@@ -153,7 +189,7 @@ def test_visits_continue_across_batches_and_a_late_row_can_join_two(warehouse, d
     def visits_after(*minutes, crash=None):
         rows = (sale(received_at=at(minute)) for minute in minutes)
         deliver(customers.start_customer_visits, *rows, crash=crash)
-        return sorted(row[1:4] for row in tuples(warehouse.table(customers.VISITS)))
+        return sorted(row[1:4] for row in tuples(warehouse.table(VISITS)))
 
     long_ago = (at(-900), at(-900), 1)
     assert visits_after(-900, 0, 30) == [long_ago, (at(0), at(30), 2)]
@@ -161,3 +197,44 @@ def test_visits_continue_across_batches_and_a_late_row_can_join_two(warehouse, d
     assert later == [long_ago, (at(0), at(60), 3), (at(90.001), at(90.001), 1)]
     assert visits_after() == later
     assert visits_after(70) == [long_ago, (at(0), at(90.001), 5)]
+
+
+@pytest.mark.parametrize(
+    ("start", "read", "rows"),
+    [
+        (loads.start_star_load, methodcaller("table", FACT), "count(*)"),
+        (transactions.start_deduplication, methodcaller("table", DEDUPLICATED), "count(*)"),
+        (transactions.start_latest_transactions, LATEST_TRANSACTIONS.read, "sum(row_count)"),
+        (metrics.start_daily_revenue, methodcaller("table", DAILY_REVENUE), "sum(on_time_rows)"),
+        (start_monitor, methodcaller("table", metrics.LOAD_MONITOR), "sum(row_count)"),
+        (customers.start_customer_state, customers.customer_state, "sum(row_count)"),
+        (customers.start_customer_visits, methodcaller("table", VISITS), "sum(row_count)"),
+    ],
+    ids=job_name,
+)
+def test_a_file_dated_a_year_back_counts_once(warehouse, deliver, start, read, rows):
+    deliver(start, sale())
+    deliver(start, sale(transaction_id="old"), backlog=True)
+    assert tuples(read(warehouse.snapshot()).selectExpr(rows)) == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "start",
+    [transactions.start_latest_transactions, customers.start_customer_state, loads.start_star_load],
+    ids=job_name,
+)
+def test_a_small_batch_writes_few_rows_to_a_large_table(spark, warehouse, tmp_path, start):
+    def take_in(numbers):
+        names = {name: F.col("id").cast("string") for name in ("transaction_id", "customer_id")}
+        rows = numbers.crossJoin(staged(spark, sale())).withColumns(names).drop("id")
+        rows.write.parquet(str(tmp_path / "landing"), mode="append")
+        start(stream_transactions(spark, str(tmp_path / "landing")), warehouse).awaitTermination()
+        return rows_on_disk(warehouse)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        before = take_in(spark.range(240_000))
+        assert take_in(spark.range(0, 480_000, 480)) - before <= 1500
+    if start is loads.start_star_load:
+        for table, size in ((FACT, 241_000), ("dim_customer", 240_500)):
+            rows = warehouse.table(table)
+            assert tuples(rows.agg(F.count_distinct(rows[0]), F.max(rows[0]))) == [(size, size)]
