@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.predicates import any_null, row_hash
+from starmart.operators.joins import hot_keys
 from starmart.sources.warehouse import Draft, Snapshot
 
 # 2^14 HyperLogLog registers take 8 KB and give a standard error of 0.8%.
@@ -22,6 +23,7 @@ _MERGE_TASKS = 64
 # With 16 bits per value and 6 of them set, about 0.4% of absent values test positive.
 _VALUES_PER_WORD = 4
 _BITS_SET_PER_VALUE = 6
+_WORDS_PER_BLOCK = 256
 
 
 def distinct_sketch(columns: Sequence[str], count_nulls: bool = False) -> Column:
@@ -72,48 +74,73 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A Bloom filter kept as a table of 64-bit words (word_no, bits), so it may be of any size.
+    """A Bloom filter kept as a table of 2 KB blocks (block_no, words), so it may be of any size.
 
-    All bits of one value lie in one word. Building is then a single aggregation and probing a
-    single join, and both are balanced, because words are chosen by hash.
+    All bits of one value lie in one word. Building and probing are then one shuffle by block each,
+    and both are balanced, because blocks are chosen by hash.
     """
 
-    words: DataFrame
-    word_count: int
+    blocks: DataFrame
+    block_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> BloomFilter:
         """The filter of a column's filled values, sized for its row count."""
-        filled = rows.select(column).where(F.isnotnull(column))
-        word_count = rows.count() // _VALUES_PER_WORD + 1
-        words = filled.groupBy(_word_no(column, word_count).alias("word_no"))
-        return cls(words.agg(F.bit_or(_mask(column)).alias("bits")), word_count)
+        block_count = rows.count() // (_VALUES_PER_WORD * _WORDS_PER_BLOCK) + 1
+        hashes = rows.where(F.isnotnull(column)).select(F.xxhash64(column).alias("hash"))
+        hashed = F.col("hash")
+        filled = F.map_from_entries(F.collect_list(F.struct("word_no", "bits")))
+        places = F.sequence(F.lit(0), F.lit(_WORDS_PER_BLOCK - 1))
+        words = F.transform(places, lambda place: F.coalesce(F.col("filled")[place], F.lit(0)))
+        blocks = (
+            _by_block(hashes, _block_no(hashed, block_count))
+            .groupBy("block_no", _word_no(hashed).alias("word_no"))
+            .agg(F.bit_or(_mask(hashed)).alias("bits"))
+            .groupBy("block_no")
+            .agg(filled.alias("filled"))
+        )
+        return cls(blocks.select("block_no", words.alias("words")), block_count)
 
     @classmethod
     def load(cls, snapshot: Snapshot, table: str) -> BloomFilter:
-        return cls(snapshot.table(table), snapshot.notes[f"{table}.word_count"])
+        return cls(snapshot.table(table), snapshot.notes[f"{table}.block_count"])
 
     def save(self, draft: Draft, table: str) -> None:
-        draft.replace(table, self.words)
-        draft.notes[f"{table}.word_count"] = self.word_count
+        draft.replace(table, self.blocks)
+        draft.notes[f"{table}.block_count"] = self.block_count
 
-    def probe(self, values: DataFrame, column: str, flag: str) -> DataFrame:
-        """Add `flag` to distinct values: false if the filter surely lacks the value, else true."""
-        located = values.withColumn("word_no", _word_no(column, self.word_count))
-        unset = _mask(column).bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
-        probed = located.join(self.words, "word_no", "left")
-        return probed.select(*values.columns, (unset == 0).alias(flag))
+    def screen(self, rows: DataFrame, column: str) -> DataFrame:
+        """Per distinct filled value its `count`, and `maybe`: false if it is surely absent."""
+        hashed = F.xxhash64(column)
+        values = _by_block(rows.select(column).dropna(), _block_no(hashed, self.block_count))
+        counts = values.groupBy("block_no", column).agg(F.sum("count").alias("count"))
+        word = F.coalesce(F.get("words", _word_no(hashed)), F.lit(0))
+        maybe = _mask(hashed).bitwiseAND(F.bitwise_not(word)) == 0
+        probed = counts.join(self.blocks, "block_no", "left")
+        return probed.select(column, "count", maybe.alias("maybe"))
 
 
-def _word_no(column: str, word_count: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(word_count))
+def _by_block(values: DataFrame, block_no: Column) -> DataFrame:
+    """One column's values with a `count`, partitioned by block. Hot ones are counted beforehand."""
+    counted = values.withColumn("count", F.lit(1).cast("bigint"))
+    if hot := hot_keys(values, values.columns):
+        is_hot = F.xxhash64(*values.columns).isin(list(hot))
+        counted = counted.where(~is_hot).union(values.where(is_hot).groupBy(values.columns).count())
+    return counted.withColumn("block_no", block_no).repartition("block_no")
 
 
-def _mask(column: str) -> Column:
-    """The value's bits in its word. A shift uses only the lowest six bits of its distance."""
-    hashed = F.xxhash64(F.lit(1), column)
+def _block_no(hashed: Column, block_count: int) -> Column:
+    return F.shiftrightunsigned(hashed, _WORDS_PER_BLOCK.bit_length()) % block_count
+
+
+def _word_no(hashed: Column) -> Column:
+    return hashed.bitwiseAND(_WORDS_PER_BLOCK - 1).cast("int")
+
+
+def _mask(hashed: Column) -> Column:
+    """The value's bits in its word."""
     positions = [
-        F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int")
+        F.shiftright(F.xxhash64(hashed), 6 * index).bitwiseAND(63).cast("int")
         for index in range(_BITS_SET_PER_VALUE)
     ]
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in positions]

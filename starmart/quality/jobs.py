@@ -188,6 +188,6 @@ def approx_loaded_screen(
     fact = read_table(spark, data_dir, "stored_fact_sales")
     with Warehouse(spark, target).change() as draft:
         BloomFilter.of(fact, "transaction_id").save(draft, LOADED_IDS)
-    staged = read_staging(spark, data_dir).dropna(subset="transaction_id")
-    ids = staged.groupBy("transaction_id").count().withColumnRenamed("count", "staged_rows")
-    return BloomFilter.load(draft, LOADED_IDS).probe(ids, "transaction_id", "maybe_stored")
+    summary = BloomFilter.load(draft, LOADED_IDS)
+    ids = summary.screen(read_staging(spark, data_dir), "transaction_id")
+    return ids.toDF("transaction_id", "staged_rows", "maybe_stored")

@@ -6,21 +6,20 @@ A basket is a set of categories, so the product dimension bounds its size whoeve
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import by_position, constant_array
 from starmart.reports.sales import sales
 from starmart.retail import CUSTOMER, DATE, PRODUCT
-from starmart.session import shuffle_partitions
 from starmart.sources.datasets import SalesStar
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, temporary_tables
 
-# FP-growth divides its work by category, so more tasks than categories would stay idle.
-_MAX_MINING_TASKS = 64
+# A block holds 64 customers per word.
+_MASK_WORDS = 32
 
 
 def same_day_pairs(star: SalesStar) -> DataFrame:
@@ -62,22 +61,65 @@ def same_day_pairs(star: SalesStar) -> DataFrame:
 def frequent_sets(
     star: SalesStar, min_share: Fraction = Fraction(1, 50), min_customers: int = 5
 ) -> DataFrame:
-    """Every set of categories that enough customers have each bought in full, by FP-growth."""
-    baskets = materialize(_baskets(sales(star, PRODUCT, CUSTOMER), "customer_id"), "baskets")
-    customers = max(baskets.count(), 1)
-    needed = max(ceil(min_share * customers), min_customers)
-    # FP-growth needs ceil(share * rows); half a customer less keeps that clear of float error.
-    miner = FPGrowth(
-        itemsCol="categories",
-        minSupport=min((needed - 0.5) / customers, 1.0),
-        numPartitions=min(shuffle_partitions(baskets.sparkSession), _MAX_MINING_TASKS),
-    )
-    found = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
+    """Every set of categories that enough customers have each bought in full.
+
+    Sets grow by one category at a time, and only frequent ones grow further. They are counted in
+    blocks of customers, where each category is a bit mask of its buyers and a set is the
+    intersection of its masks. Only the counts are shuffled.
+    """
+    with temporary_tables(star.fact.sparkSession) as keep:
+        baskets = _baskets(sales(star, PRODUCT, CUSTOMER), "customer_id")
+        numbered = baskets.withColumn("number", F.monotonically_increasing_id())
+        baskets = materialize(numbered, "baskets")
+        customers = baskets.count()
+        needed = max(ceil(min_share * customers), min_customers)
+        buyers = F.expr(" + ".join(f"bit_count(buyers[{word}])" for word in range(_MASK_WORDS)))
+
+        sets = materialize(_buyer_masks(baskets), "masks").select(
+            F.array().cast("array<string>").alias("categories"),
+            by_position("-1L", _MASK_WORDS).alias("buyers"),
+            "masks",
+        )
+        levels: list[DataFrame] = []
+        while not levels or not levels[-1].isEmpty():
+            grown = _with_one_more(sets)
+            counts = grown.groupBy("categories").agg(F.sum(buyers).alias("customers"))
+            levels.append(materialize(counts.where(F.col("customers") >= needed), "sets"))
+            sets = grown.join(levels[-1], "categories", "semi")
+        found = keep(reduce(DataFrame.union, levels), "sets")
     return found.select(
-        F.sort_array("items").alias("categories"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("customers"),
-        (F.col("freq") / customers).alias("support"),
+        "categories",
+        F.size("categories").alias("set_size"),
+        "customers",
+        (F.col("customers") / max(customers, 1)).alias("support"),
+    )
+
+
+def _buyer_masks(baskets: DataFrame) -> DataFrame:
+    """Per block of numbered baskets, the `masks` (category, bits) of the categories in it."""
+    word, bit = f"number div 64 % {_MASK_WORDS}", "shiftleft(1L, int(number % 64))"
+    bits = by_position(f"bit_or(if({word} = {{}}, {bit}, 0))", _MASK_WORDS)
+    block = F.expr(f"number div {64 * _MASK_WORDS}")
+    return (
+        baskets.select(block.alias("block"), "number", F.explode("categories").alias("category"))
+        .groupBy("block", "category")
+        .agg(bits.alias("bits"))
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("category", "bits")).alias("masks"))
+    )
+
+
+def _with_one_more(sets: DataFrame) -> DataFrame:
+    """Each set of a block with each category that sorts after all of its own."""
+    last = F.try_element_at("categories", F.lit(-1))
+    return (
+        sets.select("*", F.inline("masks"))
+        .where(last.isNull() | (F.col("category") > last))
+        .select(
+            F.concat("categories", F.array("category")).alias("categories"),
+            by_position("buyers[{0}] & bits[{0}]", _MASK_WORDS).alias("buyers"),
+            "masks",
+        )
     )
 
 

@@ -3,15 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.facts import resolve_facts
 from starmart.operators.keys import with_identity
+from starmart.operators.sketches import BloomFilter
+from starmart.plans.merge import compare_versions
 from starmart.quality import jobs as quality
 from starmart.reports import jobs as reports
-from starmart.retail import WIDE_LAYOUT, WIDE_STAR
+from starmart.retail import MEASURES, WIDE_LAYOUT, WIDE_STAR
 from starmart.session import session_settings
 from starmart.sources.datasets import read_staging, read_star, read_table
 from starmart.sources.positional_csv import check_lines, rejected_lines
+from starmart.sources.scratch import materialize
+from starmart.sources.warehouse import SOURCE_FILE
 
 # The JVM does not compile a method with more bytecode than this.
 _LARGEST_COMPILED_METHOD = 8000
@@ -63,3 +68,24 @@ def test_a_line_is_split_once_and_in_compiled_code(spark, sample_dir, plan_of):
         assert plan_of(rejects).count("regexp_extract_all") == 1
         (size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rejects, "codegen"))
     assert int(size) < _LARGEST_COMPILED_METHOD
+
+
+def shuffles(plan):
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_versions_meet_the_stored_fact_in_one_shuffle(spark, sample_dir, plan_of):
+    stored = read_star(spark, sample_dir).fact.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    compared = compare_versions(stored, read_staging(spark, sample_dir), "transaction_id", MEASURES)
+    assert shuffles(plan_of(compared, "simple")) == ["transaction_id"]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_ids_are_counted_and_screened_in_one_shuffle(spark, plan_of):
+    ids = spark.range(50_000)
+    built = BloomFilter.of(ids, "id")
+    assert shuffles(plan_of(built.blocks, "simple")) == ["block_no"]
+    stored = BloomFilter(materialize(built.blocks, "blocks"), built.block_count)
+    assert shuffles(plan_of(stored.screen(ids, "id"), "simple")) == ["block_no", "block_no"]
+    assert stored.blocks.count() == 49
