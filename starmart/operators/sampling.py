@@ -7,13 +7,12 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize
 
-_MIN_BUCKETS = 256
-_ROWS_PER_BUCKET = 10_000_000
+# Buckets are the hash's leading bits, so their number has no effect on which rows are drawn.
+_BUCKET_BITS = 12
 
 
 def preview(rows: DataFrame, size: int, order_by: Sequence[str] = ()) -> DataFrame:
@@ -21,13 +20,6 @@ def preview(rows: DataFrame, size: int, order_by: Sequence[str] = ()) -> DataFra
     return (rows.orderBy(*order_by) if order_by else rows).limit(size)
 
 
-def first_rows(rows: DataFrame, size: int) -> DataFrame:
-    """Any `size` rows as a constant table. Inside a larger plan, `limit` would open every file."""
-    documents = ",".join(text for (text,) in rows.select(F.to_json(F.struct("*"))).take(size))
-    constant = F.from_json(F.lit(f"[{documents}]"), ArrayType(rows.schema))
-    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(constant))
-
-
 def stratified_sample(
     rows: DataFrame, stratum: str, key: str, fraction: Fraction, seed: int = 0
 ) -> DataFrame:
@@ -37,9 +29,8 @@ def stratified_sample(
     how the input is ordered or split. No stratum is sorted as a whole: a histogram over hash
     buckets tells which buckets the sample reaches, and only their rows are shuffled and ranked.
     """
-    buckets = max(_MIN_BUCKETS, rows.count() // _ROWS_PER_BUCKET)
     draw = F.xxhash64(F.lit(seed), key)
-    drawn = rows.withColumn("_bucket", F.pmod(draw, F.lit(buckets)))
+    drawn = rows.withColumn("_bucket", F.shiftright(draw, 64 - _BUCKET_BITS))
 
     whole = Window.partitionBy(stratum)
     earlier_rows = F.sum("count").over(whole.orderBy("_bucket")) - F.col("count")

@@ -105,7 +105,7 @@ def growth_by_month(star: SalesStar) -> DataFrame:
 
 def trailing_sums(star: SalesStar, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Per category and listed day, its revenue and that of the last n calendar days."""
-    days = materialize(daily_category_sales(star), "days")
+    days = materialize(daily_category_sales(star).drop("fact_count", "units"), "days")
     calendar = star.dates.agg(F.collect_set("full_date")).scalar()
     categories = days.select("product_category").distinct()
     all_days = categories.withColumn("full_date", F.explode(calendar))

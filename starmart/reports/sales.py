@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import total
 from starmart.operators.facts import join_dimensions
-from starmart.operators.joins import fits_broadcast
-from starmart.operators.sampling import first_rows, preview
+from starmart.operators.sampling import preview
 from starmart.retail import CUSTOMER, DATE, MEASURES
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
@@ -31,15 +30,12 @@ def flatten(star: SalesStar, how: str = "inner") -> DataFrame:
 def preview_flat(star: SalesStar, size: int) -> DataFrame:
     """Any `size` rows of `flatten`, or all if there are fewer.
 
-    Broadcast joins stop at the limit by themselves, but a shuffle join would first move the whole
-    fact. In that case the first facts are tried alone, and all only if too few of those match.
+    A shuffle join would move the whole fact before it reaches the limit. A few facts are therefore
+    tried alone, and all only if too few of those match.
     """
-    if not all(map(fits_broadcast, star.dimensions.values())):
-        few = first_rows(star.fact, size * _FACTS_TRIED_PER_ROW)
-        shown = materialize(preview(flatten(replace(star, fact=few)), size), "preview")
-        if shown.count() == size:
-            return shown
-    return preview(flatten(star), size)
+    few = materialize(preview(star.fact, size * _FACTS_TRIED_PER_ROW), "facts")
+    shown = materialize(preview(flatten(replace(star, fact=few)), size), "preview")
+    return shown if shown.count() == size else preview(flatten(star), size)
 
 
 def labelled(star: SalesStar, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
