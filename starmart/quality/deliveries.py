@@ -22,17 +22,19 @@ _DELAY_FRACTIONS = {
 
 
 def column_orders(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Per file that is not blank, whether its header is 'in_order', 'reordered' or 'absent'.
+    """Per file that is not blank, its header: 'in_order', 'reordered', 'incomplete' or 'absent'.
 
     A positional load ignores headers, so a file with two columns of the same type swapped would
-    load without a single reject. `misplaced` names the columns that it would fill wrongly.
+    load without a single reject. `misplaced` names the columns whose header stands in another
+    place, also where some names are missing.
     """
     records = lines.withColumnsRenamed({"line_no": "record_no", "line_text": "record_text"})
     dialect = Dialect(layout.separator, layout.quote, skip_spaces=True)
     headers = file_headers(records, layout, dialect)
     moved = F.filter(F.lit(layout.columns), lambda _, index: F.get("positions", index) != index)
     header = (
-        F.when(F.isnull("positions"), "absent")
+        F.when(F.forall("positions", F.isnull), "absent")
+        .when(F.exists("positions", F.isnull), "incomplete")
         .when(F.size(moved) > 0, "reordered")
         .otherwise("in_order")
     )

@@ -110,10 +110,9 @@ WITH first_lines AS (
     FROM (SELECT *, {csv_fields_sql("line", skip_spaces=True)} AS names FROM first_lines)
 )
 SELECT file_name,
-    CASE WHEN count(found) < 9 THEN 'absent' WHEN bool_and(found = expected) THEN 'in_order'
-        ELSE 'reordered' END AS header,
-    if(header = 'reordered', string_agg(name, ',' ORDER BY expected) FILTER (found <> expected), '')
-        AS misplaced
+    CASE WHEN count(found) = 0 THEN 'absent' WHEN count(found) < 9 THEN 'incomplete'
+        WHEN bool_and(found = expected) THEN 'in_order' ELSE 'reordered' END AS header,
+    coalesce(string_agg(name, ',' ORDER BY expected) FILTER (found <> expected), '') AS misplaced
 FROM fields GROUP BY file_name"""
 
 ARRIVAL_DELAYS = f"""
