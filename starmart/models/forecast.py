@@ -1,30 +1,30 @@
-"""Daily revenue per category as the product of a level, a weekday factor and a season factor."""
+"""Daily revenue per category: the sales expected of the whole chain times the category's yield."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import money
+from starmart.models.trade_pace import expected_sales
 from starmart.reports.sales import daily_category_sales
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
 
-_YEAR = 365
+_YIELD_HALF_LIFE_DAYS = 365
 
-# A past year with fewer trading days would have a level that is itself seasonal.
-_MIN_DAYS_PER_YEAR = 240
-
-# A day counts for at most this many times a busy day, so a mistyped total cannot set the level.
-_MAX_BUSY_DAYS = 10
+# A day with this many times a busy day's revenue has half the weight, and one far beyond has next
+# to none, so that a mistyped total cannot set the level.
+_DOUBTFUL_BUSY_DAYS = 30
 _BUSY_PERCENTILE = 0.9
 
 
 def backtest_forecast(star: SalesStar, horizon: int = 28) -> DataFrame:
     """Forecast the last `horizon` days from the days before them, beside the actual revenue."""
-    days = materialize(daily_category_sales(star), "days")
+    days = materialize(daily_category_sales(star).drop("units"), "days")
     last = days.agg(F.max("full_date")).first()[0] or date.today()
     forecasts = forecast_revenue(days, last - timedelta(horizon), horizon)
     actual = money("revenue").alias("actual_revenue")
@@ -35,79 +35,33 @@ def backtest_forecast(star: SalesStar, horizon: int = 28) -> DataFrame:
 def forecast_revenue(days: DataFrame, origin: date, horizon: int) -> DataFrame:
     """Per category, the forecast for the `horizon` days after `origin`, using no later day.
 
-    `days` is the result of `daily_category_sales`. Levels come from each category's last year. The
-    factors are learned from the fact counts of all categories together, which are far less noisy
-    than any one category's revenue.
+    `days` is the result of `daily_category_sales`. The course of trade is learned from the fact
+    counts of all categories together, which are far less noisy than any one category's revenue.
+    Only one row of totals per trading day is collected.
     """
-    spark, today = days.sparkSession, F.lit(origin.isoformat()).cast("date")
-    history = days.withColumn("age", F.datediff(today, "full_date")).where("age >= 0")
-    oldest = history.agg(F.max("age")).first()[0] or 0
-
-    trade = materialize(_overall_trade(history, _calendar(spark, today, -oldest, 0)), "trade")
-    factors = _day_factors(trade, _calendar(spark, today, 1, horizon), horizon)
-    coming_days = factors.agg(F.collect_list(F.struct("full_date", "factor"))).scalar()
-    daily = _levels(history, min(oldest + 1, _YEAR)).select("*", F.inline(coming_days))
-    forecast = F.greatest(F.col("level") * F.col("factor"), F.lit(0.0))
-    return daily.select("product_category", "full_date", forecast.alias("forecast"))
-
-
-def _levels(history: DataFrame, span: int) -> DataFrame:
-    """Per category, the mean daily revenue of the last `span` days."""
-    revenue = F.col("revenue").cast("double")
-    busy_day = F.percentile(F.abs(revenue), _BUSY_PERCENTILE)
-    cap = busy_day.over(Window.partitionBy("product_category")) * _MAX_BUSY_DAYS
-    counted = F.when(F.col("age") < span, F.greatest(F.least(revenue, cap), -cap)).otherwise(0)
-    categories = history.withColumn("counted", counted).groupBy("product_category")
-    return categories.agg((F.sum("counted") / span).alias("level"))
-
-
-def _overall_trade(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per day of the calendar, the facts of all categories and the usual number for its weekday."""
-    facts = history.groupBy("full_date").agg(F.sum("fact_count").alias("facts"))
-    days = calendar.join(facts, "full_date", "left").fillna(0, "facts")
-    return days.withColumn("usual", F.avg("facts").over(Window.partitionBy("weekday")))
-
-
-def _day_factors(trade: DataFrame, coming: DataFrame, horizon: int) -> DataFrame:
-    """Per coming day, its expected trade relative to the mean day of the last year.
-
-    The season factor is what the same dates did in earlier years relative to the year before them,
-    so it carries the trend too. A date's own factor, which catches holidays, is averaged with that
-    of the whole period. Without two years of history the latest days stand in.
-    """
-    pace = F.try_divide(F.sum("facts"), F.sum("usual"))
-    year_before = (
-        trade.groupBy((F.col("years_back") - 1).alias("years_back"))
-        .agg(pace.alias("pace"), F.count_if(F.col("facts") > 0).alias("trading_days"))
-        .where(F.col("trading_days") >= _MIN_DAYS_PER_YEAR)
-    )
-    same_dates = (
-        trade.join(year_before, "years_back")
-        .withColumn("full_date", F.add_months("full_date", 12 * (F.col("years_back") + 1)))
-        .join(coming, "full_date", "semi")
+    history = _weigh_days(days.where(F.col("full_date") <= F.lit(origin.isoformat()).cast("date")))
+    trade = sorted(history.groupBy(F.unix_date("full_date")).sum("fact_count", "revenue").collect())
+    coming = np.datetime64(origin) + np.arange(1, horizon + 1)
+    numbers, sales, revenue = np.array(trade or [(coming.astype(int)[0] - 1, 1, 0)]).T
+    expected = expected_sales(numbers.astype(int).astype("M8[D]"), sales, revenue, coming)
+
+    # A category's yield is its revenue per sale of the chain, with recent days counting more.
+    shares = expected / (sales @ 0.5 ** ((numbers[-1] - numbers) / _YIELD_HALF_LIFE_DAYS))
+    recency = F.pow(0.5, (int(numbers[-1]) - F.unix_date("full_date")) / _YIELD_HALF_LIFE_DAYS)
+    categories = history.groupBy("product_category").agg(
+        F.greatest(F.sum(F.col("revenue") * recency), F.lit(0.0)).alias("revenue")
     )
-    lift = F.try_divide(F.sum("facts"), F.sum(F.col("usual") * F.col("pace")))
-    period = same_dates.agg(lift).scalar()
-    latest, last_year = (trade.where(trade.age < span).agg(pace) for span in (horizon, _YEAR))
-    season = F.coalesce(
-        (F.coalesce("own_lift", period) + period) / 2,
-        F.try_divide(latest.scalar(), last_year.scalar()),
-        F.lit(1.0),
-    )
-    weekday = F.coalesce(F.try_divide("usual", trade.agg(F.avg("facts")).scalar()), F.lit(1.0))
-    return (
-        coming.join(trade.select("weekday", "usual").distinct(), "weekday", "left")
-        .join(same_dates.groupBy("full_date").agg(lift.alias("own_lift")), "full_date", "left")
-        .select("full_date", (season * weekday).alias("factor"))
+    ahead = categories.select("*", F.posexplode(F.lit(shares.tolist())).alias("days", "share"))
+    return ahead.select(
+        "product_category",
+        F.date_add(F.lit(str(coming[0])).cast("date"), "days").alias("full_date"),
+        (F.col("revenue") * F.col("share")).alias("forecast"),
     )
 
 
-def _calendar(spark: SparkSession, today: Column, first: int, last: int) -> DataFrame:
-    """The days from `first` to `last` days after today, with their weekday and age."""
-    day = F.date_add(today, F.col("id").cast("int"))
-    return spark.range(first, last + 1, numPartitions=1).select(
-        day.alias("full_date"),
-        F.weekday(day).alias("weekday"),
-        (-F.col("id")).alias("age"),
-        F.floor(F.months_between(today, day) / 12).cast("int").alias("years_back"),
-    )
+def _weigh_days(history: DataFrame) -> DataFrame:
+    """Weight each day's revenue by how plausible it is for its category."""
+    revenue = F.col("revenue").cast("double")
+    busy_day = F.percentile(F.nullif(F.abs(revenue), F.lit(0)), _BUSY_PERCENTILE)
+    doubt = revenue / (busy_day.over(Window.partitionBy("product_category")) * _DOUBTFUL_BUSY_DAYS)
+    return history.withColumn("revenue", F.coalesce(revenue / (1 + doubt**2), F.lit(0.0)))

@@ -1,69 +1,112 @@
-"""The chance that a customer buys again soon."""
+"""The chance that a customer buys again soon.
+
+Each customer buys at a rate of their own and may leave for good after any purchase day; rates vary
+by a gamma and chances of leaving by a beta distribution (Batislam, Denizel and Filiztekin,
+"Empirical validation and comparison of models for customer base analysis", 2007). The model is
+fitted to all purchases up to the cutoff, so it needs no earlier period as long as the horizon.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from math import lgamma
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import log_band
+from starmart.operators.joins import lookup
 from starmart.reports.sales import customer_days
 from starmart.sources.datasets import SalesStar
 from starmart.sources.scratch import materialize
 
+_HISTORY = ("repeats", "recency", "tenure")
+_BANDS_PER_E_FOLD = 5
 _YEAR = 365
-_REGULARISATION = 0.01
+
+# The rates' shape and scale in days, and the weights of leaving and staying, before any evidence.
+_PRIOR = np.array([1.0, 60.0, 1.0, 10.0])
+_NEWTON_STEPS = 50
 
 
 def predict_returns(star: SalesStar, horizon: int = 90) -> DataFrame:
     """Per customer known at the cutoff, `horizon` days before the last sale: will they return?
 
-    A logistic regression learns from two earlier cutoffs whose outcome was known by then: one
-    horizon earlier for the current behaviour, and one year earlier for the season. `returned` is
-    the outcome, which the model never sees.
+    `returned` is the outcome, which the model never sees.
     """
     days = materialize(customer_days(star).select("customer_id", "full_date"), "days")
-    cutoff = F.date_sub(days.agg(F.max("full_date")).scalar(), horizon)
-    earlier_cutoffs = sorted({-horizon, -max(_YEAR, horizon)})
     customers = (
-        days.withColumn("day", F.datediff("full_date", cutoff))
+        lookup(days, materialize(_clock(days, horizon), "clock"), ["full_date"], "left")
         .groupBy("customer_id")
         .agg(
-            _as_of(0, horizon).alias("now"),
-            F.array(*(_as_of(day, horizon) for day in earlier_cutoffs)).alias("earlier"),
+            (F.count("age") - 1).alias("repeats"),
+            F.min("age").alias("recency_days"),
+            F.min("trade_since").alias("recency"),
+            F.max("trade_since").alias("tenure"),
+            F.bool_or(F.isnull("age")).alias("returned"),
         )
     )
-    customers = materialize(customers, "customers")
-    examples = customers.select(F.inline("earlier")).dropna(subset="recency_days")
-    current = customers.select("customer_id", "now.*").dropna(subset="recency_days")
-    probability = _learn_probability(examples).alias("probability")
-    return current.select("customer_id", "recency_days", "returned", probability)
-
-
-def _as_of(cutoff: int, horizon: int) -> Column:
-    """Aggregate: what a customer's purchase days up to `cutoff` show, and what followed."""
-    age = F.when(F.col("day") <= cutoff, cutoff - F.col("day"))
-    recency, tenure, visits = F.min(age), F.max(age), F.count(age)
-    usual_gaps_missed = recency * visits / (tenure - recency + horizon / 3)
-    recent_visits = [F.count_if(age < span) for span in (horizon, _YEAR)]
-    signals = [recency, tenure, visits, usual_gaps_missed, *recent_visits]
-    return F.struct(
-        recency.alias("recency_days"),
-        F.bool_or(F.col("day").between(cutoff + 1, cutoff + horizon)).alias("returned"),
-        F.array(*map(F.log1p, signals)).alias("signals"),
-    )
+    customers = materialize(customers.dropna(subset="recency_days"), "customers")
+    probability = _chance_of_return(_fit(customers), horizon).alias("probability")
+    return customers.select("customer_id", "recency_days", "returned", probability)
 
 
-def _learn_probability(examples: DataFrame) -> Column:
-    """The fitted model as an expression over `signals`.
+def _clock(days: DataFrame, horizon: int) -> DataFrame:
+    """Per trading day up to the cutoff: its age, and the trade since in mean days of the last year.
 
-    A history too short to show both outcomes gives their smoothed rate, falling with recency.
+    Staying away during a busy season then says more than doing so in a quiet one.
     """
-    size, returned = examples.agg(F.count("*"), F.count_if("returned")).first()
-    if returned in (0, size):
-        return (returned + 1) / (size + 2) / (1 + F.col("recency_days") / (10 * _YEAR))
-    label = examples.returned.cast("double").alias("label")
-    training = examples.select(array_to_vector("signals").alias("features"), label)
-    model = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(training)
-    terms = (F.col("signals")[at] * float(weight) for at, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    calendar = materialize(days.groupBy("full_date").count(), "calendar")
+    age = F.datediff(calendar.agg(F.max("full_date")).scalar(), "full_date") - horizon
+    earlier = calendar.withColumn("age", age).where("age >= 0")
+    last_year = earlier.where(F.col("age") < earlier.agg(F.min("age")).scalar() + _YEAR)
+    mean_day = last_year.agg(F.sum("count") / (F.max("age") + 1)).scalar()
+    visits_since = F.sum("count").over(Window.orderBy("age")) - F.col("count")
+    return earlier.select("full_date", "age", (visits_since / mean_day).alias("trade_since"))
+
+
+def _fit(customers: DataFrame) -> list[float]:
+    """The most probable parameters, from a grid of similar histories that holds every customer."""
+    bands = (log_band(name, _BANDS_PER_E_FOLD) for name in _HISTORY)
+    cells = customers.groupBy(*bands).agg(F.count("*"), *map(F.avg, _HISTORY)).collect()
+    counts, repeats, recency, tenure = np.array(sorted(cells)).reshape(-1, 7).T[3:]
+    distinct, places = np.unique(repeats, return_inverse=True)
+
+    def log_rising(start: float) -> np.ndarray:
+        return np.array([lgamma(start + steps) - lgamma(start) for steps in distinct])[places]
+
+    def log_posterior(departures: np.ndarray) -> float:
+        shape, scale, leave, stay = _PRIOR * np.exp(departures)
+        stayed = np.log(stay + repeats) - (shape + repeats) * np.log(scale + tenure)
+        left = np.log(leave) - (shape + repeats) * np.log(scale + tenure - recency)
+        ending = np.logaddexp(stayed, left) - np.log(leave + stay + repeats)
+        before = log_rising(shape) + log_rising(stay) - log_rising(leave + stay)
+        return counts @ (shape * np.log(scale) + before + ending) - departures @ departures / 2
+
+    return (_PRIOR * np.exp(_maximise(log_posterior, len(_PRIOR)))).tolist()
+
+
+def _chance_of_return(parameters: list[float], horizon: int) -> Column:
+    shape, scale, leave, stay = parameters
+    events, exposure = shape + F.col("repeats"), scale + F.col("tenure")
+    quiet_so_far = (stay + F.col("repeats")) * F.pow(1 - F.col("recency") / exposure, events)
+    still_there = quiet_so_far / (quiet_so_far + leave)
+    return still_there * (1 - F.pow(exposure / (exposure + horizon), events))
+
+
+def _maximise(function: Callable[[np.ndarray], float], size: int) -> np.ndarray:
+    """Newton's method from 0 on finite differences, always uphill and by steps of 1 at most."""
+    nudges = 1e-3 * np.eye(size)
+
+    def slope(of: Callable, at: np.ndarray) -> np.ndarray:
+        return np.array([of(at + nudge) - of(at - nudge) for nudge in nudges]) / (2 * nudges[0, 0])
+
+    point = np.zeros(size)
+    for _ in range(_NEWTON_STEPS):
+        curvatures, axes = np.linalg.eigh(slope(lambda at: slope(function, at), point))
+        step = axes @ (axes.T @ slope(function, point) / np.maximum(abs(curvatures), 1))
+        point += step / max(np.linalg.norm(step), 1)
+        if np.linalg.norm(step) < 1e-4:
+            break
+    return point

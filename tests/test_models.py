@@ -1,6 +1,7 @@
 """The models beat plain baselines on held-out data, never see that data, and cope with odd rows."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -9,7 +10,11 @@ import pytest
 
 from starmart.functions.duckdb_sql import LABELLED_FACTS
 from starmart.models import jobs as models
+from starmart.models.forecast import backtest_forecast
+from starmart.models.repeat_purchase import predict_returns
 from starmart.reports.duckdb_sql import CUSTOMER_RFM
+from starmart.reports.sales import daily_category_sales
+from starmart.sources.datasets import read_star
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -108,6 +113,56 @@ def test_forecasts_beat_the_mean_day(spark, sample_data):
     assert error < 0.8 * baseline
 
 
+def star_between(spark, sample_data, first, last):
+    star = read_star(spark, str(sample_data / "sf0.1"))
+    return replace(star, dates=star.dates.where(f"full_date BETWEEN '{first}' AND '{last}'"))
+
+
+@pytest.mark.parametrize(
+    ("first", "last"),
+    [
+        ("2022-07-01", "2023-03-31"),
+        ("2023-08-01", "2023-12-31"),
+        ("2023-03-01", "2023-07-31"),
+        ("2023-01-01", "2023-05-31"),
+        ("2021-02-10", "2021-07-20"),
+        ("2021-05-15", "2022-03-15"),
+    ],
+)
+def test_return_probabilities_hold_on_other_periods(spark, sample_data, first, last):
+    rows = predict_returns(star_between(spark, sample_data, first, last)).collect()
+    probability, returned = column(rows, "probability"), column(rows, "returned", bool)
+    by_recency = area_under_curve(-column(rows, "recency_days"), returned)
+    assert area_under_curve(probability, returned) >= by_recency
+    assert probability.mean() == pytest.approx(returned.mean(), abs=0.1)
+
+
+@pytest.mark.parametrize(
+    ("first", "last"),
+    [("2021-01-02", "2023-10-31"), ("2023-02-01", "2023-06-12"), ("2021-06-01", "2022-12-09")],
+)
+def test_forecasts_beat_the_mean_day_on_other_periods(spark, sample_data, first, last):
+    star = star_between(spark, sample_data, first, last)
+    earlier = daily_category_sales(star).where(f"full_date <= date'{last}' - 28")
+    totals = dict(tuples(earlier.groupBy("product_category").sum("revenue")))
+    days = (date.fromisoformat(last) - date.fromisoformat(first)).days - 27
+    rows = tuples(backtest_forecast(star))
+    error = sum((float(actual) - forecast) ** 2 for _, _, actual, forecast in rows)
+    assert error < sum((actual - totals[name] / days) ** 2 for name, _, actual, _ in rows)
+
+
+def test_a_mistyped_total_and_huge_quantities_do_not_upset_the_forecast(spark, tmp_path):
+    facts = [(key, None, None, 0, key // 2, 2**62, None, Decimal(5)) for key in range(200)]
+    data_dir = write_tables(
+        tmp_path,
+        stored_dim_date=[(key, date(2024, 1, 1) + timedelta(key)) for key in range(100)],
+        stored_dim_product=[(0, "Toys")],
+        stored_fact_sales=[*facts[1:], (*facts[0][:-1], Decimal(10**9))],
+    )
+    forecasts = column(models.revenue_forecast(spark, data_dir).collect(), "forecast")
+    assert forecasts == pytest.approx([10] * 28, rel=0.03)
+
+
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(run, data_dir, sample_dir):
     histories = f"""{sales_sql("customer_id", "product_category")}
         SELECT customer_id, list(DISTINCT product_category) FILTER (days_ago >= 90) AS owned,
