@@ -39,6 +39,12 @@ STRICT_LAYOUT = Layout(
     )
 )
 
+# The byte limits of all text columns in the star that each layout feeds.
+WIDE_WIDTHS, STRICT_WIDTHS = (
+    {"weekday": 20} | {field.column: field.max_bytes for field in layout.fields if field.max_bytes}
+    for layout in (WIDE_LAYOUT, STRICT_LAYOUT)
+)
+
 TRANSACTION_COLUMNS = tuple(WIDE_LAYOUT.columns)
 MEASURES = ("quantity", "price_per_unit", "total_amount")
 

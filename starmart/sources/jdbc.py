@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from decimal import Decimal
+from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintViolation, StarmartError
+from starmart.functions.casts import empty_to_null
 from starmart.sources import files, scratch
 
-# An extra column of each written table. Its values let every reader fetch an equal share.
-SLICE_COLUMN = "load_slice"
-_SLICES = 1024
+# Longer text gets the database's type for large objects.
+_WIDEST_VARCHAR = 4000
 _WRITE_ATTEMPTS = 3
 _SETTINGS_PREFIX = "spark.starmart.jdbc."
 
@@ -72,38 +77,87 @@ class Database:
                 system.clearProperty(name)
         return database
 
-    def write(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
-        """Create or replace the table, typed after the rows or after `column_types` (DDL).
+    def write(self, rows: DataFrame, table: str, widths: Mapping[str, int] | None = None) -> None:
+        """Create or replace the table with the columns and types of the rows.
+
+        A text column is declared as wide as `widths` says, or as its longest value if that is more.
+        Empty text is stored as null, because some databases cannot tell the two apart.
 
         Each task inserts in one transaction. If its executor is lost between the commit and the
         report, the task runs again and doubles its rows; the count shows that, and the table is
         then written anew.
         """
-        sliced = rows.withColumn(SLICE_COLUMN, F.monotonically_increasing_id() % _SLICES)
+        spark, texts = rows.sparkSession, [name for name, kind in rows.dtypes if kind == "string"]
+        sizes = (F.greatest(F.max(F.octet_length(name)), F.lit(1)) for name in texts)
+        expected, *longest = rows.agg(F.count("*"), *sizes).first()
+        declared = [
+            f"`{name}` VARCHAR({max(size, (widths or {}).get(name, 0))})"
+            for name, size in zip(texts, longest)
+            if size <= _WIDEST_VARCHAR
+        ]
         options = dict(self.properties, numPartitions=self.connections, batchsize=self.batch_size)
-        if column_types:
-            options["createTableColumnTypes"] = column_types
-        expected = rows.count()
+        if declared:
+            options["createTableColumnTypes"] = ", ".join(declared)
+
+        # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
+        is_derby = self.url.startswith("jdbc:derby:")
+        nulled = rows.withColumns({name: empty_to_null(rows[name]) for name in texts})
+        writer = (rows.fillna("") if is_derby else nulled).write.options(**options)
         for _ in range(_WRITE_ATTEMPTS):
-            sliced.write.options(**options).jdbc(self.url, table, mode="overwrite")
-            if self.row_count(rows.sparkSession, table) == expected:
-                return
-        raise ConstraintViolation(f"{table} does not hold the {expected} rows written to it")
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a table that `write` made."""
-        return self.read_ranges(spark, table, SLICE_COLUMN, 0, _SLICES).drop(SLICE_COLUMN)
-
-    def read_ranges(
-        self, spark: SparkSession, table: str, column: str, low: int, high: int
-    ) -> DataFrame:
-        """Read any table whole, dividing the range of a numeric column among the connections."""
+            writer.jdbc(self.url, table, mode="overwrite")
+            if self.row_count(spark, table) == expected:
+                break
+        else:
+            raise ConstraintViolation(f"{table} does not hold the {expected} rows written to it")
+        for column in (self.quoted(spark, name) for name in texts if is_derby):
+            self.execute(spark, f"ALTER TABLE {table} ALTER COLUMN {column} NULL")
+            self.execute(spark, f"UPDATE {table} SET {column} = NULL WHERE LENGTH({column}) = 0")
+
+    def split_points(self, rows: DataFrame, column: str) -> list:
+        """Values of a numeric column that divide the rows about evenly among the connections."""
+        shares = [part / self.connections for part in range(self.connections)]
+        return sorted(set((rows.agg(F.percentile_approx(column, shares)).first()[0] or [])[1:]))
+
+    def read(self, spark: SparkSession, table: str, column: str, points: Sequence) -> DataFrame:
+        """Read a whole table, with one connection for each range of `column` between the points."""
+        name = self.quoted(spark, column)
+        ranges = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(points)]
+        if points:
+            ranges += [f"{name} < {points[0]} OR {name} IS NULL", f"{name} >= {points[-1]}"]
         properties = {**self.properties, "fetchsize": str(self.batch_size)}
-        return spark.read.jdbc(
-            self.url, table, column, low, high, self.connections, properties=properties
-        )
+        return spark.read.jdbc(self.url, table, predicates=ranges or None, properties=properties)
 
     def row_count(self, spark: SparkSession, table: str) -> int:
         """The table's rows, as counted by the database."""
-        query = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
-        return int(spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0])
+        return int(self._compute(spark, "COUNT(*)", table))
+
+    def total(self, spark: SparkSession, table: str, column: str) -> Decimal:
+        """The sum of a money column, as added up by the database."""
+        amount = f"CAST({self.quoted(spark, column)} AS DECIMAL(31, 2))"
+        return self._compute(spark, f"SUM({amount})", table) or Decimal(0)
+
+    def drop(self, spark: SparkSession, table: str) -> None:
+        """Drop the table, if there is one to read."""
+        try:
+            spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        except (AnalysisException, Py4JJavaError):
+            return
+        self.execute(spark, f"DROP TABLE {table}")
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one SQL statement that returns no rows."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            connection.createStatement().executeUpdate(statement)
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """A column's name as SQL for this database."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
+    def _compute(self, spark: SparkSession, aggregate: str, table: str):
+        query = f"(SELECT {aggregate} AS figure FROM {table}) computed"
+        return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0]

@@ -5,18 +5,21 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import functions as F
 
 from starmart.errors import ConcurrentChange, StarmartError, TableExists, TableNotFound
-from starmart.operators.versions import append_unseen, upsert
+from starmart.operators.change_log import ChangeLog
+from starmart.operators.versions import append_unseen
+from starmart.plans.database import database_star_publish
 from starmart.plans.exports import database_roundtrip, warehouse_catalog
 from starmart.retail import STAGING, WIDE_LAYOUT
 from starmart.sources import scratch
 from starmart.sources.csv_folder import read_csv, write_csv
 from starmart.sources.jdbc import Database
 from starmart.sources.warehouse import Warehouse
-from tests.support import bag, sale, staged, tuples
+from tests.support import bag, sale, staged, tuples, write_tables
 
 
 def test_tables_are_created_filled_by_name_and_dropped(spark, warehouse):
@@ -76,14 +79,28 @@ def test_the_later_of_two_writers_is_refused(spark, warehouse):
     assert warehouse.tables() == ["quick"]
 
 
-def test_an_upsert_rewrites_only_files_with_a_changed_key(spark, warehouse):
+def test_only_files_with_an_affected_row_are_taken_out(spark, warehouse):
     with warehouse.change() as draft:
-        draft.replace("stock", spark.range(40, numPartitions=4).withColumn("units", F.lit(1)))
-        before = set(draft.table("stock").inputFiles())
-        upsert(draft, "stock", spark.range(38, 42).withColumn("units", F.lit(5)), ["id"])
+        draft.replace("stock", spark.range(40, numPartitions=4))
+        draft.append("stock", spark.range(40, 80, numPartitions=4))
+        before, whole_folder = set(draft.table("stock").inputFiles()), draft.paths("stock")[1]
+        taken = draft.take_out("stock", draft.with_source_file("stock").where("id = 38"))
     stock = warehouse.table("stock")
-    assert sorted(tuples(stock)) == [(key, 1 if key < 38 else 5) for key in range(42)]
-    assert len(before & set(stock.inputFiles())) == 3
+    assert sorted(tuples(taken)) == [(key,) for key in range(30, 40)]
+    assert (stock.count(), len(before & set(stock.inputFiles()))) == (70, 7)
+    assert (draft.paths("stock")[0], len(draft.paths("stock"))) == (whole_folder, 4)
+
+
+def test_a_change_log_merges_its_small_folders_and_leaves_the_large_one(spark, warehouse):
+    log = ChangeLog("stock", ("id",))
+    with warehouse.change() as draft:
+        log.upsert(draft, spark.range(1000).withColumn("units", F.lit(99)))
+        (large,) = draft.paths("stock")
+        for units in range(9, 0, -1):
+            log.upsert(draft, spark.range(998, 1002).withColumn("units", F.lit(units)))
+    current = sorted(tuples(log.read(warehouse.snapshot())))
+    assert current == [(key, 99 if key < 998 else 1) for key in range(1002)]
+    assert (draft.paths("stock")[0], len(draft.paths("stock"))) == (large, 4)
 
 
 def test_unseen_rows_are_appended_with_their_repeats_but_only_once(spark, warehouse):
@@ -99,10 +116,11 @@ def test_only_the_intermediate_tables_of_a_block_are_removed(spark):
         return Path(table.inputFiles()[0].removeprefix("file://")).exists()
 
     outer = scratch.materialize(spark.range(1), "outer")
-    with scratch.temporary_tables(spark):
+    with scratch.temporary_tables(spark) as keep:
         inner = scratch.materialize(outer, "inner")
+        result = keep(inner, "result")
         assert spark.conf.get("spark.checkpoint.dir") in inner.inputFiles()[0]
-    assert (is_stored(outer), is_stored(inner)) == (True, False)
+    assert (is_stored(outer), is_stored(inner), is_stored(result)) == (True, False, True)
 
 
 def test_only_a_local_session_may_go_without_a_shared_folder():
@@ -139,7 +157,31 @@ def test_a_second_database_write_replaces_the_first(spark, awkward_dir):
     database = Database.embedded(spark)
     first, second = (bag(database_roundtrip(spark, awkward_dir, database)) for _ in range(2))
     assert first == second
-    assert database.read(spark, STAGING).rdd.getNumPartitions() == database.connections
+    table = database.read(spark, STAGING, "quantity", [0, 1, 2])
+    assert (bag(table), table.rdd.getNumPartitions()) == (first, 4)
+    declared = f"""(SELECT columnname, CAST(columndatatype AS VARCHAR(30)) kind FROM sys.syscolumns
+        JOIN sys.systables ON referenceid = tableid WHERE tablename = '{STAGING.upper()}') types"""
+    types = dict(tuples(spark.read.jdbc(database.url, declared)))
+    assert sorted(types) == sorted(WIDE_LAYOUT.columns)
+    assert (types["product_category"], types["customer_id"]) == ("VARCHAR(100)", "VARCHAR(51)")
+
+
+def test_the_database_itself_guards_the_keys_of_a_published_star(spark, tmp_path, warehouse):
+    data_dir = write_tables(
+        tmp_path / "data",
+        stored_dim_customer=[(1, "A", ""), (2, "B", "x" * 11)],
+        stored_fact_sales=[(1, "t1", 1), (2, "t2", 2), (3, "", None), (4, "x" * 51, 1)],
+    )
+    database = Database.embedded(spark)
+    for _ in range(2):
+        facts = database_star_publish(spark, data_dir, database, warehouse.root)
+        shown = facts.select("sales_key", "transaction_id", "customer_id", "gender")
+        assert sorted(tuples(shown)) == [(1, "t1", "A", None), (3, None, None, None)]
+    withheld = warehouse.table("fact_sales_withheld").select("sales_key", "problem")
+    assert sorted(tuples(withheld)) == [(2, "fk_customer"), (4, "too_long")]
+    for key in ("sales_key", "customer_key", "product_key", "date_key"):
+        with pytest.raises(Py4JJavaError, match="(primary|foreign) key"):
+            database.execute(spark, f'UPDATE fact_sales SET "{key}" = 9')
 
 
 def test_rows_doubled_by_a_rerun_task_make_the_database_write_start_over(spark, monkeypatch):
