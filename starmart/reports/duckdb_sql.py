@@ -1,6 +1,6 @@
 """What the reports return, restated in DuckDB SQL. The tests compare the two."""
 
-from starmart.functions.duckdb_sql import LABELLED_FACTS
+from starmart.functions.duckdb_sql import DATED_STAGING, LABELLED_FACTS, LATEST_FIRST
 
 _BY_DAY_AND_CATEGORY = f"""{LABELLED_FACTS},
 sales AS (SELECT * FROM facts WHERE full_date IS NOT NULL AND product_category IS NOT NULL)"""
@@ -185,3 +185,37 @@ holders(customer_id, n, categories) AS (
 )
 SELECT categories, len(categories)::INT AS set_size, count(*) AS customers, customers / n AS support
 FROM holders WHERE len(categories) > 0 GROUP BY categories, n"""
+
+RETURNS_WITH_PURCHASES = f"""
+WITH {LABELLED_FACTS}
+SELECT r.sales_key, r.customer_id, r.product_category, r.full_date AS return_date, r.total_amount,
+    p.sales_key AS purchase_key, (r.full_date - p.full_date)::INT AS days_since,
+    (r.price_per_unit - p.price_per_unit)::DECIMAL(12,2) AS price_difference
+FROM facts r LEFT JOIN (FROM facts WHERE quantity > 0) p ON p.customer_id = r.customer_id
+    AND p.product_category = r.product_category AND p.full_date <= r.full_date
+WHERE r.quantity < 0
+QUALIFY row_number() OVER (
+    PARTITION BY r.sales_key ORDER BY p.full_date DESC, p.sales_key DESC) = 1"""
+
+REVENUE_RESTATEMENTS = f"""
+WITH {DATED_STAGING},
+received AS (
+    SELECT *, date_trunc('month', received_at)::DATE AS arrival,
+        date_trunc('month', full_date)::DATE AS sales_month
+    FROM dated WHERE transaction_id IS NOT NULL
+),
+closes AS (SELECT DISTINCT arrival AS close_month FROM received),
+standing AS (
+    FROM received JOIN closes ON arrival <= close_month
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, close_month ORDER BY {LATEST_FIRST}) = 1
+),
+known AS (
+    SELECT sales_month, close_month, count(transaction_id) AS transactions,
+        coalesce(sum(total_amount), 0) AS revenue
+    FROM (SELECT DISTINCT sales_month FROM received WHERE sales_month IS NOT NULL)
+    CROSS JOIN closes LEFT JOIN standing USING (sales_month, close_month) GROUP BY ALL
+)
+SELECT *, transactions - lag(transactions, 1, 0) OVER months AS transactions_change,
+    revenue - lag(revenue, 1, 0) OVER months AS revenue_change
+FROM known WINDOW months AS (PARTITION BY sales_month ORDER BY close_month)
+QUALIFY transactions_change <> 0 OR revenue_change <> 0"""

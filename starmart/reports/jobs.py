@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.reports import baskets, customers, revenue
-from starmart.sources.datasets import read_star
+from starmart.reports import baskets, customers, restatements, returns, revenue
+from starmart.sources.datasets import read_staging, read_star
 from starmart.sources.warehouse import Warehouse
 
 REACH_SKETCHES = "customer_reach_sketches"
@@ -93,3 +93,13 @@ def category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of categories that 2% of the customers, and five at least, have each bought."""
     return baskets.frequent_sets(read_star(spark, data_dir))
+
+
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every return to a purchase, to expose refunds without one or above the price paid."""
+    return returns.returns_with_purchases(read_star(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each month's staged revenue as it was known at every month end that changed it."""
+    return restatements.restate_by_close(read_staging(spark, data_dir))
