@@ -13,6 +13,10 @@ from starmart.errors import ConstraintViolation, StarmartError
 from starmart.models import jobs as models
 from starmart.operators.facts import Match
 from starmart.plans import (
+    archive,
+    constrained,
+    corrections,
+    database,
     exports,
     history,
     incremental,
@@ -30,7 +34,7 @@ from starmart.reports import jobs as reports
 from starmart.reports.sales import preview_flat
 from starmart.retail import STAGING
 from starmart.session import build_session
-from starmart.sources.datasets import SalesStar
+from starmart.sources.datasets import SCHEMAS, SalesStar
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.loads import start_feed_ingest
 
@@ -39,11 +43,15 @@ _JOB_MODULES = (
     star_build,
     validation,
     incremental,
+    corrections,
+    constrained,
     merge,
     history,
     repair,
     summary,
+    archive,
     exports,
+    database,
     quality,
     reports,
     models,
@@ -102,6 +110,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         _show(published.table(VALIDATION_REPORT), args)
 
 
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Load corrections of rejected lines, given as Parquet, into staging and the star."""
+    lines = spark.read.schema(SCHEMAS["corrected_lines"]).parquet(args.corrections)
+    published = corrections.reload_corrections(Warehouse(spark, args.warehouse), lines)
+    _show(published.table(corrections.UNUSED_CORRECTIONS), args)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Stage each positional CSV file that lands in a folder, once."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -194,6 +209,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--skip-headers", action="store_true", help="do not reject header lines")
     load.add_argument("--max-rejects", type=int, help="refuse the load beyond this many rejects")
     load.add_argument("--require-dates", action="store_true", help="fail on any invalid date")
+    add(_reload, "warehouse", "corrections")
     watch = add(_watch, "warehouse", "location")
     watch.add_argument("--interval", help='keep running and look this often, as in "1 minute"')
     add(_validate, "warehouse")

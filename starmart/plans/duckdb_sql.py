@@ -9,6 +9,7 @@ from starmart.functions.duckdb_sql import (
     LATEST_FIRST,
     csv_fields_sql,
     typed_columns_sql,
+    valid_date_sql,
 )
 from starmart.retail import STRICT_LAYOUT, WIDE_LAYOUT
 
@@ -303,3 +304,100 @@ SELECT nullif(transaction_id, '') AS transaction_id,
     nullif(gender, '') AS gender, age, nullif(product_category, '') AS product_category,
     quantity, price_per_unit, total_amount
 FROM staged_transactions"""
+
+FACTS_WITH_MERGED_CATEGORIES = """
+WITH names AS (
+    SELECT lower(regexp_replace(trim(product_category, ' '), ' +', ' ', 'g')) AS folded,
+        first(product_category ORDER BY n DESC, product_category) AS name
+    FROM (SELECT product_category, count(*) AS n FROM staged_transactions GROUP BY 1) GROUP BY 1
+),
+members AS (
+    SELECT product_key, lower(regexp_replace(trim(product_category, ' '), ' +', ' ', 'g')) folded,
+        first(product_key) OVER alike AS survivor, first(product_category) OVER alike AS own
+    FROM stored_dim_product WHERE product_category IS NOT NULL
+    WINDOW alike AS (PARTITION BY folded ORDER BY product_key)
+)
+SELECT sales_key, transaction_id, customer_key, product_key AS old_product_key,
+    coalesce(survivor, product_key) AS product_key, date_key,
+    coalesce(name, own) AS product_category, quantity, price_per_unit, total_amount
+FROM stored_fact_sales LEFT JOIN members USING (product_key) LEFT JOIN names USING (folded)"""
+
+_MEMBERS_BY_STORE = " UNION ALL ".join(
+    f"""SELECT DISTINCT coalesce(store, 'live'), 'dim_{name}', {name}_key, NULL, NULL
+    FROM stored_dim_{name} LEFT JOIN placed USING ({name}_key)"""
+    for name in ("customer", "product", "date")
+)
+
+LIVE_AND_ARCHIVED_ROWS = f"""
+WITH {LABELLED_FACTS},
+placed AS (
+    SELECT *, date_trunc('month', full_date)::DATE AS month_start,
+        if(date_diff('month', full_date, max(full_date) OVER ()) >= 24, 'archive', 'live') AS store
+    FROM facts
+)
+SELECT store, 'fact_sales' AS table_name, sales_key AS row_key, month_start, total_amount
+FROM placed UNION ALL {_MEMBERS_BY_STORE}"""
+
+
+def _fitting_members(category_bytes: int) -> str:
+    return f"""
+dates AS (FROM stored_dim_date WHERE (strlen(weekday_name) > 20) IS NOT TRUE),
+customers AS (
+    FROM stored_dim_customer WHERE (strlen(customer_id) > 50 OR strlen(gender) > 10) IS NOT TRUE
+),
+products AS (
+    FROM stored_dim_product WHERE (strlen(product_category) > {category_bytes}) IS NOT TRUE
+),
+linked AS (
+    SELECT *, CASE WHEN f.date_key IS DISTINCT FROM d.date_key THEN 'fk_date'
+        WHEN f.customer_key IS DISTINCT FROM c.customer_key THEN 'fk_customer'
+        WHEN f.product_key IS DISTINCT FROM p.product_key THEN 'fk_product' END AS broken_key
+    FROM stored_fact_sales f LEFT JOIN dates d USING (date_key)
+    LEFT JOIN customers c USING (customer_key) LEFT JOIN products p USING (product_key)
+)"""
+
+
+PUBLISHED_STAR = f"""
+WITH {_fitting_members(100)}
+SELECT sales_key, nullif(transaction_id, '') AS transaction_id, customer_key, product_key, date_key,
+    full_date, cal_year AS year, cal_month AS month, cal_day AS day,
+    nullif(weekday_name, '') AS weekday, nullif(customer_id, '') AS customer_id,
+    nullif(gender, '') AS gender, age, nullif(product_category, '') AS product_category,
+    quantity, price_per_unit, total_amount
+FROM linked WHERE broken_key IS NULL AND (strlen(transaction_id) > 50) IS NOT TRUE"""
+
+OFFERED_FACTS_CONTENT = f"""
+WITH {DATED_STAGING}, {_fitting_members(50)},
+offered AS (
+    FROM linked UNION ALL BY NAME
+    SELECT *, CASE WHEN strlen(customer_id) > 50 OR strlen(gender) > 10 THEN 'fk_customer'
+        WHEN strlen(product_category) > 50 THEN 'fk_product' END AS broken_key
+    FROM dated WHERE loadable
+)
+SELECT sales_key AS given_key,
+    CASE WHEN strlen(transaction_id) > 50 THEN 'too_long'
+        WHEN abs(total_amount) >= 100000000 THEN 'too_large' ELSE broken_key END AS problem,
+    transaction_id, date_key, quantity, price_per_unit, total_amount
+FROM offered"""
+
+RELOADED_FACT_CONTENT = f"""
+WITH {CHECKED_LINES},
+loaded AS (FROM checked WHERE bad_field IS NULL),
+corrections AS (
+    SELECT file_name, line_no, round_no, {typed_columns_sql(WIDE_LAYOUT, "fields")}
+    FROM (SELECT *, {csv_fields_sql("line_text", skip_spaces=True)} AS fields FROM corrected_lines)
+    WHERE trim(line_text, ' ') <> ''
+),
+sales AS (
+    SELECT false AS reloaded, loaded.* EXCLUDE (gender, age), member.gender, member.age
+    FROM loaded JOIN (SELECT DISTINCT customer_id, gender, age FROM loaded) member
+        USING (customer_id)
+    UNION ALL BY NAME
+    SELECT true AS reloaded, * FROM corrections
+    SEMI JOIN (FROM checked WHERE bad_field IS NOT NULL) USING (file_name, line_no)
+    WHERE bad_field IS NULL QUALIFY round_no = min(round_no) OVER (PARTITION BY file_name, line_no)
+)
+SELECT reloaded, transaction_id,
+    strftime({valid_date_sql("transaction_date")}, '%Y%m%d')::BIGINT AS date_key,
+    customer_id, gender, age, product_category, quantity, price_per_unit, total_amount
+FROM sales WHERE customer_id IS NOT NULL AND product_category IS NOT NULL AND date_key > 0"""

@@ -96,6 +96,7 @@ def awkward_tables(seed=0):
         "feed_lines": _feed_lines(random),
         "export_records": _export_records(random),
         "orders": [(key, *order()) for key in range(60)],
+        "corrected_lines": _corrected_lines(random),
     }
 
 
@@ -143,6 +144,15 @@ def _feed_lines(random):
     )
 
 
+def _corrected_lines(random):
+    return [
+        (name, line_no, round_no, ",".join(random.choice([_fields(random), _damaged(random), " "])))
+        for name in ("big feed.csv", "unknown.csv")
+        for line_no in range(-2, 150)
+        for round_no in random.sample([-1, 2, 7], random.randrange(4))
+    ]
+
+
 def _export_records(random):
     texts = [*TEXT_VARIANTS, '"a\nb"', '"a\r\n\nb"', '"\n"', '"a\n""\n,b"', '"a,\n"']
     names = HEADER.split(",")

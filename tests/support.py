@@ -78,8 +78,8 @@ def write_files(folder, files):
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -9,6 +9,7 @@ import pytest
 from starmart.errors import ConstraintViolation, LoadRefused
 from starmart.operators.facts import Match
 from starmart.plans import scripted
+from starmart.plans.corrections import UNUSED_CORRECTIONS, reload_corrections
 from starmart.plans.refresh import run_full_refresh
 from starmart.plans.scripted import UNDATED, VALIDATION_REPORT, run_scripted_load
 from starmart.plans.staging import (
@@ -19,9 +20,10 @@ from starmart.plans.staging import (
     stage_by_header,
     stage_by_position,
 )
+from starmart.plans.star_build import describe_facts
 from starmart.retail import FACT, STAGING, WIDE_LAYOUT
 from starmart.specs import Field, Layout
-from tests.support import HEADER, bag, tuples, write_files
+from tests.support import HEADER, bag, frame, tuples, write_files
 
 # Customer A has two ages, so t1 and t2 double. t4 and t5 lack a natural key and are lost.
 ANOMALIES = f"""{HEADER}
@@ -170,3 +172,59 @@ def test_a_refresh_is_repeatable_and_a_failed_one_changes_nothing(warehouse, ano
 
     second = run_full_refresh(warehouse, anomalies)
     assert bag(second.table(FACT).drop("sales_key")) == bag(fact.drop("sales_key"))
+
+
+def test_stray_quotes_show_in_the_verdict(warehouse, tmp_path, caplog):
+    middle = f"{line()},fine\n" * 3000
+    contents = {
+        "note.csv": f'{HEADER},Note\n{line()},"open\n{middle}{line()},TV 27"\n',
+        "id.csv": f'{HEADER}\n"open\n{middle}27"{line(transaction_id="")}\n',
+    }
+    with warehouse.change() as draft:
+        stage_by_header(draft, write_files(tmp_path / "in", contents))
+    assert sorted(tuples(warehouse.table(VERDICTS))) == [
+        ("id.csv", False, 0, 2, "transaction_id", 3003, 3002),
+        ("note.csv", True, 1, None, None, 3003, 3002),
+    ]
+    assert "one record of note.csv spans 3002 lines" in caplog.text
+
+
+def test_a_reload_never_shows_old_facts_with_new_members(warehouse, tmp_path):
+    first = write_files(tmp_path / "first", {"f.csv": line(customer_id="BOB")})
+    second = write_files(tmp_path / "second", {"f.csv": line(customer_id="ANN", quantity="7")})
+    run_scripted_load(warehouse, first)
+    with warehouse.change() as draft:
+        draft.drop(STAGING)
+    for stage in ("staging", "dimensions"):
+        stopped = run_scripted_load(warehouse, second, stage)
+    assert FACT not in stopped and VALIDATION_REPORT not in stopped
+
+    finished = run_scripted_load(warehouse, second)
+    facts = describe_facts(finished, finished.table(FACT))
+    assert tuples(facts.select("customer_id", "quantity")) == [("ANN", 7)]
+
+
+def test_corrections_load_once_and_leave_earlier_facts_alone(spark, warehouse, tmp_path):
+    lines = [line(), line(age="x"), line(age="y"), line(age="z")]
+    run_scripted_load(warehouse, write_files(tmp_path / "in", {"f.csv": "\n".join(lines)}))
+    handed_back = [
+        (1, 1, line(quantity="9")),
+        (2, 1, line(age="still bad")),
+        (2, 2, line(age="31", quantity="2")),
+        (2, 3, line(quantity="9")),
+        (3, 1, " "),
+    ]
+
+    def reload(rows):
+        corrections = frame(spark, "corrected_lines", [("f.csv", *row) for row in rows])
+        return reload_corrections(warehouse, corrections)
+
+    unused = reload(handed_back).table(UNUSED_CORRECTIONS).select("line_no", "round_no", "cause")
+    causes = [(1, 1, "not_rejected"), (2, 1, "age"), (2, 3, "superseded"), (3, 1, "blank")]
+    assert sorted(tuples(unused)) == causes
+
+    published = reload([*handed_back, (3, 4, line(quantity="3"))])
+    facts = describe_facts(published, published.table(FACT)).select("sales_key", "age", "quantity")
+    assert sorted(tuples(facts)) == [(1, 30, 1), (2, 31, 2), (3, 30, 3)]
+    assert published.table(STAGING).count() == 3
+    assert tuples(spark.read.text(published.notes[REJECT_FOLDER])) == [(lines[3],)]

@@ -6,8 +6,17 @@ import pytest
 
 from starmart.models import duckdb_sql as models_sql
 from starmart.models import jobs as models
+from starmart.plans import (
+    archive,
+    database,
+    exports,
+    repair,
+    staging,
+    star_build,
+    summary,
+    validation,
+)
 from starmart.plans import duckdb_sql as plans_sql
-from starmart.plans import exports, repair, staging, star_build, summary, validation
 from starmart.quality import duckdb_sql as quality_sql
 from starmart.quality import jobs as quality
 from starmart.reports import duckdb_sql as reports_sql
@@ -30,6 +39,9 @@ EXPECTED = {
     exports.export_csv: plans_sql.EXPORTED_RECORDS,
     exports.warehouse_catalog: plans_sql.CATALOG_LISTING,
     exports.database_roundtrip: plans_sql.DATABASE_ROWS,
+    database.database_star_publish: plans_sql.PUBLISHED_STAR,
+    repair.merge_category_spellings: plans_sql.FACTS_WITH_MERGED_CATEGORIES,
+    archive.archive_old_facts: plans_sql.LIVE_AND_ARCHIVED_ROWS,
     quality.staging_profile: quality_sql.STAGING_PROFILE,
     quality.strict_schema_misfits: quality_sql.STRICT_SCHEMA_MISFITS,
     quality.date_text_audit: quality_sql.DATE_TEXT_AUDIT,
@@ -63,6 +75,8 @@ EXPECTED = {
     reports.rolling_active_customers: reports_sql.ROLLING_ACTIVE_CUSTOMERS,
     reports.category_pairs: reports_sql.CATEGORY_PAIRS,
     reports.frequent_category_sets: reports_sql.FREQUENT_CATEGORY_SETS,
+    reports.match_returns: reports_sql.RETURNS_WITH_PURCHASES,
+    reports.revenue_restatements: reports_sql.REVENUE_RESTATEMENTS,
     models.price_elasticity: models_sql.PRICE_ELASTICITY,
 }
 

@@ -1,15 +1,29 @@
 """Builds and merges whose keys are open: the rows match SQL, the keys hold, and reruns are safe."""
 
 from dataclasses import replace
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from starmart.errors import ConstraintViolation
+from starmart.plans import (
+    archive,
+    constrained,
+    corrections,
+    history,
+    incremental,
+    merge,
+    repair,
+    star_build,
+    summary,
+)
 from starmart.plans import duckdb_sql as sql
-from starmart.plans import history, incremental, merge, repair, star_build, summary
-from starmart.plans.summary import SUMMARY, refresh_summary, write_summary
+from starmart.plans.summary import SUMMARY, refresh_summary, summarise_facts
 from starmart.plans.validation import reconcile
+from starmart.reports.sales import daily_category_sales
 from starmart.retail import CUSTOMER, FACT, QUARANTINE, WIDE_STAR
-from starmart.sources.datasets import read_star
+from starmart.sources.datasets import SalesStar, read_star, working_copy
 from starmart.sources.warehouse import Warehouse
 from starmart.specs import DateDimension, Star
 from tests.support import (
@@ -17,6 +31,7 @@ from tests.support import (
     assert_numbered,
     assert_one_key_per_member,
     bag,
+    frame,
     job_name,
     run_sql,
     sale,
@@ -87,6 +102,23 @@ def test_overwritten_customers(run, data_dir):
     assert_stored_keys_stay(rows, "customer_key")
 
 
+def test_offered_facts(run, data_dir):
+    offered = run(constrained.constrained_star_load)
+    rows = assert_matches_sql(offered, data_dir, sql.OFFERED_FACTS_CONTENT, ["sales_key"])
+    assert {row["sales_key"] for row in rows if row["problem"]} <= {None}
+    inserted = [row for row in rows if not row["problem"]]
+    given = [row for row in inserted if row["given_key"] is not None]
+    assert all(row["sales_key"] == row["given_key"] for row in given)
+    last = max((row["given_key"] for row in given), default=0)
+    assert_numbered([row for row in inserted if row["given_key"] is None], "sales_key", last)
+
+
+def test_reloaded_facts(run, data_dir):
+    reloaded = run(corrections.reload_corrected_rejects)
+    facts = assert_matches_sql(reloaded, data_dir, sql.RELOADED_FACT_CONTENT, ["sales_key"])
+    assert_numbered(facts, "sales_key")
+
+
 def test_customer_history(run, data_dir):
     built = run(history.customer_history)
     rows = assert_matches_sql(built, data_dir, sql.CUSTOMER_HISTORY_CONTENT, ["customer_key"])
@@ -125,7 +157,10 @@ def test_every_dimension_of_the_lossless_star_has_its_unknown_member(spark, awkw
         (merge.fact_upsert, [*WIDE_STAR.tables, QUARANTINE]),
         (merge.customer_overwrite, [CUSTOMER.table]),
         (repair.repair_fanout, [CUSTOMER.table, FACT]),
+        (repair.merge_category_spellings, ["dim_product", FACT]),
         (summary.summary_refresh, [SUMMARY]),
+        (incremental.append_customers, [CUSTOMER.table, "dim_customer_refused"]),
+        (constrained.constrained_star_load, [*WIDE_STAR.tables, QUARANTINE, "fact_sales_refused"]),
     ],
     ids=job_name,
 )
@@ -187,9 +222,88 @@ def test_inserts_with_a_clashing_key_are_quarantined(spark, tmp_path, warehouse)
 def test_a_late_row_rewrites_only_its_month_of_the_summary(spark, awkward_dir, warehouse):
     star = read_star(spark, awkward_dir)
     with warehouse.change() as draft:
-        write_summary(draft, star)
+        summarise_facts(draft, star)
         before = set(draft.table(SUMMARY).inputFiles())
         late = staged(spark, sale(transaction_id="late", transaction_date="2022-12-24"))
         refresh_summary(draft, late, star.fact)
     replaced = before - set(warehouse.table(SUMMARY).inputFiles())
     assert [path.split("/")[-2] for path in replaced] == ["part=2022-12-01"]
+
+
+def test_a_second_row_of_a_summarised_transaction_counts_too(spark, tmp_path, warehouse):
+    rows = [sale(), sale(total_amount=Decimal(25))]
+    for size in (1, 2):
+        data_dir = write_tables(tmp_path / str(size), staged_transactions=rows[:size])
+        refreshed = summary.summary_refresh(spark, data_dir, warehouse.root)
+    assert tuples(refreshed) == [(date(2024, 3, 1), "Books", 2, 2, 35)]
+
+
+def test_a_repaired_day_keeps_its_sales_in_the_reports(spark, tmp_path, warehouse):
+    data_dir = write_tables(
+        tmp_path / "data",
+        stored_dim_product=[(1, "Books")],
+        stored_fact_sales=[(1, "t0", 1, 1, 20240301, 1, None, Decimal(1)), (2, "", 1, 1, 20240230)],
+        staged_transactions=[sale()],
+    )
+    repair.repair_foreign_keys(spark, data_dir, warehouse.root)
+    incremental.incremental_fact_append(spark, data_dir, warehouse.root)
+    star = SalesStar.of(warehouse.snapshot())
+    assert tuples(daily_category_sales(star)) == [("Books", date(2024, 3, 1), 2, 2, 11)]
+    assert sorted(tuples(star.dates)) == [
+        (20240230, None, None, None, None, None),
+        (20240301, date(2024, 3, 1), 2024, 3, 1, "FRIDAY   "),
+    ]
+
+
+def test_an_append_with_a_bad_key_publishes_nothing(spark, tmp_path, warehouse):
+    data_dir = write_tables(
+        tmp_path / "data",
+        stored_dim_customer=[(1, "A", "Female", 30), (1, "A", "Female", 31)],
+        staged_transactions=[sale()],
+    )
+    with pytest.raises(ConstraintViolation, match="customer_key = 1 is repeated"):
+        incremental.incremental_fact_append(spark, data_dir, warehouse.root)
+    assert warehouse.table(FACT).isEmpty() and warehouse.table("dim_product").isEmpty()
+
+
+def test_a_filled_checked_star_takes_supplied_keys_but_none_twice(spark, warehouse):
+    def offer(*keys):
+        with warehouse.change() as draft:
+            for table, schema in constrained.SCHEMAS.items():
+                draft.attach(table, schema, [])
+            constrained.offer_facts(draft, frame(spark, "stored_fact_sales", zip(keys)))
+
+    offer(5, None)
+    offer(None, 2, 20)
+    with pytest.raises(ConstraintViolation, match="sales_key = 6 is repeated"):
+        offer(6, 30)
+    assert sorted(row.sales_key for row in warehouse.table(FACT).collect()) == [2, 5, 6, 20, 21]
+
+
+def test_archiving_survives_a_stop_and_goes_on_later(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path / "data",
+        stored_dim_date=[(1, date(2024, 1, 31)), (2, date(2024, 2, 1)), (3, date(2024, 3, 9))],
+        stored_dim_customer=[(1, "both"), (2, "unused"), (3, "old")],
+        stored_fact_sales=[(9, "a", 3, 1, 1), (2, "b", 1, 1, 2), (3, "c", 1, 1, 3), (4, "undated")],
+    )
+    live, old = working_copy(spark, data_dir, WIDE_STAR.tables), Warehouse(spark)
+
+    def keys(table):
+        return [sorted(row[0] for row in star.table(table).collect()) for star in (live, old)]
+
+    def stop(*_):
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(archive, "_reconcile", stop)
+        archive.move_to_archive(live, old, retention_months=2)
+    assert keys(FACT) == [[2, 3, 4, 9], [9]]
+
+    archive.move_to_archive(live, old, retention_months=1)
+    assert (keys(FACT), keys("dim_customer")) == ([[3, 4], [2, 9]], [[1, 2], [1, 3]])
+    months = sorted(path.split("/")[-2] for path in old.table(FACT).inputFiles())
+    assert months == ["part=2024-01-01", "part=2024-02-01"]
+    with live.change() as draft:
+        appended = incremental.append_new_transactions(draft, staged(spark, sale()))
+    assert tuples(appended.select("sales_key", "customer_key")) == [(10, 4)]
