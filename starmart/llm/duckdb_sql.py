@@ -12,29 +12,31 @@ def _lower(text: str) -> str:
     return f"translate(coalesce({text}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
+def _runs(table: str, key: str) -> str:
+    """For a table with `words` and a `width`, every run of so many words and its place."""
+    return f"""SELECT {key}, place, width, string_agg(word, ' ') OVER (PARTITION BY {key}, width
+        ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS run
+    FROM (SELECT {key}, width, size, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT *, len(words) AS size FROM {table}))
+    QUALIFY place + width - 1 <= size"""
+
+
 _PLAIN_WORDS = rf"regexp_extract_all({_lower('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
 items AS (
-    SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS} AS words, least(len(words), 13) AS width
-    FROM benchmark WHERE width > 0
-),
-windows AS (
-    SELECT item, width,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM items
-),
-runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM docs, (SELECT DISTINCT width FROM items)
+    SELECT row_number() OVER () AS number, item_id::VARCHAR AS item, {_PLAIN_WORDS} AS words,
+        least(len(words), 13) AS width
+    FROM benchmark
 ),
+windows AS ({_runs("items", "number, item")}),
+runs AS ({_runs("docs, (SELECT DISTINCT width FROM windows)", "doc_id")}),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS hit, count(DISTINCT item) AS items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS listed
-    FROM (SELECT doc_id, item, unnest(range(place, place + width)) AS word
-        FROM runs JOIN windows USING (run))
+    FROM (SELECT doc_id, item, unnest(range(runs.place, runs.place + width)) AS word
+        FROM runs JOIN windows USING (run, width))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items, 0) AS n_items,
@@ -43,25 +45,27 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items,
 FROM docs LEFT JOIN hits USING (doc_id)"""
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE sets AS (
+WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all({_lower("text")}, '[^{_SPACE}]+') AS words,
-        if(len(words) < 2, words,
-            list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS pairs
+        least(len(words), 2) AS width
     FROM documents
 ),
-shingles AS (SELECT doc_id, len(pairs) AS size, unnest(pairs) AS shingle FROM sets),
+shingles AS (
+    SELECT doc_id, run, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM ({_runs("docs", "doc_id")}) GROUP BY doc_id, run
+),
 links AS (
-    SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (shingle)
+    SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (run)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
 ),
 reached(origin, doc_id) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM docs
     UNION SELECT origin, other FROM reached JOIN links USING (doc_id)
 )
-SELECT doc_id, len(pairs) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT origin, min(doc_id) AS component_id FROM reached GROUP BY origin)
-    ON origin = doc_id"""
+SELECT origin AS doc_id, (SELECT count(*) FROM shingles WHERE doc_id = origin) AS n_shingles,
+    component_id, origin = component_id AS kept
+FROM (SELECT origin, min(doc_id) AS component_id FROM reached GROUP BY origin)"""
 
 DEDUPLICATED_LINES = f"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
@@ -84,11 +88,7 @@ WITH docs AS (
         [one FOR one IN string_split(body, chr(10)) IF regexp_matches(one, '[^{_SPACE}]')] AS lines
     FROM documents
 ),
-runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS place,
-        unnest([words[i:i + 7] FOR i IN range(1, len(words) - 6)]) AS run
-    FROM docs
-),
+runs AS ({_runs("docs, (SELECT 8 AS width)", "doc_id")}),
 repeated AS (
     SELECT doc_id, count(DISTINCT word) AS covered
     FROM (SELECT doc_id, unnest(range(place, place + 8)) AS word
