@@ -11,6 +11,7 @@ from starmart.functions.measures import total
 from starmart.operators.dimensions import with_days
 from starmart.operators.joins import lookup, matching
 from starmart.retail import DATE
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Draft, Warehouse
 from starmart.streaming.batches import publish_batches, small_state
 
@@ -56,9 +57,8 @@ def start_load_monitor(
     The dimensions' distinct values are stored once per start. The table has one row per hour
     however much arrives, so each batch simply rewrites it.
     """
-    with warehouse.change() as setup:
-        customers = setup.replace("known_customers", customers.select("customer_id").distinct())
-        products = setup.replace("known_categories", products.select("product_category").distinct())
+    customers = materialize(customers.select("customer_id").distinct(), "customers")
+    products = materialize(products.select("product_category").distinct(), "categories")
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         hours = _hourly_problems(batch, customers, products)
