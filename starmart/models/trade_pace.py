@@ -53,7 +53,7 @@ class _History:
     """The pace of trade, which is the sales without their weekday's effect, by trading day."""
 
     def __init__(self, days: np.ndarray, pace: np.ndarray):
-        self._days = days
+        self._days, self._pace = days, pace
         self._mean = np.cumsum(pace) / np.arange(1, len(pace) + 1)
         log_weights = (days - days[0]).astype(int) * np.log(2) / _HALF_LIFE_DAYS
         weighted, total = np.logaddexp.accumulate([log_weights + np.log(pace), log_weights], axis=1)
@@ -73,7 +73,7 @@ class _History:
             earlier = _years_before(origins, back)
             seen = earlier >= self._days[0] + _HALF_LIFE_DAYS
             then += seen * self._recent[self._last_by(earlier)]
-            afterwards += seen * self.on(_years_before(targets, back))
+            afterwards += seen * self.on(_years_before(targets, back), self._pace)
         by_date = recent * np.divide(afterwards, then, out=np.ones(targets.shape), where=then > 0)
         by_season = by_date.mean(axis=1, keepdims=True)
         steps = np.broadcast_arrays(recent - means, by_season - recent, by_date - by_season)
