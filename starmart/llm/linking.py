@@ -33,6 +33,7 @@ def spanning_links(
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches):
             yield _span(batch["group"].to_numpy(), batch["node"].to_numpy(), prepare(batch))
+        pa.default_memory_pool().release_unused()
 
     return rows.repartition("group").sortWithinPartitions("group", *order).mapInArrow(link, LINKS)
 

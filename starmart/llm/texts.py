@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
@@ -21,6 +21,7 @@ NOT_WHITE_SPACE = bytes(byte for byte in range(256) if byte not in WHITE_SPACE)
 NOT_ASCII = bytes(range(0x80, 0x100))
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _LONG_WORD_BYTES = 64
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -42,8 +43,11 @@ def per_text(
     def evaluate(*columns: pa.Array) -> pa.Array:
         chunks = _chunks(columns[0], chunk_bytes)
         parts = ([column[rows].to_pylist() for column in columns] for rows in chunks)
-        return pa.concat_arrays([compute(*part) for part in parts])
+        values = pa.concat_arrays([compute(*part) for part in parts])
+        pa.default_memory_pool().release_unused()
+        return values
 
+    _prefer_small_batches(SparkSession.active())
     # Spark would run a deterministic function once more for each filter on its result.
     function = F.arrow_udf(evaluate, returns).asNondeterministic()
     return function(F.make_valid_utf8(or_empty(text)).cast("binary"), *others)
@@ -177,6 +181,12 @@ def list_array(rows: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size. A batch is held several times over outside the JVM's heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _chunks(texts: pa.Array, size: int) -> list[slice]:
     chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     cuts = np.flatnonzero(np.diff(chunk_numbers)) + 1
