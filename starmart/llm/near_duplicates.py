@@ -82,10 +82,16 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of the documents that `near_duplicate_groups` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, similarity).where("NOT kept")
+    dropped = _for_texts(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
 
 
+def _for_texts(ids: DataFrame) -> DataFrame:
+    """Store narrow rows that are to be joined to all texts, and broadcast them if they are few."""
+    stored = materialize(ids, "ids")
+    return F.broadcast(stored) if stored.count() <= _MAX_BROADCAST_IDS else stored
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: list[bytes]) -> pa.Array:
         sets = similarity.shingle_sets(batch)
@@ -166,9 +172,7 @@ def _full_sets(
         return list_array(similarity.shingle_sets(batch))
 
     typical = entries.groupBy("node").agg(F.max("typicality").alias("typicality"))
-    wanted = materialize(neighbours.toDF("node", "neighbourhood").join(typical, "node"), "wanted")
-    if wanted.count() <= _MAX_BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = _for_texts(neighbours.toDF("node", "neighbourhood").join(typical, "node"))
     return (
         texts.toDF("node", "text")
         .join(wanted, "node")
