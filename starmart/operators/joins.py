@@ -99,8 +99,10 @@ def _estimate_hot_keys(keys: _Keys) -> dict[int, float]:
     sampled = keys.rows.sample(_SAMPLE_FRACTION, seed=0)
     counts = sampled.groupBy(F.xxhash64(*sampled.columns).alias("key_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = counts.where((2 * keys.partitions * share >= 1) & (F.col("count") > 1))
-    return dict(hot.select("key_hash", share).collect())
+    # Below the one-element generator, the filter would run the subquery again.
+    shares = counts.select("*", F.explode(F.array(share)).alias("share"))
+    hot = shares.where((F.col("share") * 2 * keys.partitions >= 1) & (F.col("count") > 1))
+    return dict(hot.drop("count").collect())
 
 
 def _salt_count(key_hash: Column, hot: Mapping[int, float], partitions: int) -> Column:
