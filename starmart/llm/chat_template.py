@@ -22,10 +22,11 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     `formatted` from 0. It covers the turn's text and no marker. A null role or text is empty.
     A conversation becomes one row, so it has to fit the memory of a task.
     """
-    path = ["conv_id", "branch", "path_score"]
+    path = ["conv_id", "branch"]
     head = F.concat(F.lit(TURN_START), _escape_role(or_empty("role")), F.lit("\n"))
     parts = turns.select(
         *path,
+        "path_score",
         "position",
         (F.col("role") == trained_role).alias("is_trained"),
         head.alias("head"),
@@ -38,6 +39,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     placed = parts.withColumns({"turn": turn, "span": F.when(F.col("is_trained"), span)})
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))
     return placed.groupBy(path).agg(
+        F.max("path_score").alias("path_score"),
         F.array_join(in_order["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import or_empty
-from starmart.operators.joins import lookup
 from starmart.operators.versions import latest
 from starmart.sources.scratch import materialize, temporary_tables
 
@@ -64,7 +63,8 @@ def _paths_to_root(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The length and total score of each message's path, and its ancestors 1, 2, 4... replies up.
 
     A path is open while it has an `ancestor` beyond its top. Each join extends it by that
-    ancestor's own path. If that completes none, the open ones run in circles.
+    ancestor's own path. If that completes none, the open ones run in circles. The join is written
+    out directly, which lets Spark split the partition of a message with very many replies.
     """
     paths = nodes.selectExpr(*_MESSAGE, "parent_id AS ancestor", "1L AS length", "score AS total")
     complete, still_open = paths.where("ancestor IS NULL"), paths.where("ancestor IS NOT NULL")
@@ -72,7 +72,7 @@ def _paths_to_root(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while (open_now := still_open.count()) not in (0, open_before):
         jumps.append(still_open.select(*_MESSAGE, "ancestor"))
         above = complete.union(still_open).toDF(*_ANCESTOR, "beyond", "more_length", "more_total")
-        extended = lookup(still_open, above, _ANCESTOR, "left").selectExpr(
+        extended = still_open.join(above, _ANCESTOR, "left").selectExpr(
             *_MESSAGE,
             "beyond AS ancestor",
             "length + coalesce(more_length, 0) AS length",
@@ -86,13 +86,16 @@ def _paths_to_root(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 def _best_leaves(paths: DataFrame, nodes: DataFrame, branches: int) -> DataFrame:
     """Spark cuts each tree's leaves to the best before the shuffle, so a huge tree does no harm."""
-    answered = nodes.select("conv_id", nodes.parent_id.alias("message_id")).distinct()
+    ends = paths.selectExpr(*_MESSAGE, "total / length AS path_score", "length - 1 AS position")
+    replies = nodes.selectExpr("conv_id", "parent_id", "NULL", "NULL")
     ranking = Window.partitionBy("conv_id").orderBy(
         F.desc("path_score"), F.desc("position"), "message_id"
     )
     return (
-        paths.join(answered, _MESSAGE, "anti")
-        .selectExpr(*_MESSAGE, "total / length AS path_score", "length - 1 AS position")
+        ends.union(replies)
+        .groupBy(_MESSAGE)
+        .agg(F.count("*").alias("rows"), *(F.max(name).alias(name) for name in ends.columns[2:]))
+        .where("rows = 1 AND position IS NOT NULL")
         .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= branches)
     )
