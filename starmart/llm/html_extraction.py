@@ -7,8 +7,7 @@ the template of a host with few pages are recognised by how the page itself mark
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterable, Set
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,53 +106,46 @@ def _main_texts(pages: list[bytes], around: list, within: list) -> pa.Array:
 
 
 def _main_text(page: Outline, around: Set[int], within: Set[int]) -> str:
+    """What neither template nor furniture covers, in the part of the page that has the article."""
     sizes = np.array([len(block.text) for block in page.blocks], int)
     is_prose = np.array([not block.is_links for block in page.blocks], bool)
-    in_article, in_main, in_headline = (
-        _covered(page, (subtree for subtree in page.subtrees if subtree.tag == tag))
-        for tag in ("article", "main", "h1")
-    )
-    template = (
+    in_article, in_main, in_headline = (_inside(page, tag) for tag in ("article", "main", "h1"))
+    template = [
         subtree
         for subtree in page.subtrees
         if subtree.digest in (within if in_article[subtree.first] else around)
-    )
-    furniture = _covered(page, _furniture(page, sizes, in_headline))
-    own_header = (subtree for subtree in page.subtrees if subtree.tag == "header")
-    furniture &= ~(in_article & in_headline & _covered(page, own_header))
-    kept = ~(furniture | _covered(page, template))
+    ]
+    furniture = list(_furniture(page, sizes, in_headline))
+    kept = ~_covered(page, [*template, *(one for one in furniture if one.marks != {"header"})])
+    if headers := [one for one in furniture if one.marks == {"header"}]:
+        own_headings = (in_article | in_main) & _inside(page, "h1", "h2", "h3", "h4", "h5", "h6")
+        kept &= own_headings | ~_covered(page, headers)
 
     for landmark in (in_article, in_main):
         if (kept & is_prose & landmark).any():
             kept &= landmark
             break
     else:
-        kept &= is_prose | in_headline
+        prose_so_far = np.cumsum(kept & is_prose)
+        amid_prose = (prose_so_far > 0) & (prose_so_far < prose_so_far.max(initial=0))
+        kept &= is_prose | in_headline | (amid_prose & _inside(page, "p"))
         kept &= _headline_section(page, sizes * kept, kept & in_headline)
     return " ".join(block.text for block, keep in zip(page.blocks, kept) if keep)
 
 
-def _furniture(page: Outline, sizes: np.ndarray, in_headline: np.ndarray) -> Iterable[Subtree]:
+def _furniture(page: Outline, sizes: np.ndarray, in_headline: np.ndarray) -> Iterator[Subtree]:
     """The marked subtrees, except wrappers of the content such as <div class="has-sidebar">."""
     text, headlines = (np.cumsum([0, *values]) for values in (sizes, in_headline))
-    landmarks = sorted(
-        subtree.first
-        for subtree in page.subtrees
-        if subtree.tag == "main"
-        or (subtree.tag == "article" and headlines[subtree.end] > headlines[subtree.first])
-    )
-
-    def wraps_content(subtree: Subtree) -> bool:
-        first, end = subtree.first, subtree.end
-        if subtree.tag in FURNITURE_TAGS and subtree.tag != "form":
-            return False
-        return (
-            subtree.tag in ("html", "body")
-            or bisect_left(landmarks, first) < bisect_left(landmarks, end)
-            or (headlines[end] > headlines[first] and 2 * (text[end] - text[first]) > text[-1])
-        )
-
-    return (each for each in page.subtrees if each.is_furniture and not wraps_content(each))
+    landmark_start = -1
+    for subtree in page.subtrees:
+        tag, first, end = subtree.tag, subtree.first, subtree.end
+        has_headline = headlines[end] > headlines[first]
+        if tag in ("html", "body", "main") or (tag == "article" and has_headline):
+            landmark_start = first
+        holds_most = has_headline and 2 * (text[end] - text[first]) > text[-1]
+        can_wrap = tag == "form" or tag not in FURNITURE_TAGS
+        if subtree.marks and not (can_wrap and (landmark_start >= first or holds_most)):
+            yield subtree
 
 
 def _headline_section(page: Outline, sizes: np.ndarray, headlines: np.ndarray) -> np.ndarray:
@@ -166,6 +158,10 @@ def _headline_section(page: Outline, sizes: np.ndarray, headlines: np.ndarray) -
     return np.ones(len(page.blocks), bool)
 
 
+def _inside(page: Outline, *tags: str) -> np.ndarray:
+    return _covered(page, (subtree for subtree in page.subtrees if subtree.tag in tags))
+
+
 def _covered(page: Outline, subtrees: Iterable[Subtree]) -> np.ndarray:
     """For each block, whether one of the subtrees spans it."""
     changes = np.zeros(len(page.blocks) + 1, int)

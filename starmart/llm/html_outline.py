@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from html import unescape
 
@@ -54,10 +55,13 @@ class Block:
 
 @dataclass
 class Subtree:
-    """An element that spans the blocks `first` to `end` - 1, with a hash of its tags and text."""
+    """An element that spans the blocks `first` to `end` - 1, with a hash of its tags and text.
+
+    `marks` are the tag and the words that mark it as page furniture, if any.
+    """
 
     tag: str
-    is_furniture: bool
+    marks: Set[str]
     digest: int
     first: int
     end: int = 0
@@ -72,7 +76,7 @@ class Outline:
     def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [Subtree("", False, 0, 0)]
+        self._open = [Subtree("", set(), 0, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
@@ -100,22 +104,22 @@ class Outline:
             while self._open_tags[tag] and self._close() != tag:
                 pass
         elif tag not in _VOID_TAGS and (tag in _BLOCK_TAGS or not attributes.endswith("/")):
-            self._start(tag, tag in FURNITURE_TAGS or _is_furniture(attributes.lower()))
+            self._start(tag, _furniture_marks(tag, attributes.lower()))
         elif tag in _BLOCK_TAGS:
             self._end_block()
         if tag == "a":
             self._in_link = not is_end
 
-    def _start(self, tag: str, is_furniture: bool) -> None:
+    def _start(self, tag: str, marks: Set[str]) -> None:
         """Open a subtree, unless the element is plain inline markup."""
-        if not (tag in _BLOCK_TAGS or is_furniture or self._open_tags[tag]):
+        if not (tag in _BLOCK_TAGS or marks or self._open_tags[tag]):
             return
         self._end_block()
         if tag in _BLOCK_TAGS and self._open[-1].tag == "p":
             self._close()
         while self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._close()
-        self._open.append(Subtree(tag, is_furniture, xxh3_64_intdigest(tag), len(self.blocks)))
+        self._open.append(Subtree(tag, marks, xxh3_64_intdigest(tag), len(self.blocks)))
         self._open_tags[tag] += 1
 
     def _close(self) -> str:
@@ -138,10 +142,11 @@ class Outline:
         parent.digest = xxh3_64_intdigest(content, parent.digest) >> 1
 
 
-def _is_furniture(attributes: str) -> bool:
+def _furniture_marks(tag: str, attributes: str) -> Set[str]:
+    marks = {tag} & FURNITURE_TAGS
     for name, value in _ATTRIBUTE.findall(attributes):
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-        if name in ("class", "id", "role") and _FURNITURE_WORDS & {*re.findall("[a-z]+", value)}:
-            return True
-    return False
+            marks.add("hidden")
+        elif name in ("class", "id", "role"):
+            marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z0-9]+", value))
+    return marks

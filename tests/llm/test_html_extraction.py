@@ -25,6 +25,8 @@ SINGLE_PAGES = {
     "<article>Body</article><div id=comments><article>First!</article></div>": "Body",
     "<form><div class=has-sidebar><h1>Title</h1><p>Body</div><div class=sidebar>x": "Title Body",
     "<div><h1>Title</h1><p>A long body</p></div><div>Reply</div><a>Next</a>": "Title A long body",
+    "<main><div class=ad>Buy</div><div class=post-header><h2>Title</h2>By me</div>B": "Title B",
+    "<div class=x3ad7f><p>One<p><a>Link</a><div><a>Buy</a></div><p>Two<p><a>Top": "One Link Two",
     "<table><tr><td class=menu>Home<td>Body<tr><td>More</table>": "Body More",
     "<div>" * 20_000 + "deep " * 100_000: " ".join(["deep"] * 100_000),
 }
