@@ -43,9 +43,10 @@ def test_every_stage_takes_odd_rows_and_columns(spark, awkward_corpus):
 
     with ThreadPoolExecutor() as pool:
         *filtered, packed = pool.map(apply, corpus_pipeline.STAGES)
-    for result in filtered:
+    not_in_benchmark = [row for row in rows if row[1] != "one"]
+    for result, kept in zip(filtered, [rows, rows, rows, not_in_benchmark], strict=True):
         assert result.schema.names == docs.columns
-        assert bag(result.select(["doc_id", "text"])) == bag(rows)
+        assert bag(result.select(["doc_id", "text"])) == bag(kept)
     first_pieces = [row["doc_id"] for row in packed.to_pylist() if row["piece"] == 0]
     assert bag(first_pieces) == bag([doc_id for doc_id, _ in rows])
 
