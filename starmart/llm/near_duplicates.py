@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from starmart.functions.arrays import by_position
 from starmart.llm.bottom_k import Similarity
 from starmart.llm.linking import PairTest, smallest_reachable, spanning_links
 from starmart.llm.texts import list_array, per_text, struct_array
@@ -30,6 +31,7 @@ from starmart.sources.scratch import materialize, temporary_tables
 
 _SKETCH = "n_shingles bigint, fingerprint binary, retained array<bigint>"
 _CLASS = ["node", "variant"]
+_BITMAP_WORDS = 4
 
 # A set weighs this much more than its shingles, which also bounds the sets in a block.
 _SET_WEIGHT = 200
@@ -82,12 +84,13 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of the documents that `near_duplicate_groups` keeps, with all their columns."""
-    dropped = _for_texts(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"))
+    groups = near_duplicate_groups(docs, similarity)
+    dropped = _small_side(groups.where("NOT kept").select("doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
 
 
-def _for_texts(ids: DataFrame) -> DataFrame:
-    """Store narrow rows that are to be joined to all texts, and broadcast them if they are few."""
+def _small_side(ids: DataFrame) -> DataFrame:
+    """Store narrow rows that are to be joined to wide ones, and broadcast them if they are few."""
     stored = materialize(ids, "ids")
     return F.broadcast(stored) if stored.count() <= _MAX_BROADCAST_IDS else stored
 
@@ -119,19 +122,22 @@ def _classes(sketches: DataFrame) -> DataFrame:
 
 
 def _index_entries(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The classes that may have a partner: node, sketch, the `values` to list it under, typicality.
+    """The classes that may have a partner, with their sketch and the `values` to list them under.
 
     Two sketches that share m values meet before the last m - 1 of either, in any order common to
     both (Chaudhuri, Ganti and Kaushik, 2006). Ordering by frequency leaves out the common phrases.
+    `bitmap` marks the values that any other sketch has too, of which a partner may lack `spare`.
     """
     retained = classes.select(*_CLASS, F.explode("retained").alias("value"))
     frequencies = materialize(retained.groupBy("value").count().where("count > 1"), "frequencies")
+    in_word = f"bit_or(if(value div 64 % {_BITMAP_WORDS} = {{}}, 1L << int(value % 64), 0))"
     shared = (
         lookup(retained, frequencies, ["value"])
         .repartition(*_CLASS)
         .groupBy(_CLASS)
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "value"))).alias("by_rarity"),
+            by_position(in_word, _BITMAP_WORDS).alias("bitmap"),
             F.sum(F.log("count")).alias("typicality"),
         )
     )
@@ -147,22 +153,49 @@ def _index_entries(classes: DataFrame, similarity: Similarity) -> DataFrame:
             "node",
             F.col("retained").cast("array<float>").alias("sketch"),
             F.slice("by_rarity.value", 1, listed).alias("values"),
+            "bitmap",
+            (listed - 1).alias("spare"),
             (F.col("typicality") + F.log("copies")).alias("typicality"),
         )
     )
 
 
 def _likely_links(entries: DataFrame, similarity: Similarity, list_size: int) -> DataFrame:
+    """Links that span the pairs which the estimate leaves possible.
+
+    Most classes meet only by chance. The lists are therefore walked twice: first with a bitmap of
+    each sketch, which bounds the overlap, and then with the sketches of those that passed.
+    """
+
     def estimate(batch: pa.RecordBatch) -> PairTest:
         sketches = similarity.sketch_matrix(batch["sketch"])
         return lambda left, right: similarity.may_link(sketches[left], sketches[right])
 
-    postings = entries.select("node", "sketch", F.explode("values").alias("group"))
-    lists = postings.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("root"))
-    long_lists = materialize(lists.where(F.col("size") > list_size).drop("size"), "lists")
-    postings = lookup(postings, long_lists, ["group"], "left")
-    estimated = spanning_links(postings.where("root IS NULL").drop("root"), estimate)
-    return estimated.union(postings.select("node", "root").dropna())
+    def postings(listed: DataFrame) -> DataFrame:
+        return listed.withColumn("group", F.explode("values"))
+
+    def in_short_lists(listed: DataFrame, *carried: str) -> DataFrame:
+        rows = postings(listed).select("node", "group", *carried)
+        return lookup(rows, long_lists, ["group"], "anti", profile=postings(entries))
+
+    root = F.when(F.count("*") > list_size, F.min("node")).alias("root")
+    long_lists = materialize(postings(entries).groupBy("group").agg(root).dropna(), "lists")
+    overlaps = spanning_links(in_short_lists(entries, "bitmap", "spare"), _overlap_test)
+    passed = _small_side(overlaps.selectExpr("explode(array(node, root)) AS node").distinct())
+    estimated = spanning_links(in_short_lists(entries.join(passed, "node"), "sketch"), estimate)
+    unfiltered = lookup(postings(entries).select("node", "group"), long_lists, ["group"])
+    return estimated.union(unfiltered.select("node", "root"))
+
+
+def _overlap_test(batch: pa.RecordBatch) -> PairTest:
+    """A bit that only one side has stands for a value that it has to spare."""
+    bitmaps = batch["bitmap"].flatten().to_numpy().view(np.uint64).reshape(-1, _BITMAP_WORDS)
+    spare = batch["spare"].to_numpy()
+
+    def can_spare(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(bitmaps[own] & ~bitmaps[other]).sum(axis=1) <= spare[own]
+
+    return lambda left, right: can_spare(left, right) & can_spare(right, left)
 
 
 def _full_sets(
@@ -172,7 +205,7 @@ def _full_sets(
         return list_array(similarity.shingle_sets(batch))
 
     typical = entries.groupBy("node").agg(F.max("typicality").alias("typicality"))
-    wanted = _for_texts(neighbours.toDF("node", "neighbourhood").join(typical, "node"))
+    wanted = _small_side(neighbours.toDF("node", "neighbourhood").join(typical, "node"))
     return (
         texts.toDF("node", "text")
         .join(wanted, "node")
