@@ -24,7 +24,8 @@ from starmart.llm.texts import NOT_ASCII, Words, mix, per_text
 from starmart.llm.weak_labels import LABELLERS, Labeller, LabelModel, votes
 from starmart.sources.scratch import materialize, temporary_tables
 
-_DIMENSIONS = 1 << 16
+# With many more, most dimensions would be rare in the sample, and the fit would converge slowly.
+_DIMENSIONS = 1 << 12
 _LONGEST_SHAPE = 8
 
 # For a word's shape, all small letters, all capitals and all digits are alike.

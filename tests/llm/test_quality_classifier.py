@@ -7,7 +7,7 @@ from starmart.llm import jobs
 from starmart.llm.quality_classifier import fit_quality
 from starmart.llm.weak_labels import LABELLERS, LabelModel, votes
 from tests.llm.support import frame, prose, read_rows, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, tuples
 
 
 def shouted(seed):
@@ -49,3 +49,10 @@ def test_a_model_from_a_bounded_sample_cleans_new_documents(spark):
     docs = with_clashing_columns(frame(spark, [*good, (2, shouted("new")), (3, None), (4, "")]))
     assert model.clean(docs).columns == docs.columns
     assert bag(model.clean(docs).select("doc_id", "text")) == bag(good)
+
+
+def test_junk_of_every_kind_is_rejected_in_a_larger_corpus(spark, sample_data):
+    scores = jobs.quality_scores(spark, str(sample_data / "sf0.1"))
+    kept, labels = dict(tuples(scores.drop("score"))), read_rows(sample_data / "sf0.1", "labels")
+    assert np.mean([kept[row["doc_id"]] for row in labels if row["quality"]]) > 0.99
+    assert np.mean([kept[row["doc_id"]] for row in labels if not row["quality"]]) < 0.04
