@@ -35,10 +35,14 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of the block. A streaming query started in it keeps them."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change settings for the length of the block. A streaming query started in it keeps them.
+
+    A setting that has its value already is left alone, so overlapping blocks leave nothing behind.
+    """
+    current = {name: spark.conf.get(name, None) for name in settings}
+    earlier = {name: value for name, value in current.items() if value != settings[name]}
+    for name in earlier:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -1,5 +1,6 @@
 """The warehouse, the shared folder, the catalog, CSV folders and SQL databases."""
 
+from contextlib import ExitStack
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +16,7 @@ from starmart.operators.versions import append_unseen
 from starmart.plans.database import database_star_publish
 from starmart.plans.exports import database_roundtrip, warehouse_catalog
 from starmart.retail import STAGING, WIDE_LAYOUT
+from starmart.session import session_settings
 from starmart.sources import scratch
 from starmart.sources.csv_folder import read_csv, write_csv
 from starmart.sources.jdbc import Database
@@ -198,3 +200,12 @@ def test_the_database_can_come_from_settings_and_hides_its_credentials():
     database = Database.from_settings(SimpleNamespace(conf=conf))
     assert database == Database("jdbc:example://host/shop", {"password": "made-up"}, 3)
     assert "made-up" not in repr(database)
+
+
+def test_overlapping_blocks_leave_no_setting_behind(spark):
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(session_settings(spark, {"spark.starmart.trial": "on"}))
+    first.close()
+    second.close()
+    assert spark.conf.get("spark.starmart.trial", None) is None
