@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets collapse into one class, so copies cost nothing further.
 2. Inverted lists of the retained hash values bring overlapping sketches together. A class enters
    only the lists of its rarest values, as many as it takes to meet every possible partner.
-3. Within a list, the estimate from the union sketch filters the overlaps. The classes that the
-   rest connect form a neighbourhood, and only their texts are read again.
+3. Within a list, a bitmap bounds each overlap and the estimate from the union sketch filters what
+   is left. The classes still connected form a neighbourhood, and only they are shingled again.
 4. Within a neighbourhood, exact Jaccard on the full sets confirms links.
 
 No step emits the pairs of a group, only links that span it, and none drops a candidate.
