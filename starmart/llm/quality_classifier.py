@@ -62,12 +62,12 @@ class QualityModel:
 def fit_quality(
     docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_examples: int = 20_000
 ) -> QualityModel:
-    """Learn from the column `text`; all others are ignored, and repeated rows all count.
+    """Learn from the column `text`; all others are ignored.
 
-    The label model sees the votes on all rows, as at most 3^len(labellers) counts. The scorer is
-    trained on the cluster from about `max_examples` of them, drawn by the hash of their text. Texts
-    on which no labeller votes, such as null or empty ones, teach nothing. Without any other, the
-    model scores every text with a word 0.5.
+    The label model sees the votes on all rows, repeats too, as at most 3^len(labellers) counts. The
+    scorer is trained on the cluster from up to about `max_examples` distinct texts. Texts on which
+    no labeller votes, such as null or empty ones, teach nothing. Without any other, the model
+    scores every text with a word 0.5.
     """
 
     def vote(texts: list[bytes]) -> pa.Array:
@@ -83,8 +83,7 @@ def fit_quality(
         cast = votes(texts, labellers)
         return pa.array(labels.posterior(cast), mask=~cast.any(axis=1))
 
-    is_drawn = F.pmod(F.xxhash64("text"), F.lit(int(counts.sum()) + 1)) <= max_examples
-    examples = docs.where(is_drawn).select(
+    examples = draw_texts(docs, max_examples, out_of=int(counts.sum())).select(
         per_text(posterior, "double", "text").alias("good"),
         per_text(_feature_vectors, VectorUDT(), "text").alias("features"),
     )
@@ -92,6 +91,15 @@ def fit_quality(
         return QualityModel(labels, *_regress(materialize(examples.dropna(), "examples")))
 
 
+def draw_texts(docs: DataFrame, size: int, out_of: int) -> DataFrame:
+    """About `size` in `out_of` of the distinct texts, drawn by their hash.
+
+    Copies share a hash and are drawn together, so a much copied text would else swamp the sample.
+    """
+    is_drawn = F.pmod(F.xxhash64("text"), F.lit(out_of + 1)) <= size
+    return docs.where(is_drawn).select("text").distinct()
+
+
 def _regress(examples: DataFrame) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: each example is both good and bad, by weight."""
     if examples.isEmpty():

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import jobs
-from starmart.llm.quality_classifier import fit_quality
+from starmart.llm.quality_classifier import draw_texts, fit_quality
 from starmart.llm.weak_labels import LABELLERS, LabelModel, votes
 from tests.llm.support import frame, prose, read_rows, with_clashing_columns
 from tests.support import bag, tuples
@@ -51,6 +51,14 @@ def test_a_model_from_a_bounded_sample_cleans_new_documents(spark):
     assert bag(model.clean(docs).select("doc_id", "text")) == bag(good)
 
 
+def test_copies_do_not_enlarge_the_sample(spark):
+    docs = frame(spark, [(key, prose(key, 5)) for key in range(1000)])
+    drawn = bag(draw_texts(docs, 100, out_of=1000))
+    assert 70 <= drawn.total() <= 130
+    copies = frame(spark, [(key, *min(drawn)) for key in range(1000, 6000)])
+    assert bag(draw_texts(docs.union(copies), 100, out_of=1000)) == drawn
+
+
 def test_junk_of_every_kind_is_rejected_in_a_larger_corpus(spark, sample_data):
     scores = jobs.quality_scores(spark, str(sample_data / "sf0.1"))
     kept, labels = dict(tuples(scores.drop("score"))), read_rows(sample_data / "sf0.1", "labels")
