@@ -20,6 +20,8 @@ _JOBS = (
     jobs.near_duplicates,
     jobs.benchmark_contamination,
     jobs.packed_sequences,
+    jobs.training_sequences,
+    jobs.training_chats,
 )
 
 

@@ -11,7 +11,7 @@ from starmart.llm.decontamination import Decontaminator
 from starmart.llm.html_extraction import extract_main_text
 from starmart.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from starmart.llm.near_duplicates import near_duplicate_groups
-from starmart.llm.packing import pack
+from starmart.llm.packing import assemble_sequences, pack
 from starmart.llm.quality_classifier import fit_quality
 from starmart.llm.quality_rules import MEASURES, apply_host_rules
 from starmart.llm.reply_trees import best_paths, thread_turns
@@ -66,6 +66,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(_documents(spark, data_dir))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents, and give each sequence with its token ids and its pieces' offsets."""
+    return assemble_sequences(pack(_pieces(_documents(spark, data_dir)), SEQUENCE_LENGTH))
+
+
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each conversation in the chat template, with the spans that the loss is taken on."""
+    return _formatted(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels were held out."""
     score = toxicity_model(spark, data_dir).score("text")
@@ -112,15 +122,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece goes, with a checksum in place of its ids so that no token is shuffled."""
-    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format numbered turns, and prove per conversation what a reader of the output gets back."""
     formatted = F.col("formatted")
-    read_back = format_conversations(best_paths(thread_turns(turns))).select(
+    read_back = _formatted(turns).select(
         "conv_id",
         parse_turns(formatted).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("loss_text"),
@@ -141,6 +150,15 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
+    return token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+
+
+def _formatted(turns: DataFrame) -> DataFrame:
+    return format_conversations(best_paths(thread_turns(turns)))
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 

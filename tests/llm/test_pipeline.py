@@ -2,9 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+
 import corpus_pipeline
 from starmart.llm.__main__ import main
 from starmart.llm.tables import SCHEMAS
+from starmart.llm.tokens import ID_TYPE
 from tests.llm.support import ODD_TEXTS, edited, frame, prose, with_clashing_columns, write_corpus
 from tests.support import bag, tuples
 
@@ -54,3 +57,21 @@ def test_every_stage_takes_odd_rows_and_columns(spark, awkward_corpus):
 def test_a_single_job_runs_from_the_command_line(spark, awkward_corpus, tmp_path):
     main(["page_texts", awkward_corpus, str(tmp_path / "texts")])
     assert spark.read.parquet(str(tmp_path / "texts")).count() == 4
+
+
+def test_the_command_line_writes_sequences_and_chats_to_train_on(spark, tmp_path):
+    # The chat turns are made up for the test.
+    turns = [(7, 1, "assistant", "Yes"), (7, 0, "user", "Ready?")]
+    docs = [(1, "Hello world"), (2, None)]
+    data_dir = write_corpus(tmp_path / "data", documents=docs, conversations=turns)
+
+    def only_row(job):
+        main([job, data_dir, str(tmp_path / job)])
+        (row,) = spark.read.parquet(str(tmp_path / job)).collect()
+        return row
+
+    sequence, chat = only_row("training_sequences"), only_row("training_chats")
+    assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == [15496, 995, 2, 2]
+    assert sequence.offsets == [0, 3]
+    assert chat.formatted.startswith("<|im_start|>user\nReady?<|im_end|>\n")
+    assert [chat.formatted[start : start + size] for start, size in chat.loss_spans] == ["Yes"]
