@@ -6,6 +6,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from starmart.errors import ConstraintViolation, StarmartError
 from starmart.models import jobs as models
 from starmart.operators.facts import Match
 from starmart.plans import (
+    anonymity,
     archive,
     constrained,
     corrections,
@@ -50,6 +52,7 @@ _JOB_MODULES = (
     repair,
     summary,
     archive,
+    anonymity,
     exports,
     database,
     quality,
@@ -134,6 +137,24 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
         raise ConstraintViolation(f"the star differs from staging in {', '.join(failed)}")
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the facts before the retention period into an archive warehouse."""
+    live, old = Warehouse(spark, args.warehouse), Warehouse(spark, args.archive)
+    archive.move_to_archive(live, old, args.months)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Bring the archived facts of a period back."""
+    live, old = Warehouse(spark, args.warehouse), Warehouse(spark, args.archive)
+    archive.restore_from_archive(live, old, args.first_day, args.last_day)
+
+
+def _anonymise(spark: SparkSession, args: Namespace) -> None:
+    """Remove the customers whose ids a text file lists, one per line, and keep their sales."""
+    with Warehouse(spark, args.warehouse).change() as draft:
+        anonymity.anonymise_customers(draft, spark.read.text(args.ids).toDF("customer_id"))
+
+
 def _tables(spark: SparkSession, args: Namespace) -> None:
     """List the tables with their columns and row counts."""
     published = Warehouse(spark, args.warehouse).snapshot()
@@ -213,6 +234,12 @@ def _parser() -> ArgumentParser:
     watch = add(_watch, "warehouse", "location")
     watch.add_argument("--interval", help='keep running and look this often, as in "1 minute"')
     add(_validate, "warehouse")
+    retire = add(_archive, "warehouse", "archive")
+    retire.add_argument("--months", type=int, default=24, help="how many months stay live")
+    restore = add(_restore, "warehouse", "archive")
+    for day in ("first_day", "last_day"):
+        restore.add_argument(day, type=date.fromisoformat, help="as in 2024-03-01")
+    add(_anonymise, "warehouse", "ids")
     add(_tables, "warehouse")
     add(_sql, "warehouse", "query")
     add(_drop, "warehouse").add_argument("tables", nargs="+")

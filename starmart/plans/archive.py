@@ -1,11 +1,13 @@
-"""Moving old facts into an archive star that stands alone.
+"""Moving old facts into an archive star that stands alone, and back.
 
-The archive is a warehouse of its own and is published first. A stop in between leaves some facts
-in both stars, and the next run then only removes them from the live one.
+The archive is a warehouse of its own, and the star that receives facts is published first. A stop
+in between leaves them in both stars, and the next run then only removes them from the other one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 from starmart.errors import ConstraintViolation
 from starmart.functions.dates import month_number, month_start
 from starmart.functions.measures import total
+from starmart.operators.constraints import least_row
 from starmart.operators.joins import lookup
 from starmart.operators.sequences import greatest_key
-from starmart.retail import DATE, FACT, WIDE_STAR
+from starmart.retail import CUSTOMER, DATE, FACT, WIDE_STAR
 from starmart.session import in_parallel
 from starmart.sources.datasets import SalesStar, working_copy
 from starmart.sources.scratch import materialize
@@ -35,21 +38,18 @@ def move_to_archive(live: Warehouse, archive: Warehouse, retention_months: int =
     """
     if retention_months < 1:
         raise ValueError("the retention period is at least one month")
-    with live.change() as remaining:
-        before = SalesStar.of(remaining)
-        old_days = materialize(_old_days(before, retention_months), "days")
-        with archive.change() as archived:
-            held = _archive(archived, before, lookup(before.fact, old_days, [DATE.key]))
+    _move(live, archive, lambda star: _old_days(star, retention_months))
 
-        greatest_key(remaining, FACT, _KEY)
-        affected = lookup(remaining.with_source_file(FACT), old_days, [DATE.key])
-        mixed = remaining.take_out(FACT, affected)
-        remaining.append(FACT, lookup(mixed, old_days, [DATE.key], "anti"))
-        in_parallel(
-            live.spark,
-            partial(_reconcile, before.fact, remaining.table(FACT).unionByName(held)),
-            *(partial(_retire_members, remaining, archived, one) for one in before.dimensions),
-        )
+
+def restore_from_archive(live: Warehouse, archive: Warehouse, first: date, last: date) -> None:
+    """Move the archived facts of the days `first` to `last` back, with their members and keys.
+
+    The archive keeps the members that it still uses. A member that was loaded anew in the meantime
+    is then there under both its keys, each with its own facts.
+    """
+    if first > last:
+        raise ValueError("the period ends before it begins")
+    _move(archive, live, lambda star: star.dates.where(F.col("full_date").between(first, last)))
 
 
 def archive_old_facts(
@@ -66,36 +66,66 @@ def archive_old_facts(
 
 
 def _old_days(star: SalesStar, retention_months: int) -> DataFrame:
-    """The date_key and month_start of the days with facts before the retention period."""
+    """The days with facts before the retention period."""
     days = star.dates.join(star.fact.select(DATE.key).distinct(), DATE.key)
     age = days.agg(F.max(month_number("full_date"))).scalar() - month_number("full_date")
-    month = month_start("full_date").alias("month_start")
-    return days.where(age >= retention_months).select(DATE.key, month)
+    return days.where(age >= retention_months)
+
+
+def _move(source: Warehouse, target: Warehouse, choose: Callable[[SalesStar], DataFrame]) -> None:
+    """Move the facts of the days that `choose` picks from the source's date dimension."""
+    if source.root == target.root:
+        raise ValueError("the archive needs a folder of its own")
+    with source.change() as remaining:
+        before = SalesStar.of(remaining)
+        month = month_start("full_date").alias("month_start")
+        days = materialize(choose(before).select(DATE.key, month), "days")
+        with target.change() as received:
+            held = _receive(received, before, lookup(before.fact, days, [DATE.key]))
+
+        greatest_key(remaining, FACT, _KEY)
+        affected = lookup(remaining.with_source_file(FACT), days, [DATE.key])
+        mixed = remaining.take_out(FACT, affected)
+        remaining.append(FACT, lookup(mixed, days, [DATE.key], "anti"))
+        in_parallel(
+            source.spark,
+            partial(_reconcile, before.fact, remaining.table(FACT).unionByName(held)),
+            *(partial(_retire_members, remaining, received, one) for one in before.dimensions),
+        )
 
 
-def _archive(archive: Draft, live: SalesStar, old: DataFrame) -> DataFrame:
-    """Add the old facts and their members where missing; return those facts as archived."""
-    archive.attach(FACT, live.fact.schema.toDDL(), [])
-    earlier = archive.table(FACT)
-    missing = old.join(earlier, _KEY, "anti")
-    added = archive.append_annotated(FACT, missing, split_by="month_start")
-    held = earlier.join(old, _KEY, "semi").unionByName(added.drop("month_start"))
+def _receive(target: Draft, source: SalesStar, facts: DataFrame) -> DataFrame:
+    """Add the facts and their members where missing; return those facts as the target has them."""
+    if CUSTOMER.table in target:
+        _require_same_customers(source.customers, target.table(CUSTOMER.table))
+    target.attach(FACT, source.fact.schema.toDDL(), [])
+    earlier = target.table(FACT)
+    missing = facts.join(earlier, _KEY, "anti")
+    added = target.append_annotated(FACT, missing, split_by="month_start")
+    held = earlier.join(facts, _KEY, "semi").unionByName(added.drop("month_start"))
 
     def add_members(dimension: Dimension, members: DataFrame) -> None:
         used = members.join(held.select(dimension.key).distinct(), dimension.key, "semi")
-        if dimension.table in archive:
-            used = used.join(archive.table(dimension.table), dimension.key, "anti")
-        archive.append(dimension.table, used)
+        if dimension.table in target:
+            used = used.join(target.table(dimension.table), dimension.key, "anti")
+        target.append(dimension.table, used)
 
-    in_parallel(archive.spark, *(partial(add_members, *pair) for pair in live.dimensions.items()))
+    in_parallel(target.spark, *(partial(add_members, *pair) for pair in source.dimensions.items()))
     return held
 
 
-def _retire_members(live: Draft, archive: Snapshot, dimension: Dimension) -> None:
+def _require_same_customers(ours: DataFrame, theirs: DataFrame) -> None:
+    """A rebuild renumbers a star, after which the other star's facts would go to wrong people."""
+    both = ours.join(theirs.selectExpr(CUSTOMER.key, "customer_id AS other_id"), CUSTOMER.key)
+    if clash := least_row(both.where("customer_id != other_id")):
+        raise ConstraintViolation(f"{CUSTOMER.key} {clash[0]} means another customer in each star")
+
+
+def _retire_members(source: Draft, target: Snapshot, dimension: Dimension) -> None:
     table, key = dimension.table, dimension.key
-    greatest_key(live, table, key)
-    retired = archive.table(table).join(live.table(FACT).select(key).distinct(), key, "anti")
-    live.replace(table, live.table(table).join(retired, key, "anti"))
+    greatest_key(source, table, key)
+    retired = target.table(table).join(source.table(FACT).select(key).distinct(), key, "anti")
+    source.replace(table, source.table(table).join(retired, key, "anti"))
 
 
 def _reconcile(before: DataFrame, after: DataFrame) -> None:

@@ -401,3 +401,22 @@ SELECT reloaded, transaction_id,
     strftime({valid_date_sql("transaction_date")}, '%Y%m%d')::BIGINT AS date_key,
     customer_id, gender, age, product_category, quantity, price_per_unit, total_amount
 FROM sales WHERE customer_id IS NOT NULL AND product_category IS NOT NULL AND date_key > 0"""
+
+FACTS_WITHOUT_LAPSED_CUSTOMERS = """
+WITH facts AS (
+    SELECT *, date_trunc('month', full_date) AS month_start FROM stored_fact_sales
+    LEFT JOIN stored_dim_date USING (date_key) LEFT JOIN stored_dim_customer USING (customer_key)
+),
+aged AS (
+    SELECT *, date_diff('month', month_start,
+        max(month_start) FILTER (month_start <= current_date) OVER ()) AS months_ago
+    FROM facts
+),
+lapsed AS (
+    SELECT customer_id, true AS forgotten
+    FROM aged ANTI JOIN staged_transactions USING (customer_id)
+    GROUP BY customer_id HAVING min(coalesce(months_ago, 0)) >= 24
+)
+SELECT sales_key, date_key, if(forgotten, NULL, customer_id) AS customer_id,
+    if(forgotten, NULL, gender) AS gender, if(forgotten, NULL, age) AS age, total_amount
+FROM facts LEFT JOIN lapsed USING (customer_id)"""

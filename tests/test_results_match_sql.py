@@ -7,6 +7,7 @@ import pytest
 from starmart.models import duckdb_sql as models_sql
 from starmart.models import jobs as models
 from starmart.plans import (
+    anonymity,
     archive,
     database,
     exports,
@@ -42,6 +43,7 @@ EXPECTED = {
     database.database_star_publish: plans_sql.PUBLISHED_STAR,
     repair.merge_category_spellings: plans_sql.FACTS_WITH_MERGED_CATEGORIES,
     archive.archive_old_facts: plans_sql.LIVE_AND_ARCHIVED_ROWS,
+    anonymity.anonymise_lapsed_customers: plans_sql.FACTS_WITHOUT_LAPSED_CUSTOMERS,
     quality.staging_profile: quality_sql.STAGING_PROFILE,
     quality.strict_schema_misfits: quality_sql.STRICT_SCHEMA_MISFITS,
     quality.date_text_audit: quality_sql.DATE_TEXT_AUDIT,
