@@ -25,6 +25,7 @@ _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WHITE_SPACE_STARTS = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
 
 _CHUNK_BYTES = 1 << 23
+_WORDS_PER_CALL = 1 << 14
 _LONGEST_FAST_WORD = 4096
 _SEPARATOR, _SEPARATOR_ID = "\0", 2**31
 
@@ -102,15 +103,21 @@ def _encoder(spark: SparkSession, definition: str) -> Callable[[list[bytes]], pa
 
 
 def _word_by_word(texts: list[bytes], encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Cut texts before their spaces, encode the distinct parts, and join the results per text."""
+    """Encode the distinct words, a few at a time to save memory, and join the results per text."""
+    words, firsts = _split_words(texts)
+    starts = range(0, len(words.dictionary) + 1, _WORDS_PER_CALL)
+    ids = pa.concat_arrays([encode(words.dictionary.slice(at, _WORDS_PER_CALL)) for at in starts])
+    return pc.binary_join(pa.ListArray.from_arrays(firsts, ids.take(words.indices)), b"")
+
+
+def _split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before their spaces, and the number of words before each text and in all."""
     data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = marks(data, b" ")[:-1] & ~marks(data, _WHITE_SPACE_STARTS)[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = _cut(data, cuts).dictionary_encode()
-    encoded = encode(words.dictionary).take(words.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), encoded), b"")
+    return _cut(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
 def _cut(data: bytes, offsets: np.ndarray) -> pa.Array:
