@@ -22,7 +22,11 @@ from starmart.llm.urls import url_host
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize, temporary_tables
 
-_HASHES = pa.struct({"article": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_HASH_LISTS = ["blocks", "marked", "unmarked"]
+_HASHES = pa.struct({"article": pa.int64(), **dict.fromkeys(_HASH_LISTS, pa.list_(pa.int64()))})
+
+# Pages whose keys collide only hear of more templates of their own host, which changes no text.
+_PAGE = ["host", "html_hash"]
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,11 @@ class Recurrence:
         return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
 
 
+_AROUND = Recurrence(pages=3, share=0.5)
+_WITHIN = Recurrence(pages=5, share=0.9)
+_ARTICLES = 5
+
+
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Per row of `pages` (page_id, url, html): page_id, url and text.
 
@@ -45,54 +54,102 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     `site_templates` of these same pages. Every repeat of a row gets its text, other columns are
     ignored, and an empty table gives an empty result.
     """
-    if templates is None:
-        templates = site_templates(pages)
-    hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))
+    hosted = _hosted(pages.select("page_id", "url", "html"))
+    with temporary_tables(pages.sparkSession) as keep:
+        hashed = materialize(_hashed(hosted), "hashes")
+        if templates is None:
+            templates = _templates(hashed, _AROUND, _WITHIN, _ARTICLES)
+        # A page loses its marked subtrees anyway, so it only has to ask about the others.
+        subtrees = hashed.select(*_PAGE, F.explode("unmarked").alias("subtree"))
+        lists = (
+            F.collect_set(F.when(F.col(place), F.col("subtree"))).alias(place)
+            for place in ("around", "within")
+        )
+        matches = lookup(subtrees, templates, ["host", "subtree"])
+        deleted = keep(matches.groupBy(_PAGE).agg(*lists), "deleted")
     text = per_text(_main_texts, "string", "html", F.col("around"), F.col("within"))
-    return lookup(hosted, templates, ["host"], "left").select("page_id", "url", text.alias("text"))
+    return lookup(hosted, deleted, _PAGE, "left").select("page_id", "url", text.alias("text"))
 
 
 def site_templates(
     pages: DataFrame,
-    around: Recurrence = Recurrence(pages=3, share=0.5),
-    within: Recurrence = Recurrence(pages=5, share=0.9),
+    around: Recurrence = _AROUND,
+    within: Recurrence = _WITHIN,
+    articles: int = _ARTICLES,
 ) -> DataFrame:
-    """Per host, the hashes of the subtrees to delete `around` and `within` its <article> elements.
+    """Per host and template subtree, whether to delete it `around` and `within` <article> elements.
 
-    Articles may well share a sentence, so more is asked before one is cut into. Copies of an
-    article count as one page, and so never become a template. A host's lists are at most its mean
-    number of subtrees per page divided by the share, however many pages it has.
+    Around them a subtree also goes once it accompanies so many distinct `articles`, whatever share
+    of the host those are, since a host may have any number of templates. Articles may well share a
+    sentence, so more is asked before one is cut into. Copies of an article count as one page, and
+    so never become a template.
     """
-    hashes = per_text(_hash_pages, "article bigint, subtrees array<bigint>", "html")
-    hosted = pages.select(url_host("url").alias("host"), "html").where("host != ''")
-    # Every page also counts for the null subtree, which gives the host's total in the same shuffle.
-    subtree = F.explode(F.array_append("hashes.subtrees", F.lit(None).cast("bigint")))
-    counts = (
-        hosted.select("host", hashes.alias("hashes"))
-        .select("host", "hashes.article", subtree.alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(F.count_distinct("article").alias("pages"))
-        .where(F.col("pages") >= min(around.pages, within.pages))
-    )
     with temporary_tables(pages.sparkSession) as keep:
+        hashed = materialize(_hashed(_hosted(pages.select("url", "html"))), "hashes")
+        return keep(_templates(hashed, around, within, articles), "templates")
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    return pages.withColumns({"host": url_host("url"), "html_hash": F.xxhash64("html")})
+
+
+def _hashed(hosted: DataFrame) -> DataFrame:
+    fields = ", ".join(["article bigint", *(f"{name} array<bigint>" for name in _HASH_LISTS)])
+    hashes = per_text(_hash_pages, fields, "html").alias("hashes")
+    return hosted.where("host != ''").select(*_PAGE, hashes).select(*_PAGE, "hashes.*")
+
+
+def _templates(
+    hashed: DataFrame, around: Recurrence, within: Recurrence, articles: int
+) -> DataFrame:
+    # Every page also counts for the null subtree, which gives the host's total in the same shuffle.
+    subtree = F.explode(F.array_append(F.concat("marked", "unmarked"), F.lit(None).cast("bigint")))
+    with temporary_tables(hashed.sparkSession) as keep:
+        originals = materialize(_originals(hashed, articles), "originals")
+        counts = (
+            lookup(hashed, originals, ["host", "article"], "left")
+            .select("host", "article", "is_original", subtree.alias("subtree"))
+            .distinct()
+            .groupBy("host", "subtree")
+            .agg(F.count("*").alias("pages"), F.count("is_original").alias("articles"))
+            .where(F.col("pages") >= min(around.pages, within.pages, articles))
+        )
         counts = materialize(counts, "subtrees")
         totals = counts.where("subtree IS NULL").select("host", counts.pages.alias("host_pages"))
-        templates = (
-            lookup(counts.where("subtree IS NOT NULL"), totals, ["host"])
-            .where(around.is_met() | within.is_met())
-            .groupBy("host")
-            .agg(
-                F.collect_list(F.when(around.is_met(), F.col("subtree"))).alias("around"),
-                F.collect_list(F.when(within.is_met(), F.col("subtree"))).alias("within"),
-            )
+        templates = lookup(counts.where("subtree IS NOT NULL"), totals, ["host"]).select(
+            "host",
+            "subtree",
+            (around.is_met() | (F.col("articles") >= articles)).alias("around"),
+            within.is_met().alias("within"),
         )
-        return keep(templates, "templates")
+        return keep(templates.where(F.col("around") | F.col("within")), "templates")
+
+
+def _originals(hashed: DataFrame, articles: int) -> DataFrame:
+    """The articles with a block of text that fewer than so many `articles` of their host have.
+
+    One article served in many unmarked templates looks like many, but none has text of its own.
+    Counting those would delete the article along with the templates.
+    """
+    key = ["host", "block"]
+    blocks = hashed.select("host", "article", F.explode("blocks").alias("block"))
+    counts = blocks.distinct().groupBy(key).count()
+    common = materialize(counts.where(F.col("count") >= articles).select(key), "blocks")
+    originals = lookup(blocks, common, key, "anti").select("host", "article").distinct()
+    return originals.withColumn("is_original", F.lit(True))
 
 
 def _hash_pages(pages: list[bytes]) -> pa.Array:
-    def hashes(page: Outline) -> tuple[int, list[int]]:
-        article = xxh3_64_intdigest(_main_text(page, set(), set())) >> 1
-        return article, list({subtree.digest for subtree in page.subtrees})
+    def digest(text: str) -> int:
+        return xxh3_64_intdigest(text) >> 1
+
+    def hashes(page: Outline) -> tuple[int, list[int], list[int], list[int]]:
+        is_unmarked = _unmarked(page)
+        blocks = _main_blocks(page, is_unmarked)
+        so_far = [0, *is_unmarked.cumsum().tolist()]
+        unmarked = {one.digest for one in page.subtrees if so_far[one.end] > so_far[one.first]}
+        marked = {one.digest for one in page.subtrees} - unmarked
+        return digest(" ".join(blocks)), [*set(map(digest, blocks))], [*marked], [*unmarked]
 
     return pa.array([hashes(Outline(html.decode())) for html in pages], _HASHES)
 
@@ -107,20 +164,30 @@ def _main_texts(pages: list[bytes], around: list, within: list) -> pa.Array:
 
 def _main_text(page: Outline, around: Set[int], within: Set[int]) -> str:
     """What neither template nor furniture covers, in the part of the page that has the article."""
-    sizes = np.array([len(block.text) for block in page.blocks], int)
-    is_prose = np.array([not block.is_links for block in page.blocks], bool)
-    in_article, in_main, in_headline = (_inside(page, tag) for tag in ("article", "main", "h1"))
+    in_article = _inside(page, "article")
     template = [
         subtree
         for subtree in page.subtrees
         if subtree.digest in (within if in_article[subtree.first] else around)
     ]
-    furniture = list(_furniture(page, sizes, in_headline))
-    kept = ~_covered(page, [*template, *(one for one in furniture if one.marks != {"header"})])
+    return " ".join(_main_blocks(page, _unmarked(page) & ~_covered(page, template)))
+
+
+def _unmarked(page: Outline) -> np.ndarray:
+    """For each block, whether it stays when the furniture goes."""
+    furniture = list(_furniture(page, _sizes(page), _inside(page, "h1")))
+    kept = ~_covered(page, (one for one in furniture if one.marks != {"header"}))
     if headers := [one for one in furniture if one.marks == {"header"}]:
-        own_headings = (in_article | in_main) & _inside(page, "h1", "h2", "h3", "h4", "h5", "h6")
-        kept &= own_headings | ~_covered(page, headers)
+        in_heading = _inside(page, "h1", "h2", "h3", "h4", "h5", "h6")
+        kept &= (in_heading & _inside(page, "article", "main")) | ~_covered(page, headers)
+    return kept
 
+
+def _main_blocks(page: Outline, candidates: np.ndarray) -> list[str]:
+    """The texts of the candidate blocks in the part of the page that has the article."""
+    kept = candidates.copy()
+    is_prose = np.array([not block.is_links for block in page.blocks], bool)
+    in_article, in_main, in_headline = (_inside(page, tag) for tag in ("article", "main", "h1"))
     for landmark in (in_article, in_main):
         if (kept & is_prose & landmark).any():
             kept &= landmark
@@ -129,8 +196,8 @@ def _main_text(page: Outline, around: Set[int], within: Set[int]) -> str:
         prose_so_far = np.cumsum(kept & is_prose)
         amid_prose = (prose_so_far > 0) & (prose_so_far < prose_so_far.max(initial=0))
         kept &= is_prose | in_headline | (amid_prose & _inside(page, "p"))
-        kept &= _headline_section(page, sizes * kept, kept & in_headline)
-    return " ".join(block.text for block, keep in zip(page.blocks, kept) if keep)
+        kept &= _headline_section(page, _sizes(page) * kept, kept & in_headline)
+    return [block.text for block, keep in zip(page.blocks, kept) if keep]
 
 
 def _furniture(page: Outline, sizes: np.ndarray, in_headline: np.ndarray) -> Iterator[Subtree]:
@@ -158,6 +225,10 @@ def _headline_section(page: Outline, sizes: np.ndarray, headlines: np.ndarray) -
     return np.ones(len(page.blocks), bool)
 
 
+def _sizes(page: Outline) -> np.ndarray:
+    return np.array([len(block.text) for block in page.blocks], int)
+
+
 def _inside(page: Outline, *tags: str) -> np.ndarray:
     return _covered(page, (subtree for subtree in page.subtrees if subtree.tag in tags))
 

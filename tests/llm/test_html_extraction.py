@@ -44,6 +44,11 @@ def unmarked_page(body):
     return f"<div><div>Welcome <i>back</i></div><p>{body}</p><ul><li>Terms<li>Privacy</ul></div>"
 
 
+def section_page(section, body):
+    html = f"<div><div>Section {section}</div><p>{body}</p><ul><li>Desk {section}</ul></div>"
+    return "http://big.example/", html
+
+
 def test_the_job_returns_the_articles(result_of, corpus):
     def article(html):
         inner = html.split("<article>")[-1].split("</article>")[0]
@@ -74,6 +79,21 @@ def test_unmarked_subtrees_go_only_on_the_host_where_they_recur(spark):
     assert texts_of(later.union(later), templates) == ["New", "New"]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_host_loses_each_of_its_unmarked_templates(spark):
+    sections = [0, 1, 2, 3] * 250 + [4] * 5
+    bodies = [prose(number) for number in range(len(sections))]
+    rare = [section_page(5, f"Story {number}") for number in range(4)]
+    texts = texts_of(pages_of(spark, [*map(section_page, sections, bodies), *rare]))
+    assert texts == [*bodies, *(f"Section 5 Story {number} Desk 5" for number in range(4))]
+
+
+def test_an_article_served_in_many_templates_is_no_template(spark):
+    bodies = [prose(number) for number in range(40)] + [prose("everywhere")] * 8 + [""]
+    rows = [section_page(number % 8, body) for number, body in enumerate(bodies)]
+    assert texts_of(pages_of(spark, rows)) == bodies
+
+
 def test_copies_of_a_page_are_no_template(spark):
     rows = [("http://a.example/", "<p>Copied</p>")] * 9 + [("http://a.example/", "<p>Other</p>")]
     assert texts_of(pages_of(spark, rows)) == ["Copied"] * 9 + ["Other"]
