@@ -52,8 +52,9 @@ def filter_urls(
     The longest rule that fits decides; of equally long ones, a blocking one. Other pages get their
     host's verdict. A host is a trusted or a blocked seed if the rules allow or block more than half
     of its pages, and a blocked seed if one of the `blocked_words` is a word of its name. Seeds keep
-    their verdict. Any other host is blocked if its distrust reaches `min_distrust` and exceeds its
-    trust, so one that nothing is known about is allowed.
+    their verdict. Any other host is blocked if its distrust exceeds its trust and its suspicion
+    reaches `min_distrust`, so one that nothing is known about is allowed. Suspicion is distrust
+    that the size of a link farm does not dilute; see `propagate`.
 
     A URL without a host is allowed and takes no part in the graph. Null html has no links. Repeated
     rows all count, other columns are ignored, and an empty table gives an empty result.
@@ -63,7 +64,7 @@ def filter_urls(
     with temporary_tables(pages.sparkSession) as keep:
         seeds = materialize(_seeds(ruled, blocked_words), "seeds")
         ranks = propagate(host_links(pages), seeds, damping, tolerance)
-        distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
+        distrusted = (F.col("suspicion") >= min_distrust) & (F.col("distrust") > F.col("trust"))
         verdict = F.coalesce("seed", F.when(distrusted, BLOCK)).alias("host_verdict")
         hosts = keep(ranks.select("host", "trust", "distrust", verdict), "hosts")
     return lookup(ruled, hosts, ["host"], "left").select(
@@ -92,30 +93,47 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float, tolerance: flo
     keeps 1 - `damping` of what it has just received and shares out the rest; where there is no
     link, that rest is lost. Both signals move in the same join. Steps end when nothing moves, or
     when at most the share `tolerance` can still be under way.
+
+    Distrust is split among all hosts that link to the same one, so the members of a large farm get
+    little each. A further score, suspicion, is therefore the greater of two that travel with it.
+    One is the distrust if every seed starts with a unit for each host that links to it. The other,
+    exposure, is split by the links that leave a host instead of those that reach it, so it also
+    finds a farm that stands behind go-betweens.
     """
     forward = F.struct(F.lit(ALLOW).alias("signal"), *_hop("source", "target"))
     backward = F.struct(F.lit(BLOCK).alias("signal"), *_hop("target", "source"))
     origin = ["signal", "host"]
     hops = materialize(links.select(F.inline(F.array(forward, backward))), "hops")
     degrees = materialize(hops.groupBy(origin).agg(F.count("*").alias("degree")), "degrees")
-
-    waves = [seeds.select(F.col("seed").alias("signal"), "host", F.lit(1.0).alias("mass"), "seed")]
-    for _ in range(ceil(log(tolerance) / log(damping))):
-        share = (damping * F.col("mass") / F.col("degree")).alias("share")
+    outlinks = degrees.where(F.col("signal") == ALLOW).selectExpr("host", "degree AS outlinks")
+
+    amounts = ["mass", "weighted", "exposure"]
+    units = (F.lit(1.0).alias(amount) for amount in amounts)
+    waves = [seeds.select(F.col("seed").alias("signal"), "host", *units, "seed")]
+    for step in range(ceil(log(tolerance) / log(damping))):
+        shares = (
+            (damping * F.col("mass") / F.col("degree")).alias("mass"),
+            (damping * F.col("weighted") / (F.col("degree") if step else 1)).alias("weighted"),
+            (damping * F.col("exposure")).alias("exposure"),
+        )
         arrivals = (
-            lookup(hops, waves[-1].join(degrees, origin).select(*origin, share), origin)
+            lookup(hops, waves[-1].join(degrees, origin).select(*origin, *shares), origin)
             .groupBy("signal", F.col("next").alias("host"))
-            .agg(F.sum("share").alias("mass"), F.lit(None).cast("string").alias("seed"))
+            .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+            .join(outlinks, "host", "left")
+            .withColumn("exposure", F.col("exposure") / F.col("outlinks"))
+            .select(*origin, *amounts, F.lit(None).cast("string").alias("seed"))
         )
         waves.append(materialize(arrivals, "wave"))
         if waves[-1].isEmpty():
             break
 
-    def score(signal: str) -> Column:
-        received = F.when(F.col("signal") == signal, F.col("mass")).otherwise(0.0)
+    def score(signal: str, amount: str = "mass") -> Column:
+        received = F.when(F.col("signal") == signal, F.col(amount)).otherwise(0.0)
         return (1 - damping) * F.sum(received)
 
-    scores = score(ALLOW).alias("trust"), score(BLOCK).alias("distrust")
+    suspicion = F.greatest(score(BLOCK, "weighted"), score(BLOCK, "exposure")).alias("suspicion")
+    scores = score(ALLOW).alias("trust"), score(BLOCK).alias("distrust"), suspicion
     return reduce(DataFrame.union, waves).groupBy("host").agg(F.max("seed").alias("seed"), *scores)
 
 

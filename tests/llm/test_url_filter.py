@@ -31,6 +31,15 @@ def pages_of(spark, rows):
     return frame(spark, [(number, *row) for number, row in enumerate(rows)], SCHEMAS["pages"])
 
 
+def blocked_hosts(spark, links):
+    rows = [
+        (f"http://{host}/", "".join(f'<a href="http://{target}/">' for target in targets))
+        for host, targets in links.items()
+    ]
+    judged = filter_urls(pages_of(spark, rows), [Rule(ALLOW, "org"), Rule(BLOCK, "biz")])
+    return {row.host for row in judged.collect() if row.verdict == BLOCK}
+
+
 def test_the_job_judges_every_page(result_of, corpus):
     rows = result_of(jobs.url_verdicts).to_pylist()
     pages = read_rows(corpus, "pages")
@@ -62,13 +71,21 @@ def test_linking_to_spam_blocks_a_host_unless_it_is_trusted_more(spark):
         "victim.net": [],
         "alone.net": [],
     }
-    rows = [
-        (f"http://{host}/", "".join(f'<a href="http://{target}/">' for target in targets))
-        for host, targets in links.items()
-    ]
-    judged = filter_urls(pages_of(spark, rows), [Rule(ALLOW, "org"), Rule(BLOCK, "biz")])
-    blocked = {row.host for row in judged.collect() if row.verdict == BLOCK}
-    assert blocked == {"spam.biz", "farm.net", "feeder.net"}
+    assert blocked_hosts(spark, links) == {"spam.biz", "farm.net", "feeder.net"}
+
+
+@pytest.mark.parametrize(
+    "targets",
+    [["spam.biz"], ["spam.biz", *(f"decoy{number}.net" for number in range(20))], ["front.net"]],
+    ids=["direct", "among decoys", "behind a go-between"],
+)
+def test_a_link_farm_is_blocked_whatever_its_size(spark, targets):
+    farm = {f"farm{number}.net": targets for number in range(1000)}
+    farm |= {"front.net": ["spam.biz"], "spam.biz": []}
+    others = {f"reader{number}.net": ["portal.net"] for number in range(50)}
+    others["portal.net"] = ["spam.biz", *(f"shop{number}.net" for number in range(50))]
+    others["good.org"] = ["portal.net"]
+    assert blocked_hosts(spark, farm | others) == set(farm)
 
 
 @pytest.mark.usefixtures("no_broadcast")
