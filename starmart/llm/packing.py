@@ -46,11 +46,10 @@ class _Sweep:
     missing_room: int
 
 
-def pack(pieces: DataFrame, capacity: int, slack: float = 0.001) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """All rows and columns of `pieces`, which have a `length`, with sequence_id and offset.
 
-    The pieces of a sequence follow one another from offset 0 and total `capacity` at most. Packing
-    ends early once seating all remaining pieces costs at most the share `slack` in extra sequences.
+    The pieces of a sequence follow one another from offset 0 and total `capacity` at most.
     Which of several equally long pieces gets a gap is open, and repeated rows are all packed. A row
     whose length is null or not from 1 to `capacity` gets nulls. Earlier columns sequence_id and
     offset are replaced, and an empty table gives an empty result.
@@ -62,7 +61,7 @@ def pack(pieces: DataFrame, capacity: int, slack: float = 0.001) -> DataFrame:
     lengths = stored.select("piece_id", F.col("row.length").cast("bigint").alias("length"))
     with temporary_tables(pieces.sparkSession) as keep:
         fitting = lengths.where(F.col("length").between(1, capacity))
-        places = keep(_place(fitting, capacity, slack), "places")
+        places = keep(_place(fitting, capacity), "places")
     return stored.join(places, "piece_id", "left").select("row.*", "sequence_id", "offset")
 
 
@@ -79,7 +78,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(lengths: DataFrame, capacity: int, slack: float) -> DataFrame:
+def _place(lengths: DataFrame, capacity: int) -> DataFrame:
     """Per piece_id its sequence_id, which is the id of the sequence's first piece, and offset.
 
     A step's table holds the pieces that wait or were just placed, and each open sequence's `gap`
@@ -93,7 +92,6 @@ def _place(lengths: DataFrame, capacity: int, slack: float) -> DataFrame:
             "gap": F.when(is_long, capacity - F.col("length")),
         }
     )
-    spare = slack * (lengths.agg(F.sum("length")).first()[0] or 0) / capacity
     steps = [state]
     while True:
         waiting = state.where("sequence_id IS NULL")
@@ -102,12 +100,12 @@ def _place(lengths: DataFrame, capacity: int, slack: float) -> DataFrame:
             break
         gaps = state.where(F.col("gap") >= shortest).selectExpr("sequence_id", "gap", "false")
         entries = waiting.selectExpr("piece_id AS id", "length AS size", "true AS is_piece")
-        state = materialize(_step(entries.union(gaps), capacity, longest, spare), "step")
+        state = materialize(_step(entries.union(gaps), capacity, longest), "step")
         steps.append(state)
     return reduce(DataFrame.unionByName, steps).select("piece_id", "sequence_id", "offset").dropna()
 
 
-def _step(entries: DataFrame, capacity: int, longest: int, spare: float) -> DataFrame:
+def _step(entries: DataFrame, capacity: int, longest: int) -> DataFrame:
     """Match pieces to gaps. A gap that holds the longest piece n times is put up n times."""
     ordered = entries.orderBy(F.desc("size"), "is_piece", "id")
     ranked = materialize(ordered.withColumn("rank", F.monotonically_increasing_id()), "ranges")
@@ -130,7 +128,7 @@ def _step(entries: DataFrame, capacity: int, longest: int, spare: float) -> Data
 
     # The pieces that find no gap are at the levels 0, -1, -2 and so on, longest first.
     seats = capacity // longest
-    opens = -F.col("level") < _sequences_to_open(sweep, capacity, seats, spare) * seats
+    opens = -F.col("level") < _sequences_to_open(sweep, capacity, seats) * seats
     new = F.when(opens, F.expr(f"level div {seats} - 1"))
     claims = matched.select(
         F.coalesce("taken.id", new, "id").alias("target"),
@@ -159,13 +157,12 @@ def _sweep(runs: list[Row], capacity: int, longest: int) -> _Sweep:
     return _Sweep(carries, min(taken), unmatched, unmatched_longest, missing_room)
 
 
-def _sequences_to_open(sweep: _Sweep, capacity: int, seats: int, spare: float) -> int:
+def _sequences_to_open(sweep: _Sweep, capacity: int, seats: int) -> int:
     """As many as are surely needed, so that shorter pieces can wait for the gaps they leave."""
     needed = ceil(sweep.unmatched_longest / seats)
     if seats >= _FINE_PIECES_PER_SEQUENCE:
         needed = max(needed, ceil(sweep.missing_room / capacity))
-    for_all = ceil(sweep.unmatched / seats)
-    return for_all if for_all <= needed + spare else needed
+    return min(needed, ceil(sweep.unmatched / seats))
 
 
 def _seat(claims: DataFrame, capacity: int) -> DataFrame:

@@ -77,6 +77,13 @@ def test_packing_across_ranges_is_as_tight_as_sequential_best_fit(spark, lengths
     assert_well_packed(packed.to_pylist(), 100)
 
 
+def test_the_last_pieces_wait_for_gaps_however_many_sequences_are_full(spark):
+    lengths = [100] * 5000 + [40] * 2 + [5] * 4
+    packed = pack(frame(spark, [(length,) for length in lengths], "length int"), 100).toArrow()
+    assert_well_packed(packed.to_pylist(), 100)
+    assert len(packed["sequence_id"].unique()) == sequential_best_fit(lengths, 100) == 5001
+
+
 def test_rows_that_cannot_be_packed_come_back_without_a_place(spark):
     rows = frame(spark, [(None, 1), (0, 1), (11, 1), (10, 1)], "length int, sequence_id int")
     rows = with_clashing_columns(rows)
