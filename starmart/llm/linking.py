@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, temporary_tables
 
 LINKS = "node bigint, root bigint"
 
@@ -41,15 +41,36 @@ def spanning_links(
 def smallest_reachable(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
     """Each linked `node` with the smallest node that it can reach as its `root`.
 
-    Up to `task_links` links, some 16 MB, are not worth the several passes of a graph contraction,
-    and one task resolves them with the same result.
+    Every task first joins up its own links, about `task_links` or 16 MB at a time. A node that gets
+    several roots this way is a bridge between them, and a graph contraction over the bridges, which
+    takes fewer passes than one over all links, joins up the roots.
     """
-    links = materialize(links.where("node != root").distinct(), "links")
-    if links.count() <= task_links:
-        return materialize(links.coalesce(1).mapInArrow(_resolve, LINKS), "components")
-    labelled = connected_components(links)
-    roots = materialize(labelled.groupBy("component").agg(F.min("node").alias("root")), "roots")
-    return materialize(lookup(labelled, roots, ["component"]).drop("component"), "components")
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_resolve, _gathered(batches, task_links))
+
+    with temporary_tables(links.sparkSession) as keep:
+        links = materialize(links.where("node != root"), "links")
+        stars = materialize(links.mapInArrow(resolve, LINKS), "stars")
+        nodes = materialize(stars.groupBy("node").agg(F.min("root").alias("least")), "nodes")
+        bridges = lookup(stars, nodes, ["node"]).select("root", "least")
+        labelled = connected_components(bridges).toDF("least", "component")
+        roots = labelled.groupBy("component").agg(F.min("least").alias("root"))
+        moves = materialize(lookup(labelled, roots, ["component"]), "moves")
+        root = F.coalesce("root", "least").alias("root")
+        return keep(lookup(nodes, moves, ["least"], "left").select("node", root), "components")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Put consecutive batches together until they have so many rows."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +113,8 @@ def _merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        ends = np.stack([column.to_numpy() for column in pa.concat_batches(batches).columns])
-        nodes, numbers = np.unique(ends, return_inverse=True)
-        roots = _merge(np.arange(len(nodes)), *numbers.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+def _resolve(links: pa.RecordBatch) -> pa.RecordBatch:
+    ends = np.stack([column.to_numpy() for column in links.columns])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    roots = _merge(np.arange(len(nodes)), *numbers.reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})

@@ -13,6 +13,7 @@ from starmart.llm.duckdb_sql import NEAR_DUPLICATE_GROUPS
 from starmart.llm.linking import LINKS, smallest_reachable, spanning_links
 from starmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from starmart.llm.texts import list_array
+from starmart.operators.components import connected_components
 from starmart.session import session_settings
 from tests.llm.support import edited, frame, prose, with_clashing_columns
 from tests.support import assert_matches_sql, bag, tuples
@@ -88,8 +89,24 @@ def test_a_group_of_copies_gives_one_link_per_row(spark):
 
 
 @pytest.mark.parametrize("task_links", [0, 1000])
-def test_components_are_the_same_from_one_task_and_from_contraction(spark, task_links):
+def test_components_are_the_same_however_many_links_a_task_holds(spark, task_links):
     chain = Random(1).sample(range(100, 1000), 60)
     links = frame(spark, [*pairwise(chain), (7, 5), (5, 7), (3, 3)], LINKS)
     expected = {**dict.fromkeys(chain, min(chain)), 5: 5, 7: 5}
     assert dict(tuples(smallest_reachable(links, task_links))) == expected
+
+
+def test_even_a_small_graph_is_joined_up_across_tasks(spark, monkeypatch):
+    bridges = []
+
+    def contract(edges):
+        bridges.extend(edge for edge in tuples(edges) if edge[0] != edge[1])
+        return connected_components(edges)
+
+    monkeypatch.setattr("starmart.llm.linking.connected_components", contract)
+    nodes = Random(2).sample(range(-500, 500), 300)
+    chains = [nodes[:200], nodes[200:298], nodes[298:]]
+    links = frame(spark, [link for chain in chains for link in pairwise(chain)], LINKS)
+    expected = [(node, min(chain)) for chain in chains for node in chain]
+    assert bag(smallest_reachable(links.repartition(4))) == bag(expected)
+    assert bridges
