@@ -76,14 +76,16 @@ def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return materialize(table.join(F.broadcast(keys), list(on), "semi"), "matching")
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
+def hot_keys(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> dict[int, float]:
     """The `xxhash64` and the share of each key that would fill half a shuffle partition or more.
 
     There are at most two such keys per shuffle partition, whatever the number of rows. The answers
     for the last few tables are kept, since a table is often joined on the same key again. They are
     estimates for balancing work, on which no result may depend.
+
+    `partitions` is the size of the shuffle, where that is not the session's.
     """
-    keys, partitions = rows.select(*on), shuffle_partitions(rows.sparkSession)
+    keys, partitions = rows.select(*on), partitions or shuffle_partitions(rows.sparkSession)
     return _estimate_hot_keys(_Keys(keys.semanticHash(), partitions, keys))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
-from starmart.operators.joins import lookup
+from starmart.operators.joins import hot_keys, lookup
 from starmart.operators.running import running_totals
 from starmart.retail import MEASURES, TRANSACTION_COLUMNS
 from starmart.sources.scratch import materialize
@@ -61,35 +63,28 @@ def repeated_transactions(staging: DataFrame) -> DataFrame:
     )
 
 
-def compare_transactions(staging: DataFrame, fact: DataFrame) -> DataFrame:
+def compare_transactions(
+    staging: DataFrame, fact: DataFrame, rows_per_task: int = 500_000
+) -> DataFrame:
     """Per transaction id on either side: 'staged_only', 'stored_only', 'same' or 'changed'.
 
     The sides are the same if they hold the same set of measures. They are stacked and grouped, not
     joined, so an id with many rows on both sides does not multiply.
+
+    Grouping rare ids before the shuffle would only hold a whole input split in memory, so they are
+    first dealt out to tasks of about `rows_per_task` rows. An id that would overfill such a task is
+    counted where it is read instead, and its versions are spread over the tasks.
     """
     compared = ["transaction_id", *MEASURES]
     stacked = staging.select(*compared, F.lit(True).alias("is_staged")).union(
         fact.select(*compared, F.lit(False))
     )
-    versions = (
-        stacked.dropna(subset="transaction_id")
-        .groupBy(compared)
-        .agg(
-            F.count_if(stacked.is_staged).alias("staged"),
-            F.count_if(~stacked.is_staged).alias("stored"),
-        )
-    )
-    status = (
-        F.when(F.sum("stored") == 0, "staged_only")
-        .when(F.sum("staged") == 0, "stored_only")
-        .when(F.min(F.least("staged", "stored")) > 0, "same")
-        .otherwise("changed")
-    )
-    return versions.groupBy("transaction_id").agg(
-        status.alias("status"),
-        F.sum("staged").alias("staged_rows"),
-        F.sum("stored").alias("stored_rows"),
-    )
+    cores = stacked.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(stacked.count() / rows_per_task), cores)
+    rows = stacked.dropna(subset="transaction_id")
+    is_hot = F.xxhash64("transaction_id").isin(list(hot_keys(rows, ["transaction_id"], tasks)))
+    dealt = rows.where(~is_hot).repartition(tasks, "transaction_id")
+    return _compare_sides(dealt).union(_compare_sides(rows.where(is_hot)))
 
 
 def customer_groups(staging: DataFrame) -> DataFrame:
@@ -115,6 +110,24 @@ def customer_groups(staging: DataFrame) -> DataFrame:
     )
 
 
+def _compare_sides(stacked: DataFrame) -> DataFrame:
+    versions = stacked.groupBy("transaction_id", *MEASURES).agg(
+        F.count_if(stacked.is_staged).alias("staged"),
+        F.count_if(~stacked.is_staged).alias("stored"),
+    )
+    status = (
+        F.when(F.sum("stored") == 0, "staged_only")
+        .when(F.sum("staged") == 0, "stored_only")
+        .when(F.min(F.least("staged", "stored")) > 0, "same")
+        .otherwise("changed")
+    )
+    return versions.groupBy("transaction_id").agg(
+        status.alias("status"),
+        F.sum("staged").alias("staged_rows"),
+        F.sum("stored").alias("stored_rows"),
+    )
+
+
 def _rows_of_repeated_ids(rows: DataFrame) -> DataFrame:
     counts = rows.dropna(subset="transaction_id").groupBy("transaction_id").count()
     repeated = materialize(counts.where("count > 1").drop("count"), "repeated")

@@ -10,6 +10,7 @@ from starmart.operators.keys import with_identity
 from starmart.operators.sketches import BloomFilter
 from starmart.plans.merge import compare_versions
 from starmart.quality import jobs as quality
+from starmart.quality.duplicates import compare_transactions
 from starmart.reports import jobs as reports
 from starmart.retail import MEASURES, WIDE_LAYOUT, WIDE_STAR
 from starmart.session import session_settings
@@ -17,6 +18,7 @@ from starmart.sources.datasets import read_staging, read_star, read_table
 from starmart.sources.positional_csv import check_lines, rejected_lines
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import SOURCE_FILE
+from tests.support import bag
 
 # The JVM does not compile a method with more bytecode than this.
 _LARGEST_COMPILED_METHOD = 8000
@@ -89,3 +91,35 @@ def test_ids_are_counted_and_screened_in_one_shuffle(spark, plan_of):
     stored = BloomFilter(materialize(built.blocks, "blocks"), built.block_count)
     assert shuffles(plan_of(stored.screen(ids, "id"), "simple")) == ["block_no", "block_no"]
     assert stored.blocks.count() == 49
+
+
+def transactions(numbers, transaction_id="string(id)"):
+    measures = (f"nullif(id, 0) AS {name}" for name in MEASURES)
+    return numbers.selectExpr(f"{transaction_id} AS transaction_id", *measures)
+
+
+@pytest.mark.parametrize("size", [3_000_000, 12_000_000])
+def test_more_transactions_are_compared_in_more_tasks_not_in_larger_ones(spark, plan_of, size):
+    side = transactions(spark.range(size))
+    plan = plan_of(compare_transactions(side, side), "simple")
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert 2 * size / min(map(int, tasks)) <= 500_000
+    assert shuffles(plan) == ["transaction_id"]
+    assert "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_hot_transaction_ids_are_counted_before_the_shuffle_and_compared_whole(spark, plan_of):
+    name = "CASE WHEN id < 9000 THEN 'kept' WHEN id < 18000 THEN 'amended' ELSE string(id) END"
+    staging = transactions(spark.range(18_002), name)
+    fact = transactions(spark.range(18_003).where("id NOT IN (9000, 18001)"), name)
+    compared = compare_transactions(staging.union(staging), fact, rows_per_task=5000)
+    assert re.search(r"Exchange .*\n.*partial_count", plan_of(compared, "simple"))
+    assert bag(compared) == bag(
+        [
+            ("kept", "same", 18_000, 9000),
+            ("amended", "changed", 18_000, 8999),
+            ("18000", "same", 2, 1),
+            ("18001", "staged_only", 2, 0),
+            ("18002", "stored_only", 0, 1),
+        ]
+    )
